@@ -1,0 +1,208 @@
+"""Known kinds of attack, each found by the entropy that gives it away."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tapsift.analyses.entropies import source_prefix_counts
+from tapsift.analyses.profiles import capture_buckets
+from tapsift.functions.network import ipv4_network, ipv4_text
+from tapsift.functions.statistics import shannon_entropy
+from tapsift.functions.time import (
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    epoch_micros,
+    floor_div,
+    seconds,
+    slot_of,
+)
+from tapsift.operators.buckets import time_buckets
+from tapsift.operators.components import connected_components
+from tapsift.operators.directions import usable_packets
+from tapsift.operators.histograms import count_in, field_histograms, histogram
+from tapsift.operators.joins import lookup_join
+from tapsift.sources.tables import ENDPOINT_FIELDS
+from tapsift.workspace import materialize
+
+# About twelve equally frequent values.
+WIDE_SPREAD = 2.5
+
+_SYN, _ACK = "S", "A"
+_SOURCE_MINUTE = ("src_ip", "bucket_start")
+
+
+def scanners(packets: DataFrame, min_entropy: float = WIDE_SPREAD) -> DataFrame:
+    """Minutes in which a source's connection attempts spread over many hosts or many ports."""
+    hosts, ports = count_in("dst_ip"), count_in("dst_port")
+    many_hosts, many_ports = F.col("host_entropy") > min_entropy, F.col("port_entropy") > min_entropy
+    scan_type = F.when(~many_ports, "host_sweep").when(~many_hosts, "port_scan")
+    return (
+        field_histograms(_probes(packets), _SOURCE_MINUTE, ("dst_ip", "dst_port"))
+        .groupBy(*_SOURCE_MINUTE)
+        .agg(
+            F.sum(hosts).alias("probes"),
+            F.count(hosts).alias("hosts"),
+            F.count(ports).alias("ports"),
+            shannon_entropy(hosts).alias("host_entropy"),
+            shannon_entropy(ports).alias("port_entropy"),
+        )
+        .where(many_hosts | many_ports)
+        .withColumn("scan_type", scan_type.otherwise("block_scan"))
+    )
+
+
+def campaigns(packets: DataFrame, min_entropy: float = WIDE_SPREAD) -> DataFrame:
+    """Group scanners and their targets into campaigns, each named after its lowest address.
+
+    Two scanners share a campaign if any chain of common targets, or of targets that scan in turn,
+    connects them.
+    """
+    scans = materialize(scanners(packets, min_entropy).select(*_SOURCE_MINUTE))
+    scan_probes = lookup_join(_probes(packets), scans, _SOURCE_MINUTE, "left_semi")
+    links = materialize(scan_probes.select("src_ip", "dst_ip").distinct())
+    sources = scans.select(F.col("src_ip").alias("node"), F.lit(True).alias("scans")).distinct()
+    members = materialize(
+        connected_components(links, "src_ip", "dst_ip").join(sources, "node", "left")
+    )
+    sizes = members.groupBy("component").agg(F.count("*").alias("campaign_size"))
+    return lookup_join(members, sizes, ["component"]).select(
+        F.col("node").alias("address"),
+        F.col("component").alias("campaign"),
+        "campaign_size",
+        F.col("scans").isNotNull().alias("is_scanner"),
+    )
+
+
+def handshakes(packets: DataFrame, timeout_seconds: int = 5) -> DataFrame:
+    """Per connection and ``packet_time``: its SYN ``attempts`` and whether they were ``finished``.
+
+    An attempt is finished by an ACK of the same addresses and ports within the timeout. With time
+    cut into cells as wide as the timeout, only the last ACK of the attempt's own cell and the first
+    of the next can decide that. So attempts and ACKs are never paired with each other.
+    """
+    cell = [*ENDPOINT_FIELDS, "cell"]
+    time = F.col("packet_time")
+    complete = usable_packets(packets).dropna(subset=list(ENDPOINT_FIELDS))
+    placed = complete.withColumn("cell", slot_of(time, timeout_seconds))
+    attempts = (
+        placed.where(F.col("tcp_flag") == _SYN)
+        .groupBy(*cell, "packet_time")
+        .agg(F.count("*").alias("attempts"))
+    )
+    answers = (
+        placed.where(F.col("tcp_flag") == _ACK)
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .withColumn("cell", F.col("cell") - F.col("ahead"))
+        .groupBy(*cell)
+        .agg(
+            F.max(F.when(F.col("ahead") == 0, time)).alias("last_here"),
+            F.min(F.when(F.col("ahead") == 1, time)).alias("first_next"),
+        )
+    )
+    answered = (F.col("last_here") >= time) | (F.col("first_next") <= time + seconds(timeout_seconds))
+    return attempts.join(answers, cell, "left").select(
+        *ENDPOINT_FIELDS,
+        "packet_time",
+        "attempts",
+        F.coalesce(answered, F.lit(False)).alias("finished"),
+    )
+
+
+def flooded_services(packets: DataFrame, min_entropy: float = WIDE_SPREAD) -> DataFrame:
+    """Minutes in which a service's unfinished handshakes come from widely spread sources.
+
+    A crowd of real clients is just as spread out, but finishes its handshakes.
+    """
+    service = ("dst_ip", "dst_port", "bucket_start")
+    unfinished = F.when(~F.col("finished"), F.col("attempts"))
+    return (
+        time_buckets(handshakes(packets), MINUTE)
+        .groupBy(*service, "src_ip")
+        .agg(F.sum("attempts").alias("attempts"), F.sum(unfinished).alias("unfinished"))
+        .groupBy(*service)
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.coalesce(F.sum("unfinished"), F.lit(0)).alias("unfinished"),
+            shannon_entropy(F.col("unfinished")).alias("source_entropy"),
+        )
+        .where(F.col("source_entropy") > min_entropy)
+    )
+
+
+def beacons(
+    packets: DataFrame, min_pause_seconds: int = 10, min_pauses: int = 20, max_entropy: float = 1
+) -> DataFrame:
+    """Pairs of addresses whose pauses, in whole seconds, nearly always have the same length.
+
+    No pause fits inside a time cell that is a second narrower than the shortest one, so packets
+    are first reduced to such cells and only the cells are sorted.
+    """
+    pair = ["src_ip", "dst_ip"]
+    gap = F.col("first") - F.lag("last").over(Window.partitionBy(*pair).orderBy("first"))
+    pauses = (
+        capture_buckets(packets.dropna(subset=pair), min_pause_seconds - 1)
+        .groupBy(*pair, "bucket_start")
+        .agg(
+            epoch_micros(F.min("packet_time")).alias("first"),
+            epoch_micros(F.max("packet_time")).alias("last"),
+        )
+        .withColumn("pause", floor_div(gap + MICROS_PER_SECOND // 2, MICROS_PER_SECOND))
+        .where(F.col("pause") >= min_pause_seconds)
+    )
+    return (
+        histogram(pauses, pair, "pause")
+        .groupBy(*pair)
+        .agg(
+            F.sum("n").alias("pauses"),
+            F.min_by("pause", F.struct(-F.col("n"), "pause")).alias("period_seconds"),
+            shannon_entropy(F.col("n")).alias("pause_entropy"),
+        )
+        .where((F.col("pauses") >= min_pauses) & (F.col("pause_entropy") < max_entropy))
+    )
+
+
+def heavy_prefixes(
+    packets: DataFrame, host: str, min_share: float = 0.01, width_seconds: int = HOUR
+) -> DataFrame:
+    """Each bucket's hierarchical heavy hitters among inbound IPv4 sources, in steps of four bits.
+
+    A prefix is heavy if its ``own_packets``, those not under a longer heavy prefix, reach
+    ``min_share``. Only prefixes whose total reaches it can be, and each length has at most
+    ``1 / min_share`` of those. So a bucket's candidates fit into one array.
+    """
+    counts = materialize(source_prefix_counts(packets, host, range(32, -1, -4), width_seconds))
+    totals = counts.where(F.col("prefix_length") == 0).select(
+        "bucket_start", F.col("n").alias("total")
+    )
+
+    def is_heavy(count: Column) -> Column:
+        return count / F.col("total") >= min_share
+
+    def admit(heavy: Column, prefix: Column) -> Column:
+        below = F.filter(
+            heavy, lambda known: ipv4_network(known.network, prefix.prefix_length) == prefix.network
+        )
+        own = F.aggregate(below, prefix.packets, lambda rest, known: rest - known.own_packets)
+        admitted = F.array_append(heavy, prefix.withField("own_packets", own))
+        return F.when(is_heavy(own), admitted).otherwise(heavy)
+
+    n = F.col("n")
+    candidate = F.struct("prefix_length", "network", n.alias("own_packets"), n.alias("packets"))
+    none_yet = F.array().cast(
+        "array<struct<prefix_length: int, network: bigint, own_packets: bigint, packets: bigint>>"
+    )
+    return (
+        lookup_join(counts, materialize(totals), ["bucket_start"])
+        .where(is_heavy(n))
+        .groupBy("bucket_start", "total")
+        .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("longest_first"))
+        .select("bucket_start", F.inline(F.aggregate("longest_first", none_yet, admit)))
+        .withColumn("network", ipv4_text(F.col("network")))
+        .select("bucket_start", "network", "prefix_length", "own_packets", "packets")
+    )
+
+
+def _probes(packets: DataFrame) -> DataFrame:
+    """Connection attempts with a known source, destination and port, by minute."""
+    attempts = packets.where(F.col("tcp_flag") == _SYN)
+    return capture_buckets(attempts.dropna(subset=["src_ip", "dst_ip", "dst_port"]), MINUTE)
