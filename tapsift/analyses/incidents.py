@@ -16,31 +16,32 @@ from tapsift.operators.profiles import MODEL_FEATURES, entropy_profile
 from tapsift.workspace import materialize
 
 FALSE_ALARM = "benign"
+SPAN = ("host_ip", "started_at", "ended_at")
 
 
-def incident_packets(packets: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Each ticket's packets: those of its host from ``started_at`` to ``ended_at``, both included.
+def span_packets(packets: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The packets of each ticket's host from ``started_at`` to ``ended_at``, both included.
 
-    Rows have the packet's columns, its ``direction`` for the host, and the ticket's id and times.
+    Rows have the packet's columns, its ``direction`` for the host, and the :data:`SPAN`. Tickets
+    that share a span share its rows.
     """
     bucketed = capture_buckets(packets, MINUTE)
-    tickets = incidents.select("incident_id", "host_ip", "started_at", "ended_at")
-    matched = lookup_join(endpoint_packets(bucketed), _by_minute(tickets, bucketed), HOST_BUCKET)
+    matched = lookup_join(endpoint_packets(bucketed), _by_minute(incidents, bucketed), HOST_BUCKET)
     return matched.where(F.col("packet_time").between(F.col("started_at"), F.col("ended_at")))
 
 
 def label_attacks(host_minutes: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add ``is_attack``: whether the minute overlaps a closed ticket that names a real attack."""
-    attacks = incidents.where(F.col("kind") != FALSE_ALARM)
-    minutes = _by_minute(attacks.select("host_ip", "started_at", "ended_at"), host_minutes)
+    minutes = _by_minute(incidents.where(F.col("kind") != FALSE_ALARM), host_minutes)
     marks = minutes.select(*HOST_BUCKET, F.lit(True).alias("is_attack")).distinct()
     return host_minutes.join(marks, list(HOST_BUCKET), "left").fillna(False, "is_attack")
 
 
 def closest_incidents(packets: DataFrame, incidents: DataFrame, k: int = 3) -> DataFrame:
     """For each closed ticket with packets, the ``k`` others whose entropies are nearest."""
-    profile = entropy_profile(incident_packets(packets, incidents), ["incident_id"], MODEL_FEATURES)
-    nearest = nearest_neighbours(profile, "incident_id", MODEL_FEATURES, k)
+    profile = entropy_profile(span_packets(packets, incidents), SPAN, MODEL_FEATURES)
+    tickets = lookup_join(incidents, profile, SPAN)
+    nearest = nearest_neighbours(tickets, "incident_id", MODEL_FEATURES, k)
     return nearest.withColumnRenamed("neighbour", "similar_id")
 
 
@@ -90,7 +91,7 @@ def area_under_curve(scored: DataFrame, by: str, label: str) -> DataFrame:
 
 
 def _by_minute(tickets: DataFrame, observed: DataFrame) -> DataFrame:
-    """Repeat each closed ticket for the minutes it touches, which makes a range join an equi-join.
+    """Repeat each closed span for the minutes it touches, which makes a range join an equi-join.
 
     Minutes outside the ``observed`` period can match nothing, so a mistyped year costs nothing.
     """
@@ -99,7 +100,9 @@ def _by_minute(tickets: DataFrame, observed: DataFrame) -> DataFrame:
     first = F.greatest(slot_of(F.col("started_at"), MINUTE), F.lit(earliest or 0))
     last = F.least(slot_of(F.col("ended_at"), MINUTE), F.lit(latest or 0))
     return materialize(
-        tickets.where((F.col("ended_at") >= F.col("started_at")) & (first <= last))
+        tickets.select(*SPAN)
+        .distinct()
+        .where((F.col("ended_at") >= F.col("started_at")) & (first <= last))
         .withColumn("bucket_start", F.explode(F.sequence(first, last)))
         .withColumn("bucket_start", slot_start(F.col("bucket_start"), MINUTE))
     )

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapsift.analyses.incidents import incident_packets, label_attacks
+from tapsift.analyses.incidents import SPAN, label_attacks, span_packets
 from tapsift.analyses.profiles import HOST_BUCKET
 from tapsift.functions.time import MINUTE, seconds, timestamp
 from tapsift.operators.buckets import time_buckets
@@ -64,12 +64,12 @@ def predict_incident_kinds(
     spans = incidents.withColumn(
         "ended_at", F.when(end >= start, end).otherwise(start + seconds(MINUTE))
     )
-    signatures = traffic_signatures(incident_packets(packets, spans), ["incident_id"])
-    inputs = signatures.drop("incident_id").columns
+    signatures = traffic_signatures(span_packets(packets, spans), SPAN)
+    inputs = signatures.drop(*SPAN).columns
     is_training = F.col("kind").isNotNull() & (start < timestamp(trained_until))
     tickets = materialize(
-        incidents.select("incident_id", "kind", is_training.alias("training"))
-        .join(signatures, "incident_id", "left")
+        lookup_join(spans, signatures, SPAN, "left")
+        .select("incident_id", "kind", is_training.alias("training"), *inputs)
         .fillna(0.0, inputs)
         .sortWithinPartitions("incident_id")
     )

@@ -192,7 +192,7 @@ def heavy_prefixes(
         "array<struct<prefix_length: int, network: bigint, own_packets: bigint, packets: bigint>>"
     )
     return (
-        lookup_join(counts, materialize(totals), ["bucket_start"])
+        lookup_join(counts, totals, ["bucket_start"])
         .where(is_heavy(n))
         .groupBy("bucket_start", "total")
         .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("longest_first"))

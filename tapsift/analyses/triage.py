@@ -46,7 +46,7 @@ def contributors(
 
     ``anomalies`` has each bucket's ``bucket_start`` and ``packets``.
     """
-    chosen = materialize(anomalies.select("bucket_start", "packets"))
+    chosen = anomalies.select("bucket_start", "packets")
     inside = lookup_join(capture_buckets(packets, width_seconds), chosen, ["bucket_start"])
     counts = field_histograms(inside, ["bucket_start", "packets"], ENDPOINT_FIELDS)
     order = [F.desc("n"), F.asc_nulls_first("field_value")]

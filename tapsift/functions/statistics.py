@@ -56,3 +56,8 @@ def name_of_greatest(values: Mapping[str, Column]) -> Column:
     compared = F.array(*map(comparable, values.values()))
     place = F.array_position(compared, F.array_max(compared)).cast("int")
     return F.element_at(F.lit(list(values)), place)
+
+
+def place_of_least(values: Column) -> Column:
+    """The index of an array's least entry, counted from 0; the first wins a tie."""
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")

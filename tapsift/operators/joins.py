@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapsift.workspace import materialize
+
 _HOT_KEY_SHARE = 0.002
 _LANE = "_lane"
 
@@ -23,15 +25,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, with a table that has few rows per key.
 
-    A lookup within the session's broadcast limit is broadcast. Otherwise one extra pass over the
-    key columns finds the hot keys, of which there are at most a few hundred. Their facts are
-    spread over as many lanes as there are shuffle partitions, and only their lookup rows are
-    repeated for every lane.
+    A lookup within the session's broadcast limit is broadcast. One that is estimated to be larger
+    is stored first, since estimates of filters and aggregates are far too high. If it really is
+    too large, an extra pass over the key columns finds the hot keys, of which there are at most a
+    few hundred. Their facts are spread over as many lanes as there are shuffle partitions, and only
+    their lookup rows are repeated for every lane.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
+    lookup = lookup if fits_broadcast(lookup) else materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
 

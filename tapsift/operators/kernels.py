@@ -82,3 +82,22 @@ def pursuit_steps(
         low_rank = (rows - sparse + multiplier) @ shrink
         state = state + _OVER_RELAXATION * (rows - low_rank - sparse)
     return state, low_rank
+
+
+def mixture_sums(
+    points: np.ndarray,
+    counts: np.ndarray,
+    peaks: np.ndarray,
+    means: np.ndarray,
+    whiteners: np.ndarray,
+) -> np.ndarray:
+    """Share counted points among the modes of a mixture, and sum up what each mode gets.
+
+    A mode's row holds its mass, its part of the log-likelihood, and its first and second moments.
+    """
+    whitened = (points - means[:, None]) @ np.swapaxes(whiteners, 1, 2)
+    by_mode = peaks[:, None] - (whitened**2).sum(axis=2) / 2
+    likelihoods = np.logaddexp.reduce(by_mode, axis=0)
+    products = (points[:, :, None] * points[:, None]).reshape(len(points), -1)
+    terms = np.column_stack([np.ones(len(points)), likelihoods, points, products])
+    return (np.exp(by_mode - likelihoods) * counts) @ terms

@@ -132,7 +132,8 @@ def run_log_detection(
     if strict:
         require_valid(log)
     detection = detect_in_lines(valid_lines(log), host, k, bucketing, drop_last)
-    sink.append(QUARANTINE, rejected_lines(log))
+    if not strict:
+        sink.append(QUARANTINE, rejected_lines(log))
     detection.append_to(sink, as_text=True)
     return detection
 

@@ -40,9 +40,13 @@ class SensorScores(StreamJob):
         self._backlog = HistogramBacklog(spark, self.folder.child("histograms"), _SENSOR_BUCKET)
         self._scores = KeyedTable(spark, self.folder.child("scores"), _SENSOR_BUCKET)
 
+    def is_trained(self) -> bool:
+        """Whether the model and the thresholds have been saved."""
+        return self._thresholds.exists()
+
     def train(self, packets: DataFrame) -> None:
         """Fit one model to all sensors' earlier minutes; save it and each sensor's threshold."""
-        if self._thresholds.exists():
+        if self.is_trained():
             raise RuntimeError("this job is trained, and another model would change its scale")
         training = self._minutes(packets).where(self._is_training)
         profile = materialize(entropy_profile(training, _SENSOR_BUCKET, MODEL_FEATURES))
@@ -58,7 +62,7 @@ class SensorScores(StreamJob):
         return tag_direction(capture_buckets(packets, MINUTE), self._host)
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        if not self._thresholds.exists():
+        if not self.is_trained():
             raise RuntimeError("train the job before starting it")
         return feed
 

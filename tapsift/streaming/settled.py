@@ -28,7 +28,8 @@ class SettledBuckets(StreamJob):
     Whether a packet is late depends on its own two times, never on batch boundaries. Late packets
     go to a side output. The two branches each have a watermark, and Spark follows the slower one.
     So a window is final once the collector's clock is past its waiting time and a later packet has
-    come, and a sensor whose clock runs ahead cannot close windows early.
+    come, and a sensor whose clock runs ahead cannot close windows early. Spark saves only the
+    slower watermark, so after a restart windows stay open until the next such packet.
 
     The state is keyed by window and value, so a flood spreads over all partitions.
     """
