@@ -1,14 +1,18 @@
 """Builders for small inputs, and comparison of results."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tapsift.sources.tables import PACKET_SCHEMA
 
@@ -21,12 +25,69 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def packet(second: float | None, src="10.0.0.1", dst=HOST, **fields) -> dict:
+    """A packet captured ``second`` seconds into the night, and loaded ``delay`` seconds later."""
+    return {
+        "sensor_id": 1,
+        "packet_time": None if second is None else at(second),
+        "src_ip": src,
+        "dst_ip": dst,
+        "src_port": "5000",
+        "dst_port": "80",
+        "tcp_flag": "PA",
+        "bytes": 60,
+        "loaded_at": at((second or 0) + fields.pop("delay", 1)),
+    } | fields
+
+
+def packet_table(packets: Iterable[dict]) -> pa.Table:
+    """Packets as an Arrow table. Those without a ``seq`` are numbered in order."""
+    numbered = [{"seq": seq} | fields for seq, fields in enumerate(packets, start=1)]
+    return pa.Table.from_pylist(numbered, to_arrow_schema(PACKET_SCHEMA))
+
+
+def packet_frame(spark: SparkSession, packets: Iterable[dict]) -> DataFrame:
+    """Packets as a DataFrame."""
+    return spark.createDataFrame(packet_table(packets), PACKET_SCHEMA)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows as a DataFrame that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def watch_list(spark: SparkSession, *addresses: str) -> DataFrame:
+    """Monitored hosts, all at one site."""
+    return frame(spark, [(address, "north") for address in addresses], "host_ip string, site string")
+
+
+def line(label: str, src="10.0.0.1", src_port="5000", dst_port="80", size="60") -> str:
+    """A valid log line."""
+    return "\t".join((label, src, HOST, src_port, dst_port, "A", size))
+
+
+def write_log(path: Path, lines: Iterable[str], ending: str = "\n") -> str:
+    """Write a log file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(text + ending for text in lines).encode())
+    return str(path)
+
+
 def entropy_of(values: Iterable) -> float:
     """Shannon entropy, straight from its definition."""
     counts = Counter(values)
     return -sum(n / counts.total() * math.log(n / counts.total()) for n in counts.values())
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def open_tables(data_dir: str | Path):
     """A DuckDB connection with a view for every table in a folder."""
     connection = duckdb.connect()
