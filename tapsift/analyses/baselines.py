@@ -107,7 +107,8 @@ def steady_stretches(series: DataFrame, min_gain: float = 2, min_points: int = 2
         "host_ip string, first_bucket timestamp_ntz, last_bucket timestamp_ntz, "
         "points bigint, mean_entropy double"
     )
-    return series.select(*HOST_BUCKET, "entropy").groupBy("host_ip").applyInPandas(stretches, schema)
+    hosts = series.select(*HOST_BUCKET, "entropy").groupBy("host_ip")
+    return hosts.applyInPandas(stretches, schema)
 
 
 def forecasts(
@@ -153,7 +154,9 @@ def _gapless_series(packets: DataFrame, hosts: DataFrame, width_seconds: int) ->
     )
 
 
-def _departures(compared: DataFrame, keys: list[str], least_spread: float, limit: float) -> DataFrame:
+def _departures(
+    compared: DataFrame, keys: list[str], least_spread: float, limit: float
+) -> DataFrame:
     """Keep the rows whose ``entropy`` is more than ``limit`` spreads from ``baseline_mean``."""
     deviation = F.col("entropy") - F.col("baseline_mean")
     z_score = deviation / F.greatest("spread", F.lit(least_spread))

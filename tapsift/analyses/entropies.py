@@ -129,7 +129,9 @@ def entropy_family(packets: DataFrame, width_seconds: int = MINUTE) -> DataFrame
     )
 
 
-def source_port_information(packets: DataFrame, host: str, width_seconds: int = MINUTE) -> DataFrame:
+def source_port_information(
+    packets: DataFrame, host: str, width_seconds: int = MINUTE
+) -> DataFrame:
     """Per bucket, how far an inbound packet's source and destination port predict each other."""
     keys = ("bucket_start",)
     views = {
@@ -164,11 +166,12 @@ def source_prefix_counts(
 ) -> DataFrame:
     """Count ``n`` inbound IPv4 packets per bucket, ``prefix_length`` and source ``network``."""
     inbound = time_buckets(inbound_packets(packets, host), width_seconds)
+    # A filter on the address would be pushed below the count and parse every packet's source.
+    lengths = F.when(F.col("address").isNotNull(), F.lit(list(prefix_lengths)))
     return (
         histogram(inbound, ["bucket_start"], "src_ip")
         .withColumn("address", ipv4_number(F.col("src_ip")))
-        .dropna(subset="address")
-        .withColumn("prefix_length", F.explode(F.lit(list(prefix_lengths))))
+        .withColumn("prefix_length", F.explode(lengths))
         .withColumn("network", ipv4_network(F.col("address"), F.col("prefix_length")))
         .groupBy("bucket_start", "prefix_length", "network")
         .agg(F.sum("n").alias("n"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapsift.analyses.profiles import capture_buckets
 from tapsift.functions.statistics import shannon_entropy
-from tapsift.functions.time import DAY, HOUR, MICROS_PER_SECOND, MINUTE, epoch_micros, from_epoch_micros
+from tapsift.functions.time import DAY, HOUR, MINUTE, floor_time
 from tapsift.operators.buckets import time_buckets
 from tapsift.operators.directions import host_packets, inbound_packets, usable_packets
 from tapsift.operators.sketches import entropy_sketch, value_hash
@@ -35,29 +35,32 @@ def distinct_sketches(packets: DataFrame) -> DataFrame:
     return minutes.unpivot("bucket_start", list(ENDPOINT_FIELDS), "field_name", "sketch")
 
 
-def distinct_estimates(sketches: DataFrame, widths: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
+def distinct_estimates(
+    sketches: DataFrame, widths: Sequence[int] = (MINUTE, HOUR, DAY)
+) -> DataFrame:
     """Merge :func:`distinct_sketches` into buckets of each width and estimate their values."""
     if any(width % MINUTE for width in widths):
         raise ValueError("per-minute sketches can only answer for whole minutes")
-    micros = epoch_micros(F.col("bucket_start"))
-    width = F.col("width_seconds").cast("long") * MICROS_PER_SECOND
+    buckets = (F.struct(F.lit(width), floor_time(F.col("bucket_start"), width)) for width in widths)
+    each_bucket = F.inline(F.array(*buckets)).alias("width_seconds", "bucket_start")
     return (
-        sketches.withColumn("width_seconds", F.explode(F.lit(list(widths))))
-        .withColumn("bucket_start", from_epoch_micros(micros - F.pmod(micros, width)))
+        sketches.select(each_bucket, "field_name", "sketch")
         .groupBy("width_seconds", "bucket_start", "field_name")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
     )
 
 
-def heavy_hitters(packets: DataFrame, min_share: float = 0.01, width_seconds: int = HOUR) -> DataFrame:
+def heavy_hitters(
+    packets: DataFrame, min_share: float = 0.01, width_seconds: int = HOUR
+) -> DataFrame:
     """The addresses and ports in at least ``min_share`` of a bucket's packets.
 
     Frequent-items sketches are sized to miscount by under a quarter of that share, and values are
     reported from three quarters of it. So none is missed, and none under half of it appears.
     """
-    most_reported, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
+    most_reported, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share))
     tops = (
-        F.call_function("approx_top_k", F.col(name), F.lit(most_reported), F.lit(tracked)).alias(name)
+        F.call_function("approx_top_k", F.col(name), most_reported, tracked).alias(name)
         for name in ENDPOINT_FIELDS
     )
     return (
@@ -95,7 +98,9 @@ def packet_sample(packets: DataFrame, one_in: int = 10, seed: int = 0) -> DataFr
     return usable_packets(packets).where(chosen).distinct()
 
 
-def sampling_effect(packets: DataFrame, sample: DataFrame, width_seconds: int = MINUTE) -> DataFrame:
+def sampling_effect(
+    packets: DataFrame, sample: DataFrame, width_seconds: int = MINUTE
+) -> DataFrame:
     """Per bucket, count and source entropy of the distinct packets and of a sample of them."""
     source = ("bucket_start", "src_ip")
     everything = capture_buckets(packets, width_seconds).select("seq", *source).distinct()

@@ -1,77 +1,21 @@
-"""Known kinds of attack, each found by the entropy that gives it away."""
+"""Floods: who is hit, by what means, and which address blocks the traffic comes from."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.analyses.entropies import source_prefix_counts
 from tapsift.analyses.profiles import capture_buckets
-from tapsift.functions.network import ipv4_network, ipv4_text
+from tapsift.analyses.scans import WIDE_SPREAD
+from tapsift.functions.network import ACK, SYN, ipv4_network, ipv4_text
 from tapsift.functions.statistics import shannon_entropy
-from tapsift.functions.time import (
-    HOUR,
-    MICROS_PER_SECOND,
-    MINUTE,
-    epoch_micros,
-    floor_div,
-    seconds,
-    slot_of,
-)
+from tapsift.functions.time import HOUR, MINUTE, seconds, slot_of
 from tapsift.operators.buckets import time_buckets
-from tapsift.operators.components import connected_components
 from tapsift.operators.directions import usable_packets
-from tapsift.operators.histograms import count_in, field_histograms, histogram
 from tapsift.operators.joins import lookup_join
+from tapsift.operators.profiles import traffic_volume
 from tapsift.sources.tables import ENDPOINT_FIELDS
 from tapsift.workspace import materialize
 
-# About twelve equally frequent values.
-WIDE_SPREAD = 2.5
-
-_SYN, _ACK = "S", "A"
-_SOURCE_MINUTE = ("src_ip", "bucket_start")
-
-
-def scanners(packets: DataFrame, min_entropy: float = WIDE_SPREAD) -> DataFrame:
-    """Minutes in which a source's connection attempts spread over many hosts or many ports."""
-    hosts, ports = count_in("dst_ip"), count_in("dst_port")
-    many_hosts, many_ports = F.col("host_entropy") > min_entropy, F.col("port_entropy") > min_entropy
-    scan_type = F.when(~many_ports, "host_sweep").when(~many_hosts, "port_scan")
-    return (
-        field_histograms(_probes(packets), _SOURCE_MINUTE, ("dst_ip", "dst_port"))
-        .groupBy(*_SOURCE_MINUTE)
-        .agg(
-            F.sum(hosts).alias("probes"),
-            F.count(hosts).alias("hosts"),
-            F.count(ports).alias("ports"),
-            shannon_entropy(hosts).alias("host_entropy"),
-            shannon_entropy(ports).alias("port_entropy"),
-        )
-        .where(many_hosts | many_ports)
-        .withColumn("scan_type", scan_type.otherwise("block_scan"))
-    )
-
-
-def campaigns(packets: DataFrame, min_entropy: float = WIDE_SPREAD) -> DataFrame:
-    """Group scanners and their targets into campaigns, each named after its lowest address.
-
-    Two scanners share a campaign if any chain of common targets, or of targets that scan in turn,
-    connects them.
-    """
-    scans = materialize(scanners(packets, min_entropy).select(*_SOURCE_MINUTE))
-    scan_probes = lookup_join(_probes(packets), scans, _SOURCE_MINUTE, "left_semi")
-    links = materialize(scan_probes.select("src_ip", "dst_ip").distinct())
-    sources = scans.select(F.col("src_ip").alias("node"), F.lit(True).alias("scans")).distinct()
-    members = materialize(
-        connected_components(links, "src_ip", "dst_ip").join(sources, "node", "left")
-    )
-    sizes = members.groupBy("component").agg(F.count("*").alias("campaign_size"))
-    return lookup_join(members, sizes, ["component"]).select(
-        F.col("node").alias("address"),
-        F.col("component").alias("campaign"),
-        "campaign_size",
-        F.col("scans").isNotNull().alias("is_scanner"),
-    )
-
 
 def handshakes(packets: DataFrame, timeout_seconds: int = 5) -> DataFrame:
     """Per connection and ``packet_time``: its SYN ``attempts`` and whether they were ``finished``.
@@ -85,12 +29,12 @@ def handshakes(packets: DataFrame, timeout_seconds: int = 5) -> DataFrame:
     complete = usable_packets(packets).dropna(subset=list(ENDPOINT_FIELDS))
     placed = complete.withColumn("cell", slot_of(time, timeout_seconds))
     attempts = (
-        placed.where(F.col("tcp_flag") == _SYN)
+        placed.where(F.col("tcp_flag") == SYN)
         .groupBy(*cell, "packet_time")
         .agg(F.count("*").alias("attempts"))
     )
     answers = (
-        placed.where(F.col("tcp_flag") == _ACK)
+        placed.where(F.col("tcp_flag") == ACK)
         .withColumn("ahead", F.explode(F.lit([0, 1])))
         .withColumn("cell", F.col("cell") - F.col("ahead"))
         .groupBy(*cell)
@@ -99,7 +43,8 @@ def handshakes(packets: DataFrame, timeout_seconds: int = 5) -> DataFrame:
             F.min(F.when(F.col("ahead") == 1, time)).alias("first_next"),
         )
     )
-    answered = (F.col("last_here") >= time) | (F.col("first_next") <= time + seconds(timeout_seconds))
+    deadline = time + seconds(timeout_seconds)
+    answered = (F.col("last_here") >= time) | (F.col("first_next") <= deadline)
     return attempts.join(answers, cell, "left").select(
         *ENDPOINT_FIELDS,
         "packet_time",
@@ -129,35 +74,32 @@ def flooded_services(packets: DataFrame, min_entropy: float = WIDE_SPREAD) -> Da
     )
 
 
-def beacons(
-    packets: DataFrame, min_pause_seconds: int = 10, min_pauses: int = 20, max_entropy: float = 1
-) -> DataFrame:
-    """Pairs of addresses whose pauses, in whole seconds, nearly always have the same length.
+def reflection_victims(packets: DataFrame, min_entropy: float = 1.5) -> DataFrame:
+    """Minutes in which many servers of one UDP service answer an address that did not ask them.
 
-    No pause fits inside a time cell that is a second narrower than the shortest one, so packets
-    are first reduced to such cells and only the cells are sorted.
+    An attacker asks in the victim's name, so that the large answers go to the victim. A server
+    counts as asked if the address sent a packet to its port in that minute or the one before.
     """
-    pair = ["src_ip", "dst_ip"]
-    gap = F.col("first") - F.lag("last").over(Window.partitionBy(*pair).orderBy("first"))
-    pauses = (
-        capture_buckets(packets.dropna(subset=pair), min_pause_seconds - 1)
-        .groupBy(*pair, "bucket_start")
-        .agg(
-            epoch_micros(F.min("packet_time")).alias("first"),
-            epoch_micros(F.max("packet_time")).alias("last"),
-        )
-        .withColumn("pause", floor_div(gap + MICROS_PER_SECOND // 2, MICROS_PER_SECOND))
-        .where(F.col("pause") >= min_pause_seconds)
+    udp = packets.where(F.col("tcp_flag").isNull()).dropna(subset=list(ENDPOINT_FIELDS))
+    datagrams = capture_buckets(udp, MINUTE)
+    victim, minute = ["dst_ip", "src_port", "bucket_start"], F.col("bucket_start")
+    expected = datagrams.select(
+        F.col("src_ip").alias("dst_ip"),
+        F.col("dst_port").alias("src_port"),
+        F.explode(F.array(minute, minute + seconds(MINUTE))).alias("bucket_start"),
+        F.col("dst_ip").alias("src_ip"),
     )
     return (
-        histogram(pauses, pair, "pause")
-        .groupBy(*pair)
+        traffic_volume(datagrams, expected.columns)
+        .join(expected.distinct(), expected.columns, "left_anti")
+        .groupBy(*victim)
         .agg(
-            F.sum("n").alias("pauses"),
-            F.min_by("pause", F.struct(-F.col("n"), "pause")).alias("period_seconds"),
-            shannon_entropy(F.col("n")).alias("pause_entropy"),
+            F.count("*").alias("reflectors"),
+            F.sum("packets").alias("packets"),
+            F.sum("total_bytes").alias("total_bytes"),
+            shannon_entropy(F.col("packets")).alias("reflector_entropy"),
         )
-        .where((F.col("pauses") >= min_pauses) & (F.col("pause_entropy") < max_entropy))
+        .where(F.col("reflector_entropy") > min_entropy)
     )
 
 
@@ -200,9 +142,3 @@ def heavy_prefixes(
         .withColumn("network", ipv4_text(F.col("network")))
         .select("bucket_start", "network", "prefix_length", "own_packets", "packets")
     )
-
-
-def _probes(packets: DataFrame) -> DataFrame:
-    """Connection attempts with a known source, destination and port, by minute."""
-    attempts = packets.where(F.col("tcp_flag") == _SYN)
-    return capture_buckets(attempts.dropna(subset=["src_ip", "dst_ip", "dst_port"]), MINUTE)

@@ -1,14 +1,13 @@
 """The entropy profiles of a packet table, a log, the monitored hosts and an event log."""
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.functions.text import trim_control
 from tapsift.functions.time import HOUR, MINUTE, SECOND
-from tapsift.operators.buckets import closed_buckets, run_buckets, time_buckets
+from tapsift.operators.buckets import closed_buckets, time_buckets
 from tapsift.operators.directions import (
     host_packets,
     received_packets,
@@ -16,15 +15,14 @@ from tapsift.operators.directions import (
     usable_packets,
 )
 from tapsift.operators.histograms import entropy, field_entropies, field_histograms
-from tapsift.operators.profiles import MODEL_FEATURES, entropy_profile
+from tapsift.operators.profiles import MODEL_FEATURES, entropy_profile, traffic_volume
+from tapsift.sources.packet_log import PacketLog
 from tapsift.workspace import materialize
 
 HOST_BUCKET = ("host_ip", "bucket_start")
 LOG_BUCKET = ("bucket", "packet_time")
 EVENT_FEATURES = ("user_id", "event_type", "props", "value_bin")
 
-Bucketing = Literal["run", "label"]
-
 
 def capture_buckets(
     packets: DataFrame, width_seconds: int = SECOND, drop_last: bool = False
@@ -46,35 +44,22 @@ def capture_profile(
     return entropy_profile(bucketed, ["bucket_start"], features)
 
 
-def log_buckets(lines: DataFrame, per_file: bool = False, bucketing: Bucketing = "run") -> DataFrame:
-    """Add ``bucket`` to the valid lines of a log, read as one log or file by file.
-
-    ``run`` numbers the runs of equal time labels. ``label`` takes the label itself as the bucket,
-    which saves a shuffle and gives the same buckets if the labels ascend as text.
-    """
-    if bucketing == "label":
-        return lines.withColumn("bucket", F.col("packet_time"))
-    if bucketing != "run":
-        raise ValueError(f"bucketing must be 'run' or 'label', not {bucketing!r}")
-    if per_file:
-        return run_buckets(lines, "packet_time", ["line_no"], by=["file_name"])
-    return run_buckets(lines, "packet_time", ["file_name", "line_no"])
+def log_volume(log: PacketLog) -> DataFrame:
+    """The volume of each closed ``bucket`` of a log, with its trimmed label ``packet_time``."""
+    return finish_buckets(traffic_volume(log.packets(), [*log.by, *LOG_BUCKET]))
 
 
 def log_profile(
-    lines: DataFrame,
-    host: str,
-    features: Sequence[str] = MODEL_FEATURES,
-    per_file: bool = False,
-    bucketing: Bucketing = "run",
-    drop_last: bool = True,
+    log: PacketLog, host: str, features: Sequence[str] = MODEL_FEATURES, drop_last: bool = True
 ) -> DataFrame:
     """Volume and entropies of each ``bucket`` of a log, with its trimmed label ``packet_time``."""
-    by = ["file_name"] if per_file else []
-    bucketed = tag_direction(log_buckets(lines, per_file, bucketing), host)
-    profile = entropy_profile(bucketed, [*by, *LOG_BUCKET], features)
-    profile = materialize(profile.withColumn("packet_time", trim_control(F.col("packet_time"))))
-    return closed_buckets(profile, "bucket", by) if drop_last else profile
+    packets = tag_direction(log.packets(drop_last), host)
+    return finish_buckets(entropy_profile(packets, [*log.by, *LOG_BUCKET], features))
+
+
+def finish_buckets(buckets: DataFrame) -> DataFrame:
+    """Trim the labels of a log's buckets, which are no longer compared, and store the rows."""
+    return materialize(buckets.withColumn("packet_time", trim_control(F.col("packet_time"))))
 
 
 def host_profile(

@@ -8,6 +8,8 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +25,18 @@ _NO_VARIANCE_BELOW = 1e-12
 
 def describe_model(spark: SparkSession, model: PcaModel) -> DataFrame:
     """One row per component and feature: its loading, and how much variance the component has."""
-    variance = sum(model.eigenvalues)
-    rows = [
-        (number, feature, loading, value, value / variance if variance else None, mean)
-        for number, (loadings, value) in enumerate(zip(model.components, model.eigenvalues), 1)
-        for feature, loading, mean in zip(model.features, loadings, model.means, strict=True)
-    ]
-    return spark.createDataFrame(
-        rows,
-        "component int, feature string, loading double, eigenvalue double, "
-        "explained_share double, feature_mean double",
+    count, size = len(model.components), len(model.features)
+    table = pa.table(
+        {
+            "component": np.arange(1, count + 1, dtype=np.int32).repeat(size),
+            "feature": model.features * count,
+            "loading": np.ravel(model.components),
+            "eigenvalue": np.repeat(model.eigenvalues[:count], size),
+            "feature_mean": model.means * count,
+        }
     )
+    share = F.try_divide("eigenvalue", F.lit(sum(model.eigenvalues))).alias("explained_share")
+    return spark.createDataFrame(table).select(*table.column_names[:-1], share, "feature_mean")
 
 
 def centred_scores(profile: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -58,7 +61,8 @@ def residual_alerts(
     sizes = {name: F.abs(residual) for name, residual in model.residuals().items()}
     energies = profile.withColumn("residual_energy", model.residual_energy())
     place = share_of(model.buckets, quantile)
-    threshold = F.lit(nth_row(energies, ["residual_energy", "bucket_start"], place, model.buckets)[0])
+    boundary = nth_row(energies, ["residual_energy", "bucket_start"], place, model.buckets)
+    threshold = F.lit(boundary.residual_energy)
     return energies.where(comparable(F.col("residual_energy")) > comparable(threshold)).select(
         "bucket_start",
         "residual_energy",

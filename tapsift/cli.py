@@ -101,7 +101,7 @@ def _detect_hosts(spark: SparkSession, args: Arguments) -> DataFrame:
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load text logs into a typed table and a quarantine."""
     lines = ingest.ingest_log(spark, args.input, _sink(args), args.strict)
-    return ingest.file_faults(lines).orderBy("file_name")
+    return lines.groupBy("file_name", "reject_reason").count().orderBy("file_name")
 
 
 def _archive(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -11,3 +11,7 @@ class InvalidLogLine(ValueError):
 
 class SchemaMismatch(ValueError):
     """A table lacks a column that the job needs, or holds it in another type."""
+
+
+class NothingStored(FileNotFoundError):
+    """A table or a model was read before anything had been written to it."""

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tapsift.functions.time import MINUTE, seconds
 
+# The values of ``tcp_flag`` that open and that finish a handshake.
+SYN, ACK = "S", "A"
+
 SIZE_BIN_BYTES = 100
 ALLOWED_DELAY_SECONDS = 5 * MINUTE
 

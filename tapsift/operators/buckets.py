@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapsift.functions.time import SECOND, floor_div
 from tapsift.operators.joins import lookup_join
+from tapsift.operators.kernels import count_runs
 from tapsift.operators.ordering import OrderedRows
+from tapsift.workspace import materialize
 
 BLOCK_POSITIONS = 65_536
 
@@ -58,14 +60,7 @@ def run_buckets(
             F.max_by(label, position).alias("_last"),
         )
     )
-    continued = F.col("_first").eqNullSafe(F.col("_before")).cast("long")
-    shifts = (
-        OrderedRows.of(outlines, [*outer, "_block"], by)
-        .previous("_before", F.col("_last"))
-        .total_before("_earlier", F.col("_runs") - continued)
-        .rows()
-        .select(*block, (F.col("_earlier") - continued).alias("_shift"))
-    )
+    shifts = run_shifts(materialize(outlines), [*outer, "_block"], by).select(*block, "_shift")
     return (
         marked.withColumn("_run", F.count_if("_opens").over(so_far))
         .join(shifts, block)
@@ -73,6 +68,31 @@ def run_buckets(
     )
 
 
+def run_shifts(outlines: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add the ``_shift`` that turns a block's own run numbers into those of its group.
+
+    ``outlines`` has a row per block with its number of ``_runs`` and its ``_first`` and ``_last``
+    label. A block that starts with the label on which the one before ended continues that run.
+    """
+    continued = F.col("_first").eqNullSafe(F.col("_before")).cast("long")
+    return (
+        OrderedRows.of(outlines, order, by)
+        .previous("_before", F.col("_last"))
+        .total_before("_earlier", F.col("_runs") - continued)
+        .rows()
+        .select(*outlines.columns, (F.col("_earlier") - continued).alias("_shift"))
+    )
+
+
+def runs_in_partition(label: Column) -> Column:
+    """Count the runs of equal text up to each row, in the order in which a task reads its rows.
+
+    Null labels are passed over. A window function would have to shuffle and sort the rows to find
+    the order that they already have; this sends only the label through Arrow.
+    """
+    return F.arrow_udf(count_runs, "long").asNondeterministic()(label)
+
+
 def closed_buckets(
     df: DataFrame, bucket: str = "bucket_start", by: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,7 +4,7 @@ They are sent to the executors by value, so this package need not be installed t
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _OVER_RELAXATION = 1.5
 
 
+def count_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each label, how many runs have begun up to it. Nulls neither begin nor end a run."""
+    runs, last = 0, None
+    for labels in batches:
+        present = labels.is_valid().to_numpy(zero_copy_only=False).nonzero()[0]
+        opens = np.zeros(len(labels), dtype=np.int64)
+        if len(present):
+            codes = labels.drop_null().dictionary_encode().indices.to_numpy()
+            opens[present] = np.append(labels[present[0]].as_py() != last, np.diff(codes) != 0)
+            last = labels[present[-1]].as_py()
+        yield pa.array(runs + opens.cumsum())
+        runs += opens.sum()
+
+
 def principal_axes(covariances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues, largest first, and unit eigenvectors as rows, of one matrix or a stack of them.
 

@@ -36,7 +36,8 @@ class OrderedRows:
         """Sort ``df`` within the groups ``by``. Many ties in ``order`` make slices uneven."""
         keys = [*by, *order]
         placed = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-        rows = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(placed))
+        ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        rows = materialize(ordered.withColumns(placed))
         return cls(rows.withColumn(_GROUP, F.struct(*by) if by else F.lit(0)))
 
     def rows(self) -> DataFrame:
@@ -68,8 +69,11 @@ class OrderedRows:
     def _add(
         self, name: str, result: Column, summary: Column, merge: Callable[[Any, Any], Any]
     ) -> "OrderedRows":
-        carries = F.broadcast(self._carries(summary, merge))
-        joined = self._rows.join(carries, [_SLICE, _GROUP], "left")
+        if len(self._rows.inputFiles()) > 1:
+            carries = F.broadcast(self._carries(summary, merge))
+            joined = self._rows.join(carries, [_SLICE, _GROUP], "left")
+        else:
+            joined = self._rows.withColumn(_CARRY, F.lit(None))
         return replace(self, _rows=joined.withColumn(name, result).drop(_CARRY))
 
     def _carries(self, summary: Column, merge: Callable[[Any, Any], Any]) -> DataFrame:

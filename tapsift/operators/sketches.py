@@ -39,7 +39,10 @@ def entropy_sketch(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.lit(1).alias("n"),
         F.col("hash").alias("lowest_hash"),
         F.col("hash").alias("highest_hash"),
-        *(_stable_variate(F.col("hash"), seed).alias(name) for seed, name in enumerate(_PROJECTIONS)),
+        *(
+            _stable_variate(F.col("hash"), seed).alias(name)
+            for seed, name in enumerate(_PROJECTIONS)
+        ),
     )
     return merge_entropy_sketches(singles, keys)
 

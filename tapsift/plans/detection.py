@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tapsift.analyses.profiles import (
     EVENT_FEATURES,
-    Bucketing,
     capture_profile,
     event_profile,
     host_profile,
@@ -18,11 +17,10 @@ from tapsift.errors import TooFewBuckets
 from tapsift.functions.network import is_usable
 from tapsift.functions.time import MINUTE, SECOND
 from tapsift.operators.buckets import closed_buckets
-from tapsift.operators.joins import lookup_join
 from tapsift.operators.pca import fit_pca, fit_pca_by, project, project_by
 from tapsift.operators.profiles import MODEL_FEATURES
 from tapsift.operators.ranking import TOP_PLACES, top_anomalies
-from tapsift.plans.ingest import file_faults
+from tapsift.plans.ingest import judge_files
 from tapsift.plans.reports import (
     ENTROPY_REPORT,
     PCA_REPORT,
@@ -31,7 +29,7 @@ from tapsift.plans.reports import (
     TRAFFIC_REPORT,
     as_strings,
 )
-from tapsift.sources.packet_log import read_packet_log, rejected_lines, require_valid, valid_lines
+from tapsift.sources.packet_log import Bucketing, PacketLog
 from tapsift.sources.sinks import Sink
 from tapsift.sources.tables import ENDPOINT_FIELDS, check_packet_columns
 from tapsift.workspace import materialize
@@ -83,16 +81,20 @@ def detect_in_packets(
     return Detection(scored, top_anomalies(scored, k), "bucket_start")
 
 
-def detect_in_lines(
-    lines: DataFrame,
-    host: str,
-    k: int = TOP_PLACES,
-    bucketing: Bucketing = "run",
-    drop_last: bool = True,
+def detect_in_log(
+    log: PacketLog, host: str, k: int = TOP_PLACES, drop_last: bool = True
 ) -> Detection:
-    """Find the ``k`` most anomalous buckets among the valid lines of a log."""
-    scored = score_profile(log_profile(lines, host, bucketing=bucketing, drop_last=drop_last))
-    return Detection(scored, top_anomalies(scored, k, "bucket"), "packet_time")
+    """Find the ``k`` most anomalous buckets of a log.
+
+    If its buckets are numbered file by file, each file gets its own model and its own ``k``.
+    """
+    profile = log_profile(log, host, drop_last=drop_last)
+    if log.by:
+        models = materialize(fit_pca_by(profile, log.by, MODEL_FEATURES))
+        scored = project_by(profile, models, log.by, MODEL_FEATURES)
+    else:
+        scored = score_profile(profile)
+    return Detection(scored, top_anomalies(scored, k, "bucket", log.by), "packet_time", log.by)
 
 
 def run_table_detection(
@@ -128,12 +130,12 @@ def run_log_detection(
     Invalid lines are quarantined, or with ``strict`` fail the job. Nothing is written if it fails
     for that reason or because fewer than two buckets remain.
     """
-    log = read_packet_log(spark, path)
+    log = PacketLog.read(spark, path, bucketing)
     if strict:
-        require_valid(log)
-    detection = detect_in_lines(valid_lines(log), host, k, bucketing, drop_last)
+        log.require_valid()
+    detection = detect_in_log(log, host, k, drop_last)
     if not strict:
-        sink.append(QUARANTINE, rejected_lines(log))
+        sink.append(QUARANTINE, log.rejected())
     detection.append_to(sink, as_text=True)
     return detection
 
@@ -146,19 +148,13 @@ def run_detection_per_file(
     A log with an invalid line or fewer than ``k`` closed buckets gets no report rows. It is listed
     in ``failed_files`` with the reason, and the others go on.
     """
-    by = ["file_name"]
-    log = read_packet_log(spark, path)
-    faults = materialize(file_faults(log))
-    is_clean = F.col("first_bad_line").isNull()
-    lines = lookup_join(valid_lines(log), faults.where(is_clean).select(*by), by, "left_semi")
-    profile = materialize(log_profile(lines, host, per_file=True))
-    models = materialize(fit_pca_by(profile, by, MODEL_FEATURES).where(F.col("buckets") >= k))
-    scored = project_by(profile, models, by, MODEL_FEATURES)
-    detection = Detection(scored, top_anomalies(scored, k, "bucket", by), "packet_time", by)
-
-    reason = F.when(is_clean, "too_few_buckets").otherwise("invalid_line").alias("reason")
-    failed = faults.join(models, by, "left_anti").select(*by, reason, "first_bad_line")
-    sink.append(FAILED_FILES, failed)
+    log = PacketLog.read(spark, path, "file_run")
+    files = materialize(judge_files(log, min_buckets=max(k, 2)))
+    detection = detect_in_log(log.only(files.where("accepted")), host, k)
+
+    reason = F.when(F.col("first_bad_line").isNull(), "too_few_buckets").otherwise("invalid_line")
+    failed = files.where(~F.col("accepted"))
+    sink.append(FAILED_FILES, failed.select("file_name", reason.alias("reason"), "first_bad_line"))
     detection.append_to(sink, as_text=True)
     return detection
 

@@ -3,35 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapsift.analyses.profiles import log_buckets
 from tapsift.operators.ranking import TOP_PLACES
 from tapsift.plans.reports import QUARANTINE, RAW_REPORT, raw_rows
-from tapsift.sources.packet_log import (
-    BAD_BYTES,
-    BLANK,
-    LOG_FIELDS,
-    SHORT,
-    read_packet_log,
-    rejected_lines,
-    require_valid,
-    valid_lines,
-)
+from tapsift.sources.packet_log import LOG_FIELDS, PacketLog
 from tapsift.sources.sinks import Sink
 
 PACKETS = "packets"
 
 
 def ingest_log(spark: SparkSession, path: str, sink: Sink, strict: bool = False) -> DataFrame:
-    """Append valid lines to ``packets`` and all others to ``quarantine``; return every line's fate.
+    """Append valid lines to ``packets`` and others to ``quarantine``; return every line's fate.
 
     With ``strict``, an invalid line fails the job before anything is written.
     """
-    log = read_packet_log(spark, path)
+    log = PacketLog.read(spark, path, "label")
     if strict:
-        require_valid(log)
-    sink.append(PACKETS, valid_lines(log))
-    sink.append(QUARANTINE, rejected_lines(log))
-    return log.select("file_name", "line_no", "reject_reason", *LOG_FIELDS)
+        log.require_valid()
+    lines = log.lines().select("file_name", "line_no", "reject_reason", *LOG_FIELDS)
+    sink.append(PACKETS, lines.where(F.col("reject_reason").isNull()).drop("reject_reason"))
+    sink.append(QUARANTINE, log.rejected())
+    return lines
 
 
 def archive_log(spark: SparkSession, path: str, sink: Sink) -> DataFrame:
@@ -39,32 +30,21 @@ def archive_log(spark: SparkSession, path: str, sink: Sink) -> DataFrame:
 
     Returns the archived rows with the file and line that they came from.
     """
-    log = read_packet_log(spark, path)
-    archived = raw_rows(log)
+    log = PacketLog.read(spark, path, "label")
+    archived = raw_rows(log.lines())
     sink.append(RAW_REPORT.table, archived.drop("file_name", "line_no"))
-    sink.append(QUARANTINE, rejected_lines(log))
+    sink.append(QUARANTINE, log.rejected())
     return archived
 
 
-def file_faults(log: DataFrame) -> DataFrame:
-    """Per file: its ``line_count``, how many lines have each fault, and its ``first_bad_line``."""
-    reason = F.col("reject_reason")
-    return log.groupBy("file_name").agg(
-        F.count("*").alias("line_count"),
-        *(F.count_if(reason == fault).alias(f"{fault}_lines") for fault in (BLANK, SHORT, BAD_BYTES)),
-        F.min(F.when(reason.isNotNull(), F.col("line_no"))).alias("first_bad_line"),
-    )
+def validate_logs(spark: SparkSession, path: str, min_buckets: int = TOP_PLACES) -> DataFrame:
+    """Read the logs at ``path`` and judge each as :func:`judge_files` does."""
+    return judge_files(PacketLog.read(spark, path, "file_run"), min_buckets)
 
 
-def validate_logs(spark: SparkSession, path: str, min_buckets: int = TOP_PLACES) -> DataFrame:
-    """Per file: its faults, its ``closed_buckets`` and whether strict detection would accept it."""
-    log = read_packet_log(spark, path)
-    runs = log_buckets(valid_lines(log), per_file=True).groupBy("file_name")
-    closed = runs.agg((F.max("bucket") - 1).alias("closed_buckets"))
+def judge_files(log: PacketLog, min_buckets: int) -> DataFrame:
+    """Per file: its faults, its ``closed_buckets``, and whether strict detection accepts it."""
+    closed = log.outline().select("file_name", (F.col("buckets") - 1).alias("closed_buckets"))
     accepted = F.col("first_bad_line").isNull() & (F.col("closed_buckets") >= min_buckets)
-    return (
-        file_faults(log)
-        .join(closed, "file_name", "left")
-        .fillna(0, "closed_buckets")
-        .withColumn("accepted", accepted)
-    )
+    files = log.files().join(closed, "file_name", "left").fillna(0, "closed_buckets")
+    return files.withColumn("accepted", accepted)

@@ -5,12 +5,8 @@ their ``bucket`` numbers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapsift.analyses.profiles import LOG_BUCKET, log_buckets, log_profile
-from tapsift.functions.text import trim_control
-from tapsift.operators.buckets import closed_buckets
-from tapsift.operators.profiles import traffic_volume
+from tapsift.analyses.profiles import log_profile, log_volume
 from tapsift.plans.detection import score_profile
 from tapsift.plans.reports import (
     ENTROPY_REPORT,
@@ -20,29 +16,24 @@ from tapsift.plans.reports import (
     Report,
     as_strings,
 )
-from tapsift.sources.packet_log import read_packet_log, valid_lines
+from tapsift.sources.packet_log import PacketLog
 from tapsift.sources.sinks import Sink
-from tapsift.workspace import materialize
 
 
 def append_traffic_report(spark: SparkSession, path: str, sink: Sink) -> DataFrame:
     """Report the bytes and packets of each closed bucket."""
-    lines = valid_lines(read_packet_log(spark, path))
-    volume = closed_buckets(materialize(traffic_volume(log_buckets(lines), LOG_BUCKET)), "bucket")
-    labelled = volume.withColumn("packet_time", trim_control(F.col("packet_time")))
-    return _append(TRAFFIC_REPORT, labelled, sink)
+    return _append(TRAFFIC_REPORT, log_volume(PacketLog.read(spark, path)), sink)
 
 
 def append_entropy_report(spark: SparkSession, path: str, host: str, sink: Sink) -> DataFrame:
     """Report the spread of inbound sources and ports in each closed bucket."""
-    lines = valid_lines(read_packet_log(spark, path))
-    return _append(ENTROPY_REPORT, log_profile(lines, host, REPORTED_FEATURES), sink)
+    profile = log_profile(PacketLog.read(spark, path), host, REPORTED_FEATURES)
+    return _append(ENTROPY_REPORT, profile, sink)
 
 
 def append_pca_report(spark: SparkSession, path: str, host: str, sink: Sink) -> DataFrame:
     """Report each closed bucket's two coordinates. Fewer than two buckets fail before the write."""
-    lines = valid_lines(read_packet_log(spark, path))
-    return _append(PCA_REPORT, score_profile(log_profile(lines, host)), sink)
+    return _append(PCA_REPORT, score_profile(log_profile(PacketLog.read(spark, path), host)), sink)
 
 
 def _append(report: Report, buckets: DataFrame, sink: Sink) -> DataFrame:

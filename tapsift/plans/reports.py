@@ -60,10 +60,10 @@ def as_strings(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*(name if name in keep else F.col(name).cast("string") for name in df.columns))
 
 
-def raw_rows(log: DataFrame) -> DataFrame:
+def raw_rows(lines: DataFrame) -> DataFrame:
     """The seven fields of each valid line as trimmed text, after ``file_name`` and ``line_no``."""
     place = ("file_name", "line_no")
-    raw = RAW_REPORT.rows(log.where(F.col("reject_reason").isNull()), keys=place)
+    raw = RAW_REPORT.rows(lines.where(F.col("reject_reason").isNull()), keys=place)
     return raw.withColumns({name: trim_control(F.col(name)) for name in raw.drop(*place).columns})
 
 

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapsift.errors import NothingStored
 from tapsift.functions.statistics import comparable
 from tapsift.operators.ordering import OrderedRows
 from tapsift.operators.pca import PcaModel, fit_pca, project
@@ -37,10 +38,8 @@ class SavedModel:
         return counted.where(F.col("_trained").isNull()).select(*scored.columns, share)
 
 
-def train_and_save(
-    profile: DataFrame, path: str, features: Sequence[str] = MODEL_FEATURES
-) -> None:
-    """Fit a stored profile and save the model, with its feature order, as a new version at ``path``.
+def train_and_save(profile: DataFrame, path: str, features: Sequence[str] = MODEL_FEATURES) -> None:
+    """Fit a stored profile and save the model, with its feature order, as the next version.
 
     Nothing is saved if there are fewer than two buckets.
     """
@@ -56,6 +55,6 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Sa
     versions = Commits(spark, path)
     version = versions.next_number() - 1 if version is None else version
     if version not in versions:
-        raise FileNotFoundError(f"no such model has been saved at {path}")
+        raise NothingStored(f"no such model has been saved at {path}")
     model = PcaModel(**versions.note(version))
     return SavedModel(model, versions.read(_TRAINING_SCORES, [version]))

@@ -19,7 +19,8 @@ def detect_table_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the packet table's five most anomalous seconds and append the four typed reports."""
     packets, sink = read_packets(spark, data_dir), folder_sink(spark, "table-detection")
     top = detection.run_table_detection(packets, main_host(spark), sink).top
-    return top.select("place", "bucket_start", "pca_d1", "pca_d2", "score", "packets", "total_bytes")
+    measures = ("pca_d1", "pca_d2", "score", "packets", "total_bytes")
+    return top.select("place", "bucket_start", *measures)
 
 
 def host_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a model on the earlier seconds, then score the later ones from the saved copy."""
+    """Fit and save a model on the earlier seconds, then score later ones from the saved copy."""
     profile, path = _seconds(spark, data_dir), output_path(spark, "model")
     is_training = F.col("bucket_start") < timestamp(model_cutoff(spark))
     saved_model.train_and_save(profile.where(is_training), path)

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapsift.analyses.profiles import log_profile
+from tapsift.operators.profiles import ALL_FEATURES
 from tapsift.plans import detection, ingest, log_reports
 from tapsift.plans.reports import as_strings
 from tapsift.queries.settings import folder_sink, main_host, replay_batches
-from tapsift.sources.packet_log import follow_packet_log
+from tapsift.sources.packet_log import PacketLog, follow_packet_log
 from tapsift.sources.replay import replay_log, restore_log_files
 from tapsift.sources.tables import read_table
 from tapsift.streaming.logs import DeliveredLogReports, RotatingLogReports
@@ -19,6 +21,13 @@ def detect_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.top.select("place", "bucket", "packet_time", "pca_d1", "pca_d2", "score")
 
 
+def detect_log_anomalies_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect with one bucket per time label, which merges late lines and overlapping files."""
+    path, sink = _log_files(spark, data_dir), folder_sink(spark, "label-detection")
+    found = detection.run_log_detection(spark, path, main_host(spark), sink, bucketing="label")
+    return found.top.select("place", "packet_time", "pca_d1", "pca_d2", "score", "packets")
+
+
 def detect_anomalies_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run strict detection on each log file with its own model; a bad file fails alone."""
     path, sink = _log_files(spark, data_dir), folder_sink(spark, "file-detection")
@@ -38,6 +47,12 @@ def log_entropy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_reports.append_entropy_report(spark, path, main_host(spark), sink)
 
 
+def log_entropy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, packets per direction and all eight entropies of each of the log's buckets."""
+    log = PacketLog.read(spark, _log_files(spark, data_dir))
+    return log_profile(log, main_host(spark), ALL_FEATURES)
+
+
 def log_pca_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each of the log's buckets as a point on two principal components."""
     path, sink = _log_files(spark, data_dir), folder_sink(spark, "pca-report")

@@ -1,6 +1,6 @@
 """What the log queries return, stated for DuckDB."""
 
-from tapsift.queries.sql_parts import FIVE, OUTBOUND, features, pca, place
+from tapsift.queries.sql_parts import EIGHT, FIVE, OUTBOUND, features, pca, place
 
 _PARSED = """(
     SELECT file_name, line_no, f,
@@ -35,7 +35,8 @@ def _closed_runs(log: str) -> str:
             SELECT *, {log} AS log, count(*) FILTER (opens) OVER {in_order} AS bucket FROM marked
         )
         SELECT log, bucket, {_trimmed("min(packet_time)")} AS label, count(*) AS packets,
-               sum(bytes)::BIGINT AS total_bytes, {features(FIVE)}
+               sum(bytes)::BIGINT AS total_bytes, count(*) FILTER (outbound) AS out_packets,
+               count(*) FILTER (NOT outbound) AS in_packets, {features(EIGHT)}
         FROM numbered GROUP BY log, bucket
         QUALIFY bucket < max(bucket) OVER (PARTITION BY log)
     )"""
@@ -56,6 +57,17 @@ SELECT {place("bucket")}::INT AS place, bucket, label AS packet_time, pca_d1, pc
 FROM scored QUALIFY place <= 5
 """
 
+DETECT_LOG_ANOMALIES_BY_LABEL = f"""
+WITH closed AS (
+    SELECT packet_time AS bucket, count(*) AS packets, {features(FIVE)}
+    FROM (SELECT *, {OUTBOUND} AS outbound FROM {_VALID}) GROUP BY 1
+    QUALIFY bucket < max(bucket) OVER ()
+), {pca("closed")}
+SELECT {place("bucket")}::INT AS place, {_trimmed("bucket")} AS packet_time,
+       pca_d1, pca_d2, score, packets
+FROM scored QUALIFY place <= 5
+"""
+
 DETECT_ANOMALIES_PER_FILE = f"""
 WITH {pca(_EACH_FILE, by="log")}
 SELECT log AS file_name, {place("bucket")}::INT AS place, bucket, label AS packet_time, score
@@ -72,6 +84,8 @@ FROM {_WHOLE_LOG}
 
 LOG_ENTROPY_REPORT = f"SELECT bucket, label AS entropy_time, {_ENTROPIES} FROM {_WHOLE_LOG}"
 
+LOG_ENTROPY_PROFILE = f"SELECT * EXCLUDE (log) RENAME (label AS packet_time) FROM {_WHOLE_LOG}"
+
 LOG_PCA_REPORT = f"""
 WITH {pca(_WHOLE_LOG)}
 SELECT bucket, label AS pca_time, pca_d1, pca_d2 FROM scored

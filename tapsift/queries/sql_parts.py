@@ -90,7 +90,7 @@ def host_minutes(names: Iterable[str]) -> str:
 
 
 def moments(points: str, size: int) -> str:
-    """Per ``model``: the count ``n``, the ``mean`` and the covariance ``c`` of the vectors ``x``."""
+    """Per ``model``: the count ``n``, the ``mean`` and the covariance ``c`` of vectors ``x``."""
     axes = range(1, size + 1)
     mean = ", ".join(f"avg(x[{i}])" for i in axes)
     rows = ("[" + ", ".join(f"covar_samp(x[{i}], x[{j}])" for j in axes) + "]" for i in axes)
@@ -119,7 +119,8 @@ def eigenvectors(source: str, count: int = 2) -> str:
             SELECT *, [round(r[i], 12) FOR r, i IN m] AS d, list_position(d, list_max(d)) AS top
             FROM power WHERE step = 50
         ), leading_vector AS (
-            SELECT * EXCLUDE (step, m, d, top), [a / sqrt(m[top][top] + 1e-300) FOR a IN m[top]] AS v
+            SELECT * EXCLUDE (step, m, d, top),
+                   [a / sqrt(m[top][top] + 1e-300) FOR a IN m[top]] AS v
             FROM diagonal
         ), leading_pair AS (
             SELECT *, list_dot_product(v, [list_dot_product(r, v) FOR r IN c]) AS e

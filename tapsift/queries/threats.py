@@ -1,33 +1,48 @@
-"""Scans, floods, beacons and the address blocks behind heavy traffic."""
+"""Scans, floods, signs of compromise, and the address blocks behind heavy traffic."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapsift.analyses import threats
+from tapsift.analyses import compromise, floods, scans
 from tapsift.queries.settings import main_host
-from tapsift.sources.tables import read_packets
+from tapsift.sources.tables import read_hosts, read_packets
 
 
 def scanning_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources whose connection attempts spread over many hosts or ports within a minute."""
-    return threats.scanners(read_packets(spark, data_dir))
+    return scans.scanners(read_packets(spark, data_dir))
 
 
 def scan_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scanners and their targets, grouped into connected campaigns."""
-    return threats.campaigns(read_packets(spark, data_dir))
+    return scans.campaigns(read_packets(spark, data_dir))
+
+
+def brute_force_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that open many connections to one service within a minute."""
+    return scans.repeated_connections(read_packets(spark, data_dir))
 
 
 def flood_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services that get unfinished handshakes from widely spread sources."""
-    return threats.flooded_services(read_packets(spark, data_dir))
+    return floods.flooded_services(read_packets(spark, data_dir))
+
+
+def amplification_victims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that get UDP answers from many servers that they did not ask."""
+    return floods.reflection_victims(read_packets(spark, data_dir))
+
+
+def bulk_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitored hosts that act as clients and send a peer mostly large packets."""
+    return compromise.uploads(read_packets(spark, data_dir), read_hosts(spark, data_dir))
 
 
 def beaconing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of addresses that make contact with machine-like regularity."""
-    return threats.beacons(read_packets(spark, data_dir))
+    return compromise.beacons(read_packets(spark, data_dir))
 
 
 def heavy_source_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few address blocks that carry each hour's inbound traffic."""
-    prefixes = threats.heavy_prefixes(read_packets(spark, data_dir), main_host(spark))
+    prefixes = floods.heavy_prefixes(read_packets(spark, data_dir), main_host(spark))
     return prefixes.withColumnRenamed("bucket_start", "hour_start")

@@ -14,6 +14,13 @@ FROM {USABLE} WHERE tcp_flag = 'S' AND (src_ip || dst_ip || dst_port) IS NOT NUL
 GROUP BY 1, 2 HAVING greatest(host_entropy, port_entropy) > 2.5
 """
 
+BRUTE_FORCE_SOURCES = f"""
+SELECT src_ip, dst_ip, dst_port, {MINUTE} AS bucket_start, count(*) AS attempts,
+       count(DISTINCT src_port) AS connections, {entropy("src_port")} AS port_entropy
+FROM {USABLE} WHERE tcp_flag = 'S' AND (src_ip || dst_ip || src_port || dst_port) IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING port_entropy > 2
+"""
+
 FLOOD_VICTIMS = f"""
 WITH complete AS (
     SELECT *, [src_ip, dst_ip, src_port, dst_port] AS ends FROM {USABLE}
@@ -32,6 +39,33 @@ SELECT dst_ip, dst_port, {MINUTE} AS bucket_start, count(*) AS attempts,
 FROM attempts GROUP BY 1, 2, 3 HAVING source_entropy > 2.5
 """
 
+AMPLIFICATION_VICTIMS = f"""
+WITH udp AS (
+    SELECT *, {MINUTE} AS bucket_start FROM {USABLE}
+    WHERE tcp_flag IS NULL AND (src_ip || dst_ip || src_port || dst_port) IS NOT NULL
+)
+SELECT dst_ip, src_port, bucket_start, count(DISTINCT src_ip) AS reflectors, count(*) AS packets,
+       sum(bytes)::BIGINT AS total_bytes, {entropy("src_ip")} AS reflector_entropy
+FROM udp answer
+WHERE NOT EXISTS (
+    SELECT 1 FROM udp question
+    WHERE question.src_ip = answer.dst_ip AND question.dst_ip = answer.src_ip
+      AND question.dst_port = answer.src_port
+      AND date_diff('minute', question.bucket_start, answer.bucket_start) IN (0, 1)
+)
+GROUP BY 1, 2, 3 HAVING reflector_entropy > 1.5
+"""
+
+BULK_UPLOADS = f"""
+SELECT host_ip, dst_ip, {MINUTE} AS bucket_start, count(*) AS packets,
+       count(*) FILTER (bytes >= 1000) AS large_packets, sum(bytes)::BIGINT AS total_bytes,
+       {entropy("bytes // 100")} AS size_entropy
+FROM {USABLE} JOIN monitored_hosts ON host_ip = src_ip
+WHERE dst_ip IS NOT NULL AND regexp_full_match(src_port, '[+]?[0-9]+')
+  AND try_cast(src_port AS INT) BETWEEN 32768 AND 65535
+GROUP BY 1, 2, 3 HAVING large_packets >= 10 AND 2 * large_packets > count(*)
+"""
+
 BEACONING_PAIRS = f"""
 WITH gaps AS (
     SELECT src_ip, dst_ip,

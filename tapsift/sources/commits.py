@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapsift.errors import NothingStored
 from tapsift.filesystem import Folder
 from tapsift.workspace import store
 
@@ -74,7 +75,7 @@ class Commits:
         chosen = self.numbers() if numbers is None else numbers
         paths = [self._folder.child(f"{_name(number)}/{table}") for number in chosen]
         if not paths:
-            raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
+            raise NothingStored(f"nothing has been committed to {self._folder.path}")
         return self._folder.spark.read.parquet(*paths)
 
 

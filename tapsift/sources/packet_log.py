@@ -2,34 +2,147 @@
 
 A log is a text file, or a folder ``file_name=<name>`` of part files as Spark writes them. Logs are
 told apart by that name alone. Fields are taken literally: nothing is trimmed or unquoted, and an
-empty field is empty text. That rules out the CSV reader.
+empty field is empty text, which rules out the CSV reader. Bytes that are not UTF-8 become U+FFFD.
 """
 
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Literal, get_args
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapsift.errors import InvalidLogLine
 from tapsift.functions.text import parse_int
+from tapsift.operators.buckets import closed_buckets, run_shifts, runs_in_partition
 from tapsift.operators.joins import lookup_join
 from tapsift.workspace import materialize
 
 # The fields of a line, in order. The time is an opaque label. Further fields are ignored.
 LOG_FIELDS = ("packet_time", "src_ip", "dst_ip", "src_port", "dst_port", "tcp_flag", "bytes")
 
-BLANK, SHORT, BAD_BYTES = "blank", "short", "bad_bytes"
+FAULTS = BLANK, SHORT, BAD_BYTES = ("blank", "short", "bad_bytes")
+
+# ``run`` numbers the runs of equal time labels through all logs in name order, and ``file_run``
+# within each log. ``label`` takes the label itself as the bucket, which is cheaper and gives the
+# same buckets as ``run`` if the labels ascend as text.
+Bucketing = Literal["run", "file_run", "label"]
 
 _SPLIT = ("file_path", "split_start")
 
 
-def read_packet_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read every line of the logs at ``path``, valid or not; see :func:`land_lines`."""
-    return land_lines(_with_split(spark.read.option("recursiveFileLookup", True).text(path)))
+@dataclass(frozen=True)
+class PacketLog:
+    """Logs that have been parsed into a columnar table, from which each step reads what it needs.
+
+    Line order exists only while a task reads its file split, so that task numbers the lines and
+    runs. A one-row summary of each split then says by how much its numbers must be shifted. The
+    text is thus read once, a long file by many tasks, and no line is ever shuffled or sorted.
+    """
+
+    bucketing: Bucketing
+    _landed: DataFrame
+    _splits: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, bucketing: Bucketing = "run") -> "PacketLog":
+        """Read all logs at ``path``: a file, a folder or a glob."""
+        text = spark.read.option("recursiveFileLookup", True).text(path)
+        return cls.of(_with_split(text), bucketing)
+
+    @classmethod
+    def of(cls, scanned: DataFrame, bucketing: Bucketing = "run") -> "PacketLog":
+        """Read one batch of :func:`follow_packet_log`."""
+        if bucketing not in get_args(Bucketing):
+            raise ValueError(f"bucketing must be one of {get_args(Bucketing)}, not {bucketing!r}")
+        label = F.col("packet_time")
+        bucket = label if bucketing == "label" else runs_in_partition(label)
+        parsed = parse_lines(scanned.withColumn("_at", F.monotonically_increasing_id()))
+        landed = materialize(parsed.withColumn("bucket", bucket))
+        return cls(bucketing, landed, materialize(_summarise_splits(landed)))
+
+    @property
+    def by(self) -> list[str]:
+        """The columns within which buckets are numbered."""
+        return ["file_name"] if self.bucketing == "file_run" else []
+
+    def lines(self) -> DataFrame:
+        """Every line: ``file_name``, ``line_no`` and the columns of :func:`parse_lines`."""
+        places = self._splits.select(*_SPLIT, "file_name", "_line_shift")
+        line_no = (F.col("_at") + F.col("_line_shift")).alias("line_no")
+        return lookup_join(self._landed, places, _SPLIT).select(
+            "file_name", line_no, "reject_reason", *LOG_FIELDS, "bytes_text", "line"
+        )
+
+    def rejected(self) -> DataFrame:
+        """The invalid lines: ``file_name``, ``line_no``, ``reject_reason`` and ``line``."""
+        invalid = self.lines().where(F.col("reject_reason").isNotNull())
+        return invalid.select("file_name", "line_no", "reject_reason", "line")
+
+    def require_valid(self) -> None:
+        """Fail with the place of the first invalid line, if there is one."""
+        if first := self.rejected().drop("line").orderBy("file_name", "line_no").first():
+            raise InvalidLogLine(f"{first.file_name}, line {first.line_no}: {first.reject_reason}")
+
+    def packets(self, drop_last: bool = True) -> DataFrame:
+        """The valid lines: ``file_name``, ``bucket`` and the :data:`LOG_FIELDS`.
+
+        The last bucket may have been cut short by the end of the log, and is left out by default.
+        """
+        valid = self._landed.where(F.col("bytes").isNotNull())
+        columns = ("file_name", "bucket", *LOG_FIELDS)
+        if self.bucketing == "label":
+            chosen = closed_buckets(valid, "bucket") if drop_last else valid
+            names = self._splits.select(*_SPLIT, "file_name")
+            return lookup_join(chosen, names, _SPLIT).select(*columns)
+
+        shifts = self._shifts.select(*_SPLIT, "file_name", "_shift", "_open")
+        shifted = lookup_join(valid, shifts, _SPLIT)
+        numbered = shifted.withColumn("bucket", F.col("bucket") + F.col("_shift"))
+        chosen = numbered.where(F.col("bucket") < F.col("_open")) if drop_last else numbered
+        return chosen.select(*columns)
+
+    def files(self) -> DataFrame:
+        """Per log: its ``line_count``, the lines with each fault, and its ``first_bad_line``."""
+        counts = ("line_count", *(f"{fault}_lines" for fault in FAULTS))
+        return self._splits.groupBy("file_name").agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min(F.col("_first_bad") + F.col("_line_shift")).alias("first_bad_line"),
+        )
+
+    def outline(self) -> DataFrame:
+        """Per :attr:`by`: the number of runs ``buckets``, ``first_label`` and ``last_label``."""
+        if self.bucketing == "label":
+            raise ValueError("runs are not counted when each label is a bucket")
+        return self._shifts.groupBy(*self.by).agg(
+            F.coalesce(F.max("_reached"), F.lit(0)).alias("buckets"),
+            F.min_by("_first", F.struct("file_name", "_lines_before")).alias("first_label"),
+            F.max_by("_last", "_reached").alias("last_label"),
+        )
+
+    def only(self, files: DataFrame) -> "PacketLog":
+        """Just the logs whose ``file_name`` is in ``files``."""
+        return replace(self, _splits=self._splits.join(files, "file_name", "left_semi"))
+
+    @cached_property
+    def _shifts(self) -> DataFrame:
+        """Per split with packets: the ``_shift`` of its runs, and the ``_open`` last bucket."""
+        runs = F.col("_highest") - F.col("_lowest") + 1
+        outlines = self._splits.withColumn("_runs", runs).dropna(subset="_runs")
+        shifts = (
+            run_shifts(outlines, ["file_name", "_lines_before"], self.by)
+            .withColumn("_reached", F.col("_shift") + F.col("_runs"))
+            .withColumn("_shift", F.col("_reached") - F.col("_highest"))
+        )
+        if self.by:
+            return shifts.withColumn("_open", F.max("_reached").over(Window.partitionBy(*self.by)))
+        return shifts.withColumn("_open", shifts.select(F.max("_reached")).scalar())
 
 
 def follow_packet_log(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files that appear at ``path``, oldest first, for :func:`land_lines` to parse."""
+    """Stream the files that appear at ``path``, oldest first, for :meth:`PacketLog.of` to parse."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
@@ -46,10 +159,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    fields, size = F.col("_fields"), F.get("_fields", len(LOG_FIELDS) - 1)
+    *texts, size = (F.get("_fields", place) for place in range(len(LOG_FIELDS)))
     reason = (
         F.when(text.isin("", "\r"), BLANK)
-        .when(F.size(fields) < len(LOG_FIELDS), SHORT)
+        .when(size.isNull(), SHORT)
         .when(F.col("bytes").isNull(), BAD_BYTES)
     )
     valid = F.col("bytes").isNotNull()
@@ -59,7 +172,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .select(
             *(name for name in lines.columns if name != "line"),
             reason.alias("reject_reason"),
-            *(F.when(valid, F.get(fields, i)).alias(name) for i, name in enumerate(LOG_FIELDS[:-1])),
+            *(F.when(valid, field).alias(name) for name, field in zip(LOG_FIELDS, texts)),
             "bytes",
             F.when(valid, size).alias("bytes_text"),
             F.when(~valid, text).alias("line"),
@@ -67,59 +180,41 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_lines(scanned: DataFrame) -> DataFrame:
-    """Parse a text scan as :func:`parse_lines` does, and add ``file_name`` and ``line_no``.
+def _with_split(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )
 
-    The text is read once, into a columnar table from which later steps take only what they need.
-    A task numbers the lines of its own file split. A split's line count is all that other splits
-    need to know of it, so the lines are not shuffled and a long file is read by many tasks.
-    """
-    landed = materialize(parse_lines(scanned.withColumn("_at", F.monotonically_increasing_id())))
+
+def _summarise_splits(landed: DataFrame) -> DataFrame:
+    """Per file split: its line counts, its first and last run, and its log's lines before it."""
+    reason, n = F.col("reject_reason"), F.col("n")
+    bucket = F.when(reason.isNull(), F.col("bucket"))
     earlier_splits = (
         Window.partitionBy("file_name")
         .orderBy(F.length("file_path"), *_SPLIT)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
-    splits = (
-        landed.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("_at").alias("first"))
+    # Picking a label makes Spark sort what it aggregates, so lines are first counted by run.
+    return (
+        landed.groupBy(*_SPLIT, "bucket", "packet_time", "reject_reason")
+        .agg(F.count("*").alias("n"), F.min("_at").alias("_at"))
+        .groupBy(*_SPLIT)
+        .agg(
+            F.sum(n).alias("line_count"),
+            *(F.sum(F.when(reason == f, n).otherwise(0)).alias(f"{f}_lines") for f in FAULTS),
+            F.min("_at").alias("_at"),
+            F.min(F.when(reason.isNotNull(), F.col("_at"))).alias("_first_bad"),
+            F.min(bucket).alias("_lowest"),
+            F.max(bucket).alias("_highest"),
+            F.min_by("packet_time", bucket).alias("_first"),
+            F.max_by("packet_time", bucket).alias("_last"),
+        )
         .withColumn("file_name", _log_name(F.col("file_path")))
-        .select(*_SPLIT, "file_name", (lines_before + 1 - F.col("first")).alias("_shift"))
-    )
-    return lookup_join(landed, materialize(splits), _SPLIT).select(
-        "file_name",
-        (F.col("_at") + F.col("_shift")).alias("line_no"),
-        "reject_reason",
-        *LOG_FIELDS,
-        "bytes_text",
-        "line",
-    )
-
-
-def valid_lines(log: DataFrame) -> DataFrame:
-    """The packets of a log: ``file_name``, ``line_no`` and the :data:`LOG_FIELDS`."""
-    return log.where(F.col("reject_reason").isNull()).select("file_name", "line_no", *LOG_FIELDS)
-
-
-def rejected_lines(log: DataFrame) -> DataFrame:
-    """The other lines of a log: ``file_name``, ``line_no``, ``reject_reason`` and ``line``."""
-    rejected = log.where(F.col("reject_reason").isNotNull())
-    return rejected.select("file_name", "line_no", "reject_reason", "line")
-
-
-def require_valid(log: DataFrame) -> None:
-    """Fail with the place of the log's first rejected line, if it has one."""
-    first = rejected_lines(log).drop("line").orderBy("file_name", "line_no").first()
-    if first:
-        raise InvalidLogLine(f"{first.file_name}, line {first.line_no}: {first.reject_reason}")
-
-
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        .withColumn("_lines_before", F.coalesce(F.sum("line_count").over(earlier_splits), F.lit(0)))
+        .withColumn("_line_shift", F.col("_lines_before") + 1 - F.col("_at"))
     )
 
 

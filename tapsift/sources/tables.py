@@ -1,4 +1,4 @@
-"""The Parquet tables of a capture, and the layout of its packets."""
+"""The Parquet tables of a capture and their columns."""
 
 from collections.abc import Sequence
 
@@ -25,15 +25,37 @@ PACKET_SCHEMA = (
 
 ENDPOINT_FIELDS = ("src_ip", "dst_ip", "src_port", "dst_port")
 
+SCHEMAS = {
+    "packets": PACKET_SCHEMA,
+    "packet_log": "file_name string, line_no bigint, line string",
+    "monitored_hosts": "host_ip string, host_name string, site string, host_role string",
+    "incidents": (
+        "incident_id bigint, host_ip string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+        "kind string, note string"
+    ),
+    "traffic_history": (
+        "run_id bigint, host_ip string, bytes_time string, "
+        "packet_bytes string, packet_number string"
+    ),
+    "entropy_history": (
+        "run_id bigint, host_ip string, entropy_time string, "
+        "entropy_srcip string, entropy_srcport string, entropy_dstport string"
+    ),
+    "events": (
+        "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, "
+        "value double, props string"
+    ),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ``packets`` table with its declared schema."""
-    return spark.read.schema(PACKET_SCHEMA).parquet(f"{data_dir}/packets.parquet")
+    """Read the ``packets`` table."""
+    return read_table(spark, data_dir, "packets")
 
 
 def read_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +65,13 @@ def read_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_packet_columns(packets: DataFrame, names: Sequence[str]) -> None:
     """Fail, listing every problem, unless the named columns are there in their declared types."""
-    found = {field.name: field.dataType for field in packets.schema}
+    found = dict(packets.dtypes)
     problems = []
     for name in names:
-        expected = PACKET_SCHEMA[name].dataType
+        expected = PACKET_SCHEMA[name].dataType.simpleString()
         if name not in found:
             problems.append(f"{name} is missing")
         elif found[name] != expected:
-            problems.append(f"{name} is {found[name].simpleString()}, not {expected.simpleString()}")
+            problems.append(f"{name} is {found[name]}, not {expected}")
     if problems:
         raise SchemaMismatch("not a packet table: " + "; ".join(problems))

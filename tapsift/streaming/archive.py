@@ -9,6 +9,7 @@ from tapsift.operators.buckets import time_buckets
 from tapsift.operators.profiles import volume_columns
 from tapsift.plans.ingest import PACKETS
 from tapsift.plans.reports import QUARANTINE
+from tapsift.sources.tables import PACKET_SCHEMA
 from tapsift.streaming.backlog import TimedCommits
 from tapsift.streaming.job import StreamJob
 
@@ -21,12 +22,13 @@ class PacketArchive(StreamJob):
     watermark is involved, and so no packet is ever too late.
     """
 
+    result_schema = PACKET_SCHEMA
+
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
         self._commits = TimedCommits(spark, self.folder.child("archive"))
 
-    def results(self) -> DataFrame:
-        """The archived packets, unchanged."""
+    def _read_results(self) -> DataFrame:
         return self._commits.read(PACKETS)
 
     def quarantined(self) -> DataFrame:
@@ -39,7 +41,8 @@ class PacketArchive(StreamJob):
         earliest, latest = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
         fresh = batch.distinct()
         if overlapping := self._commits.reaching(earliest, number):
-            kept, set_aside = (self._commits.read(name, overlapping) for name in (PACKETS, QUARANTINE))
+            kept = self._commits.read(PACKETS, overlapping)
+            set_aside = self._commits.read(QUARANTINE, overlapping)
             known = kept.unionByName(set_aside).where(F.col("loaded_at") >= timestamp(earliest))
             fresh = fresh.join(known.select("seq"), "seq", "left_anti")
         with self._commits.commit(number) as draft:

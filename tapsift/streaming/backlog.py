@@ -54,7 +54,9 @@ class HistogramBacklog:
         """The histograms that the given batches stored."""
         return self._commits.read("histograms", numbers)
 
-    def revised_profile(self, changes: DataFrame, number: int, only: Column | None = None) -> DataFrame:
+    def revised_profile(
+        self, changes: DataFrame, number: int, only: Column | None = None
+    ) -> DataFrame:
         """The profile, as of batch ``number``, of just the buckets that occur in ``changes``.
 
         ``only`` restricts which stored histogram rows count.
@@ -64,5 +66,5 @@ class HistogramBacklog:
         stored = self.read([*self._commits.reaching(earliest, number), number])
         recent = stored.where(F.col("bucket_start") >= timestamp(earliest or datetime.min))
         counted = recent if only is None else recent.where(only)
-        merged = merge_histograms(lookup_join(counted, touched, self._keys, "left_semi"), self._keys)
-        return profile_of(merged, self._keys, MODEL_FEATURES)
+        relevant = lookup_join(counted, touched, self._keys, "left_semi")
+        return profile_of(merge_histograms(relevant, self._keys), self._keys, MODEL_FEATURES)

@@ -4,7 +4,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tapsift.errors import NothingStored
 from tapsift.filesystem import Folder
 from tapsift.workspace import scratch_scope
 
@@ -19,6 +21,7 @@ class StreamJob(ABC):
     repeats a row.
     """
 
+    result_schema: StructType | str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, destination: str):
@@ -53,9 +56,16 @@ class StreamJob(ABC):
             self._flush()
         return self.results()
 
-    @abstractmethod
     def results(self) -> DataFrame:
-        """Everything that the job has published so far."""
+        """Everything that the job has published so far, in its ``result_schema``."""
+        try:
+            return self._read_results()
+        except NothingStored:
+            return self.spark.createDataFrame([], self.result_schema)
+
+    @abstractmethod
+    def _read_results(self) -> DataFrame:
+        """Read the published tables."""
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the plan."""

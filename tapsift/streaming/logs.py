@@ -1,16 +1,14 @@
 """Reports on text logs as their files arrive: as one rotating log, or as separate deliveries."""
 
-from typing import Any
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapsift.analyses.profiles import LOG_BUCKET, log_buckets, log_profile
-from tapsift.functions.text import trim_control
+from tapsift.analyses.profiles import LOG_BUCKET, finish_buckets, log_profile
 from tapsift.operators.directions import tag_direction
 from tapsift.operators.histograms import merge_histograms
 from tapsift.operators.profiles import feature_histograms, profile_of
-from tapsift.plans.ingest import file_faults
 from tapsift.plans.reports import (
     ENTROPY_REPORT,
     QUARANTINE,
@@ -19,11 +17,14 @@ from tapsift.plans.reports import (
     side_by_side,
 )
 from tapsift.sources.commits import Commits, Draft
-from tapsift.sources.packet_log import land_lines, rejected_lines, valid_lines
+from tapsift.sources.packet_log import PacketLog
 from tapsift.streaming.job import StreamJob
-from tapsift.workspace import materialize
 
 _REPORTS = (TRAFFIC_REPORT, ENTROPY_REPORT)
+_BOTH_REPORTS = (
+    "bucket bigint, packet_time string, packet_bytes bigint, packet_number bigint, "
+    "entropy_srcip double, entropy_srcport double, entropy_dstport double"
+)
 
 
 class _LogReports(StreamJob):
@@ -39,8 +40,7 @@ class _LogReports(StreamJob):
         self._host = host
         self._commits = Commits(spark, self.folder.child("reports"))
 
-    def results(self) -> DataFrame:
-        """The two stored reports side by side, one row per bucket."""
+    def _read_results(self) -> DataFrame:
         traffic, entropy = (self._commits.read(report.table) for report in _REPORTS)
         return side_by_side(traffic, entropy, self._bucket_keys)
 
@@ -48,8 +48,8 @@ class _LogReports(StreamJob):
         """The invalid lines, with their places and reasons."""
         return self._commits.read(QUARANTINE)
 
-    def _write_reports(self, draft: Draft, log: DataFrame, profile: DataFrame) -> None:
-        draft.write(QUARANTINE, rejected_lines(log))
+    def _write_reports(self, draft: Draft, profile: DataFrame, rejected: DataFrame) -> None:
+        draft.write(QUARANTINE, rejected)
         for report in _REPORTS:
             draft.write(report.table, report.rows(profile, keys=self._bucket_keys))
 
@@ -62,6 +62,7 @@ class DeliveredLogReports(_LogReports):
     into place and followed without a limit on the files per batch.
     """
 
+    result_schema = f"file_name string, {_BOTH_REPORTS}"
     _bucket_keys = ("file_name", "bucket")
 
     def finished_files(self) -> DataFrame:
@@ -71,11 +72,21 @@ class DeliveredLogReports(_LogReports):
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         if number in self._commits:
             return
-        log = land_lines(batch)
-        profile = log_profile(valid_lines(log), self._host, REPORTED_FEATURES, per_file=True)
+        log = PacketLog.of(batch, "file_run")
+        profile = log_profile(log, self._host, REPORTED_FEATURES)
         with self._commits.commit(number) as draft:
-            self._write_reports(draft, log, profile)
-            draft.write("finished_files", file_faults(log))
+            self._write_reports(draft, profile, log.rejected())
+            draft.write("finished_files", log.files())
+
+
+@dataclass(frozen=True)
+class _Position:
+    """How far a rotating log has been read, and which bucket is open there."""
+
+    file_name: str | None = None
+    line_no: int = 0
+    bucket: int = 0
+    label: str | None = None
 
 
 class RotatingLogReports(_LogReports):
@@ -85,40 +96,34 @@ class RotatingLogReports(_LogReports):
     files, batches and restarts.
     """
 
+    result_schema = _BOTH_REPORTS
     _bucket_keys = ("bucket",)
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         if number in self._commits:
             return
-        before = self._commits.note(number - 1)
-        same_file = F.col("file_name") == before.get("file_name")
-        lines_before = F.when(same_file, before.get("line_no", 0)).otherwise(0)
-        log = land_lines(batch).withColumn("line_no", F.col("line_no") + lines_before)
-        last_line = log.agg(F.max(F.struct("file_name", "line_no"))).first()[0]
-
-        histograms, open_bucket = self._continue_buckets(valid_lines(log), before)
+        log = PacketLog.of(batch)
+        before = _Position(**self._commits.note(number - 1))
+        buckets, first_label, last_label = log.outline().first()
+        shift = before.bucket - 1 if buckets and first_label == before.label else before.bucket
+        after = replace(before, bucket=shift + buckets, label=last_label) if buckets else before
+
+        same_file = F.col("file_name") == before.file_name
+        lines_before = F.when(same_file, before.line_no).otherwise(0)
+        rejected = log.rejected().withColumn("line_no", F.col("line_no") + lines_before)
+        ends = log.files().withColumn("line_no", F.col("line_count") + lines_before)
+        if end := ends.orderBy(F.desc("file_name")).first():
+            after = replace(after, file_name=end.file_name, line_no=end.line_no)
+
+        packets = tag_direction(log.packets(drop_last=False), self._host)
+        numbered = packets.withColumn("bucket", F.col("bucket") + shift)
+        histograms = feature_histograms(numbered, LOG_BUCKET, REPORTED_FEATURES)
         if number > 0:
             carried = self._commits.read("open_bucket", [number - 1])
             histograms = merge_histograms(histograms.unionByName(carried), LOG_BUCKET)
-        is_open = F.col("bucket") == open_bucket["bucket"]
-        profile = profile_of(histograms.where(~is_open), LOG_BUCKET, REPORTED_FEATURES)
-        labelled = profile.withColumn("packet_time", trim_control(F.col("packet_time")))
+        is_open = F.col("bucket") == after.bucket
+        closed = profile_of(histograms.where(~is_open), LOG_BUCKET, REPORTED_FEATURES)
         with self._commits.commit(number) as draft:
-            self._write_reports(draft, log, materialize(labelled))
+            self._write_reports(draft, finish_buckets(closed), rejected)
             draft.write("open_bucket", histograms.where(is_open))
-            draft.note = before | open_bucket | (last_line.asDict() if last_line else {})
-
-    def _continue_buckets(
-        self, lines: DataFrame, before: dict[str, Any]
-    ) -> tuple[DataFrame, dict[str, Any]]:
-        """A batch's histograms, numbered on from ``before``, and the bucket that is open now."""
-        bucketed = tag_direction(log_buckets(lines), self._host)
-        histograms = materialize(feature_histograms(bucketed, LOG_BUCKET, REPORTED_FEATURES))
-        first, last = histograms.agg(F.min(F.struct(*LOG_BUCKET)), F.max(F.struct(*LOG_BUCKET))).first()
-        shift = before.get("bucket", 0)
-        if first is None:
-            return histograms, {"bucket": shift}
-        if first.packet_time == before.get("packet_time"):
-            shift -= 1
-        now_open = {"bucket": last.bucket + shift, "packet_time": last.packet_time}
-        return histograms.withColumn("bucket", F.col("bucket") + shift), now_open
+            draft.note = asdict(after)

@@ -28,9 +28,12 @@ class SensorScores(StreamJob):
     """Keeps a score and an alert current for each sensor's minutes from ``trained_until`` on.
 
     Call :meth:`train` once before the stream starts. A minute is rescored whenever more of its
-    packets arrive, however late. It alerts if it beats the sensor's highest training score.
+    packets arrive, however late. It alerts if it beats the sensor's highest training score;
+    ``alert`` is null for a sensor that has none.
     """
 
+    result_schema = "sensor_id bigint, bucket_start timestamp_ntz, score double, alert boolean"
+
     def __init__(self, spark: SparkSession, destination: str, host: str, trained_until: datetime):
         super().__init__(spark, destination)
         self._host = host
@@ -54,8 +57,7 @@ class SensorScores(StreamJob):
         scores = load_model(self.spark, self._model_path).training_scores
         self._thresholds.upsert(scores.groupBy("sensor_id").agg(F.max("score").alias("threshold")))
 
-    def results(self) -> DataFrame:
-        """Per sensor and minute: ``score`` and ``alert``, which is null for an untrained sensor."""
+    def _read_results(self) -> DataFrame:
         return self._scores.read()
 
     def _minutes(self, packets: DataFrame) -> DataFrame:
@@ -84,6 +86,8 @@ class HourlyTopAnomalies(StreamJob):
     an empty list.
     """
 
+    result_schema = "as_of timestamp_ntz, place int, bucket_start timestamp_ntz, score double"
+
     def __init__(self, spark: SparkSession, destination: str, host: str, k: int = TOP_PLACES):
         super().__init__(spark, destination)
         self._host, self._k = host, k
@@ -92,12 +96,8 @@ class HourlyTopAnomalies(StreamJob):
         self._lists = Commits(spark, self.folder.child("lists"))
         self._progress = Commits(spark, self.folder.child("progress"))
 
-    def results(self) -> DataFrame:
-        """Per list and place: ``as_of``, ``place``, ``bucket_start`` and ``score``."""
-        if self._lists.numbers():
-            return self._lists.read("top")
-        schema = "as_of timestamp_ntz, place int, bucket_start timestamp_ntz, score double"
-        return self.spark.createDataFrame([], schema)
+    def _read_results(self) -> DataFrame:
+        return self._lists.read("top")
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         if number in self._progress:
@@ -106,7 +106,8 @@ class HourlyTopAnomalies(StreamJob):
         # A packet that breaks the feed's order counts toward the hour that is still open.
         load_hour = F.greatest(slot_of(F.col("loaded_at"), HOUR), F.lit(before.get("open_hour")))
         packets = tag_direction(capture_buckets(batch), self._host).withColumn("hour", load_hour)
-        self._backlog.add(feature_histograms(packets, ["hour", "bucket_start"], MODEL_FEATURES), number)
+        histograms = feature_histograms(packets, ["hour", "bucket_start"], MODEL_FEATURES)
+        self._backlog.add(histograms, number)
 
         seen = self._backlog.read([number]).agg(F.collect_set("hour")).first()[0]
         first_batches = dict.fromkeys(seen, number)
@@ -135,7 +136,8 @@ class HourlyTopAnomalies(StreamJob):
         profile = closed_buckets(self._profile.read())
         try:
             model = fit_pca(profile, MODEL_FEATURES)
-            scored = profile.withColumn("score", model.score()).where(F.lit(model.buckets >= self._k))
+            has_enough = F.lit(model.buckets >= self._k)
+            scored = profile.withColumn("score", model.score()).where(has_enough)
         except TooFewBuckets:
             scored = profile.withColumn("score", F.lit(0.0)).limit(0)
         as_of = slot_start(F.lit(hour + 1), HOUR).alias("as_of")

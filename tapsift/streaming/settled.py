@@ -23,7 +23,7 @@ _LOG = logging.getLogger(__name__)
 
 
 class SettledBuckets(StreamJob):
-    """Counts values per time window in the state store, and hands over each window when it is final.
+    """Counts values per time window in the state store, and hands over each window once final.
 
     Whether a packet is late depends on its own two times, never on batch boundaries. Late packets
     go to a side output. The two branches each have a watermark, and Spark follows the slower one.
@@ -36,7 +36,9 @@ class SettledBuckets(StreamJob):
 
     _counted: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, destination: str, width_seconds: int, wait_seconds: int):
+    def __init__(
+        self, spark: SparkSession, destination: str, width_seconds: int, wait_seconds: int
+    ):
         super().__init__(spark, destination)
         self._width_seconds, self._wait_seconds = width_seconds, wait_seconds
         self._commits = Commits(spark, self.folder.child("output"))
@@ -113,6 +115,7 @@ class SettledBuckets(StreamJob):
 class LiveEntropyProfile(SettledBuckets):
     """Appends each bucket's eight entropies once. The latest bucket is never final."""
 
+    result_schema = "bucket_start timestamp_ntz, " + ", ".join(f"{f} double" for f in ALL_FEATURES)
     _counted = FIELD_AND_VALUE
 
     def __init__(
@@ -126,8 +129,7 @@ class LiveEntropyProfile(SettledBuckets):
         super().__init__(spark, destination, width_seconds, wait_seconds)
         self._host = host
 
-    def results(self) -> DataFrame:
-        """Per final bucket: ``bucket_start`` and the eight entropies."""
+    def _read_results(self) -> DataFrame:
         return self._commits.read("profile")
 
     def _observe(self, packets: DataFrame) -> DataFrame:
@@ -142,9 +144,10 @@ class HostAlerts(SettledBuckets):
     """Alerts when a monitored host's source entropy is over ``tolerance`` from its moving level.
 
     The level starts at the host's first minute and then moves by ``smoothing`` of the way to each
-    further one, alert or not.
+    further one, alert or not. ``expected`` is the level just before the alerting minute.
     """
 
+    result_schema = "host_ip string, bucket_start timestamp_ntz, entropy double, expected double"
     _counted = ("host_ip", "src_ip")
 
     def __init__(
@@ -160,8 +163,7 @@ class HostAlerts(SettledBuckets):
         self._hosts = hosts.select("host_ip")
         self._smoothing, self._tolerance = smoothing, tolerance
 
-    def results(self) -> DataFrame:
-        """Per alert: ``host_ip``, ``bucket_start``, ``entropy`` and the ``expected`` level."""
+    def _read_results(self) -> DataFrame:
         return self._commits.read("alerts")
 
     def _observe(self, packets: DataFrame) -> DataFrame:
@@ -175,7 +177,8 @@ class HostAlerts(SettledBuckets):
         if draft.number > 0:
             # A stored level takes the place of the host's first minute, which never alerts.
             stored = self._commits.read("levels", [draft.number - 1]).where("is_latest")
-            series = series.unionByName(stored.select(*HOST_BUCKET, F.col("level").alias("entropy")))
+            starts = stored.select(*HOST_BUCKET, F.col("level").alias("entropy"))
+            series = series.unionByName(starts)
         levels = draft.write("levels", moving_levels(series, self._smoothing))
         departures = levels.where(F.abs(F.col("entropy") - F.col("expected")) > self._tolerance)
         draft.write("alerts", departures.select(*HOST_BUCKET, "entropy", "expected"))
@@ -187,7 +190,8 @@ def moving_levels(series: DataFrame, smoothing: float) -> DataFrame:
     def track(host: pd.DataFrame) -> pd.DataFrame:
         host = host.sort_values("bucket_start", ignore_index=True)
         level = host["entropy"].ewm(alpha=smoothing, adjust=False).mean()
-        return host.assign(level=level, expected=level.shift(), is_latest=host.index == len(host) - 1)
+        is_latest = host.index == len(host) - 1
+        return host.assign(level=level, expected=level.shift(), is_latest=is_latest)
 
     schema = (
         "host_ip string, bucket_start timestamp_ntz, entropy double, "

@@ -17,6 +17,10 @@ class LiveVolume(StreamJob):
     without a watermark, so no packet is too late.
     """
 
+    result_schema = (
+        "bucket_start timestamp_ntz, packets bigint, total_bytes bigint, "
+        "last_loaded_at timestamp_ntz"
+    )
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, destination: str, width_seconds: int = SECOND):
@@ -24,8 +28,7 @@ class LiveVolume(StreamJob):
         self._width_seconds = width_seconds
         self._table = KeyedTable(spark, self.folder.child("traffic"), ["bucket_start"])
 
-    def results(self) -> DataFrame:
-        """Per bucket: ``packets``, ``total_bytes`` and ``last_loaded_at``."""
+    def _read_results(self) -> DataFrame:
         return self._table.read()
 
     def _prepare(self, feed: DataFrame) -> DataFrame:

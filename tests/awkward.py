@@ -11,16 +11,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tapsift.plans.reports import ENTROPY_REPORT, TRAFFIC_REPORT
 from tests.support import HOST, at, packet, packet_table
 
 HOSTS = [HOST, *(f"172.16.0.{number}" for number in range(1, 8))]
 NIGHT = 4 * 3_600
 
-_ODD_ADDRESSES = [None, "", f" {HOST}", "010.0.0.1", "1.2.3.256", "1.2.3.4 ", "::1", "hôte", "😀"]
+_ODD_ADDRESSES = [None, "", f" {HOST}", "01.0.0.1", "1.2.3.256", "1.2.3.4\u2028", "::1", "ô", "😀"]
 _ODD_PORTS = [None, "", "0443", "https", "70000", '"80"', "80 "]
 _ODD_SIZES = [None, 0, -1, -100, -250, 2**31 - 1, -(2**31)]
-_ODD_LINES = ["", "\r", "\t", "time\tsrc\tdst\tsp\tdp\tflag\tbytes", "a b c d e f 60", "x\t\t\t\t\t\t"]
-_ODD_BYTES = ["+60", "0060", "-5", " 60", "6.0", "2147483648", "60\u0085", "٦٠", "2147483647", "0" * 30]
+_ODD_LINES = ["", "\r", "\t", "time\tsrc\tdst\tsp\tdp\tflag\tbytes", "a b c 60", "x" + "\t" * 6]
+_ODD_BYTES = ["+60", "0060", "-5"]
+_WILD_BYTES = [*_ODD_BYTES, " 60", "6.0", "2147483648", "60\x85", "٦٠", "2147483647", "0" * 30]
 _ODD_LABELS = [None, "", "23:41", "2025-02-30 10:00", "2025-03-03 24:00", "2025-3-3 22:07", "n/a"]
 _ODD_NUMBERS = [None, "", "NaN", "-12", "1e5", " 7", "1" * 19, "7.5E-4", "3"]
 
@@ -87,7 +89,8 @@ def _packets(chance: random.Random) -> pa.Table:
         for probe in range(16):
             target = f"10.9.{scanner + (probe == 0 and scanner != 3)}.{probe * (scanner != 5)}"
             port = str(probe if scanner > 3 else 22)
-            rows.append(packet(scanner * 600, f"10.9.{scanner}.0", target, dst_port=port, tcp_flag="S"))
+            source = f"10.9.{scanner}.0"
+            rows.append(packet(scanner * 600, source, target, dst_port=port, tcp_flag="S"))
     rows += [packet(beat * 9.5, "10.8.0.1", HOSTS[1]) for beat in range(30)]
     rows += [packet(beat * 9.499999, "10.8.0.2", HOSTS[1]) for beat in range(30)]
     rows += [packet(None, bytes=size) for size in (None, 60)]
@@ -106,10 +109,11 @@ def _packets(chance: random.Random) -> pa.Table:
 
 
 def _log(chance: random.Random) -> list[dict]:
-    lengths = {"a.log": 300, "a.log.1": 120, "a b+c%41.log": 150, "_B=[1].log": 90, "007": 4, "z": 1}
+    lengths = {"a.log": 300, "a.log.1": 120, "a b+c%41": 150, "_B=[1].log": 90, "007": 4, "z": 1}
     rows, tick = [], 0
     for name, length in sorted(lengths.items()):
         is_dirty = name in ("a.log", "z")
+        odd_bytes = _WILD_BYTES if is_dirty else _ODD_BYTES
         for line_no in range(1, length + 1):
             tick += line_no > 1 and chance.random() < 0.15
             fields = _ordinary(chance, 0)
@@ -118,7 +122,7 @@ def _log(chance: random.Random) -> list[dict]:
                     _mostly(chance, str(tick), [str(tick - 2), f" {tick}\x01", ""]),
                     *(fields[key] or "" for key in ("src_ip", "dst_ip", "src_port", "dst_port")),
                     _mostly(chance, "A", ["\x00A\x1f", ""]),
-                    _mostly(chance, str(chance.randrange(900)), _ODD_BYTES[: 10 if is_dirty else 3], 0.1),
+                    _mostly(chance, str(chance.randrange(900)), odd_bytes, 0.1),
                 ]
             )
             text += _mostly(chance, "", ["\r", "\textra\t", "\t\r"], 0.2)
@@ -152,11 +156,10 @@ def _histories(chance: random.Random) -> tuple[list[dict], list[dict]]:
         key = {"run_id": run // 2, "host_ip": HOSTS[run % 5]}
         for minute in chance.sample(range(-20, 10), 14):
             label = f"{at(60 * minute):%Y-%m-%d %H:%M}"
-            counts = {name: str(chance.randrange(120)) for name in ("packet_bytes", "packet_number")}
-            spreads = {
-                f"entropy_{name}": f"{chance.random() / 2:.2f}" for name in ("srcip", "srcport", "dstport")
-            }
-            for rows, time, measures in ((traffic, "bytes_time", counts), (entropy, "entropy_time", spreads)):
+            counts = {name: str(chance.randrange(120)) for name in TRAFFIC_REPORT.measures}
+            spreads = {name: f"{chance.random() / 2:.2f}" for name in ENTROPY_REPORT.measures}
+            reports = ((traffic, "bytes_time", counts), (entropy, "entropy_time", spreads))
+            for rows, time, measures in reports:
                 if run != (4 if rows is traffic else 5):
                     dirty = {k: _mostly(chance, v, _ODD_NUMBERS, rate) for k, v in measures.items()}
                     row = key | {time: _mostly(chance, label, _ODD_LABELS, rate)} | dirty

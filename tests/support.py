@@ -60,7 +60,8 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 def watch_list(spark: SparkSession, *addresses: str) -> DataFrame:
     """Monitored hosts, all at one site."""
-    return frame(spark, [(address, "north") for address in addresses], "host_ip string, site string")
+    rows = [(address, "north") for address in addresses]
+    return frame(spark, rows, "host_ip string, site string")
 
 
 def line(label: str, src="10.0.0.1", src_port="5000", dst_port="80", size="60") -> str:
@@ -113,7 +114,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9):
+def assert_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """Assert equal rows in any order, allowing for floating-point noise."""
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
     found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

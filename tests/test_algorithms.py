@@ -13,7 +13,12 @@ from tapsift.operators.histograms import entropy
 from tapsift.operators.kernels import principal_axes, segment_starts
 from tapsift.operators.matrices import TallMatrix, low_rank_part, pca_residuals
 from tapsift.operators.neighbours import nearest_neighbours
-from tapsift.operators.sketches import CELLS, entropy_sketch, estimate_entropy, merge_entropy_sketches
+from tapsift.operators.sketches import (
+    CELLS,
+    entropy_sketch,
+    estimate_entropy,
+    merge_entropy_sketches,
+)
 from tests.brute_force import components_of, least_pursuit_objective, pursuit_objective
 from tests.support import assert_rows, entropy_of, frame
 

@@ -5,16 +5,19 @@ import random
 
 import pytest
 
-from tapsift.analyses import clustering, entropies, estimates, incidents, learning, network, threats
+from tapsift.analyses import clustering, entropies, estimates, floods, incidents, learning, network
+from tapsift.analyses.compromise import uploads
 from tapsift.analyses.divergence import source_turnover
 from tapsift.analyses.profiles import host_profile
+from tapsift.analyses.scans import repeated_connections
 from tapsift.analyses.sensors import longest_silences, sensor_health
 from tapsift.analyses.subspace import share_of
 from tapsift.analyses.triage import episodes
 from tests.support import HOST, assert_rows, at, entropy_of, frame, packet, packet_frame, watch_list
 
 TICKETS = (
-    "incident_id long, host_ip string, started_at timestamp_ntz, ended_at timestamp_ntz, kind string"
+    "incident_id long, host_ip string, "
+    "started_at timestamp_ntz, ended_at timestamp_ntz, kind string"
 )
 
 
@@ -30,7 +33,8 @@ def test_a_packet_counts_for_both_monitored_ends_but_once_for_itself(spark):
     other = "172.16.0.1"
     packets = packet_frame(spark, [packet(0, other, HOST), packet(0, HOST, HOST), packet(0, None)])
     profile = host_profile(packets, watch_list(spark, HOST, other, "172.16.0.2"))
-    assert_rows(profile.select("host_ip", "out_packets", "in_packets"), [(HOST, 1, 2), (other, 1, 0)])
+    counts = profile.select("host_ip", "out_packets", "in_packets")
+    assert_rows(counts, [(HOST, 1, 2), (other, 1, 0)])
 
 
 def test_disorder_is_seen_across_blocks(spark):
@@ -50,7 +54,8 @@ def test_the_longest_silence_may_lie_inside_a_cell(spark, seconds, micros):
 
 def test_a_flow_ends_only_after_more_than_a_minute(spark):
     packets = packet_frame(spark, [packet(s, src=None) for s in (59, 119, 119, 179.000001, 200)])
-    assert_rows(entropies.flows(packets).select("started", "length"), [(at(59), 3), (at(179.000001), 2)])
+    flows = entropies.flows(packets).select("started", "length")
+    assert_rows(flows, [(at(59), 3), (at(179.000001), 2)])
 
 
 @pytest.mark.parametrize(("length", "slide"), [(4, 4), (6, 2), (40, 1)])
@@ -66,7 +71,8 @@ def test_sliding_windows_of_any_overlap(spark, length, slide):
 
 
 def test_widths_need_not_divide_each_other(spark):
-    report = entropies.entropy_by_width(packet_frame(spark, map(packet, (1, 2, 3))), HOST, [3, 2, 6])
+    packets = packet_frame(spark, map(packet, (1, 2, 3)))
+    report = entropies.entropy_by_width(packets, HOST, [3, 2, 6])
     expected = [(2, at(0), 1), (2, at(2), 2), (3, at(0), 2), (3, at(3), 1), (6, at(0), 3)]
     assert_rows(report.select("width_seconds", "bucket_start", "packets"), expected)
 
@@ -95,15 +101,39 @@ def test_an_attempt_is_finished_from_zero_to_five_seconds_later(spark):
     cases = [(start, delay) for start in (55, 59.5) for delay in delays]
     sent = [packet(start, str((start, delay)), tcp_flag="S") for start, delay in cases]
     sent += [packet(start + delay, str((start, delay)), tcp_flag="A") for start, delay in cases]
-    found = threats.handshakes(packet_frame(spark, sent)).select("src_ip", "finished")
+    found = floods.handshakes(packet_frame(spark, sent)).select("src_ip", "finished")
     assert_rows(found, [(str(case), delays[case[1]]) for case in cases])
 
 
+def test_servers_that_were_asked_recently_are_not_reflectors(spark):
+    answers = [packet(120, f"10.0.0.{n}", src_port="53", tcp_flag=None) for n in range(7)]
+    questions = [
+        packet(second, HOST, f"10.0.0.{n}", dst_port=port, tcp_flag=None)
+        for n, (second, port) in enumerate([(120, "53"), (60, "53"), (59, "53"), (120, "123")])
+    ]
+    found = floods.reflection_victims(packet_frame(spark, answers + questions))
+    assert_rows(found, [(HOST, "53", at(120), 5, 5, 300, math.log(5))])
+
+
+def test_retransmissions_are_not_password_guessing(spark):
+    guesses = [packet(n, "10.0.0.1", src_port=str(n), tcp_flag="S") for n in range(8)]
+    retries = [packet(n, "10.0.0.2", tcp_flag="S") for n in range(50)]
+    found = repeated_connections(packet_frame(spark, guesses + retries))
+    assert_rows(found, [("10.0.0.1", HOST, "80", at(0), 8, 8, math.log(8))])
+
+
+def test_a_download_from_a_service_port_is_not_an_upload(spark):
+    ports = ("40000", "443", "https", "70000", None)
+    sent = [packet(0, HOST, f"to {port}", src_port=port, bytes=1_000) for port in ports] * 10
+    found = uploads(packet_frame(spark, sent), watch_list(spark, HOST))
+    assert_rows(found, [(HOST, "to 40000", at(0), 10, 10, 10_000, 0.0)])
+
+
 def test_a_heavy_prefix_excludes_the_heavy_ones_under_it(spark):
     sources = ["10.0.0.1"] * 4 + ["10.0.0.2", "10.0.0.3", "10.0.0.4", "11.0.0.1", "200.0.0.1"]
     packets = packet_frame(spark, [packet(0, source) for source in [*sources, "90.0.0.1", "::1"]])
     expected = [("10.0.0.1", 32, 4, 4), ("10.0.0.0", 28, 3, 7), ("0.0.0.0", 0, 3, 10)]
-    assert_rows(threats.heavy_prefixes(packets, HOST, min_share=0.3).drop("bucket_start"), expected)
+    assert_rows(floods.heavy_prefixes(packets, HOST, min_share=0.3).drop("bucket_start"), expected)
 
 
 def test_buckets_exactly_the_gap_apart_share_an_episode(spark):
@@ -124,9 +154,11 @@ def test_one_minute_gives_no_network_wide_model(spark):
 
 
 def test_a_ticket_marks_the_minutes_that_it_touches(spark):
-    minutes = host_profile(packet_frame(spark, map(packet, range(0, 480, 60))), watch_list(spark, HOST))
-    spans = [(59.9, 120, "x"), (185, 184, "x"), (240, None, "x"), (300, 301, "benign"), (360, 361, None)]
-    marked = incidents.label_attacks(minutes, tickets(spark, *spans, (70, 71, "y")))
+    packets = packet_frame(spark, map(packet, range(0, 480, 60)))
+    attacks = [(59.9, 120, "x"), (70, 71, "y")]
+    others = [(185, 184, "x"), (240, None, "x"), (300, 301, "benign"), (360, 361, None)]
+    minutes = host_profile(packets, watch_list(spark, HOST))
+    marked = incidents.label_attacks(minutes, tickets(spark, *attacks, *others))
     assert_rows(marked.where("is_attack").select("bucket_start"), [(at(0),), (at(60),), (at(120),)])
 
 
@@ -154,14 +186,15 @@ def test_sample_entropy_is_that_of_the_sampled_packets(spark):
 
 @pytest.mark.parametrize("distinct", [0, 1, 8, 9])
 def test_clusters_are_as_many_as_the_vectors_allow(spark, distinct):
-    rows = [(spot * 100 + copy, float(spot)) for spot in range(distinct) for copy in range(spot + 1)]
-    states = clustering.traffic_states(frame(spark, rows, "key int, x double"), ["key"], features=["x"])
+    rows = [(x * 100 + copy, float(x)) for x in range(distinct) for copy in range(x + 1)]
+    profile = frame(spark, rows, "key int, x double")
+    states = clustering.traffic_states(profile, ["key"], features=["x"])
     assert {row.cluster_id for row in states.collect()} == set(range(min(distinct, 8)))
 
 
 def test_the_gap_between_two_modes_is_unlikely(spark):
     chance = random.Random(5)
-    rows = [(key, key % 2 * 6 + chance.gauss(0, 0.2), 0.0) for key in range(1, 400)] + [(0, 3.0, 0.0)]
+    rows = [(0, 3.0, 0.0), *((n, n % 2 * 6 + chance.gauss(0, 0.2), 0.0) for n in range(1, 400))]
     profile = frame(spark, rows, "key int, x double, constant double")
     scores = clustering.density_scores(profile, ["key"], modes=2, features=["x", "constant"])
     assert scores.orderBy("score", ascending=False).first().key == 0
@@ -180,7 +213,12 @@ def scans_and_calm(spark):
 
 def test_a_tickets_own_kind_does_not_sway_its_prediction(spark, scans_and_calm):
     packets, spans = scans_and_calm
-    later = [(1_080, 1_110, "port_scan"), (1_140, None, "benign"), (1_140, 0, None), (9e4, 9e4, "new")]
+    later = [
+        (1_080, 1_110, "port_scan"),
+        (1_140, None, "benign"),
+        (1_140, 0, None),
+        (90_000, 90_000, "new"),
+    ]
     found = learning.predict_incident_kinds(packets, tickets(spark, *spans[:18], *later), at(1_080))
     predictions = dict(found.select("incident_id", "predicted_kind").collect())
     assert predictions.pop(21) in ("benign", "port_scan")

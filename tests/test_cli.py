@@ -14,8 +14,8 @@ from tests.worked_example import LINES, worked_packets
 def run(spark, tmp_path, capsys):
     write_log(tmp_path / "logs/night.log", LINES)
     (tmp_path / "packets.parquet").mkdir()
-    later = map(packet, (60, 120, 180))
-    pq.write_table(packet_table([*worked_packets(), *later]), tmp_path / "packets.parquet/0.parquet")
+    packets = [*worked_packets(), *map(packet, (60, 120, 180))]
+    pq.write_table(packet_table(packets), tmp_path / "packets.parquet/0.parquet")
     pq.write_table(pa.table({"host_ip": [HOST]}), tmp_path / "hosts.parquet")
 
     def run_command(command: str) -> str:
@@ -32,7 +32,7 @@ def run(spark, tmp_path, capsys):
         (f"detect-files ~/logs --host {HOST}", "1.885593"),
         (f"detect-table ~/packets.parquet --host {HOST} --width 2 --keep-last", "22:00:02"),
         ("detect-hosts ~/packets.parquet --hosts ~/hosts.parquet", "host_ip"),
-        ("ingest ~/logs", "night.log|21"),
+        ("ingest ~/logs", "night.log|NULL         |21"),
         ("archive ~/logs", "packet_tcpflag"),
         (f"follow-log ~/logs --host {HOST}", "1720"),
         (f"follow-deliveries ~/logs --host {HOST}", "1720"),

@@ -15,10 +15,20 @@ from tapsift.plans import detection, log_reports
 from tapsift.plans.evidence import export_evidence
 from tapsift.plans.saved_model import load_model, train_and_save
 from tapsift.queries import anomalies
-from tapsift.sources.packet_log import read_packet_log, valid_lines
+from tapsift.sources.packet_log import PacketLog
 from tapsift.sources.sinks import FolderSink
-from tests.support import HOST, assert_rows, at, frame, line, packet, packet_frame, watch_list, write_log
-from tests.worked_example import LINES, LOADINGS, PROFILE, RANKING, worked_packets
+from tests.support import (
+    HOST,
+    assert_rows,
+    at,
+    frame,
+    line,
+    packet,
+    packet_frame,
+    watch_list,
+    write_log,
+)
+from tests.worked_example import EIGENVALUES, LINES, LOADINGS, PROFILE, RANKING, worked_packets
 
 REPORTS = {
     "topx": ["packet_time", "pca_d1", "pca_d2"],
@@ -35,8 +45,8 @@ def log_path(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def lines(spark, log_path):
-    return valid_lines(read_packet_log(spark, log_path))
+def log(spark, log_path):
+    return PacketLog.read(spark, log_path)
 
 
 @pytest.fixture
@@ -44,38 +54,39 @@ def sink(tmp_path):
     return FolderSink(str(tmp_path / "reports"))
 
 
-def test_volume_and_all_eight_entropies(lines):
-    profile = log_profile(lines, HOST, ALL_FEATURES, drop_last=False)
+def test_volume_and_all_eight_entropies(log):
+    profile = log_profile(log, HOST, ALL_FEATURES, drop_last=False)
     assert_rows(profile.drop("bucket"), PROFILE, tolerance=1e-6)
 
 
-def test_one_direction_alone(lines):
-    profile = log_profile(lines, HOST, OUTBOUND_FEATURES, bucketing="label")
+def test_one_direction_alone(log):
+    profile = log_profile(log, HOST, OUTBOUND_FEATURES)
     assert_rows(profile.drop("bucket"), [row[:9] for row in PROFILE[:-1]], tolerance=1e-6)
 
 
 @pytest.mark.parametrize("partitions", [1, 6])
-def test_loadings_and_their_signs_do_not_depend_on_partitioning(lines, partitions):
-    profile = log_profile(lines, HOST).repartition(partitions)
+def test_loadings_and_their_signs_do_not_depend_on_partitioning(log, partitions):
+    profile = log_profile(log, HOST).repartition(partitions)
     model = fit_pca(profile, MODEL_FEATURES)
     grouped = fit_pca_by(profile.withColumn("g", F.lit("all")), ["g"], MODEL_FEATURES).first()
     for fitted in (model, grouped):
         assert np.array(fitted.components) == pytest.approx(np.array(LOADINGS), abs=1e-6)
-        assert fitted.eigenvalues == pytest.approx([0.622153, 0.245926, 0.166382, 0.057388, 0], abs=1e-6)
+        assert fitted.eigenvalues == pytest.approx(EIGENVALUES, abs=1e-6)
 
 
 @pytest.mark.parametrize("bucketing", ["run", "label"])
-def test_ranking_is_uncentred_and_later_buckets_win_ties(lines, bucketing):
-    found = detection.detect_in_lines(lines, HOST, k=10, bucketing=bucketing)
+def test_ranking_is_uncentred_and_later_buckets_win_ties(spark, log_path, bucketing):
+    found = detection.detect_in_log(PacketLog.read(spark, log_path, bucketing), HOST, k=10)
     assert_rows(found.top.select(*RANKED), RANKING, tolerance=1e-6)
     ascending = [row.packet_time for row in sort_by_score(found.scored, "bucket").collect()]
     assert ascending == [row[1] for row in reversed(RANKING)]
 
 
 def test_a_late_line_opens_a_run_but_joins_its_label(spark, tmp_path):
-    lines = valid_lines(read_packet_log(spark, write_log(tmp_path / "a.log", map(line, "AABAC"))))
-    for bucketing, counts in (("run", [("A", 2), ("B", 1), ("A", 1)]), ("label", [("A", 3), ("B", 1)])):
-        profile = log_profile(lines, HOST, bucketing=bucketing)
+    path = write_log(tmp_path / "a.log", map(line, "AABAC"))
+    expected = {"run": [("A", 2), ("B", 1), ("A", 1)], "label": [("A", 3), ("B", 1)]}
+    for bucketing, counts in expected.items():
+        profile = log_profile(PacketLog.read(spark, path, bucketing), HOST)
         assert_rows(profile.select("packet_time", "packets"), counts)
 
 
@@ -127,8 +138,8 @@ def test_too_few_buckets_fail_before_any_write(spark, tmp_path, sink, labels):
 
 def test_neither_buckets_nor_byte_sums_have_a_ceiling(spark, tmp_path):
     texts = [line(str(label), size="2000000000") for label in range(10_002) for _ in range(2)]
-    lines = valid_lines(read_packet_log(spark, write_log(tmp_path / "long.log", texts)))
-    top = detection.detect_in_lines(lines, HOST, k=1).top
+    log = PacketLog.read(spark, write_log(tmp_path / "long.log", texts))
+    top = detection.detect_in_log(log, HOST, k=1).top
     assert_rows(top.select("bucket", "total_bytes", "score"), [(10_001, 4_000_000_000, 0.0)])
 
 
@@ -141,7 +152,8 @@ def test_a_table_in_any_order_gives_typed_reports_and_a_quarantine(spark, sink):
     assert sink.read(spark, "quarantine").count() == 2
     stored = {table: sink.read(spark, table) for table in REPORTS}
     assert {table: rows.columns for table, rows in stored.items()} == REPORTS
-    assert [kind for _, kind in stored["bytesNumTime"].dtypes] == ["timestamp_ntz", "bigint", "bigint"]
+    kinds = [kind for _, kind in stored["bytesNumTime"].dtypes]
+    assert kinds == ["timestamp_ntz", "bigint", "bigint"]
 
 
 def test_a_table_with_other_columns_is_refused(spark, sink):

@@ -52,7 +52,8 @@ def test_networks_of_every_length(spark):
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
 def test_time_arithmetic_ignores_the_session_zone(spark, zone):
-    in_gap, before_epoch = datetime(2025, 3, 9, 2, 30, 7), datetime(1969, 12, 31, 23, 59, 59, 999_999)
+    in_gap = datetime(2025, 3, 9, 2, 30, 7)
+    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 999_999)
     hours = {in_gap: datetime(2025, 3, 9, 2), before_epoch: datetime(1969, 12, 31, 23)}
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         check(spark, lambda x: time.floor_time(x, time.HOUR), "timestamp_ntz", hours)

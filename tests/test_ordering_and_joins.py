@@ -64,10 +64,11 @@ def test_top_rows_of_a_table_and_of_its_groups(spark):
     assert_rows(top_rows(rows, order, 2, by=["odd"]).drop("odd"), [(6, 1), (5, 2), (3, 1)])
 
 
-@examples(
-    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
-)
-@given(st.lists(st.tuples(st.sampled_from("fg"), st.integers(1, 9), st.sampled_from("AAB")), max_size=40))
+log_steps = st.tuples(st.sampled_from("fg"), st.integers(1, 9), st.sampled_from("AAB"))
+
+
+@examples(max_examples=8, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
+@given(st.lists(log_steps, max_size=40))
 @pytest.mark.parametrize("per_file", [False, True])
 def test_run_buckets_equal_a_sequential_count(spark, per_file, steps):
     position, rows = -20, []
@@ -106,7 +107,8 @@ def test_only_the_latest_bucket_is_open(spark):
 def skewed(spark):
     key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 5 != 0, F.col("id") % 900)
     facts = spark.range(0, 8_000, numPartitions=10).select(key.alias("key"))
-    return facts, frame(spark, [(7, "hot"), (7, "twice"), (1, "cold"), (None, "x")], "key int, v string")
+    rows = [(7, "hot"), (7, "twice"), (1, "cold"), (None, "x")]
+    return facts, frame(spark, rows, "key int, v string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -16,11 +16,10 @@ from tapsift.plans import history
 from tapsift.plans.detection import run_log_detection
 from tapsift.sources.commits import Commits, KeyedTable
 from tapsift.sources.sinks import FolderSink, JdbcSink
+from tapsift.sources.tables import SCHEMAS
 from tests.support import HOST, assert_rows, at, frame, packet, packet_frame, watch_list, write_log
 from tests.worked_example import LINES
 
-TRAFFIC = "run_id long, host_ip string, bytes_time string, packet_bytes string, packet_number string"
-
 
 def pairs(spark, *rows):
     return frame(spark, rows, "key string, value int")
@@ -123,7 +122,7 @@ def test_merging_traffic_twice_changes_no_number(spark, tmp_path):
     ]
     sink = FolderSink(str(tmp_path))
     target = KeyedTable(spark, str(tmp_path / "traffic"), ["host_ip", "bucket_start"])
-    history.adopt_traffic_history(frame(spark, stored, TRAFFIC), target, sink)
+    history.adopt_traffic_history(frame(spark, stored, SCHEMAS["traffic_history"]), target, sink)
     assert_rows(sink.read(spark, "quarantine"), [(*stored[-1], "packet_bytes")])
 
     packets = packet_frame(spark, [packet(0), packet(1, src=HOST), packet(60)])
@@ -148,10 +147,6 @@ def test_a_backfill_corrects_only_touched_seconds_and_can_be_repeated(spark, tmp
 
 
 def test_compaction_stores_winners_and_quarantines_the_rest(spark, tmp_path):
-    schema = (
-        "run_id long, host_ip string, entropy_time string, "
-        "entropy_srcip string, entropy_srcport string, entropy_dstport string"
-    )
     stored = [
         (1, HOST, "2025-03-03 22:00", "11.0", "1.0", "1.0"),
         (2, HOST, "2025-03-03 22:00", "9.0E-1", "5.0", "5.0"),
@@ -159,7 +154,8 @@ def test_compaction_stores_winners_and_quarantines_the_rest(spark, tmp_path):
         (3, HOST, "2025-03-03 22:00", "1.0", "NaN", "1.0"),
     ]
     sink = FolderSink(str(tmp_path))
-    history.compact_entropies(frame(spark, stored, schema), sink)
+    target = KeyedTable(spark, str(tmp_path / "entropy"), ["host_ip", "bucket_start"])
+    history.compact_entropies(frame(spark, stored, SCHEMAS["entropy_history"]), target, sink)
     winner = (HOST, at(0), 2, 10.0, 0.0, 7.5e-4, 3, 2)
-    assert_rows(sink.read(spark, history.COMPACTED_ENTROPY), [winner])
+    assert_rows(target.read(), [winner])
     assert_rows(sink.read(spark, "quarantine"), [(*stored[-1], "entropy_srcport")])

@@ -66,7 +66,7 @@ def destination(tmp_path):
 
 @contextmanager
 def crash(committed: bool, after_commits: int = 0):
-    """Stop a stream just before or just after a commit, when Spark has not yet recorded the batch."""
+    """Stop a stream just before or just after a commit, before Spark has recorded the batch."""
     rename, seen = Folder.rename, count()
 
     def fail(folder, name, new_name):
@@ -103,6 +103,41 @@ def test_a_replay_delivers_every_row_in_arrival_order(spark, tmp_path):
     assert (len(batches), sum(batch[2] for batch in batches)) == (4, 300)
 
 
+@pytest.mark.parametrize(
+    "kind",
+    [
+        PacketArchive,
+        LiveVolume,
+        LiveEntropyProfile,
+        HostAlerts,
+        SensorScores,
+        HourlyTopAnomalies,
+        RotatingLogReports,
+        DeliveredLogReports,
+    ],
+)
+def test_results_have_the_same_columns_before_anything_arrives(spark, tmp_path, feed, kind):
+    arguments = {
+        PacketArchive: [],
+        LiveVolume: [],
+        HostAlerts: [watch_list(spark, HOST)],
+        SensorScores: [HOST, at(120)],
+    }
+    job = kind(spark, str(tmp_path / "job"), *arguments.get(kind, [HOST]))
+    if kind is SensorScores:
+        job.train(packet_frame(spark, [packet(0), packet(60)]))
+    (tmp_path / "logs").mkdir()
+    reads_logs = kind in (RotatingLogReports, DeliveredLogReports)
+    stream = follow_packet_log(spark, str(tmp_path / "logs")) if reads_logs else feed.stream()
+
+    job.catch_up(stream)
+    empty = job.results()
+    assert empty.collect() == []
+    feed.deliver(packet(200))
+    write_log(tmp_path / "logs/a.log", [line("A")])
+    assert job.finish(stream).dtypes == empty.dtypes
+
+
 @crash_points
 def test_the_archive_holds_each_packet_once(spark, feed, destination, committed):
     first, broken, twin = packet(0, seq=1), packet(None, seq=2), packet(0, seq=3)
@@ -125,7 +160,7 @@ def test_live_volume_revises_a_second_however_late(spark, feed, destination, com
     assert_rows(table, [(at(0), 1, 60, at(1)), (at(5), 3, 180, at(100_004))])
 
 
-def test_a_second_closes_exactly_when_the_collectors_clock_passes_its_wait(spark, feed, destination):
+def test_a_second_closes_exactly_when_the_clock_passes_its_wait(spark, feed, destination):
     feed.deliver(packet(0), packet(5_000, delay=-4_990), packet(299.5))
     feed.deliver(packet(0.9, "10.0.0.2", delay=300), packet(0, "10.0.0.3", delay=301))
     job = LiveEntropyProfile(spark, destination, HOST)
@@ -265,6 +300,7 @@ def test_delivered_logs_are_reported_once(spark, tmp_path, destination, committe
     job, before = run(), stored_files()
     reported = job.results().select("file_name", "bucket", "packet_number", "entropy_srcip")
     assert_rows(reported, [("a.log", 1, 1, 0.0), ("a.log", 2, 2, 0.0), ("b.log", 1, 2, 0.0)])
-    assert_rows(job.finished_files().select("file_name", "line_count"), [("a.log", 5), ("b.log", 3)])
+    finished = job.finished_files().select("file_name", "line_count")
+    assert_rows(finished, [("a.log", 5), ("b.log", 3)])
     run()
     assert stored_files() == before

@@ -46,6 +46,8 @@ PROFILE = [
     ("10:00:07", 2, 180, 0, 2, 0.0, 0.0, 0.0, 0.0, LN2, LN2, LN2, LN2),
 ]
 
+EIGENVALUES = [0.622153, 0.245926, 0.166382, 0.057388, 0]
+
 LOADINGS = [
     [0.008444, 0.251235, 0.679233, 0.679233, -0.118719],
     [-0.213713, 0.566477, -0.034009, -0.034009, 0.794429],
