@@ -1,10 +1,10 @@
 """Judging each host by its own past: the last half hour, earlier nights, or a fitted rhythm."""
 
+import math
 from datetime import datetime
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapsift.analyses.profiles import HOST_BUCKET, capture_buckets, source_entropy_series
@@ -81,6 +81,29 @@ def history_alerts(
     return _departures(compared, list(HOST_BUCKET), least_spread, limit)
 
 
+def moving_levels(series: DataFrame, smoothing: float) -> DataFrame:
+    """Add to each host's ``entropy`` series its moving ``level``, and the one ``expected`` before.
+
+    The level starts at the first value and moves by ``smoothing`` of the way to each further one.
+    ``is_latest`` marks the host's last row.
+    """
+    if not 0 < smoothing < 1:
+        raise ValueError("smoothing must lie between 0 and 1")
+    # Older values weigh less than 2^-64 together, which is below the precision of a double.
+    memory = math.ceil(-64 / math.log2(1 - smoothing))
+    in_order = Window.partitionBy("host_ip").orderBy("bucket_start")
+
+    def advance(level: Column, value: Column) -> Column:
+        return F.coalesce((1 - smoothing) * level + smoothing * value, value)
+
+    remembered = F.collect_list("entropy").over(in_order.rowsBetween(-memory, Window.currentRow))
+    return (
+        series.withColumn("level", F.aggregate(remembered, F.lit(None).cast("double"), advance))
+        .withColumn("expected", F.lag("level").over(in_order))
+        .withColumn("is_latest", F.lead("bucket_start").over(in_order).isNull())
+    )
+
+
 def steady_stretches(series: DataFrame, min_gain: float = 2, min_points: int = 2) -> DataFrame:
     """Cut each host's ``entropy`` series into stretches of steady level, by binary segmentation.
 
@@ -88,27 +111,29 @@ def steady_stretches(series: DataFrame, min_gain: float = 2, min_points: int = 2
     falls by more than ``min_gain``.
     """
 
-    def stretches(host: pd.DataFrame) -> pd.DataFrame:
-        host = host.sort_values("bucket_start")
-        times, values = host["bucket_start"].to_numpy(), host["entropy"].to_numpy()
-        starts = segment_starts(values, min_gain, min_points)
-        ends = np.append(starts[1:], len(values))
-        return pd.DataFrame(
-            {
-                "host_ip": host["host_ip"].iloc[0],
-                "first_bucket": times[starts],
-                "last_bucket": times[ends - 1],
-                "points": ends - starts,
-                "mean_entropy": np.add.reduceat(values, starts) / (ends - starts),
-            }
-        )
+    @F.pandas_udf("array<int>")
+    def find_starts(values: pd.Series) -> pd.Series:
+        return values.map(lambda one_host: segment_starts(one_host, min_gain, min_points))
 
-    schema = (
-        "host_ip string, first_bucket timestamp_ntz, last_bucket timestamp_ntz, "
-        "points bigint, mean_entropy double"
+    def cut(start: Column, index: Column) -> Column:
+        end = F.coalesce(F.get("starts", index + 1), F.size("series"))
+        return F.slice("series", start + 1, end - start)
+
+    points = F.size("stretch").cast("long")
+    total = F.aggregate("stretch.entropy", F.lit(0.0), lambda so_far, value: so_far + value)
+    return (
+        series.groupBy("host_ip")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket_start", "entropy"))).alias("series"))
+        .withColumn("starts", find_starts("series.entropy"))
+        .select("host_ip", F.explode(F.transform("starts", cut)).alias("stretch"))
+        .select(
+            "host_ip",
+            F.array_min("stretch.bucket_start").alias("first_bucket"),
+            F.array_max("stretch.bucket_start").alias("last_bucket"),
+            points.alias("points"),
+            (total / points).alias("mean_entropy"),
+        )
     )
-    hosts = series.select(*HOST_BUCKET, "entropy").groupBy("host_ip")
-    return hosts.applyInPandas(stretches, schema)
 
 
 def forecasts(

@@ -1,6 +1,7 @@
 """Turning archived tables back into log files and feeds, so that any job can reprocess them.
 
-Every row is written as it is stored.
+Every row is written as it is stored. A replay takes about ``batches`` micro-batches, or more if
+those would be too large for the cluster.
 """
 
 import math
@@ -15,7 +16,8 @@ from tapsift.filesystem import Folder
 from tapsift.sources.feed import follow_packets
 from tapsift.sources.packet_log import follow_packet_log
 
-_ROWS_PER_FILE = 4_000_000
+_FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 25_000, 4_000_000
+_MOST_FILES_PER_CORE = 4
 
 
 def restore_log_files(lines: DataFrame, path: str, parts: int | None = None) -> str:
@@ -31,7 +33,7 @@ def restore_log_files(lines: DataFrame, path: str, parts: int | None = None) ->
 
 
 def replay_log(lines: DataFrame, path: str, batches: int) -> DataFrame:
-    """Restore archived log lines at ``path`` and stream them, in order, in about ``batches``."""
+    """Restore archived log lines at ``path`` and stream them in order."""
     folder = Folder(lines.sparkSession, restore_log_files(lines, path, _file_count(lines, batches)))
     logs = sorted(folder.names(), key=unquote)
     files = [f"{log}/{part}" for log in logs for part in _in_part_order(folder.names(log))]
@@ -39,12 +41,12 @@ def replay_log(lines: DataFrame, path: str, batches: int) -> DataFrame:
 
 
 def replay_packets(packets: DataFrame, path: str, batches: int) -> DataFrame:
-    """Write archived packets as a feed at ``path`` and stream it in about ``batches``."""
-    # The partition number lets a range end inside a crowd of rows that were loaded together.
+    """Write a stored packet table as a feed at ``path``, and stream it in order of arrival."""
+    # A row's position in the table lets a file end inside a crowd of identical rows.
     (
-        packets.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(_file_count(packets, batches), "loaded_at", "seq", "_origin")
-        .drop("_origin")
+        packets.withColumn("_position", F.monotonically_increasing_id())
+        .repartitionByRange(_file_count(packets, batches), "loaded_at", "seq", "_position")
+        .drop("_position")
         .write.parquet(path)
     )
     folder = Folder(packets.sparkSession, path)
@@ -53,8 +55,10 @@ def replay_packets(packets: DataFrame, path: str, batches: int) -> DataFrame:
 
 
 def _file_count(archive: DataFrame, batches: int) -> int:
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    return batches * math.ceil(max(archive.count() / _ROWS_PER_FILE, cores) / batches)
+    """One file per core and batch, unless that makes the files too small or too large."""
+    rows, cores = archive.count() / batches, archive.sparkSession.sparkContext.defaultParallelism
+    per_batch = max(1, min(cores, rows / _FEWEST_ROWS_PER_FILE), rows / _MOST_ROWS_PER_FILE)
+    return batches * math.ceil(per_batch)
 
 
 def _in_part_order(names: Sequence[str]) -> list[str]:
@@ -66,4 +70,5 @@ def _queue(folder: Folder, files: Sequence[str], batches: int) -> int:
     first = int(time.time() * 1000) - len(files)
     for place, name in enumerate(files):
         folder.set_modified(name, first + place)
-    return max(1, math.ceil(len(files) / batches))
+    most_files = _MOST_FILES_PER_CORE * folder.spark.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(len(files) / batches), most_files))

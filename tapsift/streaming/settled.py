@@ -3,10 +3,10 @@
 import logging
 from abc import abstractmethod
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapsift.analyses.baselines import moving_levels
 from tapsift.analyses.profiles import HOST_BUCKET
 from tapsift.functions.network import ALLOWED_DELAY_SECONDS, is_late
 from tapsift.functions.time import MINUTE, SECOND, epoch_micros, from_epoch_micros, seconds
@@ -176,28 +176,12 @@ class HostAlerts(SettledBuckets):
         series = entropies.select(*HOST_BUCKET, "entropy")
         if draft.number > 0:
             # A stored level takes the place of the host's first minute, which never alerts.
-            stored = self._commits.read("levels", [draft.number - 1]).where("is_latest")
-            starts = stored.select(*HOST_BUCKET, F.col("level").alias("entropy"))
-            series = series.unionByName(starts)
-        levels = draft.write("levels", moving_levels(series, self._smoothing))
-        departures = levels.where(F.abs(F.col("entropy") - F.col("expected")) > self._tolerance)
+            stored = self._commits.read("levels", [draft.number - 1])
+            series = series.unionByName(stored.withColumnRenamed("level", "entropy"))
+        tracked = materialize(moving_levels(series, self._smoothing))
+        departures = tracked.where(F.abs(F.col("entropy") - F.col("expected")) > self._tolerance)
         draft.write("alerts", departures.select(*HOST_BUCKET, "entropy", "expected"))
-
-
-def moving_levels(series: DataFrame, smoothing: float) -> DataFrame:
-    """Add to each host's minutes the ``level`` after each and the one ``expected`` before it."""
-
-    def track(host: pd.DataFrame) -> pd.DataFrame:
-        host = host.sort_values("bucket_start", ignore_index=True)
-        level = host["entropy"].ewm(alpha=smoothing, adjust=False).mean()
-        is_latest = host.index == len(host) - 1
-        return host.assign(level=level, expected=level.shift(), is_latest=is_latest)
-
-    schema = (
-        "host_ip string, bucket_start timestamp_ntz, entropy double, "
-        "level double, expected double, is_latest boolean"
-    )
-    return series.groupBy("host_ip").applyInPandas(track, schema)
+        draft.write("levels", tracked.where("is_latest").select(*HOST_BUCKET, "level"))
 
 
 def _instant(time: Column) -> Column:

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from tapsift.analyses import clustering, entropies, estimates, floods, incidents, learning, network
+from tapsift.analyses.baselines import moving_levels
 from tapsift.analyses.compromise import uploads
 from tapsift.analyses.divergence import source_turnover
 from tapsift.analyses.profiles import host_profile
@@ -144,6 +145,17 @@ def test_buckets_exactly_the_gap_apart_share_an_episode(spark):
     assert_rows(episodes(scored, flagged_share=0.75), expected)
 
 
+def test_moving_levels_equal_the_recurrence_over_a_long_series(spark):
+    chance, level, expected = random.Random(4), None, []
+    for minute in range(700):
+        value, before = chance.uniform(0, 20), level
+        level = value if level is None else 0.8 * level + 0.2 * value
+        expected.append((HOST, at(60 * minute), value, level, before, minute == 699))
+    schema = "host_ip string, bucket_start timestamp_ntz, entropy double"
+    series = frame(spark, [row[:3] for row in reversed(expected)], schema)
+    assert_rows(moving_levels(series, 0.2), expected)
+
+
 def test_shares_are_taken_as_written():
     assert [share_of(100, 0.07), share_of(101, 0.07), share_of(1, 0.01)] == [7, 8, 1]
 
