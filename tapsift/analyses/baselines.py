@@ -11,9 +11,8 @@ from tapsift.analyses.profiles import HOST_BUCKET, capture_buckets, source_entro
 from tapsift.functions.statistics import comparable, dot
 from tapsift.functions.text import parse_entropy
 from tapsift.functions.time import MINUTE, slot_of, timestamp
-from tapsift.operators.buckets import time_buckets
-from tapsift.operators.directions import received_packets
-from tapsift.operators.histograms import field_histograms, histogram_entropy
+from tapsift.operators.directions import per_monitored_host, received_packets
+from tapsift.operators.histograms import entropy_by_field
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.kernels import segment_starts
 from tapsift.operators.ordering import number_rows
@@ -36,15 +35,16 @@ def rolling_alerts(
     The baseline is the host's occupied minutes within the lookback. Its standard deviation counts
     as at least ``least_spread``, so that a very steady host does not alert on every wobble.
     """
-    received = time_buckets(received_packets(packets, hosts), MINUTE)
-    counts = field_histograms(received, HOST_BUCKET, ("src_ip", "src_port", "dst_port"))
+    received = received_packets(capture_buckets(packets, MINUTE))
+    fields = ("src_ip", "src_port", "dst_port")
+    series = per_monitored_host(received, hosts, entropy_by_field, HOST_BUCKET, fields)
     keys = ["host_ip", "field_name", "bucket_start"]
     recent = (
         Window.partitionBy("host_ip", "field_name")
         .orderBy(slot_of(F.col("bucket_start"), MINUTE))
         .rangeBetween(-lookback_minutes, -1)
     )
-    compared = histogram_entropy(counts, keys).withColumns(
+    compared = series.withColumns(
         {
             "minutes": F.count("*").over(recent),
             "baseline_mean": F.avg("entropy").over(recent),
@@ -77,7 +77,7 @@ def history_alerts(
         )
         .where(F.col("rows") >= min_rows)
     )
-    compared = lookup_join(source_entropy_series(packets, baselines), baselines, ["host_ip"])
+    compared = source_entropy_series(packets, baselines).join(baselines, "host_ip")
     return _departures(compared, list(HOST_BUCKET), least_spread, limit)
 
 

@@ -10,7 +10,12 @@ from tapsift.analyses.profiles import capture_buckets
 from tapsift.functions.statistics import shannon_entropy
 from tapsift.functions.time import DAY, HOUR, MINUTE, floor_time
 from tapsift.operators.buckets import time_buckets
-from tapsift.operators.directions import host_packets, inbound_packets, usable_packets
+from tapsift.operators.directions import (
+    endpoint_packets,
+    inbound_packets,
+    monitored_only,
+    usable_packets,
+)
 from tapsift.operators.sketches import entropy_sketch, value_hash
 from tapsift.sources.tables import ENDPOINT_FIELDS
 
@@ -83,7 +88,7 @@ def size_quantiles(packets: DataFrame, hosts: DataFrame, rank_error: float = 0.0
     shares = [percent / 100 for percent in _PERCENTILES]
     sizes = F.percentile_approx("bytes", shares, math.ceil(1 / rank_error))
     return (
-        host_packets(packets, hosts)
+        monitored_only(endpoint_packets(usable_packets(packets)), hosts)
         .groupBy("host_ip", "direction")
         .agg(
             F.count("*").alias("packets"),

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.analyses.incidents import SPAN, label_attacks, span_packets
-from tapsift.analyses.profiles import HOST_BUCKET
+from tapsift.analyses.profiles import HOST_BUCKET, capture_buckets
 from tapsift.functions.time import MINUTE, seconds, timestamp
-from tapsift.operators.buckets import time_buckets
-from tapsift.operators.directions import IN, OUT, host_packets
+from tapsift.operators.directions import IN, OUT, endpoint_packets, monitored_only
 from tapsift.operators.histograms import count_in, entropy_columns
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.profiles import ALL_FEATURES, feature_histograms
@@ -100,9 +99,8 @@ def predict_attack_minutes(
     The forest learns from the earlier minutes, which also define what is usual for each host. If
     those are all of one class, every probability is that class.
     """
-    signatures = materialize(
-        traffic_signatures(time_buckets(host_packets(packets, hosts), MINUTE), HOST_BUCKET)
-    )
+    ends = monitored_only(endpoint_packets(capture_buckets(packets, MINUTE)), hosts)
+    signatures = materialize(traffic_signatures(ends, HOST_BUCKET))
     is_training = F.col("bucket_start") < timestamp(trained_until)
     usual = signatures.where(is_training).groupBy("host_ip")
     usual = usual.agg(F.struct(*(F.avg(name).alias(name) for name in _RELATIVE)).alias("usual"))

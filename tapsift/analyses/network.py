@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapsift.analyses.profiles import HOST_BUCKET, capture_buckets, source_entropy_series
 from tapsift.functions.statistics import comparable
 from tapsift.functions.time import MINUTE
-from tapsift.operators.histograms import field_histograms, histogram_entropy
+from tapsift.operators.histograms import entropy_by_field
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.matrices import TallMatrix, low_rank_part, pca_residuals
 from tapsift.operators.pca import COMPONENTS
@@ -22,8 +22,7 @@ def site_residuals(packets: DataFrame, hosts: DataFrame, width_seconds: int = MI
     """
     sites = hosts.dropna(subset="site").select(F.col("host_ip").alias("dst_ip"), "site")
     received = lookup_join(capture_buckets(packets, width_seconds), sites, ["dst_ip"])
-    counts = field_histograms(received, ["bucket_start", "site"], ENDPOINT_FIELDS)
-    cells = materialize(histogram_entropy(counts, ["bucket_start", "site", "field_name"]))
+    cells = materialize(entropy_by_field(received, ["bucket_start", "site"], ENDPOINT_FIELDS))
     matrix = TallMatrix.from_cells(cells, ["bucket_start"], ["site", "field_name"], "entropy")
     if matrix.height >= 2:
         residuals = pca_residuals(matrix, COMPONENTS)

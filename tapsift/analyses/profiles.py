@@ -9,7 +9,8 @@ from tapsift.functions.text import trim_control
 from tapsift.functions.time import HOUR, MINUTE, SECOND
 from tapsift.operators.buckets import closed_buckets, time_buckets
 from tapsift.operators.directions import (
-    host_packets,
+    endpoint_packets,
+    per_monitored_host,
     received_packets,
     tag_direction,
     usable_packets,
@@ -69,16 +70,16 @@ def host_profile(
     features: Sequence[str] = MODEL_FEATURES,
 ) -> DataFrame:
     """Volume and entropies of each monitored host's occupied buckets, all hosts in one pass."""
-    bucketed = time_buckets(host_packets(packets, hosts), width_seconds)
-    return entropy_profile(bucketed, HOST_BUCKET, features)
+    ends = endpoint_packets(capture_buckets(packets, width_seconds))
+    return per_monitored_host(ends, hosts, entropy_profile, HOST_BUCKET, features)
 
 
 def source_entropy_series(
     packets: DataFrame, hosts: DataFrame, width_seconds: int = MINUTE
 ) -> DataFrame:
     """Per monitored host and bucket, the ``entropy`` of the sources that address it."""
-    received = time_buckets(received_packets(packets, hosts), width_seconds)
-    return entropy(received, HOST_BUCKET, "src_ip")
+    received = received_packets(capture_buckets(packets, width_seconds))
+    return per_monitored_host(received, hosts, entropy, HOST_BUCKET, "src_ip")
 
 
 def event_profile(events: DataFrame, width_seconds: int = HOUR, bin_width: float = 10) -> DataFrame:

@@ -74,12 +74,13 @@ def volume_outliers(packets: DataFrame, deviations: float = 10, min_minutes: int
         traffic_volume(addressed, ["dst_ip", "bucket_start"])
         .withColumn("minutes", F.count("*").over(Window.partitionBy("dst_ip")))
         .where(F.col("minutes") >= min_minutes)
-        .withColumnRenamed("total_bytes", "bytes")
     )
+    # Unlike unpivot, a generator keeps the partitioning by destination for the windows below.
+    amounts = F.stack(F.lit(2), F.lit("packets"), "packets", F.lit("bytes"), "total_bytes")
     series = Window.partitionBy("dst_ip", "measure_name")
     excess = F.col("amount") - F.col("median_amount")
     return (
-        minutes.unpivot(["dst_ip", "bucket_start"], ["packets", "bytes"], "measure_name", "amount")
+        minutes.select("dst_ip", "bucket_start", amounts.alias("measure_name", "amount"))
         .withColumn("median_amount", F.percentile("amount", 0.5).over(series))
         .withColumn("mad", F.percentile(F.abs(excess), 0.5).over(series))
         .where(excess > deviations * F.greatest("mad", F.lit(1.0)))

@@ -1,10 +1,12 @@
 """Which packets count, and which way they travel as seen from a monitored host."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.functions.network import is_usable
-from tapsift.operators.joins import lookup_join
+from tapsift.operators.joins import fits_broadcast, lookup_join
 
 OUT, IN = "out", "in"
 
@@ -42,16 +44,25 @@ def endpoint_packets(packets: DataFrame) -> DataFrame:
     return packets.select("*", ends.alias("host_ip", "direction")).dropna(subset="host_ip")
 
 
-def monitored_only(df: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Keep the rows whose ``host_ip`` is on the watch list."""
-    return lookup_join(df, hosts.select("host_ip"), ["host_ip"], "left_semi")
+def received_packets(packets: DataFrame) -> DataFrame:
+    """Add each packet's destination as its ``host_ip``."""
+    return packets.withColumn("host_ip", F.col("dst_ip"))
 
 
-def host_packets(packets: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The usable packets that each monitored host sent or received, as :func:`endpoint_packets`."""
-    return monitored_only(endpoint_packets(usable_packets(packets)), hosts)
+def monitored_only(rows: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Keep the rows whose ``host_ip`` is on the watch list."""
+    return lookup_join(rows, hosts.select("host_ip"), ["host_ip"], "left_semi")
 
 
-def received_packets(packets: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The usable packets addressed to a monitored host, which is added as ``host_ip``."""
-    return monitored_only(usable_packets(packets).withColumn("host_ip", F.col("dst_ip")), hosts)
+def per_monitored_host(
+    rows: DataFrame, hosts: DataFrame, summarise: Callable[..., DataFrame], *arguments
+) -> DataFrame:
+    """``summarise(rows, *arguments)``, an aggregation by ``host_ip``, for the monitored hosts.
+
+    A watch list that can be broadcast filters the rows. A longer one filters the summaries
+    instead, so that rows are never shuffled before they have been aggregated.
+    """
+    addresses = hosts.select("host_ip")
+    if fits_broadcast(addresses):
+        return summarise(monitored_only(rows, addresses), *arguments)
+    return summarise(rows, *arguments).join(addresses, "host_ip", "left_semi")

@@ -53,6 +53,11 @@ def field_histograms(df: DataFrame, keys: Sequence[str], fields: Fields) -> Data
     return histogram(df.select(*keys, field_values(fields)), [*keys, "field_name"], "field_value")
 
 
+def entropy_by_field(df: DataFrame, keys: Sequence[str], fields: Fields) -> DataFrame:
+    """Like :func:`entropy` for several fields in one scan, with a row per ``field_name``."""
+    return histogram_entropy(field_histograms(df, keys, fields), [*keys, "field_name"])
+
+
 def merge_histograms(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up field histograms that agree in ``keys``, with their ``bytes`` if they have them."""
     sums = [F.sum(name).alias(name) for name in ("n", "bytes") if name in histograms.columns]

@@ -120,8 +120,8 @@ def top_rows(
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group in ``order`` and add their ``place``.
 
-    Spark cuts every partition down to ``k`` rows per group before the shuffle, so the size of a
-    group does not matter.
+    For ``k`` up to 1,000, Spark cuts every partition down to ``k`` rows per group before the
+    shuffle, so the size of a group does not matter.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

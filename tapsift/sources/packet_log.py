@@ -1,8 +1,10 @@
 """Headerless, tab-separated packet logs.
 
 A log is a text file, or a folder ``file_name=<name>`` of part files as Spark writes them. Logs are
-told apart by that name alone. Fields are taken literally: nothing is trimmed or unquoted, and an
-empty field is empty text, which rules out the CSV reader. Bytes that are not UTF-8 become U+FFFD.
+told apart by that name alone, and Spark ignores plain files whose name starts with ``_`` or ``.``.
+
+Fields are taken literally: nothing is trimmed or unquoted, and an empty field is empty text, which
+rules out the CSV reader. A file's byte-order mark is skipped; invalid UTF-8 becomes U+FFFD.
 """
 
 from dataclasses import dataclass, replace
@@ -122,7 +124,8 @@ class PacketLog:
 
     def only(self, files: DataFrame) -> "PacketLog":
         """Just the logs whose ``file_name`` is in ``files``."""
-        return replace(self, _splits=self._splits.join(files, "file_name", "left_semi"))
+        chosen = self._splits.join(files, "file_name", "left_semi")
+        return replace(self, _splits=chosen)
 
     @cached_property
     def _shifts(self) -> DataFrame:

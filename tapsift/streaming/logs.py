@@ -73,6 +73,9 @@ class DeliveredLogReports(_LogReports):
         if number in self._commits:
             return
         log = PacketLog.of(batch, "file_run")
+        if number > 0:
+            # Spark skips the paths that it has seen; this also skips a log delivered to a new one.
+            log = log.only(log.files().join(self.finished_files(), "file_name", "left_anti"))
         profile = log_profile(log, self._host, REPORTED_FEATURES)
         with self._commits.commit(number) as draft:
             self._write_reports(draft, profile, log.rejected())

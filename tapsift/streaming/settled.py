@@ -11,7 +11,12 @@ from tapsift.analyses.profiles import HOST_BUCKET
 from tapsift.functions.network import ALLOWED_DELAY_SECONDS, is_late
 from tapsift.functions.time import MINUTE, SECOND, epoch_micros, from_epoch_micros, seconds
 from tapsift.operators.buckets import closed_buckets
-from tapsift.operators.directions import monitored_only, tag_direction, usable_packets
+from tapsift.operators.directions import (
+    monitored_only,
+    received_packets,
+    tag_direction,
+    usable_packets,
+)
 from tapsift.operators.histograms import FIELD_AND_VALUE, entropy_columns, histogram_entropy
 from tapsift.operators.joins import fits_broadcast
 from tapsift.operators.profiles import ALL_FEATURES, packet_features
@@ -167,9 +172,9 @@ class HostAlerts(SettledBuckets):
         return self._commits.read("alerts")
 
     def _observe(self, packets: DataFrame) -> DataFrame:
-        addressed = packets.withColumn("host_ip", F.col("dst_ip"))
+        received = received_packets(packets)
         # A watch list that is too long to broadcast is applied only to the finished minutes.
-        return monitored_only(addressed, self._hosts) if fits_broadcast(self._hosts) else addressed
+        return monitored_only(received, self._hosts) if fits_broadcast(self._hosts) else received
 
     def _publish(self, counts: DataFrame, draft: Draft, at_end: bool) -> None:
         entropies = histogram_entropy(counts, HOST_BUCKET).join(self._hosts, "host_ip", "left_semi")

@@ -40,4 +40,6 @@ def test_top_sources_are_cut_down_before_their_shuffle(packets):
 def test_the_watch_list_is_broadcast_only_within_the_limit(spark, sample_dir, packets, request):
     assert "BroadcastHashJoin" in plan_of(host_profile(packets, read_hosts(spark, sample_dir)))
     request.getfixturevalue("large_scale_plans")
-    assert "Broadcast" not in plan_of(host_profile(packets, read_hosts(spark, sample_dir)))
+    plan = plan_of(host_profile(packets, read_hosts(spark, sample_dir)))
+    assert "Broadcast" not in plan
+    assert plan.index("Join") < plan.index("HashAggregate")

@@ -304,3 +304,5 @@ def test_delivered_logs_are_reported_once(spark, tmp_path, destination, committe
     assert_rows(finished, [("a.log", 5), ("b.log", 3)])
     run()
     assert stored_files() == before
+    write_log(tmp_path / "logs/again/b.log", map(line, "AAB"))
+    assert (run().results().count(), job.finished_files().count()) == (3, 2)
