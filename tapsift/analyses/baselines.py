@@ -1,4 +1,4 @@
-"""Judging each host by its own past: the last half hour, earlier nights, or a fitted rhythm."""
+"""Comparing each host with its past: the last half hour, earlier nights, or a fitted rhythm."""
 
 import math
 from datetime import datetime

@@ -56,7 +56,7 @@ def predict_incident_kinds(
 ) -> DataFrame:
     """Name the kind of every ticket that is not a labelled one from before ``trained_until``.
 
-    A ticket without a proper end is judged by its first minute. ``confidence`` is the forest's
+    A ticket without a proper end is described by its first minute. ``confidence`` is the forest's
     probability for ``predicted_kind``. Without training tickets there are no rows.
     """
     start, end = F.col("started_at"), F.col("ended_at")

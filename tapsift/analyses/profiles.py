@@ -25,12 +25,9 @@ LOG_BUCKET = ("bucket", "packet_time")
 EVENT_FEATURES = ("user_id", "event_type", "props", "value_bin")
 
 
-def capture_buckets(
-    packets: DataFrame, width_seconds: int = SECOND, drop_last: bool = False
-) -> DataFrame:
-    """The usable packets with their ``bucket_start``, optionally without the latest bucket."""
-    bucketed = time_buckets(usable_packets(packets), width_seconds)
-    return closed_buckets(bucketed) if drop_last else bucketed
+def capture_buckets(packets: DataFrame, width_seconds: int = SECOND) -> DataFrame:
+    """The usable packets with their ``bucket_start``."""
+    return time_buckets(usable_packets(packets), width_seconds)
 
 
 def capture_profile(
@@ -40,9 +37,10 @@ def capture_profile(
     features: Sequence[str] = MODEL_FEATURES,
     drop_last: bool = True,
 ) -> DataFrame:
-    """Volume and entropies of each occupied ``bucket_start`` of a packet table in any order."""
-    bucketed = tag_direction(capture_buckets(packets, width_seconds, drop_last), host)
-    return entropy_profile(bucketed, ["bucket_start"], features)
+    """Store the volume and entropies of each occupied ``bucket_start`` of a packet table."""
+    bucketed = tag_direction(capture_buckets(packets, width_seconds), host)
+    profile = entropy_profile(bucketed, ["bucket_start"], features)
+    return closed_buckets(profile) if drop_last else materialize(profile)
 
 
 def log_volume(log: PacketLog) -> DataFrame:
@@ -90,7 +88,6 @@ def event_profile(events: DataFrame, width_seconds: int = HOUR, bin_width: float
     scaled = F.col("value") / bin_width
     # Staying in floating point keeps values beyond the 64-bit range in bins of their own.
     value_bin = F.when(F.abs(scaled) < float("inf"), scaled - scaled % 1)
-    bucketed = closed_buckets(time_buckets(events, width_seconds, time="ts"))
-    binned = bucketed.withColumn("value_bin", value_bin)
+    binned = time_buckets(events, width_seconds, time="ts").withColumn("value_bin", value_bin)
     counts = field_histograms(binned, ["bucket_start"], EVENT_FEATURES)
-    return field_entropies(counts, ["bucket_start"], EVENT_FEATURES)
+    return closed_buckets(field_entropies(counts, ["bucket_start"], EVENT_FEATURES))

@@ -36,7 +36,7 @@ def sensor_runs(packets: DataFrame, width_seconds: int = SECOND) -> DataFrame:
             F.sum("total_bytes").alias("total_bytes"),
         )
     )
-    return closed_buckets(materialize(runs), "bucket", by=["sensor_id"])
+    return closed_buckets(runs, "bucket", by=["sensor_id"])
 
 
 def sensor_health(packets: DataFrame, block_positions: int = BLOCK_POSITIONS) -> DataFrame:

@@ -79,22 +79,21 @@ def trimmed_refit(
 ) -> DataFrame:
     """Fit repeatedly to the best-explained buckets, so that attacks don't shape what is normal.
 
-    Every fit judges all buckets anew; earlier buckets win ties. The kept set is held as a model
+    Every fit rates all buckets anew; earlier buckets win ties. The kept set is held as a model
     and a cut-off, not as rows, so nothing is rewritten and the plan does not grow.
     """
     if fits < 1:
         raise ValueError("at least one fit is needed")
     buckets = profile.count()
-    judged, cutoff = profile.withColumn("kept", F.lit(True)), None
+    kept = F.lit(True)
     for _ in range(fits):
-        model = fit_pca(judged.where("kept"), features)
-        judged = profile.withColumn("residual_energy", model.residual_energy())
-        judged = judged.withColumn("rank", comparable(F.col("residual_energy")))
-        cutoff = nth_row(judged, ["rank", "bucket_start"], share_of(buckets, kept_share), buckets)
-        early_enough = F.col("bucket_start") <= timestamp(cutoff.bucket_start)
-        kept = (F.col("rank") < cutoff.rank) | ((F.col("rank") == cutoff.rank) & early_enough)
-        judged = judged.withColumn("kept", kept)
-    return judged.select("bucket_start", "residual_energy", "kept")
+        energy = fit_pca(profile.where(kept), features).residual_energy()
+        level = comparable(energy)
+        levels = profile.withColumn("level", level)
+        last = nth_row(levels, ["level", "bucket_start"], share_of(buckets, kept_share), buckets)
+        cutoff = F.struct(F.lit(last.level), timestamp(last.bucket_start))
+        kept = F.struct(level, "bucket_start") <= cutoff
+    return profile.select("bucket_start", energy.alias("residual_energy"), kept.alias("kept"))
 
 
 def hourly_drift(

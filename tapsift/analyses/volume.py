@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapsift.analyses.profiles import capture_buckets
 from tapsift.functions.network import SIZE_BIN_BYTES, size_bin
 from tapsift.functions.time import MINUTE, SECOND
+from tapsift.operators.buckets import closed_buckets
 from tapsift.operators.directions import is_outbound, tag_direction, usable_packets
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.ordering import OrderedRows, top_rows
@@ -19,7 +20,7 @@ def volume_by_direction(packets: DataFrame, host: str, width_seconds: int = SECO
     """
     outbound, size = is_outbound(), F.col("bytes")
     counts = direction_counts(
-        tag_direction(capture_buckets(packets, width_seconds, drop_last=True), host),
+        tag_direction(capture_buckets(packets, width_seconds), host),
         ["bucket_start"],
         *volume_columns(),
         F.sum(F.when(outbound, size).otherwise(0)).alias("out_bytes"),
@@ -27,7 +28,7 @@ def volume_by_direction(packets: DataFrame, host: str, width_seconds: int = SECO
         F.count_if(~outbound & ~F.col("dst_ip").eqNullSafe(host)).alias("third_party_packets"),
     )
     by_direction = ("out_packets", "out_bytes", "in_packets", "in_bytes", "third_party_packets")
-    return counts.select("bucket_start", "packets", "total_bytes", *by_direction)
+    return closed_buckets(counts).select("bucket_start", "packets", "total_bytes", *by_direction)
 
 
 def size_distribution(packets: DataFrame, host: str, bin_bytes: int = SIZE_BIN_BYTES) -> DataFrame:

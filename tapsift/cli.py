@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapsift.errors import InputError
 from tapsift.operators.ranking import TOP_PLACES
 from tapsift.plans import detection, ingest
 from tapsift.queries import catalogue
@@ -57,7 +58,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query)}")
         return
     spark = SparkSession.getActiveSession() or build_session()
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except InputError as error:
+        raise SystemExit(f"tapsift: {error}") from error
     if isinstance(result, StreamJob):
         result = _follow(result, args.read_feed(spark, args.input), args)
     result.show(_SHOWN_ROWS, truncate=False)

@@ -1,15 +1,19 @@
 """Errors that describe a problem with a job's input."""
 
 
-class TooFewBuckets(ValueError):
+class InputError(ValueError):
+    """The input is such that the job cannot run on it."""
+
+
+class TooFewBuckets(InputError):
     """There are fewer than two buckets, so their features have no covariance."""
 
 
-class InvalidLogLine(ValueError):
+class InvalidLogLine(InputError):
     """A strict job met a log line that is not a packet."""
 
 
-class SchemaMismatch(ValueError):
+class SchemaMismatch(InputError):
     """A table lacks a column that the job needs, or holds it in another type."""
 
 

@@ -98,9 +98,13 @@ def closed_buckets(
 ) -> DataFrame:
     """Leave out each group's latest bucket, which the end of the capture may have cut short.
 
-    ``df`` is read twice, so it should be a stored table or a projection of one.
+    ``df`` is stored, since it is read twice. So apply this after aggregating: the packets are then
+    scanned only once, and the result is cheap to use again.
     """
+    df = materialize(df)
     if not by:
-        return df.where(F.col(bucket) < df.select(F.max(bucket)).scalar())
+        # Text carries any type of bucket to Python and back without meeting a time zone.
+        latest = df.agg(F.max(bucket).cast("string")).first()[0]
+        return df.where(F.col(bucket) < F.lit(latest).cast(df.schema[bucket].dataType))
     latest = df.groupBy(*by).agg(F.max(bucket).alias("_latest"))
     return lookup_join(df, latest, by).where(F.col(bucket) < F.col("_latest")).select(df.columns)

@@ -20,7 +20,7 @@ from tapsift.operators.buckets import closed_buckets
 from tapsift.operators.pca import fit_pca, fit_pca_by, project, project_by
 from tapsift.operators.profiles import MODEL_FEATURES
 from tapsift.operators.ranking import TOP_PLACES, top_anomalies
-from tapsift.plans.ingest import judge_files
+from tapsift.plans.ingest import check_files
 from tapsift.plans.reports import (
     ENTROPY_REPORT,
     PCA_REPORT,
@@ -43,7 +43,7 @@ _LEAST_EIGENVALUE_GAP = 1e-6
 
 @dataclass(frozen=True)
 class Detection:
-    """All ``scored`` buckets and the ``top`` ones; ``by`` names the groups that have own models."""
+    """All ``scored`` buckets and the ``top`` ones; ``by`` names groups with their own models."""
 
     scored: DataFrame
     top: DataFrame
@@ -76,8 +76,7 @@ def detect_in_packets(
 ) -> Detection:
     """Find the ``k`` most anomalous buckets of a packet table in any row order."""
     check_packet_columns(packets, ("packet_time", *ENDPOINT_FIELDS, "bytes"))
-    profile = materialize(capture_profile(packets, host, width_seconds, drop_last=drop_last))
-    scored = score_profile(profile)
+    scored = score_profile(capture_profile(packets, host, width_seconds, drop_last=drop_last))
     return Detection(scored, top_anomalies(scored, k), "bucket_start")
 
 
@@ -149,7 +148,7 @@ def run_detection_per_file(
     in ``failed_files`` with the reason, and the others go on.
     """
     log = PacketLog.read(spark, path, "file_run")
-    files = materialize(judge_files(log, min_buckets=max(k, 2)))
+    files = materialize(check_files(log, min_buckets=max(k, 2)))
     detection = detect_in_log(log.only(files.where("accepted")), host, k)
 
     reason = F.when(F.col("first_bad_line").isNull(), "too_few_buckets").otherwise("invalid_line")
@@ -172,24 +171,23 @@ def run_detection_per_host(
     ``skipped_hosts`` with the reason.
     """
     by = ["host_ip"]
-    profile = closed_buckets(materialize(host_profile(packets, hosts, width_seconds)), by=by)
-    gap = F.col("eigenvalues")[1] - F.col("eigenvalues")[2]
-    reason = F.when(F.coalesce("buckets", F.lit(0)) < k, "too_few_buckets").when(
-        gap < _LEAST_EIGENVALUE_GAP, "no_clear_plane"
-    )
+    profile = closed_buckets(host_profile(packets, hosts, width_seconds), by=by)
+    too_few = F.coalesce("buckets", F.lit(0)) < k
+    unclear = F.col("eigenvalues")[1] - F.col("eigenvalues")[2] < _LEAST_EIGENVALUE_GAP
+    reason = F.when(too_few, "too_few_buckets").when(unclear, "no_clear_plane")
     models = fit_pca_by(profile, by, MODEL_FEATURES)
-    judged = materialize(hosts.select(*by).join(models, by, "left").withColumn("reason", reason))
-    scored = project_by(profile, judged.where(F.col("reason").isNull()), by, MODEL_FEATURES)
+    fitted = materialize(hosts.select(*by).join(models, by, "left").withColumn("reason", reason))
+    scored = project_by(profile, fitted.where(F.col("reason").isNull()), by, MODEL_FEATURES)
     top = top_anomalies(scored, k, by=by)
     report = materialize(top.select(*by, "place", "bucket_start", "pca_d1", "pca_d2", "score"))
     sink.append(TOP_REPORT.table, report)
-    sink.append(SKIPPED_HOSTS, judged.dropna(subset="reason").select(*by, "reason"))
+    sink.append(SKIPPED_HOSTS, fitted.dropna(subset="reason").select(*by, "reason"))
     return report
 
 
 def detect_in_events(events: DataFrame, k: int = TOP_PLACES) -> DataFrame:
     """The ``k`` most anomalous hours of an application's event log; none below two closed hours."""
-    profile = materialize(event_profile(events))
+    profile = event_profile(events)
     try:
         scored = score_profile(profile, EVENT_FEATURES)
     except TooFewBuckets:

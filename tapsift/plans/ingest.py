@@ -38,11 +38,11 @@ def archive_log(spark: SparkSession, path: str, sink: Sink) -> DataFrame:
 
 
 def validate_logs(spark: SparkSession, path: str, min_buckets: int = TOP_PLACES) -> DataFrame:
-    """Read the logs at ``path`` and judge each as :func:`judge_files` does."""
-    return judge_files(PacketLog.read(spark, path, "file_run"), min_buckets)
+    """Read the logs at ``path`` and check each as :func:`check_files` does."""
+    return check_files(PacketLog.read(spark, path, "file_run"), min_buckets)
 
 
-def judge_files(log: PacketLog, min_buckets: int) -> DataFrame:
+def check_files(log: PacketLog, min_buckets: int) -> DataFrame:
     """Per file: its faults, its ``closed_buckets``, and whether strict detection accepts it."""
     closed = log.outline().select("file_name", (F.col("buckets") - 1).alias("closed_buckets"))
     accepted = F.col("first_bad_line").isNull() & (F.col("closed_buckets") >= min_buckets)

@@ -12,7 +12,7 @@ from tapsift.operators.ranking import rank_by_score, sort_by_score
 from tapsift.plans import detection, evidence, saved_model
 from tapsift.queries.settings import folder_sink, main_host, model_cutoff
 from tapsift.sources.tables import read_hosts, read_packets, read_table
-from tapsift.workspace import materialize, output_path
+from tapsift.workspace import output_path
 
 
 def detect_table_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,7 @@ def event_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each entropy contributes to the two components, and the variance that they explain."""
-    profile = capture_profile(read_packets(spark, data_dir), main_host(spark))
-    return subspace.describe_model(spark, fit_pca(profile, MODEL_FEATURES))
+    return subspace.describe_model(spark, fit_pca(_seconds(spark, data_dir), MODEL_FEATURES))
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def trimmed_pca_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the model's plane turns from hour to hour, which shows when to refit."""
-    return subspace.hourly_drift(capture_profile(read_packets(spark, data_dir), main_host(spark)))
+    return subspace.hourly_drift(_seconds(spark, data_dir))
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +111,4 @@ def low_rank_sparse_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(capture_profile(read_packets(spark, data_dir), main_host(spark)))
+    return capture_profile(read_packets(spark, data_dir), main_host(spark))

@@ -100,7 +100,7 @@ WITH marked AS (
                + lag(packet_time) OVER (PARTITION BY ends ORDER BY packet_time) AS resumes
     FROM {USABLE}
 ), numbered AS (
-    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY ends ORDER BY packet_time) AS flow
+    SELECT *, sum(if(resumes, 1, 0)) OVER (PARTITION BY ends ORDER BY packet_time) AS flow
     FROM marked
 ), flows AS (
     SELECT src_ip, dst_ip, dst_port, min({MINUTE}) AS bucket_start, count(*) AS length

@@ -9,14 +9,14 @@ IS_ATTACK = """EXISTS (
 )"""
 
 DETECTION_QUALITY = f"""
-WITH {pca(host_minutes(FIVE))}, judged AS (
+WITH {pca(host_minutes(FIVE))}, labelled AS (
     SELECT {IS_ATTACK} AS is_attack,
            unnest(['origin', 'centred', 'residual', 'volume']) AS detector,
            round(unnest([score, centred, sqrt(residual_energy), packets]), 9) AS amount
     FROM scored bucket
 ), ranked AS (
     SELECT *, (rank() OVER ascending + count(*) OVER ascending) / 2 AS mid_rank
-    FROM judged WINDOW ascending AS (PARTITION BY detector ORDER BY amount)
+    FROM labelled WINDOW ascending AS (PARTITION BY detector ORDER BY amount)
 )
 SELECT detector, count(*) FILTER (is_attack) AS positives,
        count(*) FILTER (NOT is_attack) AS negatives,

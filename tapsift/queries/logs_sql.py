@@ -32,7 +32,7 @@ def _closed_runs(log: str) -> str:
                    packet_time IS DISTINCT FROM lag(packet_time) OVER {in_order} AS opens
             FROM {_VALID}
         ), numbered AS (
-            SELECT *, {log} AS log, count(*) FILTER (opens) OVER {in_order} AS bucket FROM marked
+            SELECT *, {log} AS log, (sum(opens::INT) OVER {in_order})::BIGINT AS bucket FROM marked
         )
         SELECT log, bucket, {_trimmed("min(packet_time)")} AS label, count(*) AS packets,
                sum(bytes)::BIGINT AS total_bytes, count(*) FILTER (outbound) AS out_packets,

@@ -61,7 +61,7 @@ WITH marked AS (
                AS opens
     FROM {USABLE}
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY seq) AS bucket
+    SELECT *, (sum(opens::INT) OVER (PARTITION BY sensor_id ORDER BY seq))::BIGINT AS bucket
     FROM marked
 )
 SELECT sensor_id, bucket, bucket_start, min(seq) AS first_seq, max(seq) AS last_seq,

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Enough for the per-split offsets of a log with a million file splits.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Recording a Python call site for every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and micro-batches repeat their plans, and so can reuse the compiled code.

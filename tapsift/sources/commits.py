@@ -112,11 +112,12 @@ class KeyedTable:
         """Replace or add the rows of ``changes``, which holds each key at most once.
 
         A stream passes its batch number as ``version``; a repeated batch then changes nothing.
+        Versions must ascend.
         """
         version = self._commits.next_number() if version is None else version
         if self.has_version(version):
             return
-        live = self._live_versions()
+        live = self._commits.note(version - 1).get("live") or self._live_versions()
         rows = changes.withColumn("_version", F.lit(version).cast("long"))
         if len(live) >= self._snapshot_every:
             rows, live = self._latest(self._commits.read("rows", live).unionByName(rows)), []

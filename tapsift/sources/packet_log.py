@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tapsift.errors import InvalidLogLine
 from tapsift.functions.text import parse_int
-from tapsift.operators.buckets import closed_buckets, run_shifts, runs_in_partition
+from tapsift.operators.buckets import run_shifts, runs_in_partition
 from tapsift.operators.joins import lookup_join
 from tapsift.workspace import materialize
 
@@ -30,7 +30,10 @@ FAULTS = BLANK, SHORT, BAD_BYTES = ("blank", "short", "bad_bytes")
 # same buckets as ``run`` if the labels ascend as text.
 Bucketing = Literal["run", "file_run", "label"]
 
-_SPLIT = ("file_path", "split_start")
+_ORIGIN = ("file_path", "split_start")
+
+# A short key for a file split. The hash only has to tell apart the few splits of one task.
+_SPLIT = ("_task", "_origin_hash")
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,8 @@ class PacketLog:
 
     Line order exists only while a task reads its file split, so that task numbers the lines and
     runs. A one-row summary of each split then says by how much its numbers must be shifted. The
-    text is thus read once, a long file by many tasks, and no line is ever shuffled or sorted.
+    text is thus read once, a long file by many tasks. Lines are not shuffled as long as the shifts,
+    some twenty bytes per split, are within the broadcast limit.
     """
 
     bucketing: Bucketing
@@ -59,8 +63,12 @@ class PacketLog:
             raise ValueError(f"bucketing must be one of {get_args(Bucketing)}, not {bucketing!r}")
         label = F.col("packet_time")
         bucket = label if bucketing == "label" else runs_in_partition(label)
-        parsed = parse_lines(scanned.withColumn("_at", F.monotonically_increasing_id()))
-        landed = materialize(parsed.withColumn("bucket", bucket))
+        placed = {
+            "_task": F.spark_partition_id(),
+            "_origin_hash": F.xxhash64(*_ORIGIN),
+            "_at": F.monotonically_increasing_id(),
+        }
+        landed = materialize(parse_lines(scanned.withColumns(placed)).withColumn("bucket", bucket))
         return cls(bucketing, landed, materialize(_summarise_splits(landed)))
 
     @property
@@ -92,17 +100,16 @@ class PacketLog:
         The last bucket may have been cut short by the end of the log, and is left out by default.
         """
         valid = self._landed.where(F.col("bytes").isNotNull())
-        columns = ("file_name", "bucket", *LOG_FIELDS)
         if self.bucketing == "label":
-            chosen = closed_buckets(valid, "bucket") if drop_last else valid
-            names = self._splits.select(*_SPLIT, "file_name")
-            return lookup_join(chosen, names, _SPLIT).select(*columns)
-
-        shifts = self._shifts.select(*_SPLIT, "file_name", "_shift", "_open")
-        shifted = lookup_join(valid, shifts, _SPLIT)
-        numbered = shifted.withColumn("bucket", F.col("bucket") + F.col("_shift"))
-        chosen = numbered.where(F.col("bucket") < F.col("_open")) if drop_last else numbered
-        return chosen.select(*columns)
+            last_label = self._splits.select(F.max("_highest")).scalar()
+            names = self._splits.select(*_SPLIT, "file_name", last_label.alias("_open"))
+            placed = lookup_join(valid, names, _SPLIT)
+        else:
+            shifts = self._shifts.select(*_SPLIT, "file_name", "_shift", "_open")
+            shifted = F.col("bucket") + F.col("_shift")
+            placed = lookup_join(valid, shifts, _SPLIT).withColumn("bucket", shifted)
+        chosen = placed.where(F.col("bucket") < F.col("_open")) if drop_last else placed
+        return chosen.select("file_name", "bucket", *LOG_FIELDS)
 
     def files(self) -> DataFrame:
         """Per log: its ``line_count``, the lines with each fault, and its ``first_bad_line``."""
@@ -197,14 +204,14 @@ def _summarise_splits(landed: DataFrame) -> DataFrame:
     bucket = F.when(reason.isNull(), F.col("bucket"))
     earlier_splits = (
         Window.partitionBy("file_name")
-        .orderBy(F.length("file_path"), *_SPLIT)
+        .orderBy(F.length("file_path"), *_ORIGIN)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Picking a label makes Spark sort what it aggregates, so lines are first counted by run.
     return (
-        landed.groupBy(*_SPLIT, "bucket", "packet_time", "reject_reason")
+        landed.groupBy(*_SPLIT, *_ORIGIN, "bucket", "packet_time", "reject_reason")
         .agg(F.count("*").alias("n"), F.min("_at").alias("_at"))
-        .groupBy(*_SPLIT)
+        .groupBy(*_SPLIT, *_ORIGIN)
         .agg(
             F.sum(n).alias("line_count"),
             *(F.sum(F.when(reason == f, n).otherwise(0)).alias(f"{f}_lines") for f in FAULTS),

@@ -1,6 +1,6 @@
 """State that is too large or too long-lived for a state store, kept as tables of past batches."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,25 +15,31 @@ from tapsift.workspace import materialize
 
 
 class TimedCommits(Commits):
-    """Consecutive commits that each note the latest time stored up to them.
+    """Consecutive commits that each note their latest time, and the last commit that reached it.
 
-    A batch can then find the few earlier commits that concern it without opening the others, so
-    its cost follows the lateness of its rows and not the age of the stream.
+    A batch can then skip to the few earlier commits that concern it, so its cost follows the
+    lateness of its rows and not the age of the stream.
     """
 
     def note_reach(self, draft: Draft, latest: datetime | None) -> None:
-        """Record in a draft that the times of its rows go up to ``latest``."""
-        draft.note["reach"] = max(self._reach(draft.number - 1), latest or datetime.min).isoformat()
+        """Record in a draft that the times of its rows, if it has any, go up to ``latest``."""
+        latest = latest or datetime.min
+        skip_to = next(self._latest_first(latest, draft.number), -1)
+        draft.note.update(latest=latest.isoformat(), skip_to=skip_to)
 
     def reaching(self, earliest: datetime | None, before: int) -> list[int]:
-        """The commits below ``before`` that may hold rows from ``earliest`` on."""
-        first = before
-        while earliest and first > 0 and self._reach(first - 1) >= earliest:
-            first -= 1
-        return list(range(first, before))
-
-    def _reach(self, number: int) -> datetime:
-        return datetime.fromisoformat(self.note(number).get("reach", datetime.min.isoformat()))
+        """The commits below ``before`` that hold rows from ``earliest`` on."""
+        return list(self._latest_first(earliest, before)) if earliest else []
+
+    def _latest_first(self, earliest: datetime, before: int) -> Iterator[int]:
+        number = before - 1
+        while number >= 0:
+            note = self.note(number)
+            if datetime.fromisoformat(note["latest"]) >= earliest:
+                yield number
+                number -= 1
+            else:
+                number = note["skip_to"]
 
 
 class HistogramBacklog:

@@ -73,9 +73,9 @@ class SensorScores(StreamJob):
         self._backlog.add(feature_histograms(live, _SENSOR_BUCKET, MODEL_FEATURES), number)
         revised = self._backlog.revised_profile(self._backlog.read([number]), number)
         scored = revised.withColumn("score", load_model(self.spark, self._model_path).model.score())
-        judged = lookup_join(scored, self._thresholds.read(), ["sensor_id"], "left")
+        paired = lookup_join(scored, self._thresholds.read(), ["sensor_id"], "left")
         alert = comparable(F.col("score")) > comparable(F.col("threshold"))
-        self._scores.upsert(judged.select(*_SENSOR_BUCKET, "score", alert.alias("alert")), number)
+        self._scores.upsert(paired.select(*_SENSOR_BUCKET, "score", alert.alias("alert")), number)
 
 
 class HourlyTopAnomalies(StreamJob):

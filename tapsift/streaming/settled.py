@@ -1,4 +1,4 @@
-"""Jobs that judge each time bucket once, after waiting a fixed time for its late packets."""
+"""Jobs that emit each time bucket once, after waiting a fixed time for its late packets."""
 
 import logging
 from abc import abstractmethod
@@ -142,7 +142,7 @@ class LiveEntropyProfile(SettledBuckets):
 
     def _publish(self, counts: DataFrame, draft: Draft, at_end: bool) -> None:
         profile = counts.groupBy("bucket_start").agg(*entropy_columns(ALL_FEATURES))
-        draft.write("profile", closed_buckets(materialize(profile)) if at_end else profile)
+        draft.write("profile", closed_buckets(profile) if at_end else profile)
 
 
 class HostAlerts(SettledBuckets):

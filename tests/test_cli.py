@@ -66,3 +66,8 @@ def test_list_describes_every_query_in_one_line(run):
 def test_a_destination_is_required(run):
     with pytest.raises(SystemExit):
         run(f"detect-log ~/logs --host {HOST}")
+
+
+def test_unusable_input_ends_with_a_plain_message(run):
+    with pytest.raises(SystemExit, match="tapsift: .* at least two buckets"):
+        run(f"detect-table ~/packets.parquet --host {HOST} --width 3600 --output ~/out")

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tapsift.analyses import entropies, volume
-from tapsift.analyses.profiles import capture_profile, host_profile
+from tapsift.analyses.profiles import capture_buckets, host_profile
+from tapsift.operators.directions import tag_direction
+from tapsift.operators.profiles import entropy_profile
 from tapsift.plans.detection import detect_in_packets
 from tapsift.sources.tables import read_hosts, read_packets
 from tests.support import HOST, plan_of
@@ -17,7 +19,7 @@ def packets(spark, sample_dir):
 
 
 def test_a_profile_is_one_pruned_scan_and_two_shuffles_without_python(packets):
-    plan = plan_of(capture_profile(packets, HOST, drop_last=False))
+    plan = plan_of(entropy_profile(tag_direction(capture_buckets(packets), HOST), ["bucket_start"]))
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 2)
     assert "IsNotNull(packet_time), IsNotNull(bytes)" in plan
     assert not re.search("tcp_flag|loaded_at|Python|Pandas", plan)

@@ -15,6 +15,7 @@ from tapsift.sources.feed import follow_packets
 from tapsift.sources.packet_log import follow_packet_log
 from tapsift.sources.replay import replay_log, replay_packets
 from tapsift.streaming.archive import PacketArchive
+from tapsift.streaming.backlog import TimedCommits
 from tapsift.streaming.logs import DeliveredLogReports, RotatingLogReports
 from tapsift.streaming.scoring import HourlyTopAnomalies, SensorScores
 from tapsift.streaming.settled import HostAlerts, LiveEntropyProfile
@@ -28,6 +29,7 @@ from tests.support import (
     packet,
     packet_frame,
     packet_table,
+    settings,
     watch_list,
     write_log,
 )
@@ -54,6 +56,12 @@ class Feed:
         return follow_packets(self._spark, str(self._path), files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, tmp_path / "feed")
@@ -86,6 +94,16 @@ def crowd(second, sources, **fields):
     return [packet(second, f"10.1.0.{number}", **fields) for number in range(sources)]
 
 
+def test_only_commits_that_reach_a_time_are_read_for_it(spark, tmp_path):
+    commits, latest = TimedCommits(spark, str(tmp_path)), [1, 2, 900, 3, None, 5, 4, 4, None, 7]
+    for number, second in enumerate(latest):
+        with commits.commit(number) as draft:
+            commits.note_reach(draft, second and at(second))
+    for earliest in (0, 4, 5, 8, 901):
+        expected = [n for n, second in enumerate(latest) if second and second >= earliest]
+        assert sorted(commits.reaching(at(earliest), len(latest))) == expected
+
+
 def test_a_replay_delivers_every_row_in_arrival_order(spark, tmp_path):
     packets = packet_frame(spark, [packet(n * 7 % 100) for n in range(300)])
     batches = []
