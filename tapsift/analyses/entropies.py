@@ -1,7 +1,7 @@
 """Entropy at other time scales, of other orders, and over other units than single packets."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapsift.analyses.profiles import capture_buckets
 from tapsift.functions.network import ipv4_network, ipv4_number
 from tapsift.functions.statistics import non_negative, shannon_entropy
-from tapsift.functions.time import MINUTE, floor_div, floor_time, seconds, slot_of, slot_start
+from tapsift.functions.time import MINUTE, buckets_of, floor_div, seconds, slot_of, slot_start
 from tapsift.operators.buckets import time_buckets
 from tapsift.operators.directions import inbound_packets
 from tapsift.operators.histograms import (
@@ -42,23 +42,18 @@ def entropy_by_width(
 ) -> DataFrame:
     """The entropy report at several bucket widths, given in seconds.
 
-    Entropies do not add up, but histograms do. Each width is merged from the widest narrower one
-    that divides it, so nested widths read the packets once.
+    Entropies do not add up, but histograms do. One fine histogram is partitioned by value and by
+    a period that holds whole buckets of every width, so all widths merge without further shuffles.
     """
-    inbound = inbound_packets(packets, host)
-    levels: dict[int, DataFrame] = {}
-    for width in sorted(set(widths)):
-        if finer := [known for known in levels if width % known == 0]:
-            wider_start = floor_time(F.col("bucket_start"), width)
-            widened = levels[max(finer)].withColumn("bucket_start", wider_start)
-            levels[width] = merge_histograms(widened, ["bucket_start"])
-        else:
-            bucketed = time_buckets(inbound, width)
-            levels[width] = field_histograms(bucketed, ["bucket_start"], REPORTED_FIELDS)
-    labelled = (level.withColumn("width_seconds", F.lit(width)) for width, level in levels.items())
-    return reported_entropies(
-        reduce(DataFrame.unionByName, labelled), ["width_seconds", "bucket_start"]
+    start, keys = F.col("bucket_start"), ["width_seconds", "bucket_start"]
+    inbound = time_buckets(inbound_packets(packets, host), math.gcd(*widths))
+    every_width = (
+        field_histograms(inbound, ["bucket_start"], REPORTED_FIELDS)
+        .withColumn("period", slot_of(start, math.lcm(*widths)))
+        .repartition("period", *FIELD_AND_VALUE)
+        .select("period", buckets_of(start, widths), *FIELD_AND_VALUE, "n")
     )
+    return reported_entropies(merge_histograms(every_width, ["period", *keys]), keys)
 
 
 def sliding_entropy(

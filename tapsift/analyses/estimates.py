@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapsift.analyses.profiles import capture_buckets
 from tapsift.functions.statistics import shannon_entropy
-from tapsift.functions.time import DAY, HOUR, MINUTE, floor_time
+from tapsift.functions.time import DAY, HOUR, MINUTE, buckets_of
 from tapsift.operators.buckets import time_buckets
 from tapsift.operators.directions import (
     endpoint_packets,
@@ -46,10 +46,8 @@ def distinct_estimates(
     """Merge :func:`distinct_sketches` into buckets of each width and estimate their values."""
     if any(width % MINUTE for width in widths):
         raise ValueError("per-minute sketches can only answer for whole minutes")
-    buckets = (F.struct(F.lit(width), floor_time(F.col("bucket_start"), width)) for width in widths)
-    each_bucket = F.inline(F.array(*buckets)).alias("width_seconds", "bucket_start")
     return (
-        sketches.select(each_bucket, "field_name", "sketch")
+        sketches.select(buckets_of(F.col("bucket_start"), widths), "field_name", "sketch")
         .groupBy("width_seconds", "bucket_start", "field_name")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
     )

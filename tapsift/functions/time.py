@@ -4,6 +4,7 @@
 that fall into a daylight-saving gap. Nothing here does.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -53,6 +54,12 @@ def floor_time(time: Column, width_seconds: int) -> Column:
     return slot_start(slot_of(time, width_seconds), width_seconds)
 
 
+def buckets_of(time: Column, widths: Iterable[int]) -> Column:
+    """A generator of ``width_seconds`` and the ``bucket_start`` of ``time``, for each width."""
+    buckets = (F.struct(F.lit(width), floor_time(time, width)) for width in sorted(set(widths)))
+    return F.inline(F.array(*buckets)).alias("width_seconds", "bucket_start")
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division toward minus infinity, exact over the whole 64-bit range."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -29,6 +29,10 @@ def test_sliding_windows_shuffle_no_more_often_than_tumbling_ones(packets):
     assert plan_of(entropies.sliding_entropy(packets, HOST)).count("Exchange") == 2
 
 
+def test_five_widths_cost_one_more_shuffle_than_one_width(packets):
+    assert plan_of(entropies.entropy_by_width(packets, HOST)).count("Exchange") == 3
+
+
 def test_the_top_buckets_are_found_without_a_full_sort(packets):
     plan = plan_of(detect_in_packets(packets, HOST).top)
     assert "TakeOrderedAndProject" in plan

@@ -4,6 +4,7 @@ import math
 import uuid
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -107,6 +108,15 @@ def test_a_scope_removes_only_its_own_intermediate_tables(spark):
     assert outside.count() == 2
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://leader:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c/"})
+    assert workspace.shared_root(configured) == "hdfs:///c"
+
+
 def test_an_existing_folder_never_becomes_a_temporary_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         TemporaryFolder(spark, str(tmp_path))
