@@ -23,6 +23,10 @@ _PROJECTIONS = [f"projection_{number}" for number in range(10)]
 _LOG_MEAN_BIAS = 0.1617
 # A cell with 32 times the mean count owes it to one frequent value.
 _DOMINATED_SHARE = 32 / CELLS
+# Counts of further hash bits reveal the rare cell that two frequent values share: one of the bits
+# then splits off more than the rare values in it could.
+_BIT_COUNTS = [f"bit_{number}" for number in range(8)]
+_RIVAL_SHARE = 1 / 16
 
 
 def value_hash(value: Column) -> Column:
@@ -43,6 +47,7 @@ def entropy_sketch(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             _stable_variate(F.col("hash"), seed).alias(name)
             for seed, name in enumerate(_PROJECTIONS)
         ),
+        *(F.getbit("hash", F.lit(63 - bit)).alias(name) for bit, name in enumerate(_BIT_COUNTS)),
     )
     return merge_entropy_sketches(singles, keys)
 
@@ -53,7 +58,7 @@ def merge_entropy_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFram
         F.sum("n").alias("n"),
         F.min("lowest_hash").alias("lowest_hash"),
         F.max("highest_hash").alias("highest_hash"),
-        *(F.sum(name).alias(name) for name in _PROJECTIONS),
+        *(F.sum(name).alias(name) for name in (*_PROJECTIONS, *_BIT_COUNTS)),
     )
 
 
@@ -63,22 +68,18 @@ def estimate_entropy(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     mixed = F.col("lowest_hash") != F.col("highest_hash")
     dominated = share > _DOMINATED_SHARE
 
-    means = [F.col(name) / n for name in _PROJECTIONS]
-    peak = F.greatest(*means)
-    log_mean = peak + F.log(add_up(F.exp(mean - peak) for mean in means) / len(means))
-    inside = F.when(mixed, -log_mean - _LOG_MEAN_BIAS).otherwise(0.0)
-
-    # A dominated cell has too much weight for its rough estimate. It is taken as one frequent
-    # value plus, if it is mixed, as many rare ones as an average ordinary cell holds.
+    # A dominated cell has too much weight for its rough estimate. It is taken as one or two
+    # frequent values plus, if it is mixed, as many rare ones as an average ordinary cell holds.
     def summed(condition: Column, term: Column) -> Column:
         return F.sum(F.when(condition, term).otherwise(0.0))
 
+    inside = F.when(mixed, _rough_entropy()).otherwise(0.0)
     ordinary_cells = CELLS - F.count_if(dominated)
     ordinary = summed(~dominated, share * (inside - F.log(share)))
     rare_share = summed(~dominated, share) / ordinary_cells
     estimate = (
         ordinary * (1 + F.count_if(dominated & mixed) / ordinary_cells)
-        - summed(dominated, share * F.log(share))
+        + summed(dominated, share * (_rivalry_entropy() - F.log(share)))
         + summed(dominated & mixed, 1 + F.log(share)) * rare_share
     )
     return (
@@ -91,6 +92,22 @@ def estimate_entropy(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _rough_entropy() -> Column:
+    """An unbiased estimate of the entropy inside a cell, with a standard error of 0.6."""
+    means = [F.col(name) / F.col("n") for name in _PROJECTIONS]
+    peak = F.greatest(*means)
+    log_mean = peak + F.log(add_up(F.exp(mean - peak) for mean in means) / len(means))
+    return -log_mean - _LOG_MEAN_BIAS
+
+
+def _rivalry_entropy() -> Column:
+    """The entropy between the two frequent values of a cell; 0 if it has only one."""
+    n = F.col("n")
+    rival = F.greatest(*(F.least(name, n - F.col(name)) for name in _BIT_COUNTS)) / n
+    entropy = -rival * F.log(rival) - (1 - rival) * F.log(1 - rival)
+    return F.when(rival > _RIVAL_SHARE, entropy).otherwise(0.0)
+
+
 def _stable_variate(hashed: Column, seed: int) -> Column:
     """A variate whose weighted mean over distinct values is shifted down by their entropy."""
     angle = math.pi * _uniform(hashed, 2 * seed)

@@ -148,6 +148,15 @@ def test_entropy_sketches_stay_small_and_close_under_floods(floods):
     assert_rows(estimate_entropy(sketches, ["shape"]), exact, tolerance=0.08)
 
 
+def test_two_frequent_values_in_one_cell_are_told_apart(spark):
+    cells = entropy_sketch(spark.range(300), ["id"], "id").groupBy("cell")
+    pairs = cells.agg(F.collect_list("id").alias("ids")).where(F.size("ids") == 2)
+    rows = pairs.select("cell", F.explode(F.concat("ids", F.slice("ids", 1, 1))).alias("id"))
+    estimates = estimate_entropy(entropy_sketch(rows.toDF("pair", "id"), ["pair"], "id"), ["pair"])
+    assert pairs.count() > 5
+    assert_rows(estimates.drop("pair"), [(3, entropy_of("aab"))] * pairs.count())
+
+
 def test_merged_sketches_equal_the_sketch_of_all_rows(floods):
     parts = entropy_sketch(floods.withColumn("part", F.col("id") % 7), ["shape", "part"], "value")
     merged = estimate_entropy(merge_entropy_sketches(parts, ["shape"]), ["shape"])

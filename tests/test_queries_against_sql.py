@@ -1,15 +1,27 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query that SQL can state returns what its statement returns and its guide says."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tapsift.queries import catalogue, sql_statement
 from tests.support import assert_matches_sql, open_tables, plan_of
 
+GUIDE = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+DOCUMENTED_COLUMNS = {
+    name: re.findall(r"`(\w+)`", columns)
+    for name, columns in re.findall(r"### `(\w+)`.*?- Returns:([^#]*)", GUIDE, re.DOTALL)
+}
+
+
+def test_every_query_is_in_the_guide():
+    assert list(DOCUMENTED_COLUMNS) == list(catalogue())
+
 
 @pytest.mark.parametrize("name", [name for name in catalogue() if sql_statement(name)])
 def test_query_matches_its_statement(spark, data_dir, name):
     result = catalogue()[name](spark, data_dir)
+    assert result.columns == DOCUMENTED_COLUMNS[name]
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_matches_sql(result, open_tables(data_dir), sql_statement(name))
