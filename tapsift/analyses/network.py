@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.analyses.profiles import HOST_BUCKET, capture_buckets, source_entropy_series
+from tapsift.errors import TooFewBuckets
 from tapsift.functions.statistics import comparable
 from tapsift.functions.time import MINUTE
 from tapsift.operators.histograms import entropy_by_field
@@ -24,9 +25,9 @@ def site_residuals(packets: DataFrame, hosts: DataFrame, width_seconds: int = MI
     received = lookup_join(capture_buckets(packets, width_seconds), sites, ["dst_ip"])
     cells = materialize(entropy_by_field(received, ["bucket_start", "site"], ENDPOINT_FIELDS))
     matrix = TallMatrix.from_cells(cells, ["bucket_start"], ["site", "field_name"], "entropy")
-    if matrix.height >= 2:
-        residuals = pca_residuals(matrix, COMPONENTS)
-    else:
+    try:
+        residuals = pca_residuals(matrix, "bucket_start", COMPONENTS)
+    except TooFewBuckets:
         residuals = cells.limit(0).withColumnRenamed("entropy", "residual")
 
     ranked = F.struct((-comparable(F.col("energy"))).alias("rank"), "site", "energy")
@@ -46,12 +47,10 @@ def normal_and_anomalous(
     """Split the hosts' source entropy into a shared ``normal_part`` and a sparse ``anomaly_part``.
 
     There is a row for every receiving host and occupied bucket, with entropy 0 where the host was
-    silent. Whichever of the two are more numerous stay distributed.
+    silent.
     """
     cells = materialize(source_entropy_series(packets, hosts, width_seconds))
-    sizes = cells.agg(*(F.count_distinct(key).alias(key) for key in HOST_BUCKET)).first()
-    short_side, long_side = sorted(HOST_BUCKET, key=lambda key: sizes[key])
-    matrix = TallMatrix.from_cells(cells, [long_side], [short_side], "entropy")
+    matrix = TallMatrix.from_cells(cells, ["host_ip"], ["bucket_start"], "entropy")
     return low_rank_part(matrix).select(
         *HOST_BUCKET,
         F.col("value").alias("entropy"),

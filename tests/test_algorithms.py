@@ -81,11 +81,12 @@ def test_fewer_points_than_neighbours(spark, count):
     assert nearest_neighbours(points, "key", ["x"], 3).count() == count * (count - 1)
 
 
-def test_matrix_residuals_equal_a_dense_decomposition(spark):
-    values = np.random.default_rng(0).integers(0, 4, (30, 6)).astype(float)
+@pytest.mark.parametrize("shape", [(30, 6), (6, 30), (5, 5), (4, 2_100)])
+def test_matrix_residuals_equal_a_dense_decomposition(spark, shape):
+    values = np.random.default_rng(0).integers(0, 4, shape).astype(float)
     centred = values - values.mean(axis=0)
-    plane = np.linalg.svd(centred)[2][:2]
-    residuals = values_of(pca_residuals(matrix_of(spark, values), 2), "residual", values.shape)
+    plane = np.linalg.svd(centred, full_matrices=False)[2][:2]
+    residuals = values_of(pca_residuals(matrix_of(spark, values), "i", 2), "residual", shape)
     assert residuals == pytest.approx(centred - centred @ plane.T @ plane, abs=1e-9)
 
 
@@ -107,10 +108,10 @@ def test_low_rank_split_of_degenerate_matrices(spark, values):
     assert pursuit_objective(values, found) <= 1.01 * least_pursuit_objective(values)
 
 
-def test_a_matrix_that_is_too_wide_is_refused(spark, monkeypatch):
+def test_a_matrix_that_is_too_long_both_ways_is_refused(spark, monkeypatch):
     monkeypatch.setattr(matrices, "MAX_COLUMNS", 3)
     with pytest.raises(ValueError, match="more than 3 columns"):
-        matrix_of(spark, np.ones((2, 4)))
+        matrix_of(spark, np.ones((4, 5)))
 
 
 def test_the_first_of_equally_large_loadings_is_positive():
