@@ -199,7 +199,12 @@ def _with_split(text: DataFrame) -> DataFrame:
 
 
 def _summarise_splits(landed: DataFrame) -> DataFrame:
-    """Per file split: its line counts, its first and last run, and its log's lines before it."""
+    """One row per file split, with its log's name and its counts of lines and faults.
+
+    ``_lowest`` and ``_highest`` are the split's extreme buckets as its task numbered them, and
+    ``_first`` and ``_last`` their labels. ``_at`` is a line's position in its task, and adding
+    ``_line_shift`` to it gives the line's number in its log.
+    """
     reason, n = F.col("reject_reason"), F.col("n")
     bucket = F.when(reason.isNull(), F.col("bucket"))
     earlier_splits = (

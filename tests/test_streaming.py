@@ -47,9 +47,10 @@ class Feed:
 
     def deliver(self, *packets):
         number = next(self._numbers)
-        file = self._path / f"{number}.parquet"
-        pq.write_table(packet_table(packets), file)
-        os.utime(file, (1e9 + number, 1e9 + number))
+        hidden = self._path / "_arriving"
+        pq.write_table(packet_table(packets), hidden)
+        os.utime(hidden, (1e9 + number, 1e9 + number))
+        hidden.rename(self._path / f"{number}.parquet")
         return self.stream()
 
     def stream(self):
@@ -178,6 +179,29 @@ def test_live_volume_revises_a_second_however_late(spark, feed, destination, com
     assert_rows(table, [(at(0), 1, 60, at(1)), (at(5), 3, 180, at(100_004))])
 
 
+def test_a_running_job_picks_up_each_new_file(spark, feed, destination):
+    job = LiveVolume(spark, destination)
+    query = job.start(feed.stream(), interval="100 milliseconds")
+    try:
+        for delivered in (1, 2):
+            feed.deliver(packet(0))
+            # The first call may return on a listing that began before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(job.results().select("packets"), [(delivered,)])
+    finally:
+        query.stop()
+
+
+def test_a_feed_that_breaks_its_order_is_reported(spark, feed, destination, caplog):
+    job = LiveEntropyProfile(spark, destination, HOST)
+    job.catch_up(feed.deliver(packet(0), packet(900)))
+    assert "loaded_at order" not in caplog.text
+    job.catch_up(feed.deliver(packet(0, "10.0.0.2")))
+    assert "loaded_at order" in caplog.text
+    assert_rows(job.results().select("bucket_start", "in_src_ip"), [(at(0), 0.0)])
+
+
 def test_a_second_closes_exactly_when_the_clock_passes_its_wait(spark, feed, destination):
     feed.deliver(packet(0), packet(5_000, delay=-4_990), packet(299.5))
     feed.deliver(packet(0.9, "10.0.0.2", delay=300), packet(0, "10.0.0.3", delay=301))
