@@ -29,7 +29,8 @@ def lookup_join(
     is stored first, since estimates of filters and aggregates are far too high. If it really is
     too large, an extra pass over the key columns finds the hot keys, of which there are at most a
     few hundred. Their facts are spread over as many lanes as there are shuffle partitions, and only
-    their lookup rows are repeated for every lane.
+    their lookup rows are repeated for every lane. The rows of one input partition share a lane, so
+    a hot key stays about as spread out as it was read.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
