@@ -1,14 +1,15 @@
 """A many-to-one join that stays balanced when one key holds most of the rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapsift.functions.names import spare_name
 from tapsift.workspace import materialize
 
 _HOT_KEY_SHARE = 0.002
-_LANE = "_lane"
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -29,8 +30,7 @@ def lookup_join(
     is stored first, since estimates of filters and aggregates are far too high. If it really is
     too large, an extra pass over the key columns finds the hot keys, of which there are at most a
     few hundred. Their facts are spread over as many lanes as there are shuffle partitions, and only
-    their lookup rows are repeated for every lane. The rows of one input partition share a lane, so
-    a hot key stays about as spread out as it was read.
+    their lookup rows are repeated for every lane.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -44,9 +44,21 @@ def lookup_join(
     hot = facts.select(fingerprint.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = F.when(fingerprint.isin(hot), partitions).otherwise(1)
-    # Both sides must hash a key alike. The partition number separates even identical rows and,
-    # unlike a random number, is the same when a lost task is run again.
+    # Both sides must hash a key alike.
     aligned = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
-    spread = facts.withColumn(_LANE, F.spark_partition_id() % lanes)
-    repeated = aligned.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.join(repeated, [*on, _LANE], how).drop(_LANE)
+    lane = spare_name("lane", facts, lookup)
+    spread = facts.withColumn(lane, _salt(facts) % lanes)
+    repeated = aligned.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(repeated, [*on, lane], how).drop(lane)
+
+
+def _salt(facts: DataFrame) -> Column:
+    """A number that separates even identical rows, and is the same when a lost task runs again.
+
+    Rows that come straight from files have a fixed position in their split. After a shuffle only
+    their partition is fixed.
+    """
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    if facts.inputFiles() and not re.search(r"\bExchange\b", plan):
+        return F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 33)
+    return F.spark_partition_id()

@@ -122,6 +122,16 @@ def test_a_salted_lookup_spreads_identical_rows_over_tasks(skewed):
     assert joined.where("v = 'hot'").select("task").distinct().count() >= 3
 
 
+def test_a_hot_key_inside_one_file_split_reaches_several_tasks(spark, skewed, tmp_path):
+    facts, lookup = skewed
+    facts.withColumn("_lane", F.lit("mine")).coalesce(1).write.parquet(str(tmp_path / "facts"))
+    one_split = spark.read.parquet(str(tmp_path / "facts"))
+    joined = lookup_join(one_split, lookup, ["key"])
+    assert_rows(joined, one_split.join(lookup, "key").collect())
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("v = 'hot'").select("task")
+    assert tasks.distinct().count() >= 3
+
+
 def test_a_lookup_cannot_keep_its_own_unmatched_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup_join(*skewed, ["key"], "full")
