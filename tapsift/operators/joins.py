@@ -36,7 +36,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    lookup = lookup if fits_broadcast(lookup) else materialize(lookup)
+    if not fits_broadcast(lookup) and not _is_stored(lookup):
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
 
@@ -52,6 +53,13 @@ def lookup_join(
     return spread.join(repeated, [*on, lane], how).drop(lane)
 
 
+def _is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` only selects columns from files, so that its estimated size is measured."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    scan = plan.child() if plan.nodeName() == "Project" else plan
+    return scan.nodeName() == "LogicalRelation" and bool(df.inputFiles())
+
+
 def _salt(facts: DataFrame) -> Column:
     """A number that separates even identical rows, and is the same when a lost task runs again.
 
