@@ -34,8 +34,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def window_hashes(hashes: Column, width: int) -> Column:
-    """A 64-bit hash of every ``width`` neighbouring elements of an array bound with ``let``."""
-    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(0)))
-    return F.transform(
-        firsts, lambda first, at: F.xxhash64(first, *(hashes[at + k] for k in range(1, width)))
-    )
+    """A hash of every ``width`` neighbours in an array of 64-bit hashes bound with ``let``.
+
+    The elements are random already, so shifting each by its place is enough to combine them.
+    """
+
+    def combine(combined: Column, at: Column) -> Column:
+        for place in range(1, width):
+            combined = combined.bitwiseXOR(F.shiftleft(hashes[at + place], place))
+        return combined
+
+    count = F.greatest(F.size(hashes) - (width - 1), F.lit(0))
+    return F.transform(F.slice(hashes, 1, count), combine)

@@ -16,35 +16,35 @@ _HOT_SAMPLED_ROWS = 16
 _MAX_HOT_KEYS = 100_000
 
 
-def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, rows whose integer ``key`` is certainly not in ``wanted``.
+def screen(rows: DataFrame, wanted: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without a shuffle, into those whose ``key`` may be in ``wanted`` and the rest.
 
-    Some unwanted rows may remain, so an exact join has to follow. Null keys are dropped.
+    The test is a bitmap of bounded size over the integer keys. It passes some unwanted rows, so
+    an exact join has to follow. Null keys belong to the rest.
     """
-    flag = spare_name("wanted", rows)
-    return _flag_wanted(rows, wanted, key, flag).where(flag).drop(flag)
-
-
-def annotate(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
-    """Left-join a stored table that concerns few of the rows; the others skip the shuffle."""
-    flag, noted = spare_name("wanted", rows, notes), spare_name("noted", rows, notes)
-    flagged = _flag_wanted(rows, notes, key, flag)
-    renamed = notes.withColumnRenamed(key, noted)
-    joined = flagged.where(flag).join(renamed, F.col(key) == F.col(noted), "left").drop(noted)
-    return joined.unionByName(flagged.where(~F.col(flag)), allowMissingColumns=True).drop(flag)
-
-
-def _flag_wanted(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
     word, bits = spare_name("word", rows), spare_name("bits", rows)
-    slot = F.pmod(F.col(key).cast("long"), F.lit(_BITMAP_BITS))
+    slot = F.pmod(key.cast("long"), F.lit(_BITMAP_BITS))
     place, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
-    return (
-        rows.join(F.broadcast(bitmap), place == F.col(word), "left")
-        .withColumn(flag, F.coalesce(F.bit_get(bits, bit) == 1, F.lit(False)))
-        .drop(word, bits)
-    )
+    probed = rows.join(F.broadcast(bitmap), place == F.col(word), "left")
+    passes = F.coalesce(F.bit_get(bits, bit) == 1, F.lit(False))
+    return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)
+
+
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in the stored table ``wanted``. Few others are shuffled."""
+    ids = wanted.select("doc_id")
+    return screen(docs, ids, F.col("doc_id"))[0].join(ids, "doc_id", "left_semi")
+
+
+def annotate(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """Left-join a stored table about few documents by ``doc_id``; the others skip the shuffle."""
+    noted = spare_name("noted", docs, notes)
+    likely, others = screen(docs, notes, F.col("doc_id"))
+    renamed = notes.withColumnRenamed("doc_id", noted)
+    joined = likely.join(renamed, F.col("doc_id") == F.col(noted), "left").drop(noted)
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def with_leader(rows: DataFrame, key: str, rank: Column, sample: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def total_before(
     # A struct compares equal to another even where their fields are null.
     grouped = sliced.withColumn("group", F.struct(F.lit(0).alias("all"), *by))
     totals = grouped.groupBy("group", "slice").agg(F.sum(value).alias("total"))
-    offsets = totals.select("group", "slice", earlier(F.col("total"), ["group"], ["slice"]).alias(name))
+    offsets = totals.withColumn(name, earlier(F.col("total"), ["group"], ["slice"])).drop("total")
     return (
         grouped.join(offsets, ["group", "slice"])
         .withColumn(name, F.col(name) + earlier(value, ["group", "slice"], order))

@@ -32,8 +32,11 @@ class NgramRatios:
         """A text's log-likelihood ratio divided by its number of n-grams; 0 without any."""
         # The optimizer folds this into one constant array.
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        buckets = _ngram_buckets(word_hashes, len(self.log_ratios))
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+        total = F.aggregate(
+            _ngrams(word_hashes),
+            F.lit(0.0),
+            lambda so_far, ngram: so_far + table[_bucket(ngram, len(self.log_ratios))],
+        )
         return total / F.greatest(2 * F.size(word_hashes) - 1, F.lit(1))
 
 
@@ -46,11 +49,11 @@ def fit_ngram_ratios(
     own total, which draws rarely seen buckets towards a ratio of 1. If either table has no words,
     all ratios are 1. Only one row per bucket leaves the executors.
     """
-    if buckets < 1 or smoothing <= 0:
-        raise ValueError("buckets and smoothing must be positive")
-    ngrams = F.explode(let(_word_hashes("text"), lambda hashes: _ngram_buckets(hashes, buckets)))
+    if buckets < 1 or buckets.bit_count() != 1 or smoothing <= 0:
+        raise ValueError("buckets must be a power of two, and smoothing positive")
+    ngrams = F.explode(let(_hash_each(words("text")), _ngrams)).alias("ngram")
     in_raw, in_trusted = (
-        dict(table.select(ngrams.alias("bucket")).groupBy("bucket").count().collect())
+        dict(table.select(ngrams).groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
         for table in (raw, trusted)
     )
     if not in_raw or not in_trusted:
@@ -118,13 +121,12 @@ def _hash_each(values: Column) -> Column:
     return F.transform(values, lambda value: F.xxhash64(value))
 
 
-def _word_hashes(text: str) -> Column:
-    return _hash_each(words(text))
+def _ngrams(word_hashes: Column) -> Column:
+    return F.concat(word_hashes, window_hashes(word_hashes, 2))
 
 
-def _ngram_buckets(word_hashes: Column, buckets: int) -> Column:
-    ngrams = F.concat(word_hashes, window_hashes(word_hashes, 2))
-    return F.transform(ngrams, lambda ngram: F.pmod(ngram, F.lit(buckets)))
+def _bucket(ngram: Column, buckets: int) -> Column:
+    return ngram.bitwiseAND(buckets - 1)
 
 
 def _surplus(values: Column) -> Column:

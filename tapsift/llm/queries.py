@@ -1,25 +1,32 @@
 """Named queries: each applies one corpus operator to a whole table in ``data_dir``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapsift.llm.frames import narrow
+from tapsift.llm import settings
+from tapsift.llm.bpe import Vocabulary, decode, encode
+from tapsift.llm.embedding_dedup import link_embeddings
+from tapsift.llm.frames import among
+from tapsift.llm.jaccard_join import similar_groups
+from tapsift.llm.labels import in_fold
 from tapsift.llm.line_dedup import drop_boilerplate
 from tapsift.llm.mixing import cyclic_weights, plan_mix, vocabulary_richness
+from tapsift.llm.passage_dedup import find_repeated_passages, remove_passages
+from tapsift.llm.quality_classifier import fit_quality_model, score_quality
 from tapsift.llm.quality_rules import apply_quality_rules, fit_ngram_ratios
 from tapsift.llm.sharding import assign_shards, shard_names, write_shards
-from tapsift.llm.tables import read_documents, read_labels
+from tapsift.llm.tables import read_documents, read_embeddings, read_labels
+from tapsift.llm.toxicity import fit_toxicity_model, score_toxicity
 from tapsift.workspace import output_path
 
-SOURCE_WEIGHTS = (1, 2, 3)
-N_SHARDS = 64
-
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its counts, and by its likeness to those labelled as good."""
     docs = read_documents(spark, data_dir)
-    good = read_labels(spark, data_dir).where(F.col("quality") == 1).select("doc_id")
-    trusted = narrow(docs, good, "doc_id").join(good, "doc_id", "left_semi")
+    trusted = among(docs, read_labels(spark, data_dir).where(F.col("quality") == 1))
     return apply_quality_rules(docs, fit_ngram_ratios(docs, trusted)).select(
         "doc_id",
         "n_words",
@@ -33,15 +40,62 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one already has."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_passages(docs, find_repeated_passages(docs))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 80% alike."""
+    return similar_groups(read_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, having learned from three quarters of the labels."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(*settings.QUALITY_TEST_FOLD)
+    model = fit_quality_model(docs, read_labels(spark, data_dir).where(~held_out))
+    return _predictions(score_quality(docs, model), held_out)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    vocabulary = Vocabulary.read(settings.VOCABULARY_FILE)
+    return decode(encode(read_documents(spark, data_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from two thirds of the labels."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(*settings.TOXICITY_TEST_FOLD)
+    model = fit_toxicity_model(docs, read_labels(spark, data_dir).where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 1, 2 and 3 in turn."""
     docs = read_documents(spark, data_dir)
-    weights = cyclic_weights(docs, SOURCE_WEIGHTS)
+    weights = cyclic_weights(docs, settings.SOURCE_WEIGHTS)
     planned = plan_mix(docs, weights, quality=vocabulary_richness("text"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.93."""
+    return link_embeddings(read_embeddings(spark, data_dir))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate within its source."""
     cleaned = drop_boilerplate(read_documents(spark, data_dir), host="source")
@@ -49,7 +103,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as 64 shards, and list from the written files where each one is."""
-    placed = assign_shards(read_documents(spark, data_dir), shard_names(N_SHARDS))
+    """Write the documents as shards, and list from the written files where each one is."""
+    placed = assign_shards(read_documents(spark, data_dir), shard_names(settings.N_SHARDS))
     written = write_shards(placed, output_path(spark, "shards"))
     return written.select("doc_id", "slot", "shard", F.sha2("text", 256).alias("text_sha256"))
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= settings.MIN_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

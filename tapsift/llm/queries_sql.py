@@ -53,3 +53,36 @@ SELECT doc_id, source, CASE WHEN text IS NOT NULL THEN coalesce(rest, '') END AS
        coalesce(removed, 0) AS n_lines_removed
 FROM pages LEFT JOIN edited USING (page)
 """
+
+JACCARD_JOIN = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'
+           ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+           ) AS shingle
+    FROM placed QUALIFY place <= greatest(n - 4, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
+), overlaps_found AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM overlaps_found JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n + b.n - shared)
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(reached) AS component_id
+FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
+"""
