@@ -41,7 +41,7 @@ class NgramRatios:
 
 
 def fit_ngram_ratios(
-    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, smoothing: float = 4.0
+    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, smoothing: float = 32.0
 ) -> NgramRatios:
     """Count the n-grams in the ``text`` of all rows of both tables.
 
@@ -71,7 +71,7 @@ def apply_quality_rules(
     model: NgramRatios,
     min_words: int = 10,
     max_repeat_percent: int = 20,
-    min_log_ratio: float = -0.05,
+    min_log_ratio: float = -0.06,
 ) -> DataFrame:
     """Measure every ``text`` and decide whether to keep it. These columns are added:
 
