@@ -1,7 +1,13 @@
 """Folder operations on whichever Hadoop-compatible file system a path names."""
 
+import re
+from fnmatch import fnmatchcase
+
 from pyspark.sql import SparkSession
 
+# What Spark and Hadoop leave beside the data that they write.
+_WRITER_MARKS = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
 
 class Folder:
     """A folder on shared storage, which need not exist yet."""
@@ -28,6 +34,37 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._entry(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def depth(self) -> int:
+        """The number of names in the path, up to the first that has a wildcard."""
+        return self._path_type(re.sub(r"/[^/]*[*?\[{].*", "/", self.path)).depth()
+
+    def hidden_entries(self) -> list[str]:
+        """The relative paths of all data that Spark's readers would pass over because of its name.
+
+        This object's path may also be a file or a glob.
+        """
+
+        def glob(pattern: str):
+            return self._system.globStatus(self._path_type(pattern)) or []
+
+        parent, _, wanted = self.path.rpartition("/")
+        found = [
+            entry
+            for entry in (glob(f"{parent}/[_.]*") if re.match(r"[_.*?\[]", wanted) else [])
+            if entry.isFile() and fnmatchcase(entry.getPath().getName(), wanted)
+        ]
+        level = self.path
+        while glob(f"{level}/*"):
+            found += glob(f"{level}/[_.]*")
+            level += "/[!_.]*"
+        depth = self.depth()
+        paths = (entry.getPath().toUri().getPath().split("/")[1:] for entry in found)
+        return sorted(
+            "/".join(names[depth:] or names[-1:])
+            for names in paths
+            if not _WRITER_MARKS.fullmatch(names[-1])
+        )
+
     def read_text(self, name: str) -> str:
         """Return the content of a small file."""
         stream = self._system.open(self._entry(name))

@@ -29,7 +29,7 @@ from tapsift.plans.reports import (
     TRAFFIC_REPORT,
     as_strings,
 )
-from tapsift.sources.packet_log import Bucketing, PacketLog
+from tapsift.sources.packet_log import HIDDEN_NAME, Bucketing, PacketLog
 from tapsift.sources.sinks import Sink
 from tapsift.sources.tables import ENDPOINT_FIELDS, check_packet_columns
 from tapsift.workspace import materialize
@@ -90,7 +90,7 @@ def detect_in_log(
     profile = log_profile(log, host, drop_last=drop_last)
     if log.by:
         models = materialize(fit_pca_by(profile, log.by, MODEL_FEATURES))
-        scored = project_by(profile, models, log.by, MODEL_FEATURES)
+        scored = materialize(project_by(profile, models, log.by, MODEL_FEATURES))
     else:
         scored = score_profile(profile)
     return Detection(scored, top_anomalies(scored, k, "bucket", log.by), "packet_time", log.by)
@@ -129,13 +129,13 @@ def run_log_detection(
     Invalid lines are quarantined, or with ``strict`` fail the job. Nothing is written if it fails
     for that reason or because fewer than two buckets remain.
     """
-    log = PacketLog.read(spark, path, bucketing)
-    if strict:
-        log.require_valid()
-    detection = detect_in_log(log, host, k, drop_last)
-    if not strict:
-        sink.append(QUARANTINE, log.rejected())
-    detection.append_to(sink, as_text=True)
+    with PacketLog.read(spark, path, bucketing, ENDPOINT_FIELDS) as log:
+        if strict:
+            log.require_valid()
+        detection = detect_in_log(log, host, k, drop_last)
+        if not strict:
+            sink.append(QUARANTINE, log.rejected())
+        detection.append_to(sink, as_text=True)
     return detection
 
 
@@ -147,11 +147,15 @@ def run_detection_per_file(
     A log with an invalid line or fewer than ``k`` closed buckets gets no report rows. It is listed
     in ``failed_files`` with the reason, and the others go on.
     """
-    log = PacketLog.read(spark, path, "file_run")
-    files = materialize(check_files(log, min_buckets=max(k, 2)))
-    detection = detect_in_log(log.only(files.where("accepted")), host, k)
-
-    reason = F.when(F.col("first_bad_line").isNull(), "too_few_buckets").otherwise("invalid_line")
+    with PacketLog.read(spark, path, "file_run", ENDPOINT_FIELDS) as log:
+        files = materialize(check_files(log, min_buckets=max(k, 2)))
+        detection = detect_in_log(log.only(files.where("accepted")), host, k)
+
+    reason = (
+        F.when(F.col("line_count").isNull(), HIDDEN_NAME)
+        .when(F.col("first_bad_line").isNull(), "too_few_buckets")
+        .otherwise("invalid_line")
+    )
     failed = files.where(~F.col("accepted"))
     sink.append(FAILED_FILES, failed.select("file_name", reason.alias("reason"), "first_bad_line"))
     detection.append_to(sink, as_text=True)

@@ -39,7 +39,8 @@ def archive_log(spark: SparkSession, path: str, sink: Sink) -> DataFrame:
 
 def validate_logs(spark: SparkSession, path: str, min_buckets: int = TOP_PLACES) -> DataFrame:
     """Read the logs at ``path`` and check each as :func:`check_files` does."""
-    return check_files(PacketLog.read(spark, path, "file_run"), min_buckets)
+    with PacketLog.read(spark, path, "file_run", fields=()) as log:
+        return check_files(log, min_buckets)
 
 
 def check_files(log: PacketLog, min_buckets: int) -> DataFrame:

@@ -18,22 +18,25 @@ from tapsift.plans.reports import (
 )
 from tapsift.sources.packet_log import PacketLog
 from tapsift.sources.sinks import Sink
+from tapsift.sources.tables import ENDPOINT_FIELDS
 
 
 def append_traffic_report(spark: SparkSession, path: str, sink: Sink) -> DataFrame:
     """Report the bytes and packets of each closed bucket."""
-    return _append(TRAFFIC_REPORT, log_volume(PacketLog.read(spark, path)), sink)
+    with PacketLog.read(spark, path, fields=()) as log:
+        return _append(TRAFFIC_REPORT, log_volume(log), sink)
 
 
 def append_entropy_report(spark: SparkSession, path: str, host: str, sink: Sink) -> DataFrame:
     """Report the spread of inbound sources and ports in each closed bucket."""
-    profile = log_profile(PacketLog.read(spark, path), host, REPORTED_FEATURES)
-    return _append(ENTROPY_REPORT, profile, sink)
+    with PacketLog.read(spark, path, fields=ENDPOINT_FIELDS) as log:
+        return _append(ENTROPY_REPORT, log_profile(log, host, REPORTED_FEATURES), sink)
 
 
 def append_pca_report(spark: SparkSession, path: str, host: str, sink: Sink) -> DataFrame:
     """Report each closed bucket's two coordinates. Fewer than two buckets fail before the write."""
-    return _append(PCA_REPORT, score_profile(log_profile(PacketLog.read(spark, path), host)), sink)
+    with PacketLog.read(spark, path, fields=ENDPOINT_FIELDS) as log:
+        return _append(PCA_REPORT, score_profile(log_profile(log, host)), sink)
 
 
 def _append(report: Report, buckets: DataFrame, sink: Sink) -> DataFrame:

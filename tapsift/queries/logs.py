@@ -9,7 +9,7 @@ from tapsift.plans.reports import as_strings
 from tapsift.queries.settings import folder_sink, main_host, replay_batches
 from tapsift.sources.packet_log import PacketLog, follow_packet_log
 from tapsift.sources.replay import replay_log, restore_log_files
-from tapsift.sources.tables import read_table
+from tapsift.sources.tables import ENDPOINT_FIELDS, read_table
 from tapsift.streaming.logs import DeliveredLogReports, RotatingLogReports
 from tapsift.workspace import output_path, scratch_path
 
@@ -49,8 +49,8 @@ def log_entropy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_entropy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, packets per direction and all eight entropies of each of the log's buckets."""
-    log = PacketLog.read(spark, _log_files(spark, data_dir))
-    return log_profile(log, main_host(spark), ALL_FEATURES)
+    with PacketLog.read(spark, _log_files(spark, data_dir), fields=ENDPOINT_FIELDS) as log:
+        return log_profile(log, main_host(spark), ALL_FEATURES)
 
 
 def log_pca_report(spark: SparkSession, data_dir: str) -> DataFrame:

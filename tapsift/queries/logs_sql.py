@@ -58,13 +58,14 @@ FROM scored QUALIFY place <= 5
 """
 
 DETECT_LOG_ANOMALIES_BY_LABEL = f"""
-WITH closed AS (
-    SELECT packet_time AS bucket, count(*) AS packets, {features(FIVE)}
-    FROM (SELECT *, {OUTBOUND} AS outbound FROM {_VALID}) GROUP BY 1
-    QUALIFY bucket < max(bucket) OVER ()
+WITH labelled AS (
+    SELECT *, {OUTBOUND} AS outbound, {_trimmed("packet_time")} AS bucket FROM {_VALID}
+), closed AS (
+    SELECT bucket, count(*) AS packets, {features(FIVE)} FROM labelled
+    WHERE bucket <> (SELECT bucket FROM labelled ORDER BY file_name DESC, line_no DESC LIMIT 1)
+    GROUP BY 1
 ), {pca("closed")}
-SELECT {place("bucket")}::INT AS place, {_trimmed("bucket")} AS packet_time,
-       pca_d1, pca_d2, score, packets
+SELECT {place("bucket")}::INT AS place, bucket AS packet_time, pca_d1, pca_d2, score, packets
 FROM scored QUALIFY place <= 5
 """
 

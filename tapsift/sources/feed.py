@@ -1,13 +1,20 @@
 """The collector's live feed: Parquet files of packets that appear in ``loaded_at`` order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tapsift.sources.tables import PACKET_SCHEMA
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "3650000d"
+
 
 def follow_packets(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files that appear at ``path``, oldest first, with the declared packet schema."""
-    reader = spark.readStream.schema(PACKET_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(PACKET_SCHEMA).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file in a folder or below it, however old its date."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

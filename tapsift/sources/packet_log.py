@@ -1,12 +1,15 @@
 """Headerless, tab-separated packet logs.
 
-A log is a text file, or a folder ``file_name=<name>`` of part files as Spark writes them. Logs are
-told apart by that name alone, and Spark ignores plain files whose name starts with ``_`` or ``.``.
+A log is a text file, or a folder ``file_name=<name>`` of part files as Spark writes them. Its
+``file_name`` is its path below the folder that was read, such as ``north/cap.log``. Spark cannot
+read names that start with ``_`` or ``.``, so such logs are reported as rejected.
 
 Fields are taken literally: nothing is trimmed or unquoted, and an empty field is empty text, which
 rules out the CSV reader. A file's byte-order mark is skipped; invalid UTF-8 becomes U+FFFD.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Literal, get_args
@@ -15,22 +18,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapsift.errors import InvalidLogLine
-from tapsift.functions.text import parse_int
+from tapsift.filesystem import Folder, TemporaryFolder
+from tapsift.functions.text import parse_int, trim_control
 from tapsift.operators.buckets import run_shifts, runs_in_partition
 from tapsift.operators.joins import lookup_join
-from tapsift.workspace import materialize
+from tapsift.sources.feed import file_stream
+from tapsift.workspace import materialize, store, temporary_folder
+
+_LOG = logging.getLogger(__name__)
 
 # The fields of a line, in order. The time is an opaque label. Further fields are ignored.
 LOG_FIELDS = ("packet_time", "src_ip", "dst_ip", "src_port", "dst_port", "tcp_flag", "bytes")
 
 FAULTS = BLANK, SHORT, BAD_BYTES = ("blank", "short", "bad_bytes")
+HIDDEN_NAME = "hidden_name"
+
+# The columns that are stored only for the jobs that ask for them.
+_OPTIONAL = (*LOG_FIELDS[1:-1], "bytes_text")
 
 # ``run`` numbers the runs of equal time labels through all logs in name order, and ``file_run``
-# within each log. ``label`` takes the label itself as the bucket, which is cheaper and gives the
-# same buckets as ``run`` if the labels ascend as text.
+# within each log. ``label`` takes the trimmed label as the bucket, which is cheaper and gives the
+# same buckets as ``run`` if no label comes back.
 Bucketing = Literal["run", "file_run", "label"]
 
-_ORIGIN = ("file_path", "split_start")
+_ORIGIN = ("file_path", "split_start", "root_depth")
 
 # A short key for a file split. The hash only has to tell apart the few splits of one task.
 _SPLIT = ("_task", "_origin_hash")
@@ -44,20 +55,38 @@ class PacketLog:
     runs. A one-row summary of each split then says by how much its numbers must be shifted. The
     text is thus read once, a long file by many tasks. Lines are not shuffled as long as the shifts,
     some twenty bytes per split, are within the broadcast limit.
+
+    Used in a ``with`` block, the parsed table is removed at its end, and only results that were
+    stored inside the block remain readable.
     """
 
     bucketing: Bucketing
     _landed: DataFrame
     _splits: DataFrame
+    _folder: TemporaryFolder
+    _hidden: Sequence[str] = ()
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str, bucketing: Bucketing = "run") -> "PacketLog":
-        """Read all logs at ``path``: a file, a folder or a glob."""
+    def read(
+        cls,
+        spark: SparkSession,
+        path: str,
+        bucketing: Bucketing = "run",
+        fields: Sequence[str] = _OPTIONAL,
+    ) -> "PacketLog":
+        """Read all logs at ``path``: a file, a folder or a glob.
+
+        The time and the size of a packet are always kept, and of its other columns the ``fields``.
+        """
+        root = Folder(spark, path)
         text = spark.read.option("recursiveFileLookup", True).text(path)
-        return cls.of(_with_split(text), bucketing)
+        log = cls.of(_with_split(text, root.depth()), bucketing, fields)
+        return replace(log, _hidden=_report_hidden(root))
 
     @classmethod
-    def of(cls, scanned: DataFrame, bucketing: Bucketing = "run") -> "PacketLog":
+    def of(
+        cls, scanned: DataFrame, bucketing: Bucketing = "run", fields: Sequence[str] = _OPTIONAL
+    ) -> "PacketLog":
         """Read one batch of :func:`follow_packet_log`."""
         if bucketing not in get_args(Bucketing):
             raise ValueError(f"bucketing must be one of {get_args(Bucketing)}, not {bucketing!r}")
@@ -68,8 +97,16 @@ class PacketLog:
             "_origin_hash": F.xxhash64(*_ORIGIN),
             "_at": F.monotonically_increasing_id(),
         }
-        landed = materialize(parse_lines(scanned.withColumns(placed)).withColumn("bucket", bucket))
-        return cls(bucketing, landed, materialize(_summarise_splits(landed)))
+        parsed = parse_lines(scanned.withColumns(placed)).withColumn("bucket", bucket)
+        folder = temporary_folder(scanned.sparkSession)
+        landed = store(parsed.drop(*set(_OPTIONAL) - set(fields)), folder.child("lines"))
+        return cls(bucketing, landed, materialize(_summarise_splits(landed)), folder)
+
+    def __enter__(self) -> "PacketLog":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.remove()
 
     @property
     def by(self) -> list[str]:
@@ -81,43 +118,63 @@ class PacketLog:
         places = self._splits.select(*_SPLIT, "file_name", "_line_shift")
         line_no = (F.col("_at") + F.col("_line_shift")).alias("line_no")
         return lookup_join(self._landed, places, _SPLIT).select(
-            "file_name", line_no, "reject_reason", *LOG_FIELDS, "bytes_text", "line"
+            "file_name", line_no, "reject_reason", *self._stored(*LOG_FIELDS, "bytes_text"), "line"
         )
 
     def rejected(self) -> DataFrame:
-        """The invalid lines: ``file_name``, ``line_no``, ``reject_reason`` and ``line``."""
+        """The invalid lines: ``file_name``, ``line_no``, ``reject_reason`` and ``line``.
+
+        A log that could not be read because of its name has one row, without a line.
+        """
         invalid = self.lines().where(F.col("reject_reason").isNotNull())
-        return invalid.select("file_name", "line_no", "reject_reason", "line")
+        listed = invalid.select("file_name", "line_no", "reject_reason", "line")
+        return self._with_hidden(listed).fillna(HIDDEN_NAME, "reject_reason")
 
     def require_valid(self) -> None:
         """Fail with the place of the first invalid line, if there is one."""
         if first := self.rejected().drop("line").orderBy("file_name", "line_no").first():
-            raise InvalidLogLine(f"{first.file_name}, line {first.line_no}: {first.reject_reason}")
+            place = f"{first.file_name}, line {first.line_no}" if first.line_no else first.file_name
+            raise InvalidLogLine(f"{place}: {first.reject_reason}")
 
     def packets(self, drop_last: bool = True) -> DataFrame:
         """The valid lines: ``file_name``, ``bucket`` and the :data:`LOG_FIELDS`.
 
-        The last bucket may have been cut short by the end of the log, and is left out by default.
+        The bucket of the last valid line may have been cut short, and is left out by default.
         """
         valid = self._landed.where(F.col("bytes").isNotNull())
         if self.bucketing == "label":
-            last_label = self._splits.select(F.max("_highest")).scalar()
+            final = trim_control(F.max_by("_last", F.struct("file_name", "_lines_before")))
+            last_label = self._splits.dropna(subset="_last").select(final).scalar()
             names = self._splits.select(*_SPLIT, "file_name", last_label.alias("_open"))
-            placed = lookup_join(valid, names, _SPLIT)
+            placed = (
+                lookup_join(valid, names, _SPLIT)
+                .withColumn("bucket", trim_control(F.col("bucket")))
+                .withColumn("packet_time", F.col("bucket"))
+            )
         else:
             shifts = self._shifts.select(*_SPLIT, "file_name", "_shift", "_open")
             shifted = F.col("bucket") + F.col("_shift")
             placed = lookup_join(valid, shifts, _SPLIT).withColumn("bucket", shifted)
-        chosen = placed.where(F.col("bucket") < F.col("_open")) if drop_last else placed
-        return chosen.select("file_name", "bucket", *LOG_FIELDS)
+        chosen = placed.where(F.col("bucket") != F.col("_open")) if drop_last else placed
+        return chosen.select("file_name", "bucket", *self._stored(*LOG_FIELDS))
 
     def files(self) -> DataFrame:
-        """Per log: its ``line_count``, the lines with each fault, and its ``first_bad_line``."""
+        """Per log: its ``line_count``, the lines with each fault, and its ``first_bad_line``.
+
+        All are null for a log that could not be read because of its name.
+        """
         counts = ("line_count", *(f"{fault}_lines" for fault in FAULTS))
-        return self._splits.groupBy("file_name").agg(
+        counted = self._splits.groupBy("file_name").agg(
             *(F.sum(name).alias(name) for name in counts),
             F.min(F.col("_first_bad") + F.col("_line_shift")).alias("first_bad_line"),
         )
+        return self._with_hidden(counted)
+
+    def checksums(self) -> DataFrame:
+        """Per log, a ``checksum`` of the stored parts of its lines and of their order."""
+        lines = self.lines()
+        content = F.xxhash64(*lines.drop("file_name").columns)
+        return lines.groupBy("file_name").agg(F.bit_xor(content).alias("checksum"))
 
     def outline(self) -> DataFrame:
         """Per :attr:`by`: the number of runs ``buckets``, ``first_label`` and ``last_label``."""
@@ -132,7 +189,20 @@ class PacketLog:
     def only(self, files: DataFrame) -> "PacketLog":
         """Just the logs whose ``file_name`` is in ``files``."""
         chosen = self._splits.join(files, "file_name", "left_semi")
-        return replace(self, _splits=chosen)
+        log = replace(self, _splits=chosen, _hidden=())
+        if self.by:
+            # Each log has its own numbers, which the choice of logs does not change.
+            vars(log)["_shifts"] = self._shifts.join(files, "file_name", "left_semi")
+        return log
+
+    def _stored(self, *names: str) -> list[str]:
+        return [name for name in names if name in self._landed.columns]
+
+    def _with_hidden(self, rows: DataFrame) -> DataFrame:
+        if not self._hidden:
+            return rows
+        names = F.explode(F.lit(list(self._hidden))).alias("file_name")
+        return rows.unionByName(rows.sparkSession.range(1).select(names), allowMissingColumns=True)
 
     @cached_property
     def _shifts(self) -> DataFrame:
@@ -150,15 +220,17 @@ class PacketLog:
 
 
 def follow_packet_log(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, files_per_batch: int | None = None, unnamed_levels: int = 0
 ) -> DataFrame:
-    """Stream the files that appear at ``path``, oldest first, for :meth:`PacketLog.of` to parse."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_split(reader.text(path))
+    """Stream the files that appear at ``path``, oldest first, for :meth:`PacketLog.of` to parse.
+
+    The first ``unnamed_levels`` of folders below ``path`` are not part of a log's name. A file
+    whose name starts with ``_`` or ``.`` is taken to be still arriving, and is read once renamed.
+    """
+    root = Folder(spark, path)
+    _report_hidden(root)
+    text = file_stream(spark, files_per_batch).text(path)
+    return _with_split(text, root.depth() + unnamed_levels)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -190,10 +262,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_split(text: DataFrame) -> DataFrame:
+def _report_hidden(root: Folder) -> list[str]:
+    if hidden := root.hidden_entries():
+        _LOG.warning("not read, because their names start with _ or a dot: %s", ", ".join(hidden))
+    return hidden
+
+
+def _with_split(text: DataFrame, root_depth: int) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.lit(root_depth).alias("root_depth"),
         F.col("value").alias("line"),
     )
 
@@ -202,8 +281,8 @@ def _summarise_splits(landed: DataFrame) -> DataFrame:
     """One row per file split, with its log's name and its counts of lines and faults.
 
     ``_lowest`` and ``_highest`` are the split's extreme buckets as its task numbered them, and
-    ``_first`` and ``_last`` their labels. ``_at`` is a line's position in its task, and adding
-    ``_line_shift`` to it gives the line's number in its log.
+    ``_first`` and ``_last`` the labels of its first run and its last valid line. ``_at`` is a
+    line's position in its task, and adding ``_line_shift`` to it gives its number in its log.
     """
     reason, n = F.col("reject_reason"), F.col("n")
     bucket = F.when(reason.isNull(), F.col("bucket"))
@@ -215,7 +294,7 @@ def _summarise_splits(landed: DataFrame) -> DataFrame:
     # Picking a label makes Spark sort what it aggregates, so lines are first counted by run.
     return (
         landed.groupBy(*_SPLIT, *_ORIGIN, "bucket", "packet_time", "reject_reason")
-        .agg(F.count("*").alias("n"), F.min("_at").alias("_at"))
+        .agg(F.count("*").alias("n"), F.min("_at").alias("_at"), F.max("_at").alias("_until"))
         .groupBy(*_SPLIT, *_ORIGIN)
         .agg(
             F.sum(n).alias("line_count"),
@@ -225,18 +304,20 @@ def _summarise_splits(landed: DataFrame) -> DataFrame:
             F.min(bucket).alias("_lowest"),
             F.max(bucket).alias("_highest"),
             F.min_by("packet_time", bucket).alias("_first"),
-            F.max_by("packet_time", bucket).alias("_last"),
+            F.max_by("packet_time", F.when(reason.isNull(), F.col("_until"))).alias("_last"),
         )
-        .withColumn("file_name", _log_name(F.col("file_path")))
+        .withColumn("file_name", _log_name(F.col("file_path"), F.col("root_depth")))
         .withColumn("_lines_before", F.coalesce(F.sum("line_count").over(earlier_splits), F.lit(0)))
         .withColumn("_line_shift", F.col("_lines_before") + 1 - F.col("_at"))
     )
 
 
-def _log_name(file_uri: Column) -> Column:
-    path = _unescape(file_uri)
-    folder = F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1)
-    return F.when(folder != "", _unescape(folder)).otherwise(F.substring_index(path, "/", -1))
+def _log_name(file_uri: Column, root_depth: Column) -> Column:
+    path = _unescape(F.regexp_replace(file_uri, "^[^:/]+:(//[^/]*)?/", ""))
+    parted = "^(.*/)?file_name=([^/]+)/[^/]+$"
+    above, folder = (F.regexp_extract(path, parted, group) for group in (1, 2))
+    names = F.split(F.when(folder != "", F.concat(above, _unescape(folder))).otherwise(path), "/")
+    return F.array_join(F.slice(names, F.least(root_depth + 1, F.size(names)), F.size(names)), "/")
 
 
 def _unescape(text: Column) -> Column:

@@ -18,6 +18,7 @@ from tapsift.sources.packet_log import follow_packet_log
 
 _FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 25_000, 4_000_000
 _MOST_FILES_PER_CORE = 4
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def restore_log_files(lines: DataFrame, path: str, parts: int | None = None) -> str:
@@ -25,10 +26,7 @@ def restore_log_files(lines: DataFrame, path: str, parts: int | None = None) ->
 
     Each log becomes a folder of consecutive part files, so many tasks can write a long one.
     """
-    order = ("file_name", "line_no")
-    ranged = lines.repartitionByRange(parts, *order) if parts else lines.repartitionByRange(*order)
-    ordered = ranged.sortWithinPartitions(*order).select("file_name", "line")
-    ordered.write.partitionBy("file_name").text(path)
+    _in_log_order(lines, parts).write.partitionBy("file_name").text(path)
     return path
 
 
@@ -72,3 +70,13 @@ def _queue(folder: Folder, files: Sequence[str], batches: int) -> int:
         folder.set_modified(name, first + place)
     most_files = _MOST_FILES_PER_CORE * folder.spark.sparkContext.defaultParallelism
     return max(1, min(math.ceil(len(files) / batches), most_files))
+
+
+def _in_log_order(lines: DataFrame, parts: int | None) -> DataFrame:
+    order, line = ("file_name", "line_no"), F.col("line")
+    ranged = lines.repartitionByRange(parts, *order) if parts else lines.repartitionByRange(*order)
+    # A reader skips one byte-order mark at the start of each part, so a line's own gets a guard.
+    opens_part = (F.monotonically_increasing_id() % (1 << 33) == 0) | (F.col("line_no") == 1)
+    needs_guard = opens_part & line.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(needs_guard, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    return ranged.sortWithinPartitions(*order).select("file_name", guarded.alias("line"))

@@ -18,7 +18,9 @@ from tapsift.plans.reports import (
 )
 from tapsift.sources.commits import Commits, Draft
 from tapsift.sources.packet_log import PacketLog
+from tapsift.sources.tables import ENDPOINT_FIELDS
 from tapsift.streaming.job import StreamJob
+from tapsift.workspace import materialize
 
 _REPORTS = (TRAFFIC_REPORT, ENTROPY_REPORT)
 _BOTH_REPORTS = (
@@ -60,26 +62,37 @@ class DeliveredLogReports(_LogReports):
     A scheduled run calls :meth:`catch_up`. It reads only the files that are new, and writes nothing
     if there are none. A log must appear whole, so one that is a folder of parts has to be renamed
     into place and followed without a limit on the files per batch.
+
+    A log with the base name and the content of another is a second delivery, and is skipped.
     """
 
     result_schema = f"file_name string, {_BOTH_REPORTS}"
     _bucket_keys = ("file_name", "bucket")
 
     def finished_files(self) -> DataFrame:
-        """The logs that have been reported on, with their line and fault counts."""
+        """The logs that have been reported on, with their checksums, line and fault counts."""
         return self._commits.read("finished_files")
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         if number in self._commits:
             return
-        log = PacketLog.of(batch, "file_run")
-        if number > 0:
-            # Spark skips the paths that it has seen; this also skips a log delivered to a new one.
-            log = log.only(log.files().join(self.finished_files(), "file_name", "left_anti"))
-        profile = log_profile(log, self._host, REPORTED_FEATURES)
-        with self._commits.commit(number) as draft:
+        with PacketLog.of(batch, "file_run") as delivered, self._commits.commit(number) as draft:
+            fresh = materialize(self._first_deliveries(delivered, number))
+            log = delivered.only(fresh)
+            profile = log_profile(log, self._host, REPORTED_FEATURES)
             self._write_reports(draft, profile, log.rejected())
-            draft.write("finished_files", log.files())
+            draft.write("finished_files", log.files().join(fresh, "file_name"))
+
+    def _first_deliveries(self, delivered: PacketLog, number: int) -> DataFrame:
+        """Spark skips the paths that it has seen; this also skips a log delivered to a new one."""
+        name, same_log = F.col("file_name"), ["base_name", "checksum"]
+        base_name = F.substring_index(name, "/", -1).alias("base_name")
+        first = F.min_by(name, F.struct(F.length(name), name)).alias("file_name")
+        fresh = delivered.checksums().groupBy(base_name, "checksum").agg(first)
+        if number > 0:
+            finished = self.finished_files().select(base_name, "checksum")
+            fresh = fresh.join(finished, same_log, "left_anti")
+        return fresh.drop("base_name")
 
 
 @dataclass(frozen=True)
@@ -103,9 +116,11 @@ class RotatingLogReports(_LogReports):
     _bucket_keys = ("bucket",)
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
-        if number in self._commits:
-            return
-        log = PacketLog.of(batch)
+        if number not in self._commits:
+            with PacketLog.of(batch, fields=ENDPOINT_FIELDS) as log:
+                self._continue_with(log, number)
+
+    def _continue_with(self, log: PacketLog, number: int) -> None:
         before = _Position(**self._commits.note(number - 1))
         buckets, first_label, last_label = log.outline().first()
         shift = before.bucket - 1 if buckets and first_label == before.label else before.bucket

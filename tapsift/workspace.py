@@ -42,7 +42,7 @@ def scratch_path(spark: SparkSession) -> str:
     if folder is None:
         application = spark.sparkContext.applicationId
         if application not in _application_folders:
-            _application_folders[application] = _temporary_folder(spark)
+            _application_folders[application] = temporary_folder(spark)
         folder = _application_folders[application]
     return folder.child(uuid.uuid4().hex)
 
@@ -54,7 +54,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Long-running applications wrap each unit of work in this. DataFrames that read those tables
     must not be used after the block.
     """
-    folder = _temporary_folder(spark)
+    folder = temporary_folder(spark)
     token = _scope_folder.set(folder)
     try:
         yield
@@ -74,5 +74,6 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """Make a new folder in the shared one, which its owner may remove early."""
     return TemporaryFolder(spark, f"{shared_root(spark)}/tapsift-scratch-{uuid.uuid4().hex}")

@@ -45,11 +45,11 @@ class Feed:
         path.mkdir()
         self._spark, self._path, self._numbers = spark, path, count()
 
-    def deliver(self, *packets):
+    def deliver(self, *packets, days_old=0):
         number = next(self._numbers)
         hidden = self._path / "_arriving"
         pq.write_table(packet_table(packets), hidden)
-        os.utime(hidden, (1e9 + number, 1e9 + number))
+        os.utime(hidden, (1e9 + number - days_old * 86_400,) * 2)
         hidden.rename(self._path / f"{number}.parquet")
         return self.stream()
 
@@ -170,6 +170,13 @@ def test_the_archive_holds_each_packet_once(spark, feed, destination, committed)
     assert [row.asDict() for row in job.quarantined().collect()] == [broken]
 
 
+def test_a_feed_file_is_archived_however_old_its_date(spark, feed, destination):
+    job = PacketArchive(spark, destination)
+    for seq, days_old in enumerate([0, 8, 0], start=1):
+        job.catch_up(feed.deliver(packet(seq, seq=seq), days_old=days_old))
+    assert sorted(row.seq for row in job.results().collect()) == [1, 2, 3]
+
+
 @crash_points
 def test_live_volume_revises_a_second_however_late(spark, feed, destination, committed):
     LiveVolume(spark, destination).catch_up(feed.deliver(packet(0), packet(5)))
@@ -348,3 +355,7 @@ def test_delivered_logs_are_reported_once(spark, tmp_path, destination, committe
     assert stored_files() == before
     write_log(tmp_path / "logs/again/b.log", map(line, "AAB"))
     assert (run().results().count(), job.finished_files().count()) == (3, 2)
+    write_log(tmp_path / "logs/next-day/b.log", map(line, "ABB"))
+    write_log(tmp_path / "logs/twin.log", map(line, "AAB"))
+    added = run().results().where("file_name > 'c'").select("file_name", "packet_number")
+    assert_rows(added, [("next-day/b.log", 1), ("twin.log", 2)])
