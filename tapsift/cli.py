@@ -11,7 +11,7 @@ from tapsift.errors import InputError
 from tapsift.operators.ranking import TOP_PLACES
 from tapsift.plans import detection, ingest
 from tapsift.queries import catalogue
-from tapsift.queries.settings import jdbc_credentials
+from tapsift.queries.settings import jdbc_properties
 from tapsift.session import build_session
 from tapsift.sources.feed import follow_packets
 from tapsift.sources.packet_log import follow_packet_log
@@ -41,6 +41,19 @@ _OPTIONS = {
         "default": "run",
         "help": "a bucket per run of equal time labels, or per distinct label",
     },
+    "--jdbc-driver": {"metavar": "CLASS", "help": "the JDBC class, if the URL does not imply it"},
+    "--jdbc-schema": {"metavar": "NAME", "help": "the database schema that holds the tables"},
+    "--jdbc-table": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("REPORT", "NAME"),
+        "help": "the database's own name for a report table; may be repeated",
+    },
+    "--jdbc-unstaged": {
+        "action": "store_true",
+        "help": "insert directly, which needs no right to create or drop tables",
+    },
     "--train-on": {"required": True, "help": "a packet table to fit the model to on first start"},
     "--trained-until": {
         "required": True,
@@ -178,7 +191,15 @@ def _follow(job: StreamJob, feed: DataFrame, args: Arguments) -> DataFrame:
 
 
 def _sink(args: Arguments) -> Sink:
-    return JdbcSink(args.jdbc_url, jdbc_credentials()) if args.jdbc_url else FolderSink(args.output)
+    if not args.jdbc_url:
+        return FolderSink(args.output)
+    return JdbcSink(
+        args.jdbc_url,
+        jdbc_properties(args.jdbc_driver),
+        staged=not args.jdbc_unstaged,
+        schema=args.jdbc_schema,
+        table_names=dict(args.jdbc_table),
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -194,7 +215,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     def batch_job(run: Callable, *options: str) -> None:
-        destination = command(run, "input", *options).add_mutually_exclusive_group(required=True)
+        database = (option for option in _OPTIONS if option.startswith("--jdbc-"))
+        added = command(run, "input", *options, *database)
+        destination = added.add_mutually_exclusive_group(required=True)
         destination.add_argument("--output", help="the folder to append Parquet tables to")
         destination.add_argument("--jdbc-url", help="the database to append to")
 

@@ -27,6 +27,11 @@ class Folder:
         """Tell whether an entry, or without a name the folder itself, exists."""
         return self._system.exists(self._entry(name))
 
+    def has_data(self, name: str) -> bool:
+        """Tell whether a subfolder holds anything that Spark would read."""
+        visible = self.spark._jvm.org.apache.hadoop.fs.GlobFilter("[!_.]*")
+        return self.exists(name) and len(self._system.listStatus(self._entry(name), visible)) > 0
+
     def names(self, name: str = "") -> list[str]:
         """List the folder or a subfolder in name order, leaving out what Spark treats as hidden."""
         if not self.exists(name):

@@ -1,6 +1,6 @@
 """Anomaly detection: profile the buckets, fit two components, rank, and append the reports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +56,12 @@ class Detection:
         sources = [(TOP_REPORT, self.top), *((report, self.scored) for report in per_bucket)]
         return {report.table: report.rows(rows, self.time, self.by) for report, rows in sources}
 
-    def append_to(self, sink: Sink, as_text: bool) -> None:
-        """Append the four reports. A rerun appends them again."""
-        for table, rows in self.reports().items():
-            sink.append(table, as_strings(rows) if as_text else rows)
+    def append_to(self, sink: Sink, as_text: bool, others: Mapping[str, DataFrame]) -> None:
+        """Append the four reports and the job's ``others`` tables. A rerun appends them again."""
+        reports = self.reports()
+        if as_text:
+            reports = {table: as_strings(rows) for table, rows in reports.items()}
+        sink.append_all({**others, **reports})
 
 
 def score_profile(profile: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -109,8 +111,7 @@ def run_table_detection(
     Nothing is written if the table has the wrong columns or fewer than two buckets.
     """
     detection = detect_in_packets(packets, host, width_seconds, k, drop_last)
-    sink.append(QUARANTINE, packets.where(~is_usable()))
-    detection.append_to(sink, as_text=False)
+    detection.append_to(sink, as_text=False, others={QUARANTINE: packets.where(~is_usable())})
     return detection
 
 
@@ -133,9 +134,8 @@ def run_log_detection(
         if strict:
             log.require_valid()
         detection = detect_in_log(log, host, k, drop_last)
-        if not strict:
-            sink.append(QUARANTINE, log.rejected())
-        detection.append_to(sink, as_text=True)
+        quarantine = {} if strict else {QUARANTINE: log.rejected()}
+        detection.append_to(sink, as_text=True, others=quarantine)
     return detection
 
 
@@ -156,9 +156,9 @@ def run_detection_per_file(
         .when(F.col("first_bad_line").isNull(), "too_few_buckets")
         .otherwise("invalid_line")
     )
-    failed = files.where(~F.col("accepted"))
-    sink.append(FAILED_FILES, failed.select("file_name", reason.alias("reason"), "first_bad_line"))
-    detection.append_to(sink, as_text=True)
+    refused = files.where(~F.col("accepted"))
+    failed = refused.select("file_name", reason.alias("reason"), "first_bad_line")
+    detection.append_to(sink, as_text=True, others={FAILED_FILES: failed})
     return detection
 
 
@@ -184,8 +184,8 @@ def run_detection_per_host(
     scored = project_by(profile, fitted.where(F.col("reason").isNull()), by, MODEL_FEATURES)
     top = top_anomalies(scored, k, by=by)
     report = materialize(top.select(*by, "place", "bucket_start", "pca_d1", "pca_d2", "score"))
-    sink.append(TOP_REPORT.table, report)
-    sink.append(SKIPPED_HOSTS, fitted.dropna(subset="reason").select(*by, "reason"))
+    skipped = fitted.dropna(subset="reason").select(*by, "reason")
+    sink.append_all({TOP_REPORT.table: report, SKIPPED_HOSTS: skipped})
     return report
 
 

@@ -20,8 +20,8 @@ def ingest_log(spark: SparkSession, path: str, sink: Sink, strict: bool = False)
     if strict:
         log.require_valid()
     lines = log.lines().select("file_name", "line_no", "reject_reason", *LOG_FIELDS)
-    sink.append(PACKETS, lines.where(F.col("reject_reason").isNull()).drop("reject_reason"))
-    sink.append(QUARANTINE, log.rejected())
+    valid = lines.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    sink.append_all({PACKETS: valid, QUARANTINE: log.rejected()})
     return lines
 
 
@@ -32,8 +32,8 @@ def archive_log(spark: SparkSession, path: str, sink: Sink) -> DataFrame:
     """
     log = PacketLog.read(spark, path, "label")
     archived = raw_rows(log.lines())
-    sink.append(RAW_REPORT.table, archived.drop("file_name", "line_no"))
-    sink.append(QUARANTINE, log.rejected())
+    fields = archived.drop("file_name", "line_no")
+    sink.append_all({RAW_REPORT.table: fields, QUARANTINE: log.rejected()})
     return archived
 
 

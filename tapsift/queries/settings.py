@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from tapsift.plans.reports import TRAFFIC_REPORT
 from tapsift.session import is_single_process
 from tapsift.sources.sinks import FolderSink, JdbcSink
 from tapsift.workspace import output_path
@@ -41,19 +42,39 @@ def folder_sink(spark: SparkSession, job: str) -> FolderSink:
     return FolderSink(output_path(spark, job))
 
 
+def traffic_table(spark: SparkSession) -> str:
+    """``spark.tapsift.jdbcTable``: the name of the traffic report in the report database."""
+    return spark.conf.get("spark.tapsift.jdbcTable", TRAFFIC_REPORT.table)
+
+
 def report_database(spark: SparkSession) -> JdbcSink:
     """The database at ``spark.tapsift.jdbcUrl``, or else a new one inside this process.
 
     The embedded database needs no server, but executors in other processes could not see it.
+    ``jdbcSchema``, ``jdbcDriver`` and ``jdbcStaged`` under the same prefix configure the sink.
     """
-    if url := spark.conf.get("spark.tapsift.jdbcUrl", None):
-        return JdbcSink(url, jdbc_credentials())
-    if not is_single_process(spark):
+    url, schema, jdbc_class, staged = (
+        spark.conf.get(f"spark.tapsift.jdbc{name}", None)
+        for name in ("Url", "Schema", "Driver", "Staged")
+    )
+    if not url and not is_single_process(spark):
         raise RuntimeError("set spark.tapsift.jdbcUrl to a database that all executors can reach")
-    return JdbcSink(f"jdbc:derby:memory:reports-{uuid.uuid4().hex};create=true")
+    return JdbcSink(
+        url or f"jdbc:derby:memory:reports-{uuid.uuid4().hex};create=true",
+        jdbc_properties(jdbc_class),
+        staged=str(staged).lower() != "false",
+        schema=schema,
+    )
 
 
-def jdbc_credentials() -> dict[str, str]:
-    """``TAPSIFT_JDBC_USER`` and ``TAPSIFT_JDBC_PASSWORD``, which stay off the command line."""
-    variables = {"user": "TAPSIFT_JDBC_USER", "password": "TAPSIFT_JDBC_PASSWORD"}
-    return {option: os.environ[name] for option, name in variables.items() if name in os.environ}
+def jdbc_properties(jdbc_class: str | None = None) -> dict[str, str]:
+    """``TAPSIFT_JDBC_USER`` and ``TAPSIFT_JDBC_PASSWORD``, which stay off the command line.
+
+    Without ``jdbc_class``, Spark picks the registered class that accepts the URL.
+    """
+    properties = {
+        "user": os.environ.get("TAPSIFT_JDBC_USER"),
+        "password": os.environ.get("TAPSIFT_JDBC_PASSWORD"),
+        "driver": jdbc_class,
+    }
+    return {option: value for option, value in properties.items() if value is not None}

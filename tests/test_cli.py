@@ -1,11 +1,14 @@
 """The command line."""
 
+import uuid
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tapsift.cli import main
 from tapsift.queries import catalogue
+from tapsift.sources.sinks import JdbcSink
 from tests.support import HOST, packet, packet_table, write_log
 from tests.worked_example import LINES, worked_packets
 
@@ -55,6 +58,17 @@ def test_a_command_writes_its_output_and_shows_its_result(run, tmp_path, command
     assert any((tmp_path / "out").rglob("*.parquet"))
 
 
+def test_reports_go_to_the_named_schema_and_tables_without_staging(spark, run, monkeypatch):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    monkeypatch.delattr(JdbcSink, "_append_staged")
+    run(
+        f"detect-log ~/logs --host {HOST} --jdbc-url {url} --jdbc-schema taps --jdbc-unstaged "
+        "--jdbc-table topx worst --jdbc-driver org.apache.derby.jdbc.EmbeddedDriver"
+    )
+    counts = [JdbcSink(url).read(spark, table).count() for table in ("taps.worst", "taps.pcaTime")]
+    assert counts == [5, 7]
+
+
 def test_validate_shows_each_file(run):
     assert "night.log|21" in run("validate ~/logs")
 

@@ -12,14 +12,26 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tapsift import workspace
+from tapsift.errors import SchemaMismatch
 from tapsift.filesystem import TemporaryFolder
 from tapsift.plans import history
-from tapsift.plans.detection import run_log_detection
+from tapsift.plans.detection import run_log_detection, run_table_detection
+from tapsift.queries.history import report_database_append
 from tapsift.sources.commits import Commits, KeyedTable
 from tapsift.sources.sinks import FolderSink, JdbcSink
 from tapsift.sources.tables import SCHEMAS
-from tests.support import HOST, assert_rows, at, frame, packet, packet_frame, watch_list, write_log
-from tests.worked_example import LINES
+from tests.support import (
+    HOST,
+    assert_rows,
+    at,
+    frame,
+    packet,
+    packet_frame,
+    settings,
+    watch_list,
+    write_log,
+)
+from tests.worked_example import LINES, worked_packets
 
 
 def pairs(spark, *rows):
@@ -93,6 +105,44 @@ def test_detection_appends_its_reports_to_a_database(spark, tmp_path, database):
     assert [database.read(spark, table).count() for table in tables] == [5, 7, 7, 7]
 
 
+def test_a_database_table_is_read_in_one_scan_or_by_the_given_ranges(spark, database):
+    database.append("readings", pairs(spark, ("a1", 1), ("a2", 2)))
+    for ranges, tasks in [((), 1), (['"value" < 2', '"value" >= 2'], 2)]:
+        rows = database.read(spark, "readings", ranges)
+        assert (rows.rdd.getNumPartitions(), rows.count()) == (tasks, 2)
+
+
+def test_a_second_run_leaves_the_history_in_the_named_table_once(spark, tmp_path, database):
+    earlier = frame(spark, [(1, HOST, "yesterday", "5", "1")], SCHEMAS["traffic_history"])
+    earlier.write.parquet(str(tmp_path / "traffic_history.parquet"))
+    packet_frame(spark, [packet(0), packet(60)]).write.parquet(str(tmp_path / "packets.parquet"))
+    chosen = {"Url": database.url, "Table": "volume", "Schema": "reports", "Staged": "false"}
+    with settings(spark, {f"spark.tapsift.jdbc{name}": value for name, value in chosen.items()}):
+        for _ in range(2):
+            report_database_append(spark, str(tmp_path))
+    expected = [("yesterday", "5", "1"), *[("2025-03-03 22:00", "60", "1")] * 2]
+    assert_rows(database.read(spark, "reports.volume"), expected)
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_table_in_another_layout_stops_all_writes(spark, tmp_path, database, in_database):
+    sink = database if in_database else FolderSink(str(tmp_path))
+    sink.append("readings", pairs(spark, ("a", 1)))
+    with pytest.raises(SchemaMismatch, match="readings"):
+        sink.append_all({"earlier": spark.range(1), "readings": spark.range(1)})
+    assert not sink.exists(spark, "earlier")
+    assert_rows(sink.read(spark, "readings"), [("a", 1)])
+
+
+def test_typed_reports_cannot_spoil_a_folder_of_text_reports(spark, tmp_path):
+    sink = FolderSink(str(tmp_path / "reports"))
+    run_log_detection(spark, write_log(tmp_path / "a.log", LINES), HOST, sink, strict=True)
+    with pytest.raises(SchemaMismatch, match="topx"):
+        run_table_detection(packet_frame(spark, worked_packets()), HOST, sink)
+    assert not sink.exists(spark, "quarantine")
+    assert len(sink.read(spark, "topx").collect()) == 5
+
+
 def test_a_database_sink_does_not_print_its_credentials():
     # The password is made up for the test.
     assert "sesame" not in repr(JdbcSink("jdbc:x://h?password=sesame", {"password": "sesame"}))
