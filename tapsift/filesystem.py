@@ -93,12 +93,9 @@ class Folder:
         if not self._system.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time, failing on file systems that ignore the request."""
-        entry = self._entry(name)
-        self._system.setTimes(entry, epoch_millis, -1)
-        if self._system.getFileStatus(entry).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} does not keep modification times")
+    def create(self, name: str = "") -> None:
+        """Make a subfolder, or without a name the folder itself."""
+        self._system.mkdirs(self._entry(name))
 
     def _entry(self, name: str):
         return self._path_type(self.child(name))
@@ -111,7 +108,7 @@ class TemporaryFolder(Folder):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
-        self._system.mkdirs(self._entry(""))
+        self.create()
         self._system.deleteOnExit(self._entry(""))
 
     def remove(self) -> None:

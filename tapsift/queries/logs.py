@@ -85,7 +85,7 @@ def stream_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the files as one rotating log, and report each bucket once the next has begun."""
     lines = read_table(spark, data_dir, "packet_log")
     job = RotatingLogReports(spark, output_path(spark, "rotating-log"), main_host(spark))
-    return job.finish(replay_log(lines, scratch_path(spark), replay_batches(spark)))
+    return job.reprocess(replay_log(lines, scratch_path(spark), replay_batches(spark)))
 
 
 def _log_files(spark: SparkSession, data_dir: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapsift.queries.settings import main_host, model_cutoff, replay_batches
-from tapsift.sources.replay import replay_packets
+from tapsift.sources.replay import Replay, replay_packets
 from tapsift.sources.tables import read_hosts, read_packets
 from tapsift.streaming.archive import PacketArchive, archive_inventory
 from tapsift.streaming.scoring import HourlyTopAnomalies, SensorScores
@@ -15,18 +15,18 @@ from tapsift.workspace import output_path, scratch_path
 def stream_packet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each packet of the feed once, and list the archive by sensor and hour."""
     job = PacketArchive(spark, output_path(spark, "packet-archive"))
-    return archive_inventory(job.finish(_feed(spark, data_dir)))
+    return archive_inventory(job.reprocess(_replay(spark, data_dir)))
 
 
 def stream_traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a per-second traffic table current, revising seconds as late packets come in."""
-    return LiveVolume(spark, output_path(spark, "live-volume")).finish(_feed(spark, data_dir))
+    return LiveVolume(spark, output_path(spark, "live-volume")).reprocess(_replay(spark, data_dir))
 
 
 def stream_entropy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each second's eight entropies once, after waiting five minutes for late packets."""
     job = LiveEntropyProfile(spark, output_path(spark, "live-profile"), main_host(spark))
-    return job.finish(_feed(spark, data_dir))
+    return job.reprocess(_replay(spark, data_dir))
 
 
 def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,20 +34,20 @@ def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = output_path(spark, "sensor-scores")
     job = SensorScores(spark, destination, main_host(spark), model_cutoff(spark))
     job.train(read_packets(spark, data_dir))
-    return job.finish(_feed(spark, data_dir))
+    return job.reprocess(_replay(spark, data_dir))
 
 
 def stream_host_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a monitored host's source entropy departs from its moving level."""
     job = HostAlerts(spark, output_path(spark, "host-alerts"), read_hosts(spark, data_dir))
-    return job.finish(_feed(spark, data_dir))
+    return job.reprocess(_replay(spark, data_dir))
 
 
 def stream_top_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit at every full hour and publish the five most anomalous seconds so far."""
     job = HourlyTopAnomalies(spark, output_path(spark, "hourly-top"), main_host(spark))
-    return job.finish(_feed(spark, data_dir))
+    return job.reprocess(_replay(spark, data_dir))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replay(spark: SparkSession, data_dir: str) -> Replay:
     return replay_packets(read_packets(spark, data_dir), scratch_path(spark), replay_batches(spark))

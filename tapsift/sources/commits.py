@@ -70,10 +70,14 @@ class Commits:
             return {}
         return json.loads(self._folder.read_text(f"{_name(number)}/{_NOTE}"))
 
+    def path(self, number: int, table: str) -> str:
+        """The folder of one commit's table."""
+        return self._folder.child(f"{_name(number)}/{table}")
+
     def read(self, table: str, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows that the given commits, by default all, wrote to ``table``."""
         chosen = self.numbers() if numbers is None else numbers
-        paths = [self._folder.child(f"{_name(number)}/{table}") for number in chosen]
+        paths = [self.path(number, table) for number in chosen]
         if not paths:
             raise NothingStored(f"nothing has been committed to {self._folder.path}")
         return self._folder.spark.read.parquet(*paths)

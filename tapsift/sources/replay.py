@@ -1,26 +1,41 @@
 """Turning archived tables back into log files and feeds, so that any job can reprocess them.
 
-Every row is written as it is stored. A replay takes about ``batches`` micro-batches, or more if
-those would be too large for the cluster.
+Every row is written as it is stored. A replay hands its files over in consecutive deliveries, and
+the job catches up after each, so the order does not rest on the dates of files.
 """
 
 import math
-import time
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.filesystem import Folder
+from tapsift.functions.time import epoch_micros
 from tapsift.sources.feed import follow_packets
 from tapsift.sources.packet_log import follow_packet_log
 
-_FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 25_000, 4_000_000
-_MOST_FILES_PER_CORE = 4
+_FEWEST_LINES_PER_FILE, _MOST_LINES_PER_FILE = 25_000, 4_000_000
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+class Replay:
+    """Numbered deliveries that wait beside the folder which ``feed`` streams."""
+
+    def __init__(self, folder: Folder, follow: Callable[[str], DataFrame]):
+        self._folder = folder
+        self._waiting = sorted(folder.names("waiting"), key=lambda name: (len(name), name))
+        folder.create("feed")
+        self.feed = follow(folder.child("feed"))
+
+    def deliver_next(self) -> bool:
+        """Move the next delivery, if there is one, into the feed. Tell whether more are waiting."""
+        if self._waiting:
+            delivery = self._waiting.pop(0)
+            self._folder.rename(f"waiting/{delivery}", f"feed/{delivery}")
+        return bool(self._waiting)
+
+
 def restore_log_files(lines: DataFrame, path: str, parts: int | None = None) -> str:
     """Write archived lines (``file_name``, ``line_no``, ``line``) as text logs; return ``path``.
 
@@ -30,46 +45,37 @@ def restore_log_files(lines: DataFrame, path: str, parts: int | None = None) ->
     return path
 
 
-def replay_log(lines: DataFrame, path: str, batches: int) -> DataFrame:
-    """Restore archived log lines at ``path`` and stream them in order."""
-    folder = Folder(lines.sparkSession, restore_log_files(lines, path, _file_count(lines, batches)))
-    logs = sorted(folder.names(), key=unquote)
-    files = [f"{log}/{part}" for log in logs for part in _in_part_order(folder.names(log))]
-    return follow_packet_log(lines.sparkSession, path, _queue(folder, files, batches))
-
-
-def replay_packets(packets: DataFrame, path: str, batches: int) -> DataFrame:
-    """Write a stored packet table as a feed at ``path``, and stream it in order of arrival."""
-    # A row's position in the table lets a file end inside a crowd of identical rows.
+def replay_log(lines: DataFrame, path: str, batches: int) -> Replay:
+    """Restore archived log lines under ``path``, to be streamed in about ``batches`` deliveries."""
+    spark, folder = lines.sparkSession, Folder(lines.sparkSession, path)
+    # One file per core and delivery, unless that makes the files too small or too large.
+    rows, cores = lines.count() / batches, spark.sparkContext.defaultParallelism
+    files = math.ceil(max(1, min(cores, rows / _FEWEST_LINES_PER_FILE), rows / _MOST_LINES_PER_FILE))
     (
-        packets.withColumn("_position", F.monotonically_increasing_id())
-        .repartitionByRange(_file_count(packets, batches), "loaded_at", "seq", "_position")
-        .drop("_position")
-        .write.parquet(path)
+        _in_log_order(lines, batches * files)
+        .withColumn("delivery", F.floor(F.spark_partition_id() / files))
+        .withColumn("position", F.monotonically_increasing_id())
+        .sortWithinPartitions("delivery", "file_name", "position")
+        .drop("position")
+        .write.partitionBy("delivery", "file_name")
+        .text(folder.child("waiting"))
     )
-    folder = Folder(packets.sparkSession, path)
-    files_per_batch = _queue(folder, _in_part_order(folder.names()), batches)
-    return follow_packets(packets.sparkSession, path, files_per_batch)
+    return Replay(folder, lambda feed: follow_packet_log(spark, feed, unnamed_levels=1))
 
 
-def _file_count(archive: DataFrame, batches: int) -> int:
-    """One file per core and batch, unless that makes the files too small or too large."""
-    rows, cores = archive.count() / batches, archive.sparkSession.sparkContext.defaultParallelism
-    per_batch = max(1, min(cores, rows / _FEWEST_ROWS_PER_FILE), rows / _MOST_ROWS_PER_FILE)
-    return batches * math.ceil(per_batch)
+def replay_packets(packets: DataFrame, path: str, batches: int) -> Replay:
+    """Divide a packet table under ``path`` into about ``batches`` deliveries, by time of arrival.
 
-
-def _in_part_order(names: Sequence[str]) -> list[str]:
-    return sorted(names, key=lambda name: (len(name), name))
-
-
-def _queue(folder: Folder, files: Sequence[str], batches: int) -> int:
-    """Date the files in the order in which a stream is to take them; return the batch size."""
-    first = int(time.time() * 1000) - len(files)
-    for place, name in enumerate(files):
-        folder.set_modified(name, first + place)
-    most_files = _MOST_FILES_PER_CORE * folder.spark.sparkContext.defaultParallelism
-    return max(1, min(math.ceil(len(files) / batches), most_files))
+    The order inside a delivery does not matter, so no packet is shuffled.
+    """
+    spark, folder = packets.sparkSession, Folder(packets.sparkSession, path)
+    arrival, shares = epoch_micros(F.col("loaded_at")), [k / batches for k in range(1, batches + 1)]
+    ends = packets.agg(F.percentile_approx(arrival, shares, 100 * batches)).first()[0] or [0]
+    delivery = F.coalesce(*(F.when(arrival <= end, k) for k, end in enumerate(ends)), F.lit(batches))
+    packets.withColumn("delivery", delivery).write.parquet(
+        folder.child("waiting"), partitionBy="delivery"
+    )
+    return Replay(folder, lambda feed: follow_packets(spark, feed))
 
 
 def _in_log_order(lines: DataFrame, parts: int | None) -> DataFrame:

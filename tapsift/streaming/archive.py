@@ -39,16 +39,16 @@ class PacketArchive(StreamJob):
         if number in self._commits:
             return
         earliest, latest = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-        fresh = batch.distinct()
-        if overlapping := self._commits.reaching(earliest, number):
-            kept = self._commits.read(PACKETS, overlapping)
-            set_aside = self._commits.read(QUARANTINE, overlapping)
-            known = kept.unionByName(set_aside).where(F.col("loaded_at") >= timestamp(earliest))
-            fresh = fresh.join(known.select("seq"), "seq", "left_anti")
+        overlapping = self._commits.reaching(earliest, number)
         with self._commits.commit(number) as draft:
             self._commits.note_reach(draft, latest)
-            draft.write(PACKETS, fresh.where(is_usable()))
-            draft.write(QUARANTINE, fresh.where(~is_usable()))
+            for table, belongs in ((PACKETS, is_usable()), (QUARANTINE, ~is_usable())):
+                fresh = batch.where(belongs).distinct()
+                if overlapping:
+                    known = self._commits.read(table, overlapping)
+                    recent = known.where(F.col("loaded_at") >= timestamp(earliest))
+                    fresh = fresh.join(recent.select("seq"), "seq", "left_anti")
+                draft.write(table, fresh)
 
 
 def archive_inventory(archive: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """State that is too large or too long-lived for a state store, kept as tables of past batches."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapsift.functions.time import timestamp
-from tapsift.operators.histograms import merge_histograms
+from tapsift.filesystem import Folder
+from tapsift.functions.time import HOUR, slot_of
+from tapsift.operators.histograms import FIELD_AND_VALUE, merge_histograms
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.profiles import MODEL_FEATURES, profile_of
 from tapsift.sources.commits import Commits, Draft
@@ -43,22 +44,43 @@ class TimedCommits(Commits):
 
 
 class HistogramBacklog:
-    """The feature histograms of all batches, from which a bucket can be revised however late."""
+    """The feature histograms of all batches, from which a bucket can be revised however late.
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
-        self._commits = TimedCommits(spark, root)
+    They are partitioned by period of capture, and each commit notes which folders make up each
+    period. A late packet therefore reads its own period alone. A period that has gathered
+    ``max_parts`` folders is merged into one when it is next touched.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        period_seconds: int = HOUR,
+        max_parts: int = 8,
+    ):
+        self._spark, self._commits = spark, Commits(spark, root)
         self._keys = list(keys)
+        self._period = slot_of(F.col("bucket_start"), period_seconds)
+        self._max_parts = max_parts
 
     def add(self, histograms: DataFrame, number: int) -> None:
         """Store a batch's histograms, unless that has been done."""
-        if number not in self._commits:
-            with self._commits.commit(number) as draft:
-                written = draft.write("histograms", histograms)
-                self._commits.note_reach(draft, written.agg(F.max("bucket_start")).first()[0])
-
-    def read(self, numbers: Iterable[int]) -> DataFrame:
+        if number in self._commits:
+            return
+        parts = self._commits.note(number - 1).get("parts", {})
+        with self._commits.commit(number) as draft:
+            touched = self._write(draft, "histograms", histograms)
+            if crowded := [one for one in touched if len(parts.get(one, ())) >= self._max_parts]:
+                keys = histograms.drop(*FIELD_AND_VALUE, "n", "bytes").columns
+                merged = merge_histograms(self._read_periods(crowded, number - 1), keys)
+                parts |= {one: [(number, "merged")] for one in self._write(draft, "merged", merged)}
+            parts |= {one: [*parts.get(one, ()), (number, "histograms")] for one in touched}
+            draft.note.update(parts=parts, schema=histograms.schema.toDDL())
+
+    def read(self, numbers: Sequence[int]) -> DataFrame:
         """The histograms that the given batches stored."""
-        return self._commits.read("histograms", numbers)
+        return self._scan([self._commits.path(one, "histograms") for one in numbers], numbers[0])
 
     def revised_profile(
         self, changes: DataFrame, number: int, only: Column | None = None
@@ -68,9 +90,23 @@ class HistogramBacklog:
         ``only`` restricts which stored histogram rows count.
         """
         touched = materialize(changes.select(self._keys).distinct())
-        earliest = touched.agg(F.min("bucket_start")).first()[0]
-        stored = self.read([*self._commits.reaching(earliest, number), number])
-        recent = stored.where(F.col("bucket_start") >= timestamp(earliest or datetime.min))
-        counted = recent if only is None else recent.where(only)
+        periods = touched.agg(F.collect_set(self._period.cast("string"))).first()[0]
+        stored = self._read_periods(periods, number)
+        counted = stored if only is None else stored.where(only)
         relevant = lookup_join(counted, touched, self._keys, "left_semi")
         return profile_of(merge_histograms(relevant, self._keys), self._keys, MODEL_FEATURES)
+
+    def _write(self, draft: Draft, table: str, histograms: DataFrame) -> list[str]:
+        """Write one folder per period, and return the periods."""
+        folder = Folder(self._spark, f"{draft.path}/{table}")
+        histograms.withColumn("period", self._period).write.parquet(folder.path, partitionBy="period")
+        return [name.removeprefix("period=") for name in folder.names()]
+
+    def _read_periods(self, periods: Sequence[str], number: int) -> DataFrame:
+        parts = self._commits.note(number)["parts"]
+        paths = [f"{self._commits.path(*part)}/period={one}" for one in periods for part in parts[one]]
+        return self._scan(paths, number)
+
+    def _scan(self, paths: Sequence[str], number: int) -> DataFrame:
+        reader = self._spark.read.schema(self._commits.note(number)["schema"])
+        return reader.parquet(*paths, recursiveFileLookup=True)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tapsift.errors import NothingStored
 from tapsift.filesystem import Folder
+from tapsift.sources.replay import Replay
 from tapsift.workspace import scratch_scope
 
 _FINISHED = "_FINISHED"
@@ -56,6 +57,12 @@ class StreamJob(ABC):
             self._flush()
         return self.results()
 
+    def reprocess(self, replay: Replay) -> DataFrame:
+        """Catch up after each delivery of an archived table, and finish with the last."""
+        while replay.deliver_next():
+            self.catch_up(replay.feed)
+        return self.finish(replay.feed)
+
     def results(self) -> DataFrame:
         """Everything that the job has published so far, in its ``result_schema``."""
         try:

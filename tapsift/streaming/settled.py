@@ -1,44 +1,61 @@
 """Jobs that emit each time bucket once, after waiting a fixed time for its late packets."""
 
-import logging
 from abc import abstractmethod
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapsift.analyses.baselines import moving_levels
 from tapsift.analyses.profiles import HOST_BUCKET
 from tapsift.functions.network import ALLOWED_DELAY_SECONDS, is_late
-from tapsift.functions.time import MINUTE, SECOND, epoch_micros, from_epoch_micros, seconds
-from tapsift.operators.buckets import closed_buckets
+from tapsift.functions.statistics import shannon_entropy
+from tapsift.functions.time import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    SECOND,
+    epoch_micros,
+    from_epoch_micros,
+)
+from tapsift.operators.buckets import time_buckets
 from tapsift.operators.directions import (
     monitored_only,
     received_packets,
     tag_direction,
     usable_packets,
 )
-from tapsift.operators.histograms import FIELD_AND_VALUE, entropy_columns, histogram_entropy
+from tapsift.operators.histograms import FIELD_AND_VALUE, entropy_columns
 from tapsift.operators.joins import fits_broadcast
 from tapsift.operators.profiles import ALL_FEATURES, packet_features
 from tapsift.sources.commits import Commits, Draft
-from tapsift.streaming.job import StreamJob, drain
+from tapsift.streaming.job import StreamJob
 from tapsift.workspace import materialize
 
-_LOG = logging.getLogger(__name__)
+_YEAR_ONE = -62_135_596_800 * MICROS_PER_SECOND
+
+
+@dataclass(frozen=True)
+class _Clocks:
+    """The latest arrival and the latest counted capture, in microseconds from the epoch."""
+
+    arrival: int = _YEAR_ONE
+    capture: int = _YEAR_ONE
+    at_end: bool = False
 
 
 class SettledBuckets(StreamJob):
-    """Counts values per time window in the state store, and hands over each window once final.
+    """Counts values per time bucket, and hands over each bucket's summary once it is final.
 
-    Whether a packet is late depends on its own two times, never on batch boundaries. Late packets
-    go to a side output. The two branches each have a watermark, and Spark follows the slower one.
-    So a window is final once the collector's clock is past its waiting time and a later packet has
-    come, and a sensor whose clock runs ahead cannot close windows early. Spark saves only the
-    slower watermark, so after a restart windows stay open until the next such packet.
+    A bucket is final once the collector's clock is past its waiting time and a later packet has
+    come, so a sensor whose clock runs ahead cannot close buckets early. Every usable packet is
+    either counted or written to a side output: those that took too long to arrive, and, if the
+    feed breaks its order, those whose bucket is already final. A watermark would drop the latter
+    unseen, so the counts of the open buckets are kept as a table of each commit instead.
 
-    The state is keyed by window and value, so a flood spreads over all partitions.
+    Counts are keyed by bucket and value, so a flood spreads over all partitions.
     """
 
+    _keys: tuple[str, ...]
     _counted: tuple[str, ...]
 
     def __init__(
@@ -49,79 +66,80 @@ class SettledBuckets(StreamJob):
         self._commits = Commits(spark, self.folder.child("output"))
 
     def late_packets(self) -> DataFrame:
-        """The packets that arrived too long after their capture to be counted."""
-        return self._commits.read("late_packets")
-
-    def catch_up(self, feed: DataFrame) -> None:
-        """Process everything that has arrived, and warn if the feed broke its order."""
-        query = self.start(feed)
-        query.awaitTermination()
-        states = (state for progress in query.recentProgress for state in progress.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in states):
-            _LOG.warning("the feed is not in loaded_at order: packets missed their final buckets")
+        """The usable packets that came too late to be counted."""
+        numbers = self._commits.numbers()
+        has_ended = bool(numbers) and self._commits.note(numbers[-1])["at_end"]
+        return self._commits.read("late_packets", numbers[:-1] if has_ended else numbers)
 
     @abstractmethod
     def _observe(self, packets: DataFrame) -> DataFrame:
-        """Derive from on-time packets the rows to count, which have the ``_counted`` columns."""
+        """Derive from packets the rows to count, which have the ``_keys`` and ``_counted``."""
 
     @abstractmethod
-    def _publish(self, counts: DataFrame, draft: Draft, at_end: bool) -> None:
-        """Write the results for final buckets: ``bucket_start``, the counted columns and ``n``."""
-
-    def _prepare(self, feed: DataFrame) -> DataFrame:
-        if self.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
-            raise RuntimeError("this job needs spark.sql.streaming.multipleWatermarkPolicy=min")
-        packets = usable_packets(feed)
-        on_time = (
-            packets.where(~is_late(self._wait_seconds))
-            .withColumn("captured", _instant(F.col("packet_time")))
-            .withWatermark("captured", "0 seconds")
-        )
-        counts = (
-            self._observe(on_time)
-            .groupBy(F.window("captured", f"{self._width_seconds} seconds"), *self._counted)
-            .count()
-        )
-        # This filter names the watermark's column, so Spark applies it after reading the clock.
-        deadline = _instant(F.col("packet_time") + seconds(self._wait_seconds))
-        late = (
-            packets.withColumn("arrived", _instant(F.col("loaded_at")))
-            .withWatermark("arrived", f"{self._wait_seconds} seconds")
-            .where(F.col("arrived") > deadline)
-            .select(F.struct(*feed.columns).alias("late"))
-        )
-        return self._by_bucket(counts).unionByName(late, allowMissingColumns=True)
+    def _summary(self) -> list[Column]:
+        """The aggregates over a final bucket's counts ``n``."""
+
+    @abstractmethod
+    def _publish(self, final: DataFrame, draft: Draft, latest_bucket: Column) -> None:
+        """Write the results for final buckets, which have the ``_keys`` and the summary."""
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         if number in self._commits:
-            drain(batch)
             return
-        rows, is_side_output = materialize(batch), F.col("n").isNull()
+        before = _Clocks(**self._commits.note(number - 1))
+        is_counted = ~is_late(self._wait_seconds) & (F.col("packet_time") >= self._horizon(before))
+        packets, latest = usable_packets(batch), Observation()
+        watched = packets.observe(
+            latest,
+            F.max(epoch_micros(F.col("loaded_at"))).alias("arrival"),
+            F.max(F.when(is_counted, epoch_micros(F.col("packet_time")))).alias("capture"),
+        )
         with self._commits.commit(number) as draft:
-            draft.write("late_packets", rows.where(is_side_output).select("late.*"))
-            self._publish(rows.where(~is_side_output).drop("late"), draft, at_end=False)
+            draft.write("late_packets", watched.where(~F.coalesce(is_counted, F.lit(False))))
+            seen = {name: time for name, time in latest.get.items() if time is not None}
+            now = replace(before, **{name: max(seen[name], vars(before)[name]) for name in seen})
+            bucketed = time_buckets(packets.where(is_counted), self._width_seconds)
+            rows = self._observe(bucketed).select(*self._keys, *self._counted, F.lit(1).alias("n"))
+            if number > 0:
+                rows = rows.unionByName(self._open_counts(number - 1))
+            counts = rows.groupBy(*self._keys, *self._counted).agg(F.sum("n").alias("n"))
+            self._settle(counts, draft, now)
 
     def _flush(self) -> None:
         number = self._commits.next_number()
-        if number == 0 or self._commits.note(number - 1).get("at_end"):
-            return
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        waiting = self._by_bucket(state.select("key.*", "value.count"))
-        with self._commits.commit(number) as draft:
-            draft.write("late_packets", self._commits.read("late_packets", [0]).limit(0))
-            self._publish(waiting, draft, at_end=True)
-            draft.note["at_end"] = True
-
-    def _by_bucket(self, counts: DataFrame) -> DataFrame:
-        start = from_epoch_micros(F.unix_micros("window.start")).alias("bucket_start")
-        return counts.select(start, *self._counted, F.col("count").alias("n"))
+        clocks = _Clocks(**self._commits.note(number - 1))
+        if number > 0 and not clocks.at_end:
+            with self._commits.commit(number) as draft:
+                self._settle(self._open_counts(number - 1), draft, replace(clocks, at_end=True))
+
+    def _settle(self, counts: DataFrame, draft: Draft, clocks: _Clocks) -> None:
+        """In one pass, reduce each final bucket to a row and keep the counts of the others."""
+        is_open = F.lit(not clocks.at_end) & (F.col("bucket_start") >= self._horizon(clocks))
+        open_value = F.when(is_open, F.struct(*self._counted)).alias("open_value")
+        reduced = counts.groupBy(*self._keys, open_value).agg(*self._summary(), F.sum("n").alias("n"))
+        final = draft.write("buckets", reduced).where(F.col("open_value").isNull())
+        self._publish(final.drop("open_value", "n"), draft, self._bucket_of(clocks.capture))
+        draft.note = asdict(clocks)
+
+    def _open_counts(self, number: int) -> DataFrame:
+        stored = self._commits.read("buckets", [number]).dropna(subset="open_value")
+        return stored.select(*self._keys, "open_value.*", "n")
+
+    def _horizon(self, clocks: _Clocks) -> Column:
+        """The start of the earliest bucket that is still open."""
+        waited = clocks.arrival - self._wait_seconds * MICROS_PER_SECOND
+        return self._bucket_of(min(waited, clocks.capture))
+
+    def _bucket_of(self, micros: int) -> Column:
+        start = micros - micros % (self._width_seconds * MICROS_PER_SECOND)
+        return from_epoch_micros(F.lit(start).cast("long"))
 
 
 class LiveEntropyProfile(SettledBuckets):
     """Appends each bucket's eight entropies once. The latest bucket is never final."""
 
     result_schema = "bucket_start timestamp_ntz, " + ", ".join(f"{f} double" for f in ALL_FEATURES)
-    _counted = FIELD_AND_VALUE
+    _keys, _counted = ("bucket_start",), FIELD_AND_VALUE
 
     def __init__(
         self,
@@ -140,9 +158,11 @@ class LiveEntropyProfile(SettledBuckets):
     def _observe(self, packets: DataFrame) -> DataFrame:
         return packet_features(tag_direction(packets, self._host))
 
-    def _publish(self, counts: DataFrame, draft: Draft, at_end: bool) -> None:
-        profile = counts.groupBy("bucket_start").agg(*entropy_columns(ALL_FEATURES))
-        draft.write("profile", closed_buckets(profile) if at_end else profile)
+    def _summary(self) -> list[Column]:
+        return entropy_columns(ALL_FEATURES)
+
+    def _publish(self, final: DataFrame, draft: Draft, latest_bucket: Column) -> None:
+        draft.write("profile", final.where(F.col("bucket_start") < latest_bucket))
 
 
 class HostAlerts(SettledBuckets):
@@ -153,7 +173,7 @@ class HostAlerts(SettledBuckets):
     """
 
     result_schema = "host_ip string, bucket_start timestamp_ntz, entropy double, expected double"
-    _counted = ("host_ip", "src_ip")
+    _keys, _counted = HOST_BUCKET, ("src_ip",)
 
     def __init__(
         self,
@@ -176,9 +196,11 @@ class HostAlerts(SettledBuckets):
         # A watch list that is too long to broadcast is applied only to the finished minutes.
         return monitored_only(received, self._hosts) if fits_broadcast(self._hosts) else received
 
-    def _publish(self, counts: DataFrame, draft: Draft, at_end: bool) -> None:
-        entropies = histogram_entropy(counts, HOST_BUCKET).join(self._hosts, "host_ip", "left_semi")
-        series = entropies.select(*HOST_BUCKET, "entropy")
+    def _summary(self) -> list[Column]:
+        return [shannon_entropy(F.col("n")).alias("entropy")]
+
+    def _publish(self, final: DataFrame, draft: Draft, latest_bucket: Column) -> None:
+        series = final.join(self._hosts, "host_ip", "left_semi")
         if draft.number > 0:
             # A stored level takes the place of the host's first minute, which never alerts.
             stored = self._commits.read("levels", [draft.number - 1])
@@ -187,8 +209,3 @@ class HostAlerts(SettledBuckets):
         departures = tracked.where(F.abs(F.col("entropy") - F.col("expected")) > self._tolerance)
         draft.write("alerts", departures.select(*HOST_BUCKET, "entropy", "expected"))
         draft.write("levels", tracked.where("is_latest").select(*HOST_BUCKET, "level"))
-
-
-def _instant(time: Column) -> Column:
-    """A UTC time as the zoned type that watermarks require."""
-    return F.timestamp_micros(epoch_micros(time))

@@ -10,12 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tapsift.analyses.profiles import capture_buckets
 from tapsift.filesystem import Folder
+from tapsift.operators.directions import tag_direction
+from tapsift.operators.profiles import feature_histograms
 from tapsift.sources.feed import follow_packets
 from tapsift.sources.packet_log import follow_packet_log
 from tapsift.sources.replay import replay_log, replay_packets
 from tapsift.streaming.archive import PacketArchive
-from tapsift.streaming.backlog import TimedCommits
+from tapsift.streaming.backlog import HistogramBacklog, TimedCommits
 from tapsift.streaming.logs import DeliveredLogReports, RotatingLogReports
 from tapsift.streaming.scoring import HourlyTopAnomalies, SensorScores
 from tapsift.streaming.settled import HostAlerts, LiveEntropyProfile
@@ -105,18 +108,23 @@ def test_only_commits_that_reach_a_time_are_read_for_it(spark, tmp_path):
         assert sorted(commits.reaching(at(earliest), len(latest))) == expected
 
 
-def test_a_replay_delivers_every_row_in_arrival_order(spark, tmp_path):
+def test_a_replay_delivers_every_row_in_arrival_order_whatever_the_file_dates(spark, tmp_path):
     packets = packet_frame(spark, [packet(n * 7 % 100) for n in range(300)])
     batches = []
-    summary = (F.min("loaded_at"), F.max("loaded_at"), F.count("*"))
-    (
-        replay_packets(packets, str(tmp_path / "feed"), batches=4)
-        .writeStream.foreachBatch(lambda batch, _: batches.append(batch.agg(*summary).first()))
-        .option("checkpointLocation", str(tmp_path / "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+
+    class Recorder(LiveVolume):
+        output_mode = "append"
+
+        def _prepare(self, feed):
+            return feed
+
+        def _write_batch(self, batch, number):
+            batches.append(batch.agg(F.min("loaded_at"), F.max("loaded_at"), F.count("*")).first())
+
+    replay = replay_packets(packets, str(tmp_path / "replay"), batches=4)
+    for age, path in enumerate(sorted((tmp_path / "replay").rglob("*.parquet"))):
+        os.utime(path, (1e9 - age, 1e9 - age))
+    Recorder(spark, str(tmp_path / "job")).reprocess(replay)
     times = [time for batch in batches for time in batch[:2]]
     assert times == sorted(times)
     assert (len(batches), sum(batch[2] for batch in batches)) == (4, 300)
@@ -200,13 +208,31 @@ def test_a_running_job_picks_up_each_new_file(spark, feed, destination):
         query.stop()
 
 
-def test_a_feed_that_breaks_its_order_is_reported(spark, feed, destination, caplog):
-    job = LiveEntropyProfile(spark, destination, HOST)
+@pytest.mark.parametrize("kind", [LiveEntropyProfile, HostAlerts])
+def test_a_packet_whose_bucket_is_final_goes_to_the_side_output(spark, feed, destination, kind):
+    job = kind(spark, destination, watch_list(spark, HOST) if kind is HostAlerts else HOST)
     job.catch_up(feed.deliver(packet(0), packet(900)))
-    assert "loaded_at order" not in caplog.text
-    job.catch_up(feed.deliver(packet(0, "10.0.0.2")))
-    assert "loaded_at order" in caplog.text
-    assert_rows(job.results().select("bucket_start", "in_src_ip"), [(at(0), 0.0)])
+    results = job.finish(feed.deliver(packet(0, "10.0.0.2"), *crowd(840, 9)))
+    assert_rows(job.late_packets().select("src_ip"), [("10.0.0.2",)])
+    if kind is HostAlerts:
+        assert_rows(results, [(HOST, at(840), math.log(9), 0.0)])
+    else:
+        counted = results.select("bucket_start", "in_src_ip")
+        assert_rows(counted, [(at(0), 0.0), (at(840), math.log(9))])
+
+
+def test_a_late_packet_reads_only_its_own_period_which_is_merged_in_time(spark, tmp_path):
+    keys = ["bucket_start"]
+    backlog = HistogramBacklog(spark, str(tmp_path), keys, max_parts=2)
+    batches = [[packet(0), packet(4_000), packet(8_000)], *([late] for late in crowd(0, 3))]
+    for number, packets in enumerate(batches):
+        bucketed = tag_direction(capture_buckets(packet_frame(spark, packets)), HOST)
+        backlog.add(feature_histograms(bucketed, keys), number)
+    revised = backlog.revised_profile(backlog.read([3]), 3)
+    assert_rows(revised.select("bucket_start", "in_src_ip"), [(at(0), math.log(4))])
+    folders = {name.rpartition("/")[0] for name in revised.inputFiles() if "period=" in name}
+    assert len(folders) == 2
+    assert len({folder.rpartition("=")[2] for folder in folders}) == 1
 
 
 def test_a_second_closes_exactly_when_the_clock_passes_its_wait(spark, feed, destination):
@@ -327,7 +353,7 @@ def test_line_numbers_continue_when_a_log_arrives_in_parts(spark, tmp_path, dest
     rows = [("a.log", n, str(n)) for n in range(1, 41)]
     lines = frame(spark, rows, "file_name string, line_no long, line string")
     job = RotatingLogReports(spark, destination, HOST)
-    assert_rows(job.finish(replay_log(lines, str(tmp_path / "logs"), batches=2)), [])
+    assert_rows(job.reprocess(replay_log(lines, str(tmp_path / "logs"), batches=2)), [])
     assert_rows(job.quarantined().drop("reject_reason"), rows)
 
 
