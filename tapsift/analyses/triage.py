@@ -1,11 +1,15 @@
 """From scored buckets to what an analyst reads: episodes, contributors and raw evidence."""
 
-from pyspark.sql import DataFrame
+import operator
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.analyses.profiles import capture_buckets
 from tapsift.analyses.subspace import share_of
-from tapsift.functions.time import SECOND, seconds
+from tapsift.functions.time import SECOND, seconds, timestamp
 from tapsift.operators.histograms import field_histograms
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.ordering import OrderedRows, top_rows
@@ -14,6 +18,8 @@ from tapsift.sources.packet_log import LOG_FIELDS
 from tapsift.sources.tables import ENDPOINT_FIELDS
 from tapsift.workspace import materialize
 
+_MAX_TIME_RANGES = 100
+
 
 def episodes(scored: DataFrame, flagged_share: float = 0.01, gap_seconds: int = 30) -> DataFrame:
     """Chain the highest-scoring buckets into episodes, so that one attack is reported once.
@@ -47,7 +53,8 @@ def contributors(
     ``anomalies`` has each bucket's ``bucket_start`` and ``packets``.
     """
     chosen = anomalies.select("bucket_start", "packets")
-    inside = lookup_join(capture_buckets(packets, width_seconds), chosen, ["bucket_start"])
+    relevant = packets.where(_captured_near(anomalies, 0, width_seconds))
+    inside = lookup_join(capture_buckets(relevant, width_seconds), chosen, ["bucket_start"])
     counts = field_histograms(inside, ["bucket_start", "packets"], ENDPOINT_FIELDS)
     order = [F.desc("n"), F.asc_nulls_first("field_value")]
     return top_rows(counts, order, k, by=["bucket_start", "field_name"]).select(
@@ -73,6 +80,26 @@ def surrounding_packets(
         "bucket_start",
         F.explode(F.sequence(start - margin, start + margin, seconds(width_seconds))).alias("near"),
     )
-    placed = capture_buckets(packets, width_seconds).withColumnRenamed("bucket_start", "near")
+    relevant = packets.where(_captured_near(anomalies, margin_buckets, width_seconds))
+    placed = capture_buckets(relevant, width_seconds).withColumnRenamed("bucket_start", "near")
     found = lookup_join(placed, materialize(nearby), ["near"])
     return found.select("place", "bucket_start", "seq", *LOG_FIELDS)
+
+
+def _captured_near(anomalies: DataFrame, margin_buckets: int, width_seconds: int) -> Column:
+    """Literal ranges of ``packet_time`` around the buckets, by which a scan can skip row groups.
+
+    Where there are too many to list, the last range reaches over all that remain.
+    """
+    starts = anomalies.select("bucket_start")
+    firsts = [row.bucket_start for row in starts.orderBy("bucket_start").take(_MAX_TIME_RANGES)]
+    lasts = firsts.copy()
+    if len(firsts) == _MAX_TIME_RANGES:
+        lasts[-1] = starts.agg(F.max("bucket_start")).first()[0]
+    width, time = timedelta(seconds=width_seconds), F.col("packet_time")
+    margin = margin_buckets * width
+    ranges = (
+        (time >= timestamp(first - margin)) & (time < timestamp(last + margin + width))
+        for first, last in zip(firsts, lasts, strict=True)
+    )
+    return reduce(operator.or_, ranges, F.lit(False))

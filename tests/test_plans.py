@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from tapsift.analyses import entropies, volume
+from tapsift.analyses import entropies, triage, volume
 from tapsift.analyses.profiles import capture_buckets, host_profile
 from tapsift.operators.directions import tag_direction
 from tapsift.operators.profiles import entropy_profile
 from tapsift.plans.detection import detect_in_packets
 from tapsift.sources.tables import read_hosts, read_packets
-from tests.support import HOST, plan_of
+from tests.support import HOST, at, frame, plan_of, settings
 
 
 @pytest.fixture
@@ -49,3 +49,13 @@ def test_the_watch_list_is_broadcast_only_within_the_limit(spark, sample_dir, pa
     plan = plan_of(host_profile(packets, read_hosts(spark, sample_dir)))
     assert "Broadcast" not in plan
     assert plan.index("Join") < plan.index("HashAggregate")
+
+
+@pytest.mark.parametrize("explain", [triage.contributors, triage.surrounding_packets])
+def test_the_packets_behind_anomalies_are_fetched_by_time_ranges(spark, packets, explain):
+    rows = [(1, at(100), 5), (2, at(9_000), 5)]
+    anomalies = frame(spark, rows, "place int, bucket_start timestamp_ntz, packets long")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        pushed = "".join(re.findall(r"PushedFilters: \[.*?\]", plan_of(explain(packets, anomalies))))
+    assert pushed.count("GreaterThanOrEqual(packet_time,") == 2
+    assert pushed.count("LessThan(packet_time,") == 2
