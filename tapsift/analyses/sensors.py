@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tapsift.analyses.profiles import capture_buckets
 from tapsift.functions.network import is_late, is_usable
 from tapsift.functions.time import MICROS_PER_SECOND, SECOND, epoch_micros, floor_div
-from tapsift.operators.buckets import BLOCK_POSITIONS, closed_buckets, run_buckets
+from tapsift.operators.buckets import BLOCK_POSITIONS, closed_buckets, run_totals
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.ordering import OrderedRows
-from tapsift.operators.profiles import traffic_volume
 from tapsift.workspace import materialize
 
 _SILENCE_CELL_MICROS = 10 * MICROS_PER_SECOND
@@ -23,19 +22,9 @@ def sensor_runs(packets: DataFrame, width_seconds: int = SECOND) -> DataFrame:
 
     A packet that is out of time order opens a run of its own.
     """
-    once = traffic_volume(
-        capture_buckets(packets, width_seconds), ["sensor_id", "seq", "bucket_start"]
-    )
-    runs = (
-        run_buckets(materialize(once), "bucket_start", ["seq"], by=["sensor_id"])
-        .groupBy("sensor_id", "bucket", "bucket_start")
-        .agg(
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            F.sum("packets").alias("packets"),
-            F.sum("total_bytes").alias("total_bytes"),
-        )
-    )
+    volume = {"packets": F.lit(1), "total_bytes": F.col("bytes")}
+    counted = capture_buckets(packets, width_seconds).withColumns(volume)
+    runs = run_totals(counted, "bucket_start", "seq", ["sensor_id"], list(volume))
     return closed_buckets(runs, "bucket", by=["sensor_id"])
 
 

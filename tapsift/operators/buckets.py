@@ -1,13 +1,14 @@
 """Cutting rows into time buckets, by the clock or by runs of an opaque label."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapsift.functions.time import SECOND, floor_div
 from tapsift.operators.joins import lookup_join
-from tapsift.operators.kernels import count_runs
+from tapsift.operators.kernels import count_runs, sum_equal_keys
 from tapsift.operators.ordering import OrderedRows
 from tapsift.workspace import materialize
 
@@ -44,28 +45,64 @@ def run_buckets(
     """
     *outer, position = order
     block = [*by, *outer, "_block"]
-    blocked = df.withColumn("_block", floor_div(F.col(position), block_positions))
+    numbered = _number_in_blocks(df, label, block, position, block_positions)
+    shifts = _block_shifts(numbered, label, block, by)
+    bucket = (F.col("_shift") + F.col("_run")).alias("bucket")
+    return numbered.join(shifts, block).select(*df.columns, bucket)
 
+
+def run_totals(
+    df: DataFrame,
+    label: str,
+    position: str,
+    by: Sequence[str],
+    sums: Sequence[str],
+    block_positions: int = BLOCK_POSITIONS,
+) -> DataFrame:
+    """One row per run, as :func:`run_buckets` numbers them, with the totals of the ``sums``.
+
+    ``first_<position>`` and ``last_<position>`` give its ends. Rows may share a position if they
+    also share the label. They are shuffled once, by block, and only rows per run are stored. Each
+    task merges its copies beforehand, so a row that is repeated endlessly does not flood its block.
+    """
+    keys, block = [*by, position, label], [*by, "_block"]
+    rows = df.select(*keys, *(F.col(name).cast("long") for name in sums))
+    merged = rows.mapInArrow(partial(sum_equal_keys, keys=keys), rows.schema.toNullable())
+    first, last = f"first_{position}", f"last_{position}"
+    totals = [F.sum(name).alias(name) for name in sums]
+    pieces = materialize(
+        _number_in_blocks(merged, label, block, position, block_positions)
+        .groupBy(*block, "_run", label)
+        .agg(F.min(position).alias(first), F.max(position).alias(last), *totals)
+    )
+    return (
+        lookup_join(pieces, _block_shifts(pieces, label, block, by), block)
+        .groupBy(*by, (F.col("_shift") + F.col("_run")).alias("bucket"), label)
+        .agg(F.min(first).alias(first), F.max(last).alias(last), *totals)
+    )
+
+
+def _number_in_blocks(
+    df: DataFrame, label: str, block: Sequence[str], position: str, block_positions: int
+) -> DataFrame:
     in_block = Window.partitionBy(*block).orderBy(position)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens_run = ~F.col(label).eqNullSafe(F.lag(label).over(in_block))
-    marked = blocked.withColumn("_opens", opens_run)
-
-    outlines = (
-        marked.where("_opens")
-        .groupBy(*block)
-        .agg(
-            F.count("*").alias("_runs"),
-            F.min_by(label, position).alias("_first"),
-            F.max_by(label, position).alias("_last"),
-        )
-    )
-    shifts = run_shifts(materialize(outlines), [*outer, "_block"], by).select(*block, "_shift")
     return (
-        marked.withColumn("_run", F.count_if("_opens").over(so_far))
-        .join(shifts, block)
-        .select(*df.columns, (F.col("_shift") + F.col("_run")).alias("bucket"))
+        df.withColumn("_block", floor_div(F.col(position), block_positions))
+        .withColumn("_opens", ~F.col(label).eqNullSafe(F.lag(label).over(in_block)))
+        .withColumn("_run", F.count_if("_opens").over(so_far))
+    )
+
+
+def _block_shifts(
+    numbered: DataFrame, label: str, block: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    outlines = numbered.groupBy(*block).agg(
+        F.max("_run").alias("_runs"),
+        F.min_by(label, "_run").alias("_first"),
+        F.max_by(label, "_run").alias("_last"),
     )
+    return run_shifts(materialize(outlines), block[len(by) :], by).select(*block, "_shift")
 
 
 def run_shifts(outlines: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

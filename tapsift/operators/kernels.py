@@ -5,6 +5,7 @@ They are sent to the executors by value, so this package need not be installed t
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Steps between 1 and 2 all converge; this one needs about a third fewer passes than 1.
 _OVER_RELAXATION = 1.5
 
+_BATCHES_AT_ONCE = 50
+
 
 def count_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """For each label, how many runs have begun up to it. Nulls neither begin nor end a run."""
@@ -30,6 +33,16 @@ def count_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         runs += opens.sum()
 
 
+def sum_equal_keys(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Add up the other columns of rows that agree in ``keys``, over a bounded number of batches."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        table = pa.Table.from_batches(some)
+        others = [name for name in table.column_names if name not in keys]
+        merged = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in others])
+        columns = [*keys, *(f"{name}_sum" for name in others)]
+        yield from merged.select(columns).rename_columns([*keys, *others]).to_batches()
+
+
 def principal_axes(covariances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues, largest first, and unit eigenvectors as rows, of one matrix or a stack of them.
 

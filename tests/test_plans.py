@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tapsift.analyses import entropies, triage, volume
+from tapsift.analyses import entropies, sensors, triage, volume
 from tapsift.analyses.profiles import capture_buckets, host_profile
 from tapsift.operators.directions import tag_direction
 from tapsift.operators.profiles import entropy_profile
@@ -59,3 +60,17 @@ def test_the_packets_behind_anomalies_are_fetched_by_time_ranges(spark, packets,
         pushed = "".join(re.findall(r"PushedFilters: \[.*?\]", plan_of(explain(packets, anomalies))))
     assert pushed.count("GreaterThanOrEqual(packet_time,") == 2
     assert pushed.count("LessThan(packet_time,") == 2
+
+
+def test_sensor_runs_shuffle_the_packets_once_and_store_only_runs(packets, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        stored.append((plan_of(writer._df), packets.sparkSession.read.parquet(path).count()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    runs = sensors.sensor_runs(packets).count()
+    (from_packets,) = (plan for plan, _ in stored if "packet_time" in plan)
+    assert from_packets.count("Exchange") == 1
+    assert max(rows for _, rows in stored) < 1.01 * runs
