@@ -1,33 +1,65 @@
 """Matching traffic with the analysts' tickets: as labels, as a yardstick and as case history."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.analyses.profiles import HOST_BUCKET, capture_buckets
 from tapsift.errors import TooFewBuckets
+from tapsift.functions.arrays import last_at_most
 from tapsift.functions.statistics import comparable
-from tapsift.functions.time import MINUTE, slot_of, slot_start
+from tapsift.functions.time import DAY, MICROS_PER_SECOND, MINUTE, epoch_micros, slot_of, slot_start
 from tapsift.operators.directions import endpoint_packets
+from tapsift.operators.histograms import FIELD_AND_VALUE
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.neighbours import nearest_neighbours
 from tapsift.operators.ordering import OrderedRows
 from tapsift.operators.pca import fit_pca
-from tapsift.operators.profiles import MODEL_FEATURES, entropy_profile
+from tapsift.operators.profiles import MODEL_FEATURES, feature_histograms, profile_of
 from tapsift.workspace import materialize
 
 FALSE_ALARM = "benign"
 SPAN = ("host_ip", "started_at", "ended_at")
+PIECE = ("host_ip", "piece")
 
 
-def span_packets(packets: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The packets of each ticket's host from ``started_at`` to ``ended_at``, both included.
+@dataclass(frozen=True)
+class TicketPieces:
+    """Each host's time, cut at every minute and at both ends of every closed ticket.
 
-    Rows have the packet's columns, its ``direction`` for the host, and the :data:`SPAN`. Tickets
-    that share a span share its rows.
+    A packet lies in one :data:`PIECE` of a host, however many tickets overlap there. So
+    ``packets``, which have their ``direction`` for the host, are counted once per piece, and only
+    the counts are handed to the tickets. Tickets that share a :data:`SPAN` share its counts.
     """
-    bucketed = capture_buckets(packets, MINUTE)
-    matched = lookup_join(endpoint_packets(bucketed), _by_minute(incidents, bucketed), HOST_BUCKET)
-    return matched.where(F.col("packet_time").between(F.col("started_at"), F.col("ended_at")))
+
+    packets: DataFrame
+    _spans: DataFrame
+
+    @classmethod
+    def of(cls, packets: DataFrame, incidents: DataFrame) -> "TicketPieces":
+        """Place the packets. A ticket runs from ``started_at`` to ``ended_at``, both included."""
+        bucketed = capture_buckets(packets, MINUTE)
+        minute = epoch_micros(F.col("bucket_start"))
+        first = F.greatest(epoch_micros(F.col("started_at")), minute)
+        end = F.least(epoch_micros(F.col("ended_at")) + 1, minute + MINUTE * MICROS_PER_SECOND)
+        minutes = _by_minute(incidents, bucketed).withColumns({"first": first, "end": end})
+        cuts = materialize(
+            minutes.select(*HOST_BUCKET, F.explode(F.array(minute, "first", "end")).alias("cut"))
+            .groupBy(*HOST_BUCKET)
+            .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
+        )
+        piece = last_at_most(F.col("cuts"), epoch_micros(F.col("packet_time")))
+        placed = lookup_join(endpoint_packets(bucketed), cuts, HOST_BUCKET)
+        covered = F.filter("cuts", lambda cut: (cut >= F.col("first")) & (cut < F.col("end")))
+        spans = minutes.join(cuts, list(HOST_BUCKET)).select(*SPAN, F.explode(covered).alias("piece"))
+        return cls(placed.withColumn("piece", piece).drop("cuts"), materialize(spans))
+
+    def per_span(self, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Add up, for each span and ``by``, all other columns of a table that is keyed by piece."""
+        sums = (F.sum(name).alias(name) for name in counts.drop(*PIECE, *by).columns)
+        return materialize(counts).join(self._spans, list(PIECE)).groupBy(*SPAN, *by).agg(*sums)
 
 
 def label_attacks(host_minutes: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -39,7 +71,9 @@ def label_attacks(host_minutes: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def closest_incidents(packets: DataFrame, incidents: DataFrame, k: int = 3) -> DataFrame:
     """For each closed ticket with packets, the ``k`` others whose entropies are nearest."""
-    profile = entropy_profile(span_packets(packets, incidents), SPAN, MODEL_FEATURES)
+    pieces = TicketPieces.of(packets, incidents)
+    histograms = feature_histograms(pieces.packets, PIECE, MODEL_FEATURES)
+    profile = profile_of(pieces.per_span(histograms, FIELD_AND_VALUE), SPAN, MODEL_FEATURES)
     tickets = lookup_join(incidents, profile, SPAN)
     nearest = nearest_neighbours(tickets, "incident_id", MODEL_FEATURES, k)
     return nearest.withColumnRenamed("neighbour", "similar_id")
@@ -93,12 +127,14 @@ def area_under_curve(scored: DataFrame, by: str, label: str) -> DataFrame:
 def _by_minute(tickets: DataFrame, observed: DataFrame) -> DataFrame:
     """Repeat each closed span for the minutes it touches, which makes a range join an equi-join.
 
-    Minutes outside the ``observed`` period can match nothing, so a mistyped year costs nothing.
+    Minutes outside the ``observed`` period can match nothing. That period is looked up only if a
+    ticket lasts over a day, so that a mistyped year does not make millions of rows.
     """
-    extremes = (slot_of(extreme("bucket_start"), MINUTE) for extreme in (F.min, F.max))
-    earliest, latest = observed.agg(*extremes).first()
-    first = F.greatest(slot_of(F.col("started_at"), MINUTE), F.lit(earliest or 0))
-    last = F.least(slot_of(F.col("ended_at"), MINUTE), F.lit(latest or 0))
+    first, last = slot_of(F.col("started_at"), MINUTE), slot_of(F.col("ended_at"), MINUTE)
+    if not tickets.where(last - first > DAY // MINUTE).isEmpty():
+        extremes = (slot_of(extreme("bucket_start"), MINUTE) for extreme in (F.min, F.max))
+        earliest, latest = observed.agg(*extremes).first()
+        first, last = F.greatest(first, F.lit(earliest or 0)), F.least(last, F.lit(latest or 0))
     return materialize(
         tickets.select(*SPAN)
         .distinct()

@@ -10,43 +10,52 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapsift.analyses.incidents import SPAN, label_attacks, span_packets
+from tapsift.analyses.incidents import PIECE, SPAN, TicketPieces, label_attacks
 from tapsift.analyses.profiles import HOST_BUCKET, capture_buckets
 from tapsift.functions.time import MINUTE, seconds, timestamp
 from tapsift.operators.directions import IN, OUT, endpoint_packets, monitored_only
-from tapsift.operators.histograms import count_in, entropy_columns
+from tapsift.operators.histograms import FIELD_AND_VALUE, count_in, entropy_columns
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.profiles import ALL_FEATURES, feature_histograms
+from tapsift.sources.packet_log import LOG_FIELDS
 from tapsift.workspace import materialize
 
 _FLAGS = {"syn": ["S"], "accept": ["SA"], "ack": ["A"], "data": ["PA"], "reset": ["R", "RA"]}
-_LARGEST_FRAME = 1_500
 _FIRST_CLIENT_PORT = 1_024
 
 # The measures of a minute that are also given relative to what is usual for its host.
 _RELATIVE = ("in_volume", "out_volume", "in_mean_size", "out_mean_size", *ALL_FEATURES)
 
 
-def traffic_signatures(packets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Describe each group of packets that have a ``direction`` by some fifty numbers.
+def traffic_tallies(packets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums that can be added up over groups: each direction's packets, log sizes and traits."""
+    sums = (
+        F.sum(F.when(F.col("direction") == direction, value)).alias(f"{direction}_{name}")
+        for direction in (IN, OUT)
+        for name, value in {"packets": F.lit(1), **_traits()}.items()
+    )
+    return packets.groupBy(*keys).agg(*sums)
+
+
+def traffic_signatures(histograms: DataFrame, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Describe each group of packets by some fifty numbers, from its histograms and its tallies.
 
     Each of the eight features gives its entropy, its values per packet and its top value's share.
-    Each direction gives its volume, its mean size, and its mix of flags and of port ranges.
+    Each direction gives its volume, its mean log size, and its mix of flags and of port ranges.
     """
     counts = {name: count_in(name) for name in ALL_FEATURES}
-    spreads = (
-        feature_histograms(packets, keys)
-        .groupBy(*keys)
-        .agg(
-            *entropy_columns(ALL_FEATURES),
-            *((F.count(n) / F.sum(n)).alias(f"{name}_variety") for name, n in counts.items()),
-            *((F.max(n) / F.sum(n)).alias(f"{name}_top_share") for name, n in counts.items()),
-        )
+    spreads = histograms.groupBy(*keys).agg(
+        *entropy_columns(ALL_FEATURES),
+        *((F.count(n) / F.sum(n)).alias(f"{name}_variety") for name, n in counts.items()),
+        *((F.max(n) / F.sum(n)).alias(f"{name}_top_share") for name, n in counts.items()),
     )
-    mixes = packets.groupBy(*keys).agg(
-        F.avg((F.col("direction") == IN).cast("double")).alias("in_share"),
-        *_direction_mix(IN),
-        *_direction_mix(OUT),
+    sent = {way: F.coalesce(f"{way}_packets", F.lit(0)) for way in (IN, OUT)}
+    means = {f"{way}_{name}": packets for way, packets in sent.items() for name in _traits()}
+    mixes = tallies.select(
+        *keys,
+        (sent[IN] / (sent[IN] + sent[OUT])).alias("in_share"),
+        *(F.log1p(packets).alias(f"{way}_volume") for way, packets in sent.items()),
+        *(F.try_divide(name, packets).alias(name) for name, packets in means.items()),
     )
     return spreads.join(mixes, list(keys)).fillna(0.0)
 
@@ -63,7 +72,11 @@ def predict_incident_kinds(
     spans = incidents.withColumn(
         "ended_at", F.when(end >= start, end).otherwise(start + seconds(MINUTE))
     )
-    signatures = traffic_signatures(span_packets(packets, spans), SPAN)
+    pieces = TicketPieces.of(packets, spans)
+    placed = materialize(pieces.packets.select(*PIECE, "direction", *LOG_FIELDS[1:]))
+    histograms = pieces.per_span(feature_histograms(placed, PIECE), FIELD_AND_VALUE)
+    tallies = pieces.per_span(traffic_tallies(placed, PIECE))
+    signatures = traffic_signatures(histograms, tallies, SPAN)
     inputs = signatures.drop(*SPAN).columns
     is_training = F.col("kind").isNotNull() & (start < timestamp(trained_until))
     tickets = materialize(
@@ -100,7 +113,8 @@ def predict_attack_minutes(
     those are all of one class, every probability is that class.
     """
     ends = monitored_only(endpoint_packets(capture_buckets(packets, MINUTE)), hosts)
-    signatures = materialize(traffic_signatures(ends, HOST_BUCKET))
+    histograms, tallies = feature_histograms(ends, HOST_BUCKET), traffic_tallies(ends, HOST_BUCKET)
+    signatures = materialize(traffic_signatures(histograms, tallies, HOST_BUCKET))
     is_training = F.col("bucket_start") < timestamp(trained_until)
     usual = signatures.where(is_training).groupBy("host_ip")
     usual = usual.agg(F.struct(*(F.avg(name).alias(name) for name in _RELATIVE)).alias("usual"))
@@ -125,23 +139,16 @@ def predict_attack_minutes(
     return later.select(*HOST_BUCKET, "is_attack", probability.alias("attack_probability"))
 
 
-def _direction_mix(direction: str) -> list[Column]:
-    this_way, flag = F.col("direction") == direction, F.col("tcp_flag")
-    traits = {name: flag.isin(flags) for name, flags in _FLAGS.items()}
-    traits["flagless"] = flag.isNull()
+def _traits() -> dict[str, Column]:
+    """The numbers per packet whose means describe a direction."""
+    flag = F.col("tcp_flag")
+    holds = {name: flag.isin(flags) for name, flags in _FLAGS.items()}
+    holds["flagless"] = flag.isNull()
     for port in ("src_port", "dst_port"):
-        traits[f"low_{port}"] = F.col(port).try_cast("int") < _FIRST_CLIENT_PORT
-    # One absurd size must not outweigh all the others.
-    size = F.least(F.greatest("bytes", F.lit(0)), F.lit(_LARGEST_FRAME))
-    packets = F.count_if(this_way)
-    return [
-        F.log1p(packets).alias(f"{direction}_volume"),
-        F.avg(F.when(this_way, size)).alias(f"{direction}_mean_size"),
-        *(
-            F.try_divide(F.count_if(this_way & trait), packets).alias(f"{direction}_{name}_share")
-            for name, trait in traits.items()
-        ),
-    ]
+        holds[f"low_{port}"] = F.col(port).try_cast("int") < _FIRST_CLIENT_PORT
+    # On a log scale jumbo frames stand out, and one absurd size does not outweigh all the others.
+    size = F.log1p(F.greatest("bytes", F.lit(0)))
+    return {"mean_size": size, **{f"{name}_share": test.cast("int") for name, test in holds.items()}}
 
 
 def _forest(inputs: Sequence[str], trees: int, min_leaf: int, seed: int) -> Pipeline:

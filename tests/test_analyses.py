@@ -9,11 +9,14 @@ from tapsift.analyses import clustering, entropies, estimates, floods, incidents
 from tapsift.analyses.baselines import moving_levels
 from tapsift.analyses.compromise import uploads
 from tapsift.analyses.divergence import source_turnover
+from tapsift.analyses.incidents import PIECE, TicketPieces
+from tapsift.analyses.learning import traffic_tallies
 from tapsift.analyses.profiles import host_profile
 from tapsift.analyses.scans import repeated_connections
 from tapsift.analyses.sensors import longest_silences, sensor_health
 from tapsift.analyses.subspace import share_of
 from tapsift.analyses.triage import episodes
+from tapsift.operators.directions import tag_direction
 from tests.support import HOST, assert_rows, at, entropy_of, frame, packet, packet_frame, watch_list
 
 TICKETS = (
@@ -252,3 +255,19 @@ def test_attack_minutes_are_found_without_their_tickets(spark, scans_and_calm):
     assert_rows(suspected, [(at(1_020), False), (at(1_140), False)])
     untrained = learning.predict_attack_minutes(*known, at(0))
     assert_rows(untrained.groupBy("attack_probability").count(), [(0.0, 20)])
+
+
+def test_overlapping_tickets_do_not_multiply_packets(spark):
+    times = [n / 4 for n in range(600)]
+    spans = [(HOST, at(n % 40 * 1.5), at(60 + n // 40 * 2.25)) for n in range(1_000)]
+    tickets = frame(spark, spans, "host_ip string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    pieces = TicketPieces.of(packet_frame(spark, map(packet, times)), tickets)
+    assert pieces.packets.count() <= len(times)
+    expected = [(*span, sum(span[1] <= at(time) <= span[2] for time in times)) for span in spans]
+    assert_rows(pieces.per_span(pieces.packets.groupBy(*PIECE).count()), expected)
+
+
+def test_jumbo_frames_differ_from_full_ordinary_ones(spark):
+    packets = tag_direction(packet_frame(spark, [packet(0, bytes=n) for n in (1_500, 9_000)]), HOST)
+    sizes = traffic_tallies(packets, ["seq"]).select("in_mean_size")
+    assert_rows(sizes, [(math.log(1_501),), (math.log(9_001),)])
