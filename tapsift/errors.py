@@ -19,3 +19,7 @@ class SchemaMismatch(InputError):
 
 class NothingStored(FileNotFoundError):
     """A table or a model was read before anything had been written to it."""
+
+
+class NotConverged(RuntimeError):
+    """An iterative fit used up its passes without settling."""

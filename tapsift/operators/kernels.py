@@ -9,7 +9,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -17,6 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _OVER_RELAXATION = 1.5
 
 _BATCHES_AT_ONCE = 50
+_CELLS_AT_ONCE = 1 << 20
 
 
 def count_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -89,6 +90,17 @@ def as_column(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def dense_rows(filled: pa.ListArray, width: int) -> Iterator[pa.ListArray]:
+    """Spread lists of a ``place``, counted from 1, and a ``value`` into rows, a few at a time."""
+    step = max(_CELLS_AT_ONCE // width, 1)
+    for first in range(0, len(filled), step):
+        some = filled[first : first + step]
+        cells, rows = some.flatten(), np.zeros((len(some), width))
+        owners = np.arange(len(some)).repeat(some.value_lengths().to_numpy())
+        rows[owners, cells.field("place").to_numpy() - 1] = cells.field("value").to_numpy()
+        yield as_column(rows)
+
+
 def pursuit_parts(state: np.ndarray, bound: float) -> tuple[np.ndarray, np.ndarray]:
     """Unpack the state of a low-rank split into its sparse part and its scaled multiplier."""
     multiplier = np.clip(state, -bound, bound)
@@ -96,17 +108,18 @@ def pursuit_parts(state: np.ndarray, bound: float) -> tuple[np.ndarray, np.ndarr
 
 
 def pursuit_steps(
-    rows: np.ndarray, state: np.ndarray, shrinks: Sequence[np.ndarray], bound: float
+    batch: pa.RecordBatch, shrinks: Sequence[Broadcast], bound: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Advance some rows of a low-rank split; return their new state and their low-rank part.
 
-    Each of ``shrinks`` thresholds the singular values of the whole matrix in one step. It acts from
-    the right, so a row needs to know nothing else about the other rows.
+    Each of ``shrinks``, times its transpose, thresholds the singular values of the whole matrix in
+    one step. It acts from the right, so a row needs to know nothing else about the other rows.
     """
+    rows, state = as_matrix(batch["values"]), as_matrix(batch["state"])
     low_rank = np.zeros_like(rows)
     for shrink in shrinks:
         sparse, multiplier = pursuit_parts(state, bound)
-        low_rank = (rows - sparse + multiplier) @ shrink
+        low_rank = (rows - sparse + multiplier) @ shrink.value @ shrink.value.T
         state = state + _OVER_RELAXATION * (rows - low_rank - sparse)
     return state, low_rank
 

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tapsift.errors import NotConverged
 from tapsift.operators import matrices
 from tapsift.operators.components import connected_components
 from tapsift.operators.histograms import entropy
 from tapsift.operators.kernels import principal_axes, segment_starts
 from tapsift.operators.matrices import TallMatrix, low_rank_part, pca_residuals
+from tapsift.operators.mixtures import distinct_spots, fit_mixture, kmeans_centres
 from tapsift.operators.neighbours import nearest_neighbours
 from tapsift.operators.sketches import (
     CELLS,
@@ -108,10 +110,42 @@ def test_low_rank_split_of_degenerate_matrices(spark, values):
     assert pursuit_objective(values, found) <= 1.01 * least_pursuit_objective(values)
 
 
-def test_a_matrix_that_is_too_long_both_ways_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(matrices, "MAX_COLUMNS", 3)
-    with pytest.raises(ValueError, match="more than 3 columns"):
-        matrix_of(spark, np.ones((4, 5)))
+def test_a_matrix_far_wider_than_its_block_of_vectors(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "BLOCK", 4)
+    chance = np.random.default_rng(2)
+    values = chance.random((70, 3)) @ chance.random((3, 50)) + 3 * (chance.random((70, 50)) < 0.03)
+    matrix, centred = matrix_of(spark, values), values - values.mean(axis=0)
+    plane = np.linalg.svd(centred, full_matrices=False)[2][:2]
+    residuals = values_of(pca_residuals(matrix, "i", 2), "residual", values.shape)
+    assert residuals == pytest.approx(centred - centred @ plane.T @ plane, abs=1e-9)
+    found = values_of(low_rank_part(matrix), "low_rank", values.shape)
+    assert pursuit_objective(values, found) <= 1.01 * least_pursuit_objective(values)
+
+
+def test_a_matrix_that_is_long_both_ways_gathers_only_narrow_blocks(spark, monkeypatch):
+    side, gathered, add_up = 2_100, [], matrices.sum_over_batches
+
+    def recorded(rows, summary):
+        gathered.append(add_up(rows, summary))
+        return gathered[-1]
+
+    monkeypatch.setattr(matrices, "sum_over_batches", recorded)
+    cells = spark.range(side**2).selectExpr(f"id div {side} AS i", f"id % {side} AS j")
+    pattern = (1 + F.col("i") % 7 / 7) * (1 + F.col("j") % 5 / 5)
+    matrix = TallMatrix.from_cells(cells.withColumn("x", pattern), ["i"], ["j"], "x")
+    largest = pca_residuals(matrix, "i", 2).agg(F.count("*"), F.max(F.abs("residual")))
+    assert_rows(largest, [(side**2, 0.0)])
+    assert low_rank_part(matrix).agg(F.max(F.abs(F.col("low_rank") - pattern))).first()[0] < 0.01
+    assert max(block.shape[1] for block in gathered) < 100
+
+
+def test_a_fit_that_has_not_settled_says_so(spark):
+    points = spark.range(300).select((F.col("id") ** 2 / 100).alias("x"))
+    spots = distinct_spots(points, ["x"])
+    with pytest.raises(NotConverged):
+        kmeans_centres(spots, 5, max_passes=1)
+    with pytest.raises(NotConverged):
+        fit_mixture(spots, [[0.0], [1.0]], least_spread=0.1, max_passes=2)
 
 
 def test_the_first_of_equally_large_loadings_is_positive():
