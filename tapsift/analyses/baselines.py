@@ -1,7 +1,7 @@
 """Comparing each host with its past: the last half hour, earlier nights, or a fitted rhythm."""
 
-import math
 from datetime import datetime
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -89,18 +89,28 @@ def moving_levels(series: DataFrame, smoothing: float) -> DataFrame:
     """
     if not 0 < smoothing < 1:
         raise ValueError("smoothing must lie between 0 and 1")
-    # Older values weigh less than 2^-64 together, which is below the precision of a double.
-    memory = math.ceil(-64 / math.log2(1 - smoothing))
-    in_order = Window.partitionBy("host_ip").orderBy("bucket_start")
 
-    def advance(level: Column, value: Column) -> Column:
-        return F.coalesce((1 - smoothing) * level + smoothing * value, value)
+    def advance(level: float, value: float) -> float:
+        return (1 - smoothing) * level + smoothing * value
 
-    remembered = F.collect_list("entropy").over(in_order.rowsBetween(-memory, Window.currentRow))
+    @F.pandas_udf("array<double>")
+    def levels_of(values: pd.Series) -> pd.Series:
+        return values.map(lambda one_host: list(accumulate(one_host.tolist(), advance)))
+
+    def with_levels(point: Column, at: Column) -> Column:
+        return F.struct(
+            point["bucket_start"],
+            point["entropy"],
+            F.get("levels", at),
+            F.get("levels", at - 1),
+            at == F.size("levels") - 1,
+        )
+
+    names = ("bucket_start", "entropy", "level", "expected", "is_latest")
     return (
-        series.withColumn("level", F.aggregate(remembered, F.lit(None).cast("double"), advance))
-        .withColumn("expected", F.lag("level").over(in_order))
-        .withColumn("is_latest", F.lead("bucket_start").over(in_order).isNull())
+        _whole_series(series)
+        .withColumn("levels", levels_of.asNondeterministic()("series.entropy"))
+        .select("host_ip", F.inline(F.transform("series", with_levels)).alias(*names))
     )
 
 
@@ -122,8 +132,7 @@ def steady_stretches(series: DataFrame, min_gain: float = 2, min_points: int = 2
     points = F.size("stretch").cast("long")
     total = F.aggregate("stretch.entropy", F.lit(0.0), lambda so_far, value: so_far + value)
     return (
-        series.groupBy("host_ip")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket_start", "entropy"))).alias("series"))
+        _whole_series(series)
         .withColumn("starts", find_starts("series.entropy"))
         .select("host_ip", F.explode(F.transform("starts", cut)).alias("stretch"))
         .select(
@@ -165,12 +174,21 @@ def forecasts(
     )
 
 
+def _whole_series(series: DataFrame) -> DataFrame:
+    """Each host's points as one array, which grows with time and not with traffic."""
+    points = F.sort_array(F.collect_list(F.struct("bucket_start", "entropy")))
+    return series.groupBy("host_ip").agg(points.alias("series"))
+
+
 def _gapless_series(packets: DataFrame, hosts: DataFrame, width_seconds: int) -> DataFrame:
     """Both measures for every host and every ``step`` of the time axis, 0 where it is silent."""
     occupied = capture_buckets(packets, width_seconds).select("bucket_start").distinct()
     axis = materialize(number_rows(occupied, ["bucket_start"], "step"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(max(axis.count(), 1)).cast("long")))
-    grid = lookup_join(hosts.select("host_ip", steps.alias("step")), axis, ["step"])
+    # A watch list is one small file, whose reader would otherwise make the whole grid.
+    tasks = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = hosts.select("host_ip").repartition(tasks, "host_ip")
+    grid = lookup_join(spread.withColumn("step", steps), axis, ["step"])
     return (
         grid.join(source_entropy_series(packets, hosts, width_seconds), list(HOST_BUCKET), "left")
         .withColumn("volume", F.log1p("row_count"))

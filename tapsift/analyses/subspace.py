@@ -10,7 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapsift.functions.statistics import add_up, comparable, dot, name_of_greatest, squared_length
@@ -35,7 +35,7 @@ def describe_model(spark: SparkSession, model: PcaModel) -> DataFrame:
             "feature_mean": model.means * count,
         }
     )
-    share = F.try_divide("eigenvalue", F.lit(sum(model.eigenvalues))).alias("explained_share")
+    share = _explained_share(F.col("eigenvalue"), F.lit(sum(model.eigenvalues)))
     return spark.createDataFrame(table).select(*table.column_names[:-1], share, "feature_mean")
 
 
@@ -116,7 +116,7 @@ def hourly_drift(
     return paired.select(
         "hour_start",
         "buckets",
-        F.try_divide(add_up(variances[:COMPONENTS]), add_up(variances)).alias("explained_share"),
+        _explained_share(add_up(variances[:COMPONENTS]), add_up(variances)),
         (squared_length(cosines) / COMPONENTS).alias("overlap"),
     )
 
@@ -124,3 +124,8 @@ def hourly_drift(
 def share_of(count: int, share: float) -> int:
     """``ceil(share * count)`` for the decimal ``share`` as written, free of binary error."""
     return math.ceil(Fraction(str(share)) * count)
+
+
+def _explained_share(variance: Column, total: Column) -> Column:
+    """Null where the total is only the rounding noise of equal entropies."""
+    return F.when(total >= _NO_VARIANCE_BELOW, variance / total).alias("explained_share")

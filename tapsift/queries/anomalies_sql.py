@@ -57,7 +57,8 @@ WITH {_SECONDS}, components AS (
     FROM models
 )
 SELECT component, unnest({list(FIVE)}) AS feature, unnest(v) AS loading, e AS eigenvalue,
-       e / nullif(variance, 0) AS explained_share, unnest(mean) AS feature_mean
+       CASE WHEN variance >= 1e-12 THEN e / variance END AS explained_share,
+       unnest(mean) AS feature_mean
 FROM components
 """
 
@@ -122,7 +123,8 @@ WITH {pca(closed_seconds(FIVE), by="date_trunc('hour', bucket_start)")}, paired
     SELECT *, lag(v1) OVER (ORDER BY model) AS u1, lag(v2) OVER (ORDER BY model) AS u2
     FROM models WHERE n >= 5
 )
-SELECT model AS hour_start, n AS buckets, (e1 + e2) / nullif(variance, 0) AS explained_share,
+SELECT model AS hour_start, n AS buckets,
+       CASE WHEN variance >= 1e-12 THEN (e1 + e2) / variance END AS explained_share,
        (list_dot_product(v1, u1) ^ 2 + list_dot_product(v1, u2) ^ 2
         + list_dot_product(v2, u1) ^ 2 + list_dot_product(v2, u2) ^ 2) / 2 AS overlap
 FROM paired
