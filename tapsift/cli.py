@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import tempfile
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -22,7 +23,7 @@ from tapsift.streaming.logs import DeliveredLogReports, RotatingLogReports
 from tapsift.streaming.scoring import HourlyTopAnomalies, SensorScores
 from tapsift.streaming.settled import HostAlerts, LiveEntropyProfile
 from tapsift.streaming.volume import LiveVolume
-from tapsift.workspace import store
+from tapsift.workspace import offer_local_root, store
 
 Arguments = argparse.Namespace
 
@@ -71,6 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query)}")
         return
     spark = SparkSession.getActiveSession() or build_session()
+    offer_local_root(tempfile.gettempdir())
     try:
         result = args.run(spark, args)
     except InputError as error:

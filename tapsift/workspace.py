@@ -4,7 +4,6 @@ A table written there outlives any executor, cuts the lineage of an iterative jo
 measured size, which is what the choice between a broadcast and a shuffle needs.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,18 +16,22 @@ from tapsift.session import is_single_process
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+_local_roots: list[str] = []
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder. Only a single-process session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_single_process(spark):
+    """Return the cluster's checkpoint folder, or the one offered to single-process sessions."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and _local_roots and is_single_process(spark):
+        root = _local_roots[-1]
+    if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapsift-"))
-    return context.getCheckpointDir()
+    return root.rstrip("/")
+
+
+def offer_local_root(path: str) -> None:
+    """Name the folder for single-process sessions that have no checkpoint folder of their own."""
+    _local_roots.append(path)
 
 
 def output_path(spark: SparkSession, job: str) -> str:

@@ -159,7 +159,8 @@ def test_a_scope_removes_only_its_own_intermediate_tables(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://leader:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
+def test_a_cluster_never_falls_back_to_a_local_folder(master, monkeypatch):
+    monkeypatch.setattr(workspace, "_local_roots", ["/offered"])
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
@@ -167,6 +168,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     assert workspace.shared_root(configured) == "hdfs:///c"
 
 
+def test_a_local_session_uses_only_a_folder_that_it_was_offered(monkeypatch):
+    monkeypatch.setattr(workspace, "_local_roots", [])
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_root(session)
+    workspace.offer_local_root("/offered")
+    assert workspace.shared_root(session) == "/offered"
+
+
 def test_an_existing_folder_never_becomes_a_temporary_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         TemporaryFolder(spark, str(tmp_path))
