@@ -7,6 +7,7 @@ aggregation, and the pages are then edited in place without being taken apart.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapsift.functions.arrays import last_at_most
 from tapsift.functions.names import spare_name
 from tapsift.llm.columns import WORD, let
 from tapsift.operators.joins import lookup_join
@@ -61,7 +62,8 @@ def drop_boilerplate(
     )
 
     def stays(line: Column) -> Column:
-        return F.col(listed).isNull() | ~_sorted_contains(F.col(listed), _line_key(line))
+        is_unlisted = let(_line_key(line), lambda key: last_at_most(F.col(listed), key) != key)
+        return F.col(listed).isNull() | is_unlisted
 
     removed = F.coalesce(F.array_size(_lines()) - F.array_size(kept), F.lit(0)).cast("long")
     return (
@@ -86,15 +88,3 @@ def _line_key(line: Column) -> Column:
 
 def _site_key(host: Column | str) -> Column:
     return F.xxhash64(host)
-
-
-def _sorted_contains(values: Column, wanted: Column) -> Column:
-    def search(target: Column) -> Column:
-        def advance(at: Column, power: Column) -> Column:
-            further = at + F.call_function("shiftleft", F.lit(1), power)
-            return F.when(F.get(values, further) <= target, further).otherwise(at)
-
-        powers = F.sequence(F.ceil(F.log2(F.size(values))).cast("int"), F.lit(0))
-        return values[F.aggregate(powers, F.lit(0), advance)] == target
-
-    return let(wanted, search)
