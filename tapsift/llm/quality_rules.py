@@ -30,13 +30,16 @@ class NgramRatios:
 
     def mean_log_ratio(self, word_hashes: Column) -> Column:
         """A text's log-likelihood ratio divided by its number of n-grams; 0 without any."""
-        # The optimizer folds this into one constant array.
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        total = F.aggregate(
-            _ngrams(word_hashes),
-            F.lit(0.0),
-            lambda so_far, ngram: so_far + table[_bucket(ngram, len(self.log_ratios))],
-        )
+
+        def summed(table: Column) -> Column:
+            return F.aggregate(
+                _ngrams(word_hashes),
+                F.lit(0.0),
+                lambda so_far, ngram: so_far + table[_bucket(ngram, len(self.log_ratios))],
+            )
+
+        # The optimizer folds the JSON text into one constant array.
+        total = let(F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>"), summed)
         return total / F.greatest(2 * F.size(word_hashes) - 1, F.lit(1))
 
 
