@@ -269,8 +269,10 @@ def _judge(text: bytes, candidates: list[dict], search: PassageSearch) -> tuple[
     (_, n_words), *excerpts = found.by_text()
     passages, removed, suspect = [], np.zeros(n_words + 1, bool), np.zeros(n_words, bool)
     for candidate, (first, end) in zip(candidates, excerpts, strict=True):
-        suspect[candidate["start"] : candidate["end"] - search.min_words + 1] = True
-        ranges = (candidate["start"], candidate["end"] - tail), (first, end - tail)
+        # The candidate may have been found in a longer text that has the same id.
+        start, stop = candidate["start"], min(candidate["end"], n_words)
+        suspect[start : max(stop - search.min_words + 1, 0)] = True
+        ranges = (start, stop - tail), (first, end - tail)
         shift = candidate["source_start"] - first
         for (a, b), (c, d), similarity in _similar_parts(tokens, *ranges, search):
             source = (c + shift, d + shift + tail, candidate["source_id"])
