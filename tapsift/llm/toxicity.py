@@ -43,7 +43,8 @@ class Training:
     It learns from a sample of at most ``max_examples`` whole labelled texts and ``max_bytes`` of
     text, half of each for either class. Embeddings are kept for the ``common_words`` most frequent
     words, and for up to ``max_telling`` words and n-grams each whose frequency differs between
-    the classes by a G statistic of ``min_evidence``. Rarer ones could only memorise examples.
+    the classes by a factor of ``min_ratio`` and a G statistic of ``min_evidence``. The others
+    could only memorise examples.
     """
 
     max_examples: int = 2_400
@@ -51,6 +52,7 @@ class Training:
     common_words: int = 64
     max_telling: int = 4_096
     min_evidence: float = 14.0
+    min_ratio: float = 8.0
     embedding: int = 8
     hidden: int = 8
     steps: int = 150
@@ -145,6 +147,7 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
 
     spellings, windows, owners = model.read(texts)
     bounds = owners.searchsorted(np.arange(len(texts) + 1))
+    harmless = np.flatnonzero(labels[owners] == 0)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, training.steps + 1):
         batch = np.concatenate([random.choice(own, training.batch // 2) for own in classes])
@@ -152,7 +155,9 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
         seen = windows[bounds[batch][example] + nth]
         logits = window_logits(network, embed(network, spellings), seen)
         worst = seen[np.lexsort((-logits, example))[nth == 0]]
-        slopes = gradients(network, spellings, worst, labels[batch])
+        drills = _stutters(windows[random.choice(harmless, training.batch // 2)], random)
+        wanted = np.append(labels[batch], np.zeros(len(drills)))
+        slopes = gradients(network, spellings, np.vstack((worst, drills)), wanted)
         rate = training.learning_rate * min(1, 2 - 2 * (step - 1) / training.steps)
         for weights, slope, mean, square in zip(network, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
@@ -162,6 +167,12 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
     return model
 
 
+def _stutters(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The first few words of each window, each said many times. Harmless words stay harmless."""
+    repeats = random.integers(2, WINDOW // 4, (len(windows), 1))
+    return np.take_along_axis(windows, np.arange(WINDOW) // repeats, axis=1)
+
+
 def _sample(docs: DataFrame, known: DataFrame, training: Training) -> tuple[pa.Array, np.ndarray]:
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     present = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"))
@@ -253,10 +264,12 @@ def _select(sets: list[np.ndarray], labels: np.ndarray, training: Training, comm
     def fit(hits: np.ndarray, trials: float) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / max(trials, 1)) for n in (hits, trials - hits))
 
-    evidence = 2 * (fit(in_toxic, n_toxic) + fit(in_clean, n_clean) - fit(in_all, len(labels)))
-    strongest = np.argsort(-evidence, kind="stable")[: training.max_telling]
-    is_telling = evidence >= training.min_evidence
-    chosen = np.union1d(strongest[is_telling[strongest]], np.argsort(-in_all, kind="stable")[:common])
     share = (n_toxic + 1) / (len(labels) + 2)
     log_ratio = np.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
+    evidence = 2 * (fit(in_toxic, n_toxic) + fit(in_clean, n_clean) - fit(in_all, len(labels)))
+    differs = abs(log_ratio) >= np.log(training.min_ratio)
+    is_telling = differs & (evidence >= training.min_evidence)
+    strongest = np.argsort(-evidence * is_telling, kind="stable")[: training.max_telling]
+    most_frequent = np.argsort(-in_all, kind="stable")[:common]
+    chosen = np.union1d(strongest[is_telling[strongest]], most_frequent)
     return keys[chosen], np.append(0, (is_telling * log_ratio / 2)[chosen])
