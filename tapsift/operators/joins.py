@@ -48,7 +48,7 @@ def lookup_join(
     # Both sides must hash a key alike.
     aligned = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
     lane = spare_name("lane", facts, lookup)
-    spread = facts.withColumn(lane, _salt(facts) % lanes)
+    spread = facts.withColumn(lane, (_salt(facts) % lanes).cast("int"))
     repeated = aligned.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return spread.join(repeated, [*on, lane], how).drop(lane)
 

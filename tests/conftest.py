@@ -9,8 +9,12 @@ from tapsift.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.support import settings
 
-# The suite generates thousands of classes, which would fill the default code cache.
-JVM_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=1g -XX:+UseParallelGC"
+# The suite generates thousands of short-lived classes, which would fill the default code cache and
+# are not worth optimising. Hadoop's local file system starts a process for every new file.
+JVM_OPTIONS = (
+    "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=1g -XX:+UseParallelGC "
+    "-XX:TieredStopAtLevel=1 -Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")

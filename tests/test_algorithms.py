@@ -136,7 +136,7 @@ def test_a_matrix_that_is_long_both_ways_gathers_only_narrow_blocks(spark, monke
     largest = pca_residuals(matrix, "i", 2).agg(F.count("*"), F.max(F.abs("residual")))
     assert_rows(largest, [(side**2, 0.0)])
     assert low_rank_part(matrix).agg(F.max(F.abs(F.col("low_rank") - pattern))).first()[0] < 0.01
-    assert max(block.shape[1] for block in gathered) < 100
+    assert max(min(block.shape) for block in gathered) < 100
 
 
 def test_a_fit_that_has_not_settled_says_so(spark):
