@@ -53,7 +53,8 @@ class TicketPieces:
         piece = last_at_most(F.col("cuts"), epoch_micros(F.col("packet_time")))
         placed = lookup_join(endpoint_packets(bucketed), cuts, HOST_BUCKET)
         covered = F.filter("cuts", lambda cut: (cut >= F.col("first")) & (cut < F.col("end")))
-        spans = minutes.join(cuts, list(HOST_BUCKET)).select(*SPAN, F.explode(covered).alias("piece"))
+        cut_minutes = minutes.join(cuts, list(HOST_BUCKET))
+        spans = cut_minutes.select(*SPAN, F.explode(covered).alias("piece"))
         return cls(placed.withColumn("piece", piece).drop("cuts"), materialize(spans))
 
     def per_span(self, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

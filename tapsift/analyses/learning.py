@@ -148,7 +148,7 @@ def _traits() -> dict[str, Column]:
         holds[f"low_{port}"] = F.col(port).try_cast("int") < _FIRST_CLIENT_PORT
     # On a log scale jumbo frames stand out, and one absurd size does not outweigh all the others.
     size = F.log1p(F.greatest("bytes", F.lit(0)))
-    return {"mean_size": size, **{f"{name}_share": test.cast("int") for name, test in holds.items()}}
+    return {"mean_size": size} | {f"{name}_share": test.cast("int") for name, test in holds.items()}
 
 
 def _forest(inputs: Sequence[str], trees: int, min_leaf: int, seed: int) -> Pipeline:

@@ -39,7 +39,8 @@ def sum_equal_keys(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterat
     for some in batched(batches, _BATCHES_AT_ONCE):
         table = pa.Table.from_batches(some)
         others = [name for name in table.column_names if name not in keys]
-        merged = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in others])
+        groups = table.group_by(keys, use_threads=False)
+        merged = groups.aggregate([(name, "sum") for name in others])
         columns = [*keys, *(f"{name}_sum" for name in others)]
         yield from merged.select(columns).rename_columns([*keys, *others]).to_batches()
 

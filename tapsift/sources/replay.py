@@ -50,7 +50,8 @@ def replay_log(lines: DataFrame, path: str, batches: int) -> Replay:
     spark, folder = lines.sparkSession, Folder(lines.sparkSession, path)
     # One file per core and delivery, unless that makes the files too small or too large.
     rows, cores = lines.count() / batches, spark.sparkContext.defaultParallelism
-    files = math.ceil(max(1, min(cores, rows / _FEWEST_LINES_PER_FILE), rows / _MOST_LINES_PER_FILE))
+    wanted = max(1, min(cores, rows / _FEWEST_LINES_PER_FILE), rows / _MOST_LINES_PER_FILE)
+    files = math.ceil(wanted)
     (
         _in_log_order(lines, batches * files)
         .withColumn("delivery", F.floor(F.spark_partition_id() / files))
@@ -71,10 +72,9 @@ def replay_packets(packets: DataFrame, path: str, batches: int) -> Replay:
     spark, folder = packets.sparkSession, Folder(packets.sparkSession, path)
     arrival, shares = epoch_micros(F.col("loaded_at")), [k / batches for k in range(1, batches + 1)]
     ends = packets.agg(F.percentile_approx(arrival, shares, 100 * batches)).first()[0] or [0]
-    delivery = F.coalesce(*(F.when(arrival <= end, k) for k, end in enumerate(ends)), F.lit(batches))
-    packets.withColumn("delivery", delivery).write.parquet(
-        folder.child("waiting"), partitionBy="delivery"
-    )
+    fitting = (F.when(arrival <= end, number) for number, end in enumerate(ends))
+    numbered = packets.withColumn("delivery", F.coalesce(*fitting, F.lit(batches)))
+    numbered.write.parquet(folder.child("waiting"), partitionBy="delivery")
     return Replay(folder, lambda feed: follow_packets(spark, feed))
 
 

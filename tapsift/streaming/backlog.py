@@ -99,13 +99,14 @@ class HistogramBacklog:
     def _write(self, draft: Draft, table: str, histograms: DataFrame) -> list[str]:
         """Write one folder per period, and return the periods."""
         folder = Folder(self._spark, f"{draft.path}/{table}")
-        histograms.withColumn("period", self._period).write.parquet(folder.path, partitionBy="period")
+        dated = histograms.withColumn("period", self._period)
+        dated.write.parquet(folder.path, partitionBy="period")
         return [name.removeprefix("period=") for name in folder.names()]
 
     def _read_periods(self, periods: Sequence[str], number: int) -> DataFrame:
         parts = self._commits.note(number)["parts"]
-        paths = [f"{self._commits.path(*part)}/period={one}" for one in periods for part in parts[one]]
-        return self._scan(paths, number)
+        folders = ((self._commits.path(*part), one) for one in periods for part in parts[one])
+        return self._scan([f"{table}/period={period}" for table, period in folders], number)
 
     def _scan(self, paths: Sequence[str], number: int) -> DataFrame:
         reader = self._spark.read.schema(self._commits.note(number)["schema"])

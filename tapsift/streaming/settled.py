@@ -116,7 +116,8 @@ class SettledBuckets(StreamJob):
         """In one pass, reduce each final bucket to a row and keep the counts of the others."""
         is_open = F.lit(not clocks.at_end) & (F.col("bucket_start") >= self._horizon(clocks))
         open_value = F.when(is_open, F.struct(*self._counted)).alias("open_value")
-        reduced = counts.groupBy(*self._keys, open_value).agg(*self._summary(), F.sum("n").alias("n"))
+        groups = counts.groupBy(*self._keys, open_value)
+        reduced = groups.agg(*self._summary(), F.sum("n").alias("n"))
         final = draft.write("buckets", reduced).where(F.col("open_value").isNull())
         self._publish(final.drop("open_value", "n"), draft, self._bucket_of(clocks.capture))
         draft.note = asdict(clocks)

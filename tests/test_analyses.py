@@ -260,8 +260,8 @@ def test_attack_minutes_are_found_without_their_tickets(spark, scans_and_calm):
 def test_overlapping_tickets_do_not_multiply_packets(spark):
     times = [n / 4 for n in range(600)]
     spans = [(HOST, at(n % 40 * 1.5), at(60 + n // 40 * 2.25)) for n in range(1_000)]
-    tickets = frame(spark, spans, "host_ip string, started_at timestamp_ntz, ended_at timestamp_ntz")
-    pieces = TicketPieces.of(packet_frame(spark, map(packet, times)), tickets)
+    closed = frame(spark, spans, "host_ip string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    pieces = TicketPieces.of(packet_frame(spark, map(packet, times)), closed)
     assert pieces.packets.count() <= len(times)
     expected = [(*span, sum(span[1] <= at(time) <= span[2] for time in times)) for span in spans]
     assert_rows(pieces.per_span(pieces.packets.groupBy(*PIECE).count()), expected)

@@ -57,7 +57,8 @@ def test_the_packets_behind_anomalies_are_fetched_by_time_ranges(spark, packets,
     rows = [(1, at(100), 5), (2, at(9_000), 5)]
     anomalies = frame(spark, rows, "place int, bucket_start timestamp_ntz, packets long")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        pushed = "".join(re.findall(r"PushedFilters: \[.*?\]", plan_of(explain(packets, anomalies))))
+        plan = plan_of(explain(packets, anomalies))
+    pushed = "".join(re.findall(r"PushedFilters: \[.*?\]", plan))
     assert pushed.count("GreaterThanOrEqual(packet_time,") == 2
     assert pushed.count("LessThan(packet_time,") == 2
 

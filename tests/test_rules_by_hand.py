@@ -1,6 +1,6 @@
 """Thresholds, ties and nulls of the analyses, with every expected value worked out by hand."""
 
-from itertools import product
+from itertools import accumulate, product
 from math import log, sqrt
 
 import pytest
@@ -97,7 +97,10 @@ def test_a_spike_is_strictly_over_ten_deviations_in_at_least_ten_minutes(spark):
         for name, own in sizes.items()
         for minute, size in enumerate(own)
     ]
-    expected = [("flat", "bytes", at(540), 61, 50.0, 0.0), ("even", "bytes", at(540), 38, 12.5, 2.5)]
+    expected = [
+        ("flat", "bytes", at(540), 61, 50.0, 0.0),
+        ("even", "bytes", at(540), 38, 12.5, 2.5),
+    ]
     assert_rows(volume.volume_outliers(packet_frame(spark, packets)), expected)
 
 
@@ -129,7 +132,7 @@ def test_drift_skips_short_hours_and_compares_planes(spark):
 
 
 def test_centred_scores_put_the_later_of_equal_buckets_first(spark):
-    ranked = [(3.0, 2.5, 2), (3.0, 2.5, 1), (2.0, 2.5, 4), (2.0, 2.5, 3), (0.0, 0.0, 6), (0.0, 0.0, 5)]
+    ranked = zip([3.0, 3.0, 2.0, 2.0, 0.0, 0.0], [2.5] * 4 + [0.0] * 2, [2, 1, 4, 3, 6, 5])
     expected = [(at(second), *row) for second, row in enumerate(ranked)]
     assert_rows(subspace.centred_scores(profile(spark, CROSS)), expected)
     on_a_line = [(at(0), 3.0, None, 2), (at(1), 3.0, None, 1)]
@@ -184,7 +187,7 @@ def test_prefixes_come_from_plain_ipv4_sources_only(spark):
 
 
 def test_divergence_names_null_and_then_the_lowest_of_tied_values(spark):
-    packets = packet_frame(spark, [packet(0, "a"), packet(0, None), packet(60, "b"), packet(60, "C")])
+    packets = packet_frame(spark, map(packet, (0, 0, 60, 60), ("a", None, "b", "C")))
     found = divergence.divergence_from_capture(packets)
     expected = [
         (at(0), "src_ip", log(2), None, log(2) / 2),
@@ -198,13 +201,15 @@ def test_a_rolling_baseline_needs_five_minutes_within_the_last_thirty(spark):
     calm = {"five": (1, 2, 3, 4, 5), "four": (0, 2, 3, 4, 5), "unwatched": (1, 2, 3, 4, 5)}
     packets = [packet(60 * minute, dst=name) for name, own in calm.items() for minute in own]
     packets += [one for name in calm for one in sources(31 * 60, 2, dst=name)]
-    found = baselines.rolling_alerts(packet_frame(spark, packets), watch_list(spark, "five", "four"))
+    hosts = watch_list(spark, "five", "four")
+    found = baselines.rolling_alerts(packet_frame(spark, packets), hosts)
     assert_rows(found, [("five", "src_ip", at(31 * 60), log(2), 0.0, log(2) / 0.1)])
 
 
 def test_a_stored_baseline_needs_twenty_distinct_readable_rows(spark):
+    unreadable = [("x", "NaN"), ("y", "9")]
     stored = {
-        "over": [(str(n), "7.6E-1") for n in range(19)] + [(None, "0.76"), ("x", "NaN"), ("y", "9")],
+        "over": [(str(n), "7.6E-1") for n in range(19)] + [(None, "0.76"), *unreadable],
         "exactly three": [(str(n), "0.75") for n in range(20)],
         "repeats": [(str(n % 19), "5.0") for n in range(40)],
         "spread": [(str(n), f"{4 + 2 * (n % 2)}.0") for n in range(20)],
@@ -240,7 +245,7 @@ def test_a_beacon_needs_twenty_pauses_of_nearly_one_length(spark):
         "two lengths": [30, 20] * 10,
         "three lengths": [10, 20, 30] * 7,
     }
-    packets = [packet(sum(own[:n]), name) for name, own in gaps.items() for n in range(len(own) + 1)]
+    packets = [packet(time, name) for name in gaps for time in accumulate(gaps[name], initial=0)]
     expected = [("rounded up", HOST, 20, 10, 0.0), ("two lengths", HOST, 20, 20, log(2))]
     assert_rows(compromise.beacons(packet_frame(spark, packets)), expected)
 
