@@ -105,11 +105,11 @@ def _targets(
 ) -> DataFrame:
     """Each source's target, split into complete ``epochs`` and a ``remainder``."""
     weight, size = F.col("weight"), F.col("source_size")
-    positive = weights.where((weight > 0) & ~F.isnan(weight))
+    positive = weights.where((weight > 0) & ~F.isnan(weight)).groupBy(_source_key())
     sources = materialize(
         draws.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"))
-        .join(positive.groupBy(_source_key()).agg(F.sum(weight).alias("weight")), "source_key", "left")
+        .join(positive.agg(F.sum(weight).alias("weight")), "source_key", "left")
     )
     cap = size * max_epochs
     level = _fill_level(sources, cap, budget_share)

@@ -125,7 +125,8 @@ def fit_quality_model(
     by_fold = _normal_equations(examples, features)
 
     def solve(equations: np.ndarray) -> np.ndarray:
-        return np.linalg.solve(equations[:, :-1] + penalty * np.eye(len(equations)), equations[:, -1])
+        products, with_label = equations[:, :-1], equations[:, -1]
+        return np.linalg.solve(products + penalty * np.eye(len(products)), with_label)
 
     total = by_fold.sum(axis=0)
     without_fold = np.array([solve(total - own) for own in by_fold])

@@ -26,7 +26,7 @@ class Spellings:
 
 
 class Network(NamedTuple):
-    """The weights, or their gradients. ``heads`` reads an attention score and a vote off a state."""
+    """The weights, or their gradients. ``heads`` gives a state's attention score and its vote."""
 
     words: np.ndarray
     grams: np.ndarray

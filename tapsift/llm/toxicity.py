@@ -93,7 +93,8 @@ class ToxicityModel:
         is_known = word_rows > 0
         is_known[gram_owners] = True
         inputs = np.where(is_known, is_known.cumsum() + _UNKNOWN_WORD, _UNKNOWN_WORD)
-        spellings = Spellings(np.append([0, 0], word_rows[is_known]), inputs[gram_owners], gram_rows)
+        input_rows = np.append([0, 0], word_rows[is_known])
+        spellings = Spellings(input_rows, inputs[gram_owners], gram_rows)
 
         lengths = np.diff(words.bounds)
         overhang = (lengths - WINDOW).clip(0)
