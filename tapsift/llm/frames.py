@@ -66,9 +66,12 @@ def with_leader(rows: DataFrame, key: str, rank: Column, sample: DataFrame) -> D
     led = materialize(
         rows.join(F.broadcast(hot), key, "left")
         .withColumn("lane", F.pmod(F.xxhash64(rank), "lanes"))
+        .drop("lanes")
+        # Left to the window, the shuffle would also carry the rank, which repeats other columns.
+        .repartition(key, "lane")
         .withColumns({"leader": F.min(rank).over(lane), "members": F.count("*").over(lane)})
         .where((F.col("members") > 1) | F.col("lane").isNotNull())
-        .drop("lanes", "members")
+        .drop("members")
     )
     overall = led.where(F.col("lane").isNotNull()).groupBy(key).agg(F.min("leader").alias("lowest"))
     return (

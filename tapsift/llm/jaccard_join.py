@@ -31,7 +31,7 @@ from tapsift.workspace import materialize
 # Frequencies are counted in a hashed table of fixed size. A collision can only misplace an n-gram
 # in the order, which costs time and never a link.
 _COUNTERS, _COUNTER_BLOCKS = 1 << 22, 256
-_LEVEL_BITS = 5
+_LEVEL_BITS, _LENGTH_BITS = 5, 6
 _PARITY_WORDS = 8
 
 # The sets under one n-gram are compared in tiles of about this many by this many.
@@ -46,16 +46,16 @@ class _Similarity:
     width: int
 
     def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The sorted hashes of each text's distinct n-grams."""
+        """The sorted ids of each text's distinct n-grams."""
         for portion in portions(texts):
             words = Words.of(texts[portion], FOLD_CASE)
-            hashes = words.hashes()
-            ngrams = run_hashes(hashes, self.width)
+            hashes, lengths = words.hashes(), words.ends - words.starts
+            ngrams = _ngram_ids(hashes, lengths, self.width)
             for first, end in words.by_text():
                 if end - first >= self.width:
                     yield distinct(ngrams[first : end - self.width + 1])
                 else:
-                    yield run_hashes(hashes[first:end], max(end - first, 1))
+                    yield _ngram_ids(hashes[first:end], lengths[first:end], max(end - first, 1))
 
     def prefix_length(self, size: int) -> int:
         return size * (100 - self.percent) // 100 + 1
@@ -154,6 +154,14 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = 80, width: int = 5)
     return untouched.unionByName(unaffected).unionByName(once)
 
 
+def _ngram_ids(hashes: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Hashes that sort long n-grams first, since of two with like counts the longer is rarer."""
+    totals = np.append(0, lengths.cumsum())
+    brevity = ((1 << _LENGTH_BITS) - 1 - (totals[width:] - totals[:-width])).clip(0)
+    rest = run_hashes(hashes, width) >> _LENGTH_BITS
+    return brevity.view(np.uint64) << (64 - _LENGTH_BITS) | rest
+
+
 def _frequency_levels(texts: DataFrame, similarity: _Similarity) -> np.ndarray:
     """For each counter, the logarithm of how far its count over all documents stands out."""
 
