@@ -2,16 +2,17 @@
 
 A text is split into pre-tokens by a pattern. Within each, the neighbouring parts whose joined
 bytes have the lowest rank are merged, the leftmost first, until none can be. The parts form a
-linked list, and pending merges wait in one bucket per rank under a hierarchy of bitmaps, so a
-pre-token of a million bytes costs about as much per byte as a short one.
+linked list, and pending merges wait in one bucket per rank under a hierarchy of bitmaps. A bucket
+is merged in a few array operations, for all pre-tokens of a batch together, so a pre-token of a
+million bytes costs no more per byte than a short one.
 """
 
 import base64
 import os
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from heapq import heappop, heappush
-from struct import pack
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary is broadcast, so its size is bounded.
 MAX_VOCABULARY_BYTES = 1 << 26
 
-_CACHED_PIECES, _CACHED_PIECE_LENGTH = 600_000, 32
+_BYTES_AT_ONCE, _REMEMBERED_IDS, _ROWS_DECODED_AT_ONCE = 12 << 20, 2 << 20, 256
+_NO_RANK = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,17 @@ class Vocabulary:
             entries = filter(None, map(bytes.split, lines))
             return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of all pairs of tokens that join into a token, and the ranks of those."""
+        joined = {
+            self.ranks[token[:cut]] << 32 | self.ranks[token[cut:]]: rank
+            for token, rank in self.ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in self.ranks and token[cut:] in self.ranks
+        }
+        keys, ranks = np.array([*sorted(joined.items()), (np.iinfo(np.int64).max, _NO_RANK)]).T
+        return keys.copy(), ranks.astype(np.int32)
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the ids of each whole ``text``. There are no special tokens.
@@ -59,17 +72,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Each row is encoded alone, so repeated rows all stay and
     nulls in other columns do not matter.
     """
-    ranks, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
+    tables = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, *vocabulary.pairs()))
+    pattern = vocabulary.pattern
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(pattern).findall, _PieceIds(ranks.value).__getitem__
-        for batch in batches:
-            for portion in portions(batch):
-                texts = batch[portion].cast(pa.binary()).fill_null(b"").to_pylist()
-                pieces = (split(text.decode(errors="replace")) for text in texts)
-                ids = [np.frombuffer(b"".join(map(ids_of, own)), np.int32) for own in pieces]
-                yield list_array(ids, np.int32)
+        split, known = regex.compile(pattern).findall, None
+        for texts in (batch[own] for batch in batches for own in portions(batch, _BYTES_AT_ONCE)):
+            # Each distinct pre-token is numbered and merged once, as far as memory allows.
+            if known is None or len(known.values) > _REMEMBERED_IDS:
+                numbers, known = defaultdict(count().__next__), list_array([], np.int32)
+            by_text = []
+            for text in texts.cast(pa.binary()).fill_null(b""):
+                pieces = split(text.as_py().decode(errors="replace"), concurrent=False)
+                by_text.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
+            new = [piece.encode() for piece in islice(numbers, len(known), None)]
+            known = pa.concat_arrays([known, merge(new, *tables.value)])
+            yield list_array([known.take(own).flatten().to_numpy() for own in by_text], np.int32)
 
     # Otherwise the optimizer would encode again for every use of the column.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()("text"))
@@ -91,101 +110,116 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens.value)))
             found = tokens.value.take(pc.if_else(is_known, ids, None))
             offsets = np.append(0, lengths.cumsum()).astype(np.int32)
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=part.is_null()), b"")
+            by_row = pa.ListArray.from_arrays(offsets, found, mask=part.is_null())
+            return pc.binary_join(by_row, b"")
 
-        return pa.concat_arrays([join(lists[at : at + 256]) for at in range(0, len(lists) + 1, 256)])
+        firsts = range(0, len(lists) + 1, _ROWS_DECODED_AT_ONCE)
+        return pa.concat_arrays([join(lists.slice(at, _ROWS_DECODED_AT_ONCE)) for at in firsts])
 
     return docs.withColumn("decoded", decoded("token_ids"))
 
 
 class RankQueue:
-    """Positions in one bucket per rank. Three levels of bitmaps tell which buckets hold any."""
+    """Positions in one bucket per rank, under levels of 64-bit words that tell which hold any."""
 
     def __init__(self, n_ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._leaves = [0] * (n_ranks // 64 + 1)
-        self._branches = [0] * (n_ranks // 4096 + 1)
-        self._root = 0
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of a rank."""
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-        else:
-            self._buckets[rank] = [position]
-            self._leaves[rank >> 6] |= 1 << (rank & 63)
-            self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self._root |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take the lowest rank and its lowest position, also of those pushed meanwhile."""
-        buckets, leaves, branches = self._buckets, self._leaves, self._branches
-        while root := self._root:
-            # ``bits & -bits`` is the first set bit, and ``bits & (bits - 1)`` clears it.
-            branch = (root & -root).bit_length() - 1
-            twigs = branches[branch]
-            leaf = 64 * branch + (twigs & -twigs).bit_length() - 1
-            bits = leaves[leaf]
-            rank = 64 * leaf + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                leaves[leaf] = bits = bits & (bits - 1)
-                if not bits:
-                    branches[branch] = twigs = twigs & (twigs - 1)
-                    if not twigs:
-                        self._root = root & (root - 1)
-            yield rank, position
-
-
-def merge(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. ``queue`` is empty before and after."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    # A part is known by its first byte, and ``pending`` is the rank of its merge with the next.
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    pending = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
-    for at, rank in enumerate(pending):
-        if rank is not None:
-            push(rank, at)
-
-    for rank, at in queue.drain():
-        if pending[at] != rank:
+        self._buckets: dict[int, list[np.ndarray]] = defaultdict(list)
+        depth = max(1, -(-(n_ranks - 1).bit_length() // 6))
+        self._levels = [[0] * ((n_ranks >> 6 * level) + 1) for level in range(1, depth + 1)]
+
+    def __bool__(self) -> bool:
+        return bool(self._levels[-1][0])
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add each position to the bucket of its rank."""
+        order = ranks.argsort()
+        ranks, positions = ranks[order], positions[order]
+        firsts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        ranges = pairwise([*firsts.tolist(), len(ranks)])
+        for rank, (first, end) in zip(ranks[firsts].tolist(), ranges, strict=True):
+            if rank not in self._buckets:
+                self._flip(rank)
+            self._buckets[rank].append(positions[first:end])
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """Empty the bucket of the lowest rank, found by the first set bit of one word per level."""
+        rank = 0
+        for words in reversed(self._levels):
+            rank = 64 * rank + (words[rank] & -words[rank]).bit_length() - 1
+        self._flip(rank)
+        return rank, np.concatenate(self._buckets.pop(rank))
+
+    def _flip(self, rank: int) -> None:
+        """Flip a rank's bit, and that of every word above it that became empty or ceased to be."""
+        for words in self._levels:
+            rank, bit = divmod(rank, 64)
+            words[rank] ^= 1 << bit
+            if words[rank] & ~(1 << bit):
+                break
+
+
+def merge(
+    pieces: Sequence[bytes], ranks: dict[bytes, int], pair_keys: np.ndarray, pair_ranks: np.ndarray
+) -> pa.Array:
+    """The ids of each pre-token. One that is itself a token is not taken apart."""
+
+    def rank_of(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        keys = lefts.astype(np.int64) << 32 | rights
+        places = pair_keys.searchsorted(keys)
+        return np.where(pair_keys[places] == keys, pair_ranks[places], _NO_RANK)
+
+    def enqueue(positions: np.ndarray) -> None:
+        waiting = positions[pending[positions] != _NO_RANK]
+        queue.push(pending[waiting], waiting)
+
+    # A part is known by its first position, and ``pending`` is the rank of its merge with the next.
+    tokens, borders = _unmerged(pieces, ranks)
+    everywhere = np.arange(len(tokens), dtype=np.int32)
+    preceding, following = everywhere - 1, everywhere + 1
+    pending, queue = rank_of(tokens, np.roll(tokens, -1)), RankQueue(max(ranks.values()) + 1)
+    enqueue(everywhere)
+    while queue:
+        rank, listed = queue.pop()
+        if not len(live := np.sort(listed[pending[listed] == rank])):
             continue
-        absorbed = following[at]
-        pending[absorbed] = None
-        following[at] = end = following[absorbed]
-        preceding[end] = at
-        pending[at] = rank = rank_of(piece[at : following[end]]) if end < size else None
-        if rank is not None:
-            push(rank, at)
-        if at:
-            before = preceding[at]
-            pending[before] = rank = rank_of(piece[before:end])
-            if rank is not None:
-                push(rank, before)
-
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at : following[at]]])
-        at = following[at]
-    return ids
-
-
-class _PieceIds(dict):
-    """The packed ids of pre-tokens, of which a bounded number of short ones are remembered."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._queue = RankQueue(max(ranks.values()) + 1)
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge(piece.encode(), self._ranks, self._queue)
-        packed = pack(f"{len(ids)}i", *ids)
-        if len(piece) <= _CACHED_PIECE_LENGTH:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+        at = _leftmost_of_overlaps(live, following)
+        end, merged = following[following[at]], np.full(len(at), rank, np.int32)
+        follows_merge = np.append(False, end[:-1] == at[1:])
+        with_left = rank_of(np.where(follows_merge, rank, tokens[preceding[at]]), merged)
+        with_right = rank_of(merged, tokens[end])
+        if (is_urgent := np.minimum(with_left, with_right) < rank).any():
+            # A merge has made a lower rank possible, so the rest of its pre-token must wait.
+            owners, earlier = borders.searchsorted(at), is_urgent.cumsum() - is_urgent
+            now = earlier == earlier[owners.searchsorted(owners)]
+            at, end, with_left, with_right = at[now], end[now], with_left[now], with_right[now]
+            follows_merge = follows_merge[now]
+            enqueue(live)
+        tokens[following[at]] = pending[following[at]] = _NO_RANK
+        tokens[at], following[at], preceding[end], pending[at] = rank, end, at, with_right
+        pending[preceding[at]] = with_left
+        enqueue(np.concatenate((at, preceding[at[~follows_merge]])))
+
+    parts = np.flatnonzero(tokens != _NO_RANK)
+    return pa.ListArray.from_arrays(parts.searchsorted(borders).astype(np.int32), tokens[parts])
+
+
+def _unmerged(pieces: Sequence[bytes], ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The starting ids of all pre-tokens in a row, and the empty positions that border each."""
+    whole = np.array([ranks.get(piece, _NO_RANK) for piece in pieces], np.int32)
+    spelled = [b" " if piece in ranks else piece for piece in pieces]
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    tokens = byte_ids[np.frombuffer(b" ".join([b"", *spelled, b""]), np.uint8)]
+    borders = np.cumsum([0, *(len(piece) + 1 for piece in spelled)])
+    tokens[borders] = _NO_RANK
+    tokens[borders[:-1][whole != _NO_RANK] + 1] = whole[whole != _NO_RANK]
+    return tokens, borders
+
+
+def _leftmost_of_overlaps(positions: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Where each pair shares a part with the next, as in ``aaaa``, keep every other one."""
+    overlaps = following[positions[:-1]] == positions[1:]
+    if not overlaps.any():
+        return positions
+    places = np.arange(len(positions))
+    chain_starts = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, places))
+    return positions[(places - chain_starts) % 2 == 0]
