@@ -38,6 +38,15 @@ def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return screen(docs, ids, F.col("doc_id"))[0].join(ids, "doc_id", "left_semi")
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is null or not in the stored table ``unwanted``."""
+    ids = unwanted.select("doc_id")
+    likely, others = screen(docs, ids, F.col("doc_id"))
+    if (in_range := _screened_exactly(ids)) is not None:
+        return others.unionByName(likely.where(~in_range))
+    return others.unionByName(likely.join(ids, "doc_id", "left_anti"))
+
+
 def annotate(docs: DataFrame, notes: DataFrame) -> DataFrame:
     """Left-join a stored table about few documents by ``doc_id``; the others skip the shuffle."""
     noted = spare_name("noted", docs, notes)
@@ -106,3 +115,11 @@ def total_before(
         .withColumn(name, F.col(name) + earlier(value, ["group", "slice"], order))
         .drop("group", "slice")
     )
+
+
+def _screened_exactly(ids: DataFrame) -> Column | None:
+    """The range of the ids, if it is so short that no two in it share a bit of the screen."""
+    lowest, highest = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+    if lowest is not None and highest - lowest >= _BITMAP_BITS:
+        return None
+    return F.col("doc_id").between(lowest, highest)

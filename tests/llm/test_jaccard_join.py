@@ -51,7 +51,7 @@ def test_groups_equal_brute_force_with_odd_rows(spark, large_scale_plans):
     assert_rows(similar_groups(documents(spark, rows)), groups_of(rows))
 
 
-def test_a_crowd_that_needs_several_rounds_and_tiles(spark, monkeypatch):
+def test_a_crowd_that_needs_several_passes_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE", 8)
     chance = random.Random(1)
     letters = (chance.sample("abcdefghijklmnop", chance.randint(3, 8)) for _ in range(150))
