@@ -3,7 +3,7 @@
 The filters are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
 (WWW 2008). With all n-grams ordered from rare to frequent, two similar sets must share one among
 the first few of each, their prefixes. Sizes, the positions of that n-gram, and a summary of the
-suffixes behind it rule out most pairs that do. The rest are verified on their texts.
+suffixes behind it rule out most pairs that do. Only the rest have their texts fetched.
 
 A group of near copies has quadratically many links, of which few are needed to connect it. So equal
 sets are merged first, each set is then verified against one likely original, and only sets that
@@ -23,16 +23,18 @@ from pyspark.sql import functions as F
 
 from tapsift.functions.names import spare_name
 from tapsift.llm.arrays import FOLD_CASE, Words, distinct, list_array, portions, run_hashes
-from tapsift.llm.frames import HOT_KEY_SAMPLE, among, screen, with_leader
+from tapsift.llm.frames import HOT_KEY_SAMPLE, among, screen, with_leader, without
 from tapsift.operators.components import connected_components
-from tapsift.operators.joins import lookup_join
 from tapsift.workspace import materialize
 
 # Frequencies are counted in a hashed table of fixed size. A collision can only misplace an n-gram
 # in the order, which costs time and never a link.
 _COUNTERS, _COUNTER_BLOCKS = 1 << 22, 256
 _LEVEL_BITS, _LENGTH_BITS = 5, 6
-_PARITY_WORDS = 8
+
+# A set is summarised by the parity of its count in each of some hash ranges: at least two ranges
+# per n-gram, which for the suffix of a posting are folded into this many 64-bit words.
+_SUFFIX_WORDS = 8
 
 # The sets under one n-gram are compared in tiles of about this many by this many.
 TILE = 1024
@@ -74,7 +76,7 @@ class _Similarity:
     def suffixes_may_link(self, a: Column, b: Column) -> Column:
         """The suffix filter: where two suffixes differ in a hash range, an n-gram is unshared."""
         sizes = a["size"].cast("long") + b["size"]
-        differing = (a["suffix"][k].bitwiseXOR(b["suffix"][k]) for k in range(_PARITY_WORDS))
+        differing = (a["suffix"][k].bitwiseXOR(b["suffix"][k]) for k in range(_SUFFIX_WORDS))
         unshared = sum(map(F.bit_count, differing), a["position"] + b["position"])
         return self.reached(F.shiftright(sizes - unshared, 1), sizes)
 
@@ -103,7 +105,7 @@ def similar_groups(docs: DataFrame, min_percent: int = 80, width: int = 5) -> Da
     sample = _postings(sets.sample(HOT_KEY_SAMPLE, seed=0))
     shared = with_leader(_postings(sets), "ngram", rank, sample)
     tried = materialize(_likely_originals(shared, similarity))
-    groups = _connect(copy_links.union(_verify(tried, texts, similarity)))
+    groups = _connect(copy_links.union(_verify(tried, sets, texts, similarity)))
 
     for quota in (16**step for step in count(1)):
         contested = materialize(_contested_postings(shared, groups))
@@ -114,9 +116,9 @@ def similar_groups(docs: DataFrame, min_percent: int = 80, width: int = 5) -> Da
         is_last = mean_outsiders <= TILE or quota >= widest
         postings = materialize(_with_suffixes(contested, sets))
         found = _candidates(postings, similarity, None if is_last else quota)
-        pairs = materialize(found.join(tried, ["one", "other"], "left_anti"))
+        pairs = materialize(found.join(tried, ["low", "high"], "left_anti"))
         tried = tried.union(pairs)
-        links = pairs if pairs.isEmpty() else materialize(_verify(pairs, texts, similarity))
+        links = pairs if pairs.isEmpty() else materialize(_verify(pairs, sets, texts, similarity))
         if not links.isEmpty():
             groups = _connect(links.union(groups))
         if is_last:
@@ -141,17 +143,17 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = 80, width: int = 5)
         .count()
         .where(~is_first | (is_first & (F.col("count") > 1)))
     )
-    likely, untouched = screen(docs, affected, F.col("doc_id"))
+    unaffected, repeated = without(docs, affected), affected.where(is_first)
+    if repeated.isEmpty():
+        return unaffected
     row = spare_name("row", docs)
-    once = (
-        among(docs, affected.where(is_first))
+    return unaffected.unionByName(
+        among(docs, repeated)
         .withColumn(row, F.struct("*"))
         .groupBy("doc_id")
         .agg(F.min_by(row, F.to_json(row)).alias(row))
         .select(f"{row}.*")
     )
-    unaffected = likely.join(affected.select("doc_id"), "doc_id", "left_anti")
-    return untouched.unionByName(unaffected).unionByName(once)
 
 
 def _ngram_ids(hashes: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
@@ -191,8 +193,12 @@ def _frequency_levels(texts: DataFrame, similarity: _Similarity) -> np.ndarray:
     return np.frexp(excess)[1].clip(0, (1 << _LEVEL_BITS) - 1).astype(np.uint8)
 
 
-def _parity_ranges(ngrams: np.ndarray) -> np.ndarray:
-    return (ngrams >> 20 & (64 * _PARITY_WORDS - 1)).astype(np.intp)
+def _hash_ranges(ngrams: np.ndarray, ranges: int) -> np.ndarray:
+    return (ngrams >> 16 & (ranges - 1)).astype(np.intp)
+
+
+def _folded(parity: bytes, n_words: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(np.frombuffer(parity, np.uint64).reshape(-1, n_words))
 
 
 def _describe(texts: DataFrame, similarity: _Similarity, levels: Broadcast) -> DataFrame:
@@ -204,7 +210,8 @@ def _describe(texts: DataFrame, similarity: _Similarity, levels: Broadcast) -> D
         for ngrams in similarity.sets(batch):
             level = levels.value[ngrams & (_COUNTERS - 1)].astype(np.uint64)
             ranked = np.sort(level << (63 - _LEVEL_BITS) | ngrams >> (_LEVEL_BITS + 1))
-            in_ranges = np.bincount(_parity_ranges(ranked), minlength=64 * _PARITY_WORDS)
+            ranges = max(64 * _SUFFIX_WORDS, 2 << len(ngrams).bit_length())
+            in_ranges = np.bincount(_hash_ranges(ranked, ranges), minlength=ranges)
             sizes.append(len(ngrams))
             fingerprints.append(hashlib.blake2b(ngrams, digest_size=16).digest())
             prefixes.append(ranked[: similarity.prefix_length(len(ngrams))].copy())
@@ -246,8 +253,9 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("one"), F.greatest(one, other).alias("other")
-    return rows.select(*ends).distinct()
+    """Each pair once. Its ends keep their sides, so that only ``other`` can be a hot key."""
+    ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
+    return rows.groupBy(*ends).agg(F.min(one).alias("one"), F.max(other).alias("other"))
 
 
 def _likely_originals(shared: DataFrame, similarity: _Similarity) -> DataFrame:
@@ -270,13 +278,14 @@ def _contested_postings(shared: DataFrame, groups: DataFrame) -> DataFrame:
     ``members`` counts an n-gram's sets, and ``outsiders`` those outside its ``largest`` group. Of
     several n-grams with the same sets, as a shared passage has, the first stands for all.
     """
+    # Both joins here are with tables that grow with the corpus, so neither is ever broadcast.
     labelled = materialize(
         shared.select("ngram", "set_id", "doc_id", "position")
-        .join(groups, "doc_id", "left")
-        .select("ngram", "set_id", "position", F.coalesce("component", "doc_id").alias("component"))
+        .join(groups.hint("merge"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
     )
     summary = F.struct("ngram", "members", "outsiders", "largest")
-    contested = (
+    contested = materialize(
         labelled.groupBy("ngram", "component")
         .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("roster"))
         .groupBy("ngram")
@@ -291,31 +300,32 @@ def _contested_postings(shared: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.min(summary).alias("first"))
         .select("first.*")
     )
-    return labelled.join(materialize(contested), "ngram")
+    return screen(labelled, contested, F.col("ngram"))[0].join(contested.hint("merge"), "ngram")
 
 
 def _with_suffixes(postings: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add to each posting its set's ``doc_id`` and ``size``, and the parities of its ``suffix``."""
+    """Add to each posting its set's ``size``, and the parities of its ``suffix``."""
 
     @F.arrow_udf("array<long>")
     def suffixes(prefixes: pa.Array, parities: pa.Array, positions: pa.Array) -> pa.Array:
         rows = []
         for prefix, parity, wanted in zip(prefixes, parities, positions, strict=True):
-            ranges = _parity_ranges(prefix.values.to_numpy())
-            flips = np.zeros((len(ranges), 8 * _PARITY_WORDS), np.uint8)
+            ranges = _hash_ranges(prefix.values.to_numpy(), 64 * _SUFFIX_WORDS)
+            flips = np.zeros((len(ranges), 8 * _SUFFIX_WORDS), np.uint8)
             flips[np.arange(len(ranges)), ranges // 8] = 128 >> ranges % 8
-            passed = np.bitwise_xor.accumulate(flips.view(np.int64))[wanted.values.to_numpy()]
-            rows.append((passed ^ np.frombuffer(parity.as_py(), np.int64)).ravel())
+            passed = np.bitwise_xor.accumulate(flips.view(np.uint64))[wanted.values.to_numpy()]
+            rows.append((passed ^ _folded(parity.as_py(), _SUFFIX_WORDS)).ravel())
         return list_array(rows, np.int64)
 
-    own_words = F.slice("suffixes", F.col("k") * _PARITY_WORDS + 1, _PARITY_WORDS)
+    posting = F.struct(*postings.drop("set_id", "doc_id").columns)
+    own_words = F.slice("suffixes", F.col("k") * _SUFFIX_WORDS + 1, _SUFFIX_WORDS)
     return (
         postings.groupBy("set_id")
-        .agg(F.collect_list(F.struct("*")).alias("postings"))
-        .join(screen(sets, postings, F.col("set_id"))[0], "set_id")
+        .agg(F.collect_list(posting).alias("postings"))
+        .join(screen(sets, postings, F.col("doc_id"))[0], "set_id")
         .withColumn("suffixes", suffixes("prefix", "parity", "postings.position"))
-        .select("doc_id", "size", "suffixes", F.posexplode("postings").alias("k", "posting"))
-        .select("doc_id", "size", "posting.*", own_words.alias("suffix"))
+        .select("*", F.posexplode("postings").alias("k", "posting"))
+        .select("set_id", "doc_id", "size", "posting.*", own_words.alias("suffix"))
     )
 
 
@@ -354,8 +364,18 @@ def _candidates(postings: DataFrame, similarity: _Similarity, quota: int | None)
     return _pairs(joined, "a.doc_id", "b.doc_id")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
+def _verify(
+    pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: _Similarity
+) -> DataFrame:
+    """The pairs that pass the parity filter on their whole sets, and then reach the threshold."""
+
+    @F.arrow_udf("long")
+    def differing(ones: pa.Array, others: pa.Array) -> pa.Array:
+        def count_bits(a: bytes, b: bytes) -> int:
+            n_words = min(len(a), len(b)) // 8
+            return np.bitwise_count(_folded(a, n_words) ^ _folded(b, n_words)).sum()
+
+        return pa.array(list(map(count_bits, ones.to_pylist(), others.to_pylist())), pa.int64())
 
     @F.arrow_udf("boolean")
     def is_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -365,11 +385,24 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: _Similarity) -> Data
         ]
         return pa.array(verdicts, pa.bool_())
 
-    wanted = pairs.select(F.explode(F.array("one", "other")).alias("doc_id"))
-    needed = materialize(screen(texts, wanted, F.col("doc_id"))[0].distinct())
-    half = lookup_join(pairs, needed.toDF("one", "one_text"), ["one"])
-    whole = half.join(needed.toDF("other", "other_text"), "other")
-    return whole.where(is_linked("one_text", "other_text")).select("one", "other")
+    sizes = F.col("a.size").cast("long") + F.col("b.size")
+    best_overlap = F.shiftright(sizes - differing("a.parity", "b.parity"), 1)
+    summarised = _with_both(pairs, sets, F.struct("size", "parity"))
+    plausible = summarised.where(similarity.reached(best_overlap, sizes)).select("one", "other")
+    fetched = _with_both(materialize(plausible), texts, F.col("text"))
+    return fetched.where(is_linked("a", "b")).select("one", "other")
+
+
+def _with_both(pairs: DataFrame, table: DataFrame, value: Column) -> DataFrame:
+    """Add, as ``a`` and ``b``, each distinct ``value`` that ``table`` has for either end."""
+
+    def wanted(end: str, name: str) -> DataFrame:
+        likely = screen(table, pairs.select(F.col(end).alias("doc_id")), F.col("doc_id"))[0]
+        return likely.select(F.col("doc_id").alias(end), value.alias(name))
+
+    ones = wanted("one", "a").groupBy("one").agg(F.collect_set("a").alias("a"))
+    half = pairs.select("one", "other").join(ones, "one").withColumn("a", F.explode("a"))
+    return half.join(wanted("other", "b").distinct(), "other")
 
 
 def _connect(links: DataFrame) -> DataFrame:
