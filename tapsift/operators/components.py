@@ -21,10 +21,10 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     """
     ends = (one_end, other_end)
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(oriented.where(F.col("high") != F.col("low")).distinct())
+    links = materialize(oriented.where(F.col("high") != F.col("low")).distinct(), within=edges)
     steps = cycle((_small_star, _large_star))
     while not _are_stars(links):
-        links = materialize(next(steps)(links).distinct())
+        links = materialize(next(steps)(links).distinct(), within=links)
 
     nodes = edges.select(F.explode(F.array(*ends)).alias("high")).distinct()
     return nodes.join(links, "high", "left").select(
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+    return materialize(links.groupBy("high").agg(F.min("low").alias("lowest")), within=links)
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -7,18 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.functions.names import spare_name
-from tapsift.workspace import materialize
+from tapsift.workspace import estimated_bytes, materialize
 
 _HOT_KEY_SHARE = 0.002
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size is Spark's estimate, which for a stored table starts from the size of its files.
-    """
+    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def lookup_join(

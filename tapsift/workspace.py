@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tapsift.filesystem import TemporaryFolder
 from tapsift.session import is_single_process
 
+_BYTES_PER_TASK = 16 << 20
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 _local_roots: list[str] = []
@@ -66,11 +68,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into an intermediate table and return a scan of that table."""
+def materialize(df: DataFrame, within: DataFrame | None = None) -> DataFrame:
+    """Compute ``df`` once into an intermediate table and return a scan of that table.
+
+    ``within`` names a stored table that the result will hardly outgrow. It is then written by no
+    more tasks than that size needs, instead of as one tiny file per shuffle partition.
+    """
+    if within is not None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        df = df.coalesce(min(max(cores, estimated_bytes(within) // _BYTES_PER_TASK), 1 << 30))
     return store(df, scratch_path(df.sparkSession))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size, which for a stored table starts from the size of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet table at ``path`` and return a scan of it."""
     df.write.parquet(path)
