@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tapsift.llm import queries, queries_sql
+from tapsift.llm.__main__ import main
 from tapsift.llm.bpe import Vocabulary
 from tapsift.llm.settings import VOCABULARY_FILE
 from tapsift.llm.tables import read_documents, read_labels
@@ -68,3 +69,11 @@ def test_each_source_of_the_mix_comes_near_its_target(spark, sample_dir):
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
     assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.03)
     assert (mix.taken <= 3 * mix["size"]).all()
+
+
+def test_the_command_line_stores_the_place_of_every_document(spark, sample_dir, tmp_path):
+    main(["shard_placement", sample_dir, str(tmp_path / "placed")])
+    placed = spark.read.parquet(str(tmp_path / "placed")).select("doc_id", "text_sha256")
+    docs = read_documents(spark, sample_dir).collect()
+    expected = [(doc.doc_id, hashlib.sha256(doc.text.encode()).hexdigest()) for doc in docs]
+    assert_rows(placed, expected)
