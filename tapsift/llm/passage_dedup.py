@@ -81,7 +81,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     Null and short texts, and rows without an id, take no part. Repeats inside one document are
     not reported, and rows that share an id count as one document. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    texts = _distinct_texts(docs)
     place, leader = F.struct("doc_id", "start", "end"), F.col("leader")
     sample = _stretches(texts.sample(HOT_KEY_SAMPLE, seed=0), search)
     led = with_leader(_stretches(texts, search), "signature", place, sample)
@@ -185,6 +185,16 @@ def _band_stretches(
     return signatures[opens[:-1]], firsts[opens[:-1]], lasts[opens[1:]]
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each id and text once. Only rows whose id is repeated are shuffled for that."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    repeated = materialize(texts.groupBy("doc_id").count().where(F.col("count") > 1))
+    if not repeated.isEmpty():
+        likely, single = screen(texts, repeated, F.col("doc_id"))
+        texts = single.union(materialize(likely.distinct()))
+    return texts.dropna()
+
+
 def _stretches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,7 +256,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> D
         return F.transform("spans", with_excerpt)
 
     involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    needed = materialize(screen(texts, involved, F.col("doc_id"))[0].distinct())
+    needed = materialize(screen(texts, involved, F.col("doc_id"))[0])
     spans = F.collect_list(F.struct(*_RANGES, "source_id")).alias("spans")
     by_source = candidates.groupBy("doc_id", "source_id").agg(spans)
     # A stretch that its own document leads has nothing to match, but must still be fingerprinted.
