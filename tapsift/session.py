@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-Every job also runs on a session that the caller built: none depends on the session's time zone
-or changes its settings.
+Every traffic job also runs on a session that the caller built: none depends on the session's time
+zone or changes its settings.
 """
 
 from collections.abc import Mapping
