@@ -104,23 +104,23 @@ def similar_groups(docs: DataFrame, min_percent: int = 80, width: int = 5) -> Da
     rank = F.struct((-F.col("copies")).alias("rarity"), "position", "doc_id", "size")
     sample = _postings(sets.sample(HOT_KEY_SAMPLE, seed=0))
     shared = with_leader(_postings(sets), "ngram", rank, sample)
-    tried = materialize(_likely_originals(shared, similarity))
-    groups = _connect(copy_links.union(_verify(tried, sets, texts, similarity)))
+    tried = materialize(_likely_originals(shared, similarity), within=described)
+    groups = _connect(copy_links.union(_verify(tried, sets, texts, similarity)), described)
 
     for quota in (16**step for step in count(1)):
-        contested = materialize(_contested_postings(shared, groups))
+        contested = _contested_postings(shared, groups, described)
         mean_outsiders, widest = contested.agg(F.avg("outsiders"), F.max("members")).first()
         if widest is None:
             break
         # While a full join would be far from linear, a sample of partners merges groups first.
         is_last = mean_outsiders <= TILE or quota >= widest
-        postings = materialize(_with_suffixes(contested, sets))
+        postings = materialize(_with_suffixes(contested, sets), within=described)
         found = _candidates(postings, similarity, None if is_last else quota)
-        pairs = materialize(found.join(tried, ["low", "high"], "left_anti"))
+        pairs = materialize(found.join(tried, ["low", "high"], "left_anti"), within=described)
         tried = tried.union(pairs)
-        links = pairs if pairs.isEmpty() else materialize(_verify(pairs, sets, texts, similarity))
+        links = materialize(_verify(pairs, sets, texts, similarity), within=described)
         if not links.isEmpty():
-            groups = _connect(links.union(groups))
+            groups = _connect(links.union(groups), described)
         if is_last:
             break
 
@@ -233,14 +233,16 @@ def _describe(texts: DataFrame, similarity: _Similarity, levels: Broadcast) -> D
 def _merge_equal_sets(described: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per distinct set with its number of ``copies``, and links from the copies to it."""
     usable = described.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    repeated = materialize(usable.groupBy("fingerprint").count().where(F.col("count") > 1))
+    counted = usable.groupBy("fingerprint").count()
+    repeated = materialize(counted.where(F.col("count") > 1), within=described)
     likely, single = screen(usable, repeated, F.xxhash64("fingerprint"))
     merged = materialize(
         likely.groupBy("fingerprint").agg(
             F.count("*").alias("copies"),
             *(F.min(name).alias(name) for name in ("set_id", "doc_id")),
             *(F.first(name).alias(name) for name in ("size", "prefix", "parity")),
-        )
+        ),
+        within=described,
     )
     originals = merged.select("fingerprint", F.col("doc_id").alias("one"))
     links = likely.join(originals, "fingerprint").select("one", F.col("doc_id").alias("other"))
@@ -272,7 +274,7 @@ def _likely_originals(shared: DataFrame, similarity: _Similarity) -> DataFrame:
     return _pairs(best, "doc_id", "original")
 
 
-def _contested_postings(shared: DataFrame, groups: DataFrame) -> DataFrame:
+def _contested_postings(shared: DataFrame, groups: DataFrame, described: DataFrame) -> DataFrame:
     """The postings of n-grams whose sets are not yet all in one group.
 
     ``members`` counts an n-gram's sets, and ``outsiders`` those outside its ``largest`` group. Of
@@ -282,7 +284,8 @@ def _contested_postings(shared: DataFrame, groups: DataFrame) -> DataFrame:
     labelled = materialize(
         shared.select("ngram", "set_id", "doc_id", "position")
         .join(groups.hint("merge"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
+        .withColumn("component", F.coalesce("component", "doc_id")),
+        within=described,
     )
     summary = F.struct("ngram", "members", "outsiders", "largest")
     contested = materialize(
@@ -298,9 +301,11 @@ def _contested_postings(shared: DataFrame, groups: DataFrame) -> DataFrame:
         .where(F.col("outsiders") > 0)
         .groupBy("roster", "members")
         .agg(F.min(summary).alias("first"))
-        .select("first.*")
+        .select("first.*"),
+        within=labelled,
     )
-    return screen(labelled, contested, F.col("ngram"))[0].join(contested.hint("merge"), "ngram")
+    likely = screen(labelled, contested, F.col("ngram"))[0]
+    return materialize(likely.join(contested.hint("merge"), "ngram"), within=labelled)
 
 
 def _with_suffixes(postings: DataFrame, sets: DataFrame) -> DataFrame:
@@ -389,7 +394,7 @@ def _verify(
     best_overlap = F.shiftright(sizes - differing("a.parity", "b.parity"), 1)
     summarised = _with_both(pairs, sets, F.struct("size", "parity"))
     plausible = summarised.where(similarity.reached(best_overlap, sizes)).select("one", "other")
-    fetched = _with_both(materialize(plausible), texts, F.col("text"))
+    fetched = _with_both(materialize(plausible, within=pairs), texts, F.col("text"))
     return fetched.where(is_linked("a", "b")).select("one", "other")
 
 
@@ -405,6 +410,6 @@ def _with_both(pairs: DataFrame, table: DataFrame, value: Column) -> DataFrame:
     return half.join(wanted("other", "b").distinct(), "other")
 
 
-def _connect(links: DataFrame) -> DataFrame:
-    groups = connected_components(materialize(links), "one", "other")
-    return materialize(groups.withColumnRenamed("node", "doc_id"))
+def _connect(links: DataFrame, described: DataFrame) -> DataFrame:
+    groups = connected_components(materialize(links, within=described), "one", "other")
+    return materialize(groups.withColumnRenamed("node", "doc_id"), within=described)
