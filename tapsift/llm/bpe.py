@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.llm.arrays import list_array, portions
+from tapsift.llm.memory import release_freed_memory, use_small_batches
 
 # The pre-tokens of the 50,000-token byte-level vocabularies: contractions, letters, digits, other
 # marks, and white space.
@@ -30,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary is broadcast, so its size is bounded.
 MAX_VOCABULARY_BYTES = 1 << 26
 
-_BYTES_AT_ONCE, _REMEMBERED_IDS, _ROWS_DECODED_AT_ONCE = 12 << 20, 2 << 20, 256
+_BYTES_AT_ONCE, _REMEMBERED_IDS, _ROWS_DECODED_AT_ONCE = 4 << 20, 2 << 20, 256
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -75,8 +76,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tables = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, *vocabulary.pairs()))
     pattern = vocabulary.pattern
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split, known = regex.compile(pattern).findall, None
         for texts in (batch[own] for batch in batches for own in portions(batch, _BYTES_AT_ONCE)):
             # Each distinct pre-token is numbered and merged once, as far as memory allows.
@@ -90,6 +90,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             known = pa.concat_arrays([known, merge(new, *tables.value)])
             yield list_array([known.take(own).flatten().to_numpy() for own in by_text], np.int32)
 
+    @F.arrow_udf("array<int>")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from encoded(batches)
+        release_freed_memory()
+
+    use_small_batches(docs.sparkSession)
     # Otherwise the optimizer would encode again for every use of the column.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()("text"))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tapsift.functions.names import spare_name
 from tapsift.llm.arrays import FOLD_CASE, Words, distinct, list_array, portions, run_hashes
 from tapsift.llm.frames import HOT_KEY_SAMPLE, among, screen, with_leader, without
+from tapsift.llm.memory import use_small_batches
 from tapsift.operators.components import connected_components
 from tapsift.workspace import materialize
 
@@ -95,6 +96,7 @@ def similar_groups(docs: DataFrame, min_percent: int = 80, width: int = 5) -> Da
     """
     if not 0 < min_percent <= 100 or width < 1:
         raise ValueError("min_percent must be from 1 to 100, and width at least 1")
+    use_small_batches(docs.sparkSession)
     similarity = _Similarity(min_percent, width)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(texts, similarity))

@@ -25,6 +25,7 @@ from tapsift.functions.names import spare_name
 from tapsift.llm.arrays import FOLD_CASE, GOLDEN, Words, distinct, mix, portions, run_hashes
 from tapsift.llm.columns import let, words
 from tapsift.llm.frames import HOT_KEY_SAMPLE, annotate, screen, with_leader
+from tapsift.llm.memory import use_small_batches
 from tapsift.operators.joins import lookup_join
 from tapsift.workspace import materialize
 
@@ -81,6 +82,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     Null and short texts, and rows without an id, take no part. Repeats inside one document are
     not reported, and rows that share an id count as one document. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     texts = _distinct_texts(docs)
     place, leader = F.struct("doc_id", "start", "end"), F.col("leader")
     sample = _stretches(texts.sample(HOT_KEY_SAMPLE, seed=0), search)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tapsift.llm.arrays import Words, distinct, list_array, portions, run_hashes
 from tapsift.llm.frames import screen
 from tapsift.llm.labels import agreed_labels
+from tapsift.llm.memory import use_small_batches
 from tapsift.workspace import materialize
 
 _PROSE_MARKS = ".,;:'\"()-"
@@ -112,6 +113,7 @@ def fit_quality_model(
     """
     if n_features < 1 or bandwidth <= 0 or penalty <= 0:
         raise ValueError("n_features, bandwidth and penalty must be positive")
+    use_small_batches(docs.sparkSession)
     known = materialize(agreed_labels(labels, label))
     measured = F.arrow_udf(_statistics_column, "array<double>").asNondeterministic()
     examples = materialize(
@@ -143,6 +145,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(text_statistics(texts)))
 
+    use_small_batches(docs.sparkSession)
     # Otherwise a filter on the score would compute it a second time.
     return docs.withColumn("score", score.asNondeterministic()("text"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tapsift.llm.arrays import KEEP_CASE, Words, distinct, portions, ragged_range, run_hashes
 from tapsift.llm.labels import agreed_labels
+from tapsift.llm.memory import use_small_batches
 from tapsift.llm.recurrent import (
     PADDING,
     Network,
@@ -129,6 +130,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(texts).round(4))
 
+    use_small_batches(docs.sparkSession)
     # Otherwise a filter on the score would compute it a second time.
     return docs.withColumn("score", score.asNondeterministic()(F.make_valid_utf8("text")))
 
