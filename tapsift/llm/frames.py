@@ -35,7 +35,10 @@ def screen(rows: DataFrame, wanted: DataFrame, key: Column) -> tuple[DataFrame,
 def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in the stored table ``wanted``. Few others are shuffled."""
     ids = wanted.select("doc_id")
-    return screen(docs, ids, F.col("doc_id"))[0].join(ids, "doc_id", "left_semi")
+    likely = screen(docs, ids, F.col("doc_id"))[0]
+    if (in_range := _screened_exactly(ids)) is not None:
+        return likely.where(in_range)
+    return likely.join(ids, "doc_id", "left_semi")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapsift.llm.arrays import Words, portions
-from tapsift.llm.frames import among, annotate, total_before, with_leader
+from tapsift.llm.frames import among, annotate, total_before, with_leader, without
 from tests.llm.support import words_of
 from tests.support import assert_rows, frame
 
@@ -35,6 +35,8 @@ def test_ids_that_share_a_bit_of_the_screen_are_told_apart(spark):
     notes = frame(spark, [(7, "a"), (-5, "b"), (None, "c")], "doc_id long, note string")
     assert_rows(among(docs, notes), [(-5,), (7,), (7,)])
     assert_rows(among(docs, docs.where("doc_id > 7")), zip(ids[-2:]))
+    assert_rows(without(docs, notes), zip([None, *ids[-2:]]))
+    assert_rows(without(docs, docs.where("doc_id > 7")), zip(ids[:-2]))
     assert_rows(annotate(docs, notes), zip(ids, [None, "b", "a", "a", None, None]))
 
 
