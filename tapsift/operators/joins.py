@@ -42,8 +42,9 @@ def lookup_join(
     hot = facts.select(fingerprint.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = F.when(fingerprint.isin(hot), partitions).otherwise(1)
-    # Both sides must hash a key alike.
-    aligned = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
+    # Both sides must hash a key alike. Spark refuses a cast to a nested type that rules out nulls.
+    schema = facts.schema.toNullable()
+    aligned = lookup.withColumns({key: F.col(key).cast(schema[key].dataType) for key in on})
     lane = spare_name("lane", facts, lookup)
     spread = facts.withColumn(lane, (_salt(facts) % lanes).cast("int"))
     repeated = aligned.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))

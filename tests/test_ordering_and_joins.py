@@ -135,3 +135,10 @@ def test_a_hot_key_inside_one_file_split_reaches_several_tasks(spark, skewed, tm
 def test_a_lookup_cannot_keep_its_own_unmatched_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup_join(*skewed, ["key"], "full")
+
+
+def test_a_salted_join_takes_nested_keys_that_cannot_be_null(spark, large_scale_plans):
+    keys = {"wrapped": F.struct("id"), "listed": F.array("id")}
+    lookup = spark.range(2).withColumns(keys).withColumnRenamed("id", "found")
+    joined = lookup_join(spark.range(3).withColumns(keys), lookup, list(keys), "left")
+    assert_rows(joined.select("id", "found"), [(0, 0), (1, 1), (2, None)])
