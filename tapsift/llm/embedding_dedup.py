@@ -3,7 +3,8 @@
 Three things keep a large group of copies from costing its square. Equal vectors are merged and
 carry a weight. Vectors within half the linking angle of one pivot form a ball, whose members are
 all linked by the triangle inequality and are only counted. Whatever else shares a filter is
-compared tile by tile, and a tile gives back one row per vector rather than one per pair.
+compared tile by tile, and a tile gives back one row per vector rather than one per pair. Such a
+group also makes one vector, filter, pivot, ball and component hot, so joins on these are salted.
 """
 
 import math
@@ -76,12 +77,12 @@ def link_embeddings(
         .join(counts, "node", "left")
     )
     names = materialize(linked.groupBy("component").agg(F.min("lowest").alias("component_id")))
-    named = linked.join(names, "component").select("node", "links", "component_id")
+    named = lookup_join(linked, names, ["component"]).select("node", "links", "component_id")
     results = points.join(named, "node", "left")
 
     component_id = F.coalesce("component_id", "lowest", "vec_id")
     n_links = F.coalesce(F.col("weight") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
-    return rows.join(results, ["scope", "vector"], "left").select(
+    return lookup_join(rows, results, ["scope", "vector"], "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component_id.alias("component_id"),
@@ -136,8 +137,8 @@ def _shared_filters(points: DataFrame, filters: CapFilters) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("pivot"))
         .where(F.col("size") > 1)
     )
-    return (
-        postings.join(buckets, "bucket")
+    return materialize(
+        lookup_join(postings, buckets, ["bucket"])
         .groupBy("node")
         .agg(
             F.collect_list("bucket").alias("buckets"),
@@ -149,7 +150,7 @@ def _shared_filters(points: DataFrame, filters: CapFilters) -> DataFrame:
 def _with_balls(shared: DataFrame, points: DataFrame, min_cosine: float) -> DataFrame:
     """Add ``ball``: the pivot if it is near enough, or else a negative number of the row's own."""
     own = shared.join(points.select("node", "weight", _unit().alias("unit")), "node")
-    paired = own.join(points.select(F.col("node").alias("pivot"), "vector"), "pivot")
+    paired = lookup_join(own, points.select(F.col("node").alias("pivot"), "vector"), ["pivot"])
     is_near = _dot(F.col("unit"), _unit()) >= math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     ball = F.when(is_near, F.col("pivot")).otherwise(-1 - F.col("node"))
     return paired.select("node", "weight", "unit", "buckets", ball.alias("ball"))
@@ -159,7 +160,8 @@ def _links_inside_balls(members: DataFrame) -> DataFrame:
     inside = members.where(F.col("ball") >= 0)
     totals = materialize(inside.groupBy("ball").agg(F.sum("weight").alias("total")))
     links = (F.col("total") - F.col("weight")).alias("links")
-    return inside.join(totals, "ball").select("node", F.col("ball").alias("neighbour"), links)
+    counted = lookup_join(inside, totals, ["ball"])
+    return counted.select("node", F.col("ball").alias("neighbour"), links)
 
 
 def _tile_pairs(members: DataFrame) -> DataFrame:

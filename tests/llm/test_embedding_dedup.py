@@ -73,5 +73,14 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_rows(link_embeddings(embeddings(spark, rows + alike)), expected)
 
 
+def test_copies_of_one_vector_reach_several_tasks(spark, large_scale_plans):
+    zero = F.when(F.col("id") % 2 == 0, 0.0).otherwise(-0.0)
+    columns = {"vec_id": F.col("id"), "embedding": F.array(F.lit(1.0), zero), "label": F.lit(0)}
+    linked = link_embeddings(spark.range(600, numPartitions=10).withColumns(columns))
+    rows = linked.withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:-1] for row in rows], [(n, 599, 0, n == 0) for n in range(600)])
+    assert len({row.task for row in rows}) > 1
+
+
 def test_an_empty_table(spark):
     assert link_embeddings(embeddings(spark, [])).collect() == []
