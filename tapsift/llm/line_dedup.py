@@ -40,7 +40,11 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: Column | str, max_ratio: float = 0.02, min_pages: int = 3
+    pages: DataFrame,
+    host: Column | str,
+    max_ratio: float = 0.02,
+    min_pages: int = 3,
+    spare_whole_pages: bool = False,
 ) -> DataFrame:
     """Remove each site's boilerplate lines from ``text``, and add ``n_lines_removed``.
 
@@ -50,6 +54,10 @@ def drop_boilerplate(
     each count, but a line counts once per page. All rows are returned: a null text stays null,
     and a page of nothing but boilerplate becomes empty.
 
+    That is also the fate of every copy of a page that a site repeats often enough. With
+    ``spare_whole_pages``, a page that would lose all its words is left as it is, so that a later
+    dedup of documents can keep one of the copies.
+
     A site's list of boilerplate cannot be longer than its mean page, in lines, divided by
     ``max_ratio``, however many pages it has. It is searched by bisection, so very long pages
     cost no more per line than short ones.
@@ -65,10 +73,13 @@ def drop_boilerplate(
         is_unlisted = let(_line_key(line), lambda key: last_at_most(F.col(listed), key) != key)
         return F.col(listed).isNull() | is_unlisted
 
+    rest = F.filter(_lines(), stays)
+    if spare_whole_pages:
+        rest = let(rest, lambda own: F.when(F.exists(own, _has_word), own).otherwise(_lines()))
     removed = F.coalesce(F.array_size(_lines()) - F.array_size(kept), F.lit(0)).cast("long")
     return (
         lookup_join(pages.withColumn(site, _site_key(host)), lists, [site], "left")
-        .withColumn(kept, F.filter(_lines(), stays))
+        .withColumn(kept, rest)
         .withColumns({"text": F.array_join(kept, "\n"), "n_lines_removed": removed})
         .drop(site, listed, kept)
     )
