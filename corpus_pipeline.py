@@ -31,9 +31,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and bring ``n_chars`` of edited texts up to date."""
+    """Remove each source's boilerplate lines, and bring ``n_chars`` of edited texts up to date.
+
+    Documents that repeat as a whole are left to the next stage, which keeps one of them.
+    """
     n_chars = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    cleaned = drop_boilerplate(docs, host="source")
+    cleaned = drop_boilerplate(docs, host="source", spare_whole_pages=True)
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
