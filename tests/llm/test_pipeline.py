@@ -11,6 +11,7 @@ from tapsift.llm.settings import VOCABULARY_FILE
 from tapsift.llm.tables import DOCUMENT_COLUMNS, read_documents, read_labels
 from tapsift.workspace import materialize
 from tests.llm.support import documents
+from tests.support import assert_rows
 
 
 def test_every_stage_takes_effect_on_all_that_the_one_before_kept(spark, sample_dir, monkeypatch):
@@ -29,7 +30,7 @@ def test_every_stage_takes_effect_on_all_that_the_one_before_kept(spark, sample_
     assert (labels.doc_id.isin(good.doc_id) == labels.quality).mean() > 0.98
     assert sorted(stripped.doc_id) == sorted(good.doc_id)
     assert stripped.n_chars.sum() == stripped.text.str.len().sum() < good.n_chars.sum()
-    assert unique[unique.text != ""].text.is_unique and not stripped.text.is_unique
+    assert unique.text.is_unique and not stripped.text.is_unique
     assert set(mixed.doc_id) < set(unique.doc_id) < set(stripped.doc_id)
     assert 1 < mixed.doc_id.value_counts().max() <= 3
     decoded = decode(encoded, Vocabulary.read(VOCABULARY_FILE)).collect()
@@ -37,6 +38,15 @@ def test_every_stage_takes_effect_on_all_that_the_one_before_kept(spark, sample_
     assert texts == Counter(zip(mixed.doc_id, mixed.text))
 
 
+def test_copies_keep_their_text_until_one_of_them_is_chosen(spark, sample_dir):
+    rows = enumerate(["menu\nown", *["one story\ntold thrice"] * 3, "menu\nmine", "yours\nmenu"])
+    docs = documents(spark, rows).withColumns({"lang": F.lit("en"), "n_chars": F.length("text")})
+    stripped = materialize(corpus_pipeline.strip_boilerplate(spark, docs, sample_dir))
+    unique = corpus_pipeline.keep_one_of_each_group(spark, stripped, sample_dir)
+    expected = [(0, "own"), (1, "one story\ntold thrice"), (4, "mine"), (5, "yours")]
+    assert_rows(unique.select("doc_id", "text"), expected)
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
