@@ -8,9 +8,10 @@ their min-hash. Joining the intervals of several hash functions gives stretches
 that share a whole band of min-hashes. Stretches with equal bands are candidates, and are verified
 by the Jaccard similarity of their shingles.
 
-Each stretch is compared only with the first one that has its band, so a passage in a million
-documents makes a million candidates and not their square. Where that first one turns out to be
-unrelated, exact fingerprints take over, so it cannot hide a verbatim repeat among the others.
+Each stretch is first compared with its leader, the earliest one that has its band, so a million
+copies of a page make a million candidates and not their square. A leader may be unrelated, though.
+So a follower that still has words left is also compared with all earlier followers, in tiles, and
+exact fingerprints find the verbatim runs among them.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tapsift.functions.names import spare_name
 from tapsift.llm.arrays import FOLD_CASE, GOLDEN, Words, distinct, mix, portions, run_hashes
 from tapsift.llm.columns import let, words
+from tapsift.llm.excerpts import ExcerptIndex
 from tapsift.llm.frames import HOT_KEY_SAMPLE, annotate, screen, with_leader
 from tapsift.llm.memory import use_small_batches
 from tapsift.operators.joins import lookup_join
@@ -34,11 +36,20 @@ _PASSAGE = pa.struct(
     [*((name, pa.int32()) for name in _RANGES), ("source_id", pa.int64()), ("similarity", "f8")]
 )
 _RUN = pa.struct([("signature", pa.int64()), ("starts", pa.list_(pa.int32()))])
+_FOLLOWER = pa.struct(
+    [("group", "i8"), ("start", "i4"), ("end", "i4"), ("excerpt", "binary"), ("kept", "binary")]
+)
+_PASSAGE_COLUMNS = (
+    "start int, end int, source_start int, source_end int, source_id long, similarity double"
+)
 _VERDICT = (
-    "passages array<struct<start int, end int, source_start int, source_end int, source_id long, "
-    "similarity double>>, unsettled array<struct<signature long, starts array<int>>>"
+    f"passages array<struct<{_PASSAGE_COLUMNS}>>, "
+    "unsettled array<struct<signature long, starts array<int>>>, "
+    "followers array<struct<group long, start int, end int, excerpt binary, kept binary>>"
 )
 
+_TILE_WORDS = 1 << 18
+
 # Multiplying by this scatters positions, and by its inverse restores them.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 1 << 32)
@@ -88,7 +99,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     sample = _stretches(texts.sample(HOT_KEY_SAMPLE, seed=0), search)
     led = with_leader(_stretches(texts, search), "signature", place, sample)
     candidates = materialize(_merge_overlaps(led.where(place != leader), "doc_id"))
-    verdicts = materialize(_verify(candidates, texts, search))
+    verdicts = materialize(_verify(_with_context(candidates, search), texts, search))
 
     runs = (
         verdicts.select("doc_id", "text_hash", F.inline("unsettled"))
@@ -102,7 +113,17 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
         .withColumn("end", F.col("start") + search.min_words)
     )
     exact = _merge_overlaps(verbatim, "doc_id", "text_hash").withColumn("similarity", F.lit(1.0))
-    return verdicts.select("doc_id", "text_hash", F.inline("passages")).unionByName(exact)
+    followers = verdicts.select("doc_id", "text_hash", F.inline("followers"))
+    source = F.struct("source_id", "source_start", "source_end", "similarity")
+    return (
+        verdicts.select("doc_id", "text_hash", F.inline("passages"))
+        .unionByName(exact)
+        .unionByName(_compare_followers(followers, search))
+        .groupBy("doc_id", "text_hash", "start", "end")
+        .agg(F.min(source).alias("source"))
+        .select("*", "source.*")
+        .select("doc_id", "text_hash", *_PASSAGE.names)
+    )
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -218,14 +239,21 @@ def _stretches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return texts.mapInArrow(find, "signature long, doc_id long, start int, end int")
 
 
-def _merge_overlaps(led: DataFrame, *by: str) -> DataFrame:
-    """Merge a document's overlapping stretches that are led by the same source."""
-    in_order = Window.partitionBy(*by, "source_id").orderBy("start", "end")
+def _with_islands(ranges: DataFrame, *by: str) -> DataFrame:
+    """Give the ranges that overlap, directly or through others, the same ``island`` number."""
+    in_order = Window.partitionBy(*by).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        led.withColumn("source_id", F.col("leader.doc_id"))
-        .withColumn("opens", F.when(F.col("start") < reach, 0).otherwise(1))
+        ranges.withColumn("opens", F.when(F.col("start") < reach, 0).otherwise(1))
         .withColumn("island", F.sum("opens").over(in_order))
+        .drop("opens")
+    )
+
+
+def _merge_overlaps(led: DataFrame, *by: str) -> DataFrame:
+    """Merge a document's overlapping stretches that are led by the same source."""
+    return (
+        _with_islands(led.withColumn("source_id", F.col("leader.doc_id")), *by, "source_id")
         .groupBy(*by, "source_id", "island")
         .agg(
             F.min("start").alias("start"),
@@ -237,12 +265,37 @@ def _merge_overlaps(led: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def _with_context(candidates: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the ``group`` in which a candidate meets other followers, and its range for that.
+
+    Candidates whose source ranges overlap form a group, so a group holds whole buckets. Where the
+    leader changes in the middle of a passage, the ranges reach into the neighbouring stretches.
+    """
+    source, own = ["source_id", "source_start", "source_end"], ["doc_id", "start", "end"]
+    leading = candidates.select(source).distinct().toDF(*own)
+    island = Window.partitionBy("doc_id", "island")
+    ranges = materialize(
+        _with_islands(candidates.unionByName(leading, allowMissingColumns=True), "doc_id")
+        .withColumns({"first": F.min("start").over(island), "last": F.max("end").over(island)})
+        .drop("island"),
+        within=candidates,
+    )
+    leads = F.col("source_id").isNull()
+    groups = ranges.where(leads).select(*own, F.xxhash64("doc_id", "first")).toDF(*source, "group")
+    context = {
+        "context_start": F.greatest("first", F.col("start") - search.min_words),
+        "context_end": F.least("last", F.col("end") + search.min_words),
+    }
+    return lookup_join(ranges.where(~leads).withColumns(context), groups, source)
+
+
 def _verify(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Bring each text together with its candidates' source words, and judge them."""
 
     @F.arrow_udf(_VERDICT)
     def judge(own_texts: pa.Array, lists: pa.Array) -> pa.Array:
-        layout = pa.struct([("passages", pa.list_(_PASSAGE)), ("unsettled", pa.list_(_RUN))])
+        entries = {"passages": _PASSAGE, "unsettled": _RUN, "followers": _FOLLOWER}
+        layout = pa.struct([(name, pa.list_(entry)) for name, entry in entries.items()])
         verdicts = (
             pa.array([_judge(text.as_py(), own.as_py(), search)], layout)
             for text, own in zip(own_texts, lists, strict=True)
@@ -259,7 +312,8 @@ def _verify(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> D
 
     involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
     needed = materialize(screen(texts, involved, F.col("doc_id"))[0])
-    spans = F.collect_list(F.struct(*_RANGES, "source_id")).alias("spans")
+    fields = (*_RANGES, "source_id", "group", "context_start", "context_end")
+    spans = F.collect_list(F.struct(*fields)).alias("spans")
     by_source = candidates.groupBy("doc_id", "source_id").agg(spans)
     # A stretch that its own document leads has nothing to match, but must still be fingerprinted.
     foreign_text = F.when(F.col("source_id") != F.col("doc_id"), F.col("text"))
@@ -274,12 +328,13 @@ def _verify(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> D
     )
 
 
-def _judge(text: bytes, candidates: list[dict], search: PassageSearch) -> tuple[list, list]:
-    """A text's verified passages, and fingerprints of the candidate runs that they leave intact."""
+def _judge(text: bytes, candidates: list[dict], search: PassageSearch) -> tuple[list, list, list]:
+    """A text's verified passages, fingerprints of the runs left intact, and its followers."""
     found = Words.of(pa.array([text, *(own["excerpt"] for own in candidates)]), FOLD_CASE)
     tokens, tail = run_hashes(found.hashes(), search.width), search.width - 1
     (_, n_words), *excerpts = found.by_text()
     passages, removed, suspect = [], np.zeros(n_words + 1, bool), np.zeros(n_words, bool)
+    copied = []
     for candidate, (first, end) in zip(candidates, excerpts, strict=True):
         # The candidate may have been found in a longer text that has the same id.
         start, stop = candidate["start"], min(candidate["end"], n_words)
@@ -290,6 +345,18 @@ def _judge(text: bytes, candidates: list[dict], search: PassageSearch) -> tuple[
             source = (c + shift, d + shift + tail, candidate["source_id"])
             passages.append((a, b + tail, *source, similarity))
             removed[a + 1 : b + tail + 1] = True
+            if np.array_equal(tokens[a:b], tokens[c:d]):
+                copied.append((a, b + tail))
+
+    followers = []
+    for candidate in candidates:
+        start, stop = candidate["context_start"], min(candidate["context_end"], n_words)
+        # Inside a verbatim copy there is nothing to find that its source does not offer as well.
+        if stop - start >= search.min_words and not any(a <= start < stop <= b for a, b in copied):
+            excerpt = found.buffer[found.starts[start] : found.ends[stop - 1]]
+            stays = ~removed[start + 1 : stop + 1]
+            kept = stays.tobytes() if stays.any() else None
+            followers.append((candidate["group"], start, stop, excerpt, kept))
 
     before, starts = removed.cumsum(), np.flatnonzero(suspect)
     starts = starts[before[starts] == before[starts + search.min_words]]
@@ -300,7 +367,84 @@ def _judge(text: bytes, candidates: list[dict], search: PassageSearch) -> tuple[
             fingerprints = mix(fingerprints) + tokens[starts + offset]
         for fingerprint, start in zip(fingerprints.view(np.int64).tolist(), starts.tolist()):
             runs.setdefault(fingerprint, []).append(start)
-    return passages, list(runs.items())
+    return passages, list(runs.items()), followers
+
+
+def _compare_followers(followers: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages that followers repeat from earlier followers of their group.
+
+    Equal excerpts are merged. The others are dealt into tiles, and every tile of a group meets
+    every other. ``kept`` marks the words that an excerpt has left, and is null if there are none.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        layout = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64()), *_PASSAGE])
+        return pa.Table.from_struct_array(pa.array(list(_tile_passages(rows, search)), layout))
+
+    place, leader = F.struct("doc_id", "start", "end"), F.col("leader")
+    keyed = followers.withColumns(
+        {"content": F.xxhash64("group", "excerpt"), "is_open": F.col("kept").isNotNull()}
+    )
+    keys = keyed.drop("group", "excerpt", "kept")
+    equal = with_leader(keys, "content", place, keys.sample(HOT_KEY_SAMPLE, seed=0))
+    copies = materialize(equal.where(leader["doc_id"] < F.col("doc_id")), within=followers)
+    likely, others = screen(keyed, copies, F.col("doc_id"))
+    originals = others.unionByName(likely.join(copies, ["doc_id", "content"], "left_anti"))
+
+    sizes = materialize(
+        originals.groupBy("group")
+        .agg(
+            F.ceil(F.sum(F.col("end") - F.col("start")) / _TILE_WORDS).alias("tiles"),
+            F.min("doc_id").alias("earliest"),
+            F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_open"),
+        )
+        .where(F.col("earliest") < F.col("last_open"))
+        .drop("earliest"),
+        within=followers,
+    )
+    near = (
+        lookup_join(originals, sizes, ["group"])
+        .where(F.col("doc_id") <= F.col("last_open"))
+        .withColumn("tile", F.pmod(F.xxhash64(place), "tiles"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .select("doc_id", "text_hash", *_FOLLOWER.names, "tile", "low", "high")
+        .groupBy("group", "low", "high")
+        .applyInArrow(compare, f"doc_id long, text_hash long, {_PASSAGE_COLUMNS}")
+    )
+    source = {
+        "source_id": leader["doc_id"],
+        "source_start": leader["start"],
+        "source_end": leader["end"],
+        "similarity": F.lit(1.0),
+    }
+    return near.union(copies.where("is_open").withColumns(source).select(near.columns))
+
+
+def _tile_passages(rows: pa.Table, search: PassageSearch) -> Iterator[tuple]:
+    """The verified passages among the followers of one tile, or between those of two."""
+    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "start", "end", "text_hash")])
+    index = ExcerptIndex(rows, search.width, search.min_tokens, search.min_similarity)
+    ids, hashes, starts, masks = (
+        rows[name].to_pylist() for name in ("doc_id", "text_hash", "start", "kept")
+    )
+
+    def in_words(row: int, tokens: tuple[int, int]) -> tuple[int, int]:
+        shift = starts[row] - index.span(row)[0]
+        return tokens[0] + shift, tokens[1] + shift + search.width - 1
+
+    for row in index.suspects():
+        if masks[row] is None:
+            continue
+        kept = np.frombuffer(masks[row], bool).copy()
+        for own, source in index.proposals(row, kept):
+            parts = _similar_parts(index.tokens, own, index.span(source), search)
+            for part, source_part, similarity in parts:
+                start, end = in_words(row, part)
+                if (covered := kept[start - starts[row] : end - starts[row]]).any():
+                    covered[:] = False
+                    origin = (*in_words(source, source_part), ids[source])
+                    yield ids[row], hashes[row], start, end, *origin, similarity
 
 
 def _similar_parts(

@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tapsift.llm import passage_dedup
 from tapsift.llm.passage_dedup import (
     PassageSearch,
     compact_windows,
@@ -87,6 +89,49 @@ def test_earlier_fragments_cannot_hide_a_verbatim_repeat(spark):
     assert changed == dict.fromkeys(range(len(texts) - 10, len(texts)), 50)
 
 
+def replaced(words, places, mark):
+    return [f"{mark}-{at}" if at in places else word for at, word in enumerate(words)]
+
+
+@pytest.mark.parametrize("tile_words", [None, 300])
+def test_earlier_fragments_and_variants_cannot_hide_a_near_copy(spark, monkeypatch, tile_words):
+    if tile_words:
+        monkeypatch.setattr(passage_dedup, "_TILE_WORDS", tile_words, raising=False)
+    # The passages, their quotes and their altered copies are made up for the test.
+    chance = random.Random(3)
+    originals = [prose_words(chance, 80) for _ in range(12)]
+    earlier = [
+        [*prose_words(chance, 30), *own[at : at + 40], *prose_words(chance, 30)]
+        for own in originals[:6]
+        for at in [*range(0, 41, 5)] * 4
+    ]
+    earlier += [
+        replaced(own, range(n % 20, 80, 20), f"variant{n}")
+        for own in originals[6:]
+        for n in range(40)
+    ]
+    near = [replaced(own, [40], "near") for own in originals]
+    texts = [" ".join(own) for own in earlier + originals + near + near]
+    rows = deduplicate(spark, list(enumerate(texts)))
+    removed = [row.n_words_removed for row in sorted(rows, key=lambda row: row.doc_id)]
+    assert removed[len(earlier) :] == [0] * 12 + [80] * 24
+
+
+def test_a_leader_that_matches_in_part_does_not_end_the_search(spark):
+    # Made up for the test: each text is a near copy of the one before it, but not of the first.
+    chance, texts = random.Random(4), []
+    for _ in range(20):
+        first = prose_words(chance, 120)
+        second = replaced(first, [70, 90, 110], "second")
+        texts += [first, second, replaced(second, [90], "third")]
+    rows = list(enumerate(map(" ".join, texts)))
+    with_first, without_first = (
+        {row.doc_id: row.n_words_removed for row in deduplicate(spark, chosen)}
+        for chosen in (rows, [row for row in rows if row[0] % 3])
+    )
+    assert all(with_first[third] >= without_first[third] >= 90 for third in range(2, 60, 3))
+
+
 def test_nine_in_ten_passages_at_the_limit_are_found(spark):
     chance = random.Random(2)
     originals = [prose_words(chance, 52) for _ in range(100)]
