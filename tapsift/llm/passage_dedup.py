@@ -67,7 +67,7 @@ class PassageSearch:
     min_words: int = 50
     min_similarity: float = 0.8
     width: int = 5
-    bands: int = 3
+    bands: int = 4
     band_size: int = 2
 
     def __post_init__(self):

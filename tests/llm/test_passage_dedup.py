@@ -141,5 +141,17 @@ def test_nine_in_ten_passages_at_the_limit_are_found(spark):
     assert min(found) >= 100 and len(found) >= 90
 
 
+def test_the_shortest_passages_at_the_limit_are_rarely_missed(spark):
+    # The passages and their altered copies are made up for the test.
+    chance = random.Random(5)
+    originals = [prose_words(chance, 50) for _ in range(1000)]
+    altered = [[*words[:25], "other", *words[26:]] for words in originals]
+    shingles = [(runs_of(a, 5), runs_of(b, 5)) for a, b in zip(originals, altered, strict=True)]
+    assert all(len(a & b) / len(a | b) >= 0.8 for a, b in shingles)
+    texts = [" ".join([prose(chance, 60), *own, prose(chance, 60)]) for own in originals + altered]
+    found = [row.doc_id for row in deduplicate(spark, list(enumerate(texts))) if row.passages]
+    assert min(found) >= 1000 and len(found) >= 975
+
+
 def test_an_empty_table(spark):
     assert deduplicate(spark, []) == []
