@@ -33,6 +33,7 @@ REPORTED_FIELDS = {
     "entropy_dstport": "dst_port",
 }
 
+_PACKETS_PER_MERGE = 200_000
 _WINDOWS_PER_ROW = 16
 _CONSTANT_BELOW = 1e-9
 
@@ -44,13 +45,18 @@ def entropy_by_width(
 
     Entropies do not add up, but histograms do. One fine histogram is partitioned by value and by
     a period that holds whole buckets of every width, so all widths merge without further shuffles.
+
+    Each row is repeated for every width after that shuffle, so its bytes say little about the
+    memory that the merge takes. The number of merging tasks follows the number of packets instead.
     """
+    cores = packets.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(packets.count() / _PACKETS_PER_MERGE))
     start, keys = F.col("bucket_start"), ["width_seconds", "bucket_start"]
     inbound = time_buckets(inbound_packets(packets, host), math.gcd(*widths))
     every_width = (
         field_histograms(inbound, ["bucket_start"], REPORTED_FIELDS)
         .withColumn("period", slot_of(start, math.lcm(*widths)))
-        .repartition("period", *FIELD_AND_VALUE)
+        .repartition(tasks, "period", *FIELD_AND_VALUE)
         .select("period", buckets_of(start, widths), *FIELD_AND_VALUE, "n")
     )
     return reported_entropies(merge_histograms(every_width, ["period", *keys]), keys)

@@ -11,7 +11,7 @@ from tapsift.operators.directions import tag_direction
 from tapsift.operators.profiles import entropy_profile
 from tapsift.plans.detection import detect_in_packets
 from tapsift.sources.tables import read_hosts, read_packets
-from tests.support import HOST, at, frame, plan_of, settings
+from tests.support import HOST, at, frame, packet, packet_frame, plan_of, settings
 
 
 @pytest.fixture
@@ -34,6 +34,16 @@ def test_five_widths_cost_one_more_shuffle_than_one_width(packets):
     assert plan_of(entropies.entropy_by_width(packets, HOST)).count("Exchange") == 3
 
 
+def test_ten_times_the_packets_are_merged_into_widths_by_ten_times_the_tasks(spark):
+    def merging_tasks(count):
+        packets = spark.range(count).crossJoin(packet_frame(spark, [packet(0)]))
+        plan = plan_of(entropies.entropy_by_width(packets, HOST))
+        return int(re.search(r"hashpartitioning\(period.*, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    count = 1_000_000 * spark.sparkContext.defaultParallelism
+    assert merging_tasks(10 * count) == 10 * merging_tasks(count)
+
+
 def test_the_top_buckets_are_found_without_a_full_sort(packets):
     plan = plan_of(detect_in_packets(packets, HOST).top)
     assert "TakeOrderedAndProject" in plan
