@@ -6,16 +6,20 @@ the job catches up after each, so the order does not rest on the dates of files.
 
 import math
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapsift.filesystem import Folder
-from tapsift.functions.time import epoch_micros
+from tapsift.functions.time import epoch_micros, from_epoch_micros
 from tapsift.sources.feed import follow_packets
 from tapsift.sources.packet_log import follow_packet_log
 
 _FEWEST_LINES_PER_FILE, _MOST_LINES_PER_FILE = 25_000, 4_000_000
+_MOST_PACKETS_PER_FILE = 250_000
+_CONCURRENT_COPIES = 4
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -67,17 +71,42 @@ def replay_log(lines: DataFrame, path: str, batches: int) -> Replay:
 def replay_packets(packets: DataFrame, path: str, batches: int) -> Replay:
     """Divide a packet table under ``path`` into about ``batches`` deliveries, by time of arrival.
 
-    The order inside a delivery does not matter, so no packet is shuffled.
+    The order inside a delivery does not matter, so no packet is shuffled. Each delivery is copied
+    by a scan of its own, as a partitioned write would first sort all of a task's packets in memory.
+    Its files are kept short, so that the job can spread it evenly over its tasks.
     """
     spark, folder = packets.sparkSession, Folder(packets.sparkSession, path)
-    arrival, shares = epoch_micros(F.col("loaded_at")), [k / batches for k in range(1, batches + 1)]
-    ends = packets.agg(F.percentile_approx(arrival, shares, 100 * batches)).first()[0] or [0]
-    fitting = (F.when(arrival <= end, number) for number, end in enumerate(ends))
-    numbered = packets.withColumn("delivery", F.coalesce(*fitting, F.lit(batches)))
-    numbered.write.parquet(folder.child("waiting"), partitionBy="delivery")
+
+    def copy(number: int, belongs: Column) -> None:
+        writer = packets.where(belongs).write.option("maxRecordsPerFile", _MOST_PACKETS_PER_FILE)
+        writer.parquet(folder.child(f"waiting/delivery={number}"))
+
+    # In a table that is stored by time, one delivery alone would keep only a few tasks busy.
+    with ThreadPoolExecutor(_CONCURRENT_COPIES) as pool:
+        copies = [
+            pool.submit(inheritable_thread_target(spark)(copy), number, belongs)
+            for number, belongs in enumerate(_deliveries(packets, batches))
+        ]
+    for finished in copies:
+        finished.result()
     return Replay(folder, lambda feed: follow_packets(spark, feed))
 
 
+def _deliveries(packets: DataFrame, batches: int) -> list[Column]:
+    """One condition per occupied stretch of arrival time. Packets without an arrival come last."""
+    arrival, shares = F.col("loaded_at"), [k / batches for k in range(1, batches + 1)]
+    quantiles = F.percentile_approx(epoch_micros(arrival), shares, 100 * batches)
+    ends, undated = packets.agg(quantiles, F.count_if(arrival.isNull())).first()
+    conditions, remaining = [], arrival.isNotNull()
+    if ends:
+        for micros in sorted(set(ends))[:-1]:
+            end = from_epoch_micros(F.lit(micros).cast("long"))
+            conditions.append(remaining & (arrival <= end))
+            remaining = arrival > end
+        conditions.append(remaining)
+    return [*conditions, arrival.isNull()] if undated else conditions
+
+
 def _in_log_order(lines: DataFrame, parts: int | None) -> DataFrame:
     order, line = ("file_name", "line_no"), F.col("line")
     ranged = lines.repartitionByRange(parts, *order) if parts else lines.repartitionByRange(*order)
