@@ -14,6 +14,7 @@ from tests.support import packet, packet_frame, packet_table, plan_of
 LIVE_QUERIES = [
     streams.stream_anomaly_scores,
     streams.stream_entropy_profile,
+    streams.stream_host_alerts,
 ]
 
 
