@@ -15,6 +15,7 @@ LIVE_QUERIES = [
     streams.stream_anomaly_scores,
     streams.stream_entropy_profile,
     streams.stream_host_alerts,
+    streams.stream_packet_archive,
 ]
 
 
