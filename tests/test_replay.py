@@ -16,6 +16,7 @@ LIVE_QUERIES = [
     streams.stream_entropy_profile,
     streams.stream_host_alerts,
     streams.stream_packet_archive,
+    streams.stream_top_refresh,
 ]
 
 
