@@ -17,6 +17,7 @@ LIVE_QUERIES = [
     streams.stream_host_alerts,
     streams.stream_packet_archive,
     streams.stream_top_refresh,
+    streams.stream_traffic_volume,
 ]
 
 
