@@ -9,7 +9,7 @@ from tapsift.queries import streams
 from tapsift.sources.replay import replay_packets
 from tapsift.sources.tables import PACKET_SCHEMA
 from tapsift.streaming.job import StreamJob
-from tests.support import packet, packet_frame, packet_table, plan_of
+from tests.support import HOST, packet, packet_frame, packet_table, plan_of, watch_list
 
 LIVE_QUERIES = [
     streams.stream_anomaly_scores,
@@ -36,6 +36,7 @@ def test_a_feed_is_copied_without_sorting_or_shuffling(spark, tmp_path, monkeypa
             copied.append(delivery.count())
 
     pq.write_table(packet_table(map(packet, range(300))), tmp_path / "packets.parquet")
+    watch_list(spark, HOST).write.parquet(str(tmp_path / "monitored_hosts.parquet"))
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     monkeypatch.setattr(StreamJob, "reprocess", lambda job, replay: job.results())
     query(spark, str(tmp_path))
