@@ -1,12 +1,12 @@
 """Random forests that learn from the analysts' tickets. Their inputs come from packets alone."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +18,11 @@ from tapsift.operators.histograms import FIELD_AND_VALUE, count_in, entropy_colu
 from tapsift.operators.joins import lookup_join
 from tapsift.operators.profiles import ALL_FEATURES, feature_histograms
 from tapsift.sources.packet_log import LOG_FIELDS
-from tapsift.workspace import materialize
+from tapsift.workspace import estimated_bytes, materialize
 
 _FLAGS = {"syn": ["S"], "accept": ["SA"], "ack": ["A"], "data": ["PA"], "reset": ["R", "RA"]}
 _FIRST_CLIENT_PORT = 1_024
+_FEWEST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2 << 20, 48 << 20
 
 # The measures of a minute that are also given relative to what is usual for its host.
 _RELATIVE = ("in_volume", "out_volume", "in_mean_size", "out_mean_size", *ALL_FEATURES)
@@ -91,8 +92,9 @@ def predict_incident_kinds(
         return training.select("incident_id", "kind").withColumns(unknown)
 
     kinds = StringIndexer(inputCol="kind", outputCol="label").fit(training)
-    forest = _forest(inputs, trees=100, min_leaf=1, seed=seed).fit(kinds.transform(training))
-    return forest.transform(others).select(
+    examples = _with_features(kinds.transform(training), inputs)
+    forest = _forest(trees=100, min_leaf=1, seed=seed).fit(examples)
+    return forest.transform(_with_features(others, inputs)).select(
         "incident_id",
         "kind",
         F.lit(list(kinds.labelsArray[0]))[F.col("prediction").cast("int")].alias("predicted_kind"),
@@ -114,7 +116,7 @@ def predict_attack_minutes(
     """
     ends = monitored_only(endpoint_packets(capture_buckets(packets, MINUTE)), hosts)
     histograms, tallies = feature_histograms(ends, HOST_BUCKET), traffic_tallies(ends, HOST_BUCKET)
-    signatures = materialize(traffic_signatures(histograms, tallies, HOST_BUCKET))
+    signatures = materialize(traffic_signatures(histograms, tallies, HOST_BUCKET), dictionary=False)
     is_training = F.col("bucket_start") < timestamp(trained_until)
     usual = signatures.where(is_training).groupBy("host_ip")
     usual = usual.agg(F.struct(*(F.avg(name).alias(name) for name in _RELATIVE)).alias("usual"))
@@ -123,9 +125,8 @@ def predict_attack_minutes(
         for name in _RELATIVE
     }
     compared = lookup_join(label_attacks(signatures, incidents), usual, ["host_ip"], "left")
-    minutes = materialize(
-        compared.withColumns(changes).drop("usual").sortWithinPartitions(*HOST_BUCKET)
-    )
+    shares = _even_shares(compared.withColumns(changes).drop("usual"), estimated_bytes(signatures))
+    minutes = materialize(shares.sortWithinPartitions(*HOST_BUCKET), dictionary=False)
     inputs = minutes.drop(*HOST_BUCKET, "is_attack").columns
 
     training = minutes.where(is_training).withColumn("label", F.col("is_attack").cast("double"))
@@ -134,7 +135,8 @@ def predict_attack_minutes(
     if base_rate in (0.0, 1.0):
         probability = F.lit(base_rate)
     else:
-        later = _forest(inputs, trees=60, min_leaf=3, seed=seed).fit(training).transform(later)
+        forest = _forest(trees=60, min_leaf=3, seed=seed).fit(_with_features(training, inputs))
+        later = forest.transform(_with_features(later, inputs))
         probability = vector_to_array(F.col("probability"))[1]
     return later.select(*HOST_BUCKET, "is_attack", probability.alias("attack_probability"))
 
@@ -151,9 +153,25 @@ def _traits() -> dict[str, Column]:
     return {"mean_size": size} | {f"{name}_share": test.cast("int") for name, test in holds.items()}
 
 
-def _forest(inputs: Sequence[str], trees: int, min_leaf: int, seed: int) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    forest = RandomForestClassifier(
+def _even_shares(minutes: DataFrame, stored_bytes: int) -> DataFrame:
+    """Divide a large table of minutes into equal parts, the same number of them for every core.
+
+    A forest passes over its rows about ten times, and each pass waits for its last task. With one
+    part more than there are cores, every pass would take twice as long.
+    """
+    cores = minutes.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes < cores * _FEWEST_BYTES_PER_TASK:
+        return minutes
+    per_core = math.ceil(stored_bytes / (cores * _MOST_BYTES_PER_TASK))
+    return minutes.repartition(cores * per_core, *HOST_BUCKET)
+
+
+def _with_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add the inputs as a dense vector, in which a tree finds an entry without a search."""
+    return rows.withColumn("features", array_to_vector(F.array(*inputs)))
+
+
+def _forest(trees: int, min_leaf: int, seed: int) -> RandomForestClassifier:
+    return RandomForestClassifier(
         numTrees=trees, maxDepth=8, minInstancesPerNode=min_leaf, seed=seed
     )
-    return Pipeline(stages=[assembler, forest])
