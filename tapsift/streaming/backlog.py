@@ -1,5 +1,6 @@
 """State that is too large or too long-lived for a state store, kept as tables of past batches."""
 
+import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -14,6 +15,8 @@ from tapsift.operators.profiles import MODEL_FEATURES, profile_of
 from tapsift.sources.commits import Commits, Draft
 from tapsift.workspace import materialize
 
+_ROWS_PER_MERGE = 500_000
+
 
 class TimedCommits(Commits):
     """Consecutive commits that each note their latest time, and the last commit that reached it.
@@ -73,7 +76,8 @@ class HistogramBacklog:
             touched = self._write(draft, "histograms", histograms)
             if crowded := [one for one in touched if len(parts.get(one, ())) >= self._max_parts]:
                 keys = histograms.drop(*FIELD_AND_VALUE, "n", "bytes").columns
-                merged = merge_histograms(self._read_periods(crowded, number - 1), keys)
+                stored = self._read_periods(crowded, number - 1)
+                merged = self._merge(stored, keys, stored.count())
                 parts |= {one: [(number, "merged")] for one in self._write(draft, "merged", merged)}
             parts |= {one: [*parts.get(one, ()), (number, "histograms")] for one in touched}
             draft.note.update(parts=parts, schema=histograms.schema.toDDL())
@@ -94,7 +98,18 @@ class HistogramBacklog:
         stored = self._read_periods(periods, number)
         counted = stored if only is None else stored.where(only)
         relevant = lookup_join(counted, touched, self._keys, "left_semi")
-        return profile_of(merge_histograms(relevant, self._keys), self._keys, MODEL_FEATURES)
+        merged = self._merge(relevant, self._keys, stored.count())
+        return profile_of(merged, self._keys, MODEL_FEATURES)
+
+    def _merge(self, histograms: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+        """Add up stored histograms of up to ``most_rows`` rows, in tasks of bounded size.
+
+        They have been counted already and take few bytes a row, so adding up before the shuffle
+        would fill a scan's memory with millions of rows and save next to none.
+        """
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(most_rows / _ROWS_PER_MERGE))
+        return merge_histograms(histograms.repartition(tasks, *keys, *FIELD_AND_VALUE), keys)
 
     def _write(self, draft: Draft, table: str, histograms: DataFrame) -> list[str]:
         """Write one folder per period, and return the periods."""

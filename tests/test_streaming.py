@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from contextlib import contextmanager
 from itertools import count
 
@@ -27,11 +28,13 @@ from tests.support import (
     HOST,
     assert_rows,
     at,
+    entropy_of,
     frame,
     line,
     packet,
     packet_frame,
     packet_table,
+    plan_of,
     settings,
     watch_list,
     write_log,
@@ -235,6 +238,27 @@ def test_a_late_packet_reads_only_its_own_period_which_is_merged_in_time(spark,
     assert len({folder.rpartition("=")[2] for folder in folders}) == 1
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 5])
+def test_stored_histograms_are_merged_by_more_tasks_as_they_grow(
+    spark, tmp_path, monkeypatch, tasks_per_core
+):
+    monkeypatch.setattr("tapsift.streaming.backlog._ROWS_PER_MERGE", 10, raising=False)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    batches = [[None, *map(str, range(1, share * tasks))] for share in (7, 3)]
+    backlog = HistogramBacklog(spark, str(tmp_path), ["bucket_start"])
+    schema = "bucket_start timestamp_ntz, field_name string, field_value string, n long, bytes long"
+    for number, sources in enumerate(batches):
+        rows = [(at(0), "in_src_ip", source, 1, 60) for source in sources]
+        backlog.add(frame(spark, rows, schema), number)
+
+    revised = backlog.revised_profile(backlog.read([1]), 1)
+    by_value = r"Exchange hashpartitioning\(.*field_value#\d+, (\d+)\)"
+    _, partitions, scan = re.split(by_value, plan_of(revised))
+    assert int(partitions) == tasks
+    assert "Aggregate" not in scan
+    assert_rows(revised.select("in_src_ip"), [(entropy_of(batches[0] + batches[1]),)])
+
+
 def test_a_second_closes_exactly_when_the_clock_passes_its_wait(spark, feed, destination):
     feed.deliver(packet(0), packet(5_000, delay=-4_990), packet(299.5))
     feed.deliver(packet(0.9, "10.0.0.2", delay=300), packet(0, "10.0.0.3", delay=301))
