stream_packet_archive: read each micro-batch once

Symptom: Every micro-batch was read whole three times: for its arrival range, for the archive and for the quarantine.
Evidence: On 5,025,000 packets the query read 40,167,505 rows in 14 scans and 26 stages; 15,075,000 of those rows were the nine batch scans.
Fix: One unsorted write stores both tables and observes the arrival range; a table is rewritten only if it holds a packet of an earlier batch.
Effect: at 1 GB of input CPU 1022 -> 933 s, shuffle 3.34 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.19 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4518 -> 4574 s, shuffle 19.91 -> 19.91 GB, spill 0.00 -> 0.00 GB, read 38.43 -> 25.29 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 970 -> 935 s, shuffle 3.28 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.14 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,6 @@
 """An archive that holds every packet of the feed once, although the collector redelivers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapsift.functions.network import is_usable
@@ -12,6 +12,7 @@ from tapsift.plans.reports import QUARANTINE
 from tapsift.sources.tables import PACKET_SCHEMA
 from tapsift.streaming.backlog import TimedCommits
 from tapsift.streaming.job import StreamJob
+from tapsift.streaming.split import split
 
 
 class PacketArchive(StreamJob):
@@ -20,6 +21,9 @@ class PacketArchive(StreamJob):
     Copies within a batch collapse before the shuffle, however many there are. A copy from another
     batch has the same ``loaded_at``, so only that stretch of the archive is searched for it. No
     watermark is involved, and so no packet is ever too late.
+
+    One pass over a batch writes both tables and finds its stretch. A table is written again only if
+    it then proves to hold a packet of an earlier batch, which is rare in a feed in arrival order.
     """
 
     result_schema = PACKET_SCHEMA
@@ -38,17 +42,22 @@ class PacketArchive(StreamJob):
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         if number in self._commits:
             return
-        earliest, latest = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-        overlapping = self._commits.reaching(earliest, number)
-        with self._commits.commit(number) as draft:
+        arrival, stretch = F.col("loaded_at"), Observation()
+        packets = batch.distinct().observe(
+            stretch, F.min(arrival).alias("earliest"), F.max(arrival).alias("latest")
+        )
+        with self._commits.commit(number) as draft, split(packets, is_usable(), draft) as sides:
+            earliest, latest = stretch.get["earliest"], stretch.get["latest"]
+            overlapping = self._commits.reaching(earliest, number)
             self._commits.note_reach(draft, latest)
-            for table, belongs in ((PACKETS, is_usable()), (QUARANTINE, ~is_usable())):
-                fresh = batch.where(belongs).distinct()
+            for table, side in zip((PACKETS, QUARANTINE), sides, strict=True):
                 if overlapping:
                     known = self._commits.read(table, overlapping)
-                    recent = known.where(F.col("loaded_at") >= timestamp(earliest))
-                    fresh = fresh.join(recent.select("seq"), "seq", "left_anti")
-                draft.write(table, fresh)
+                    recent = known.where(arrival >= timestamp(earliest)).select("seq")
+                    if not side.rows.join(recent, "seq", "left_semi").isEmpty():
+                        draft.write(table, side.rows.join(recent, "seq", "left_anti"))
+                        continue
+                side.keep_as(table)
 
 
 def archive_inventory(archive: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def crash(committed: bool, after_commits: int = 0):
     rename, seen = Folder.rename, count()
 
     def fail(folder, name, new_name):
-        is_due = next(seen) >= after_commits
+        is_due = new_name.startswith("commit-") and next(seen) >= after_commits
         if committed or not is_due:
             rename(folder, name, new_name)
         if is_due:
@@ -181,6 +181,39 @@ def test_the_archive_holds_each_packet_once(spark, feed, destination, committed)
     assert [row.asDict() for row in job.quarantined().collect()] == [broken]
 
 
+def test_the_archive_reads_each_batch_once(spark, feed, destination):
+    first, broken = packet(0, seq=1), packet(None, seq=2)
+    batches = [[first, first, broken], [packet(0, seq=3)], [first, broken, packet(9, seq=4)]]
+    for packets in batches:
+        feed.deliver(*packets)
+    query = PacketArchive(spark, destination).start(feed.stream())
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == list(map(len, batches))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_archive_takes_empty_batches_and_odd_packets(spark, tmp_path, feed, destination):
+    sizeless, undated = packet(0, seq=1, bytes=None), packet(1, seq=2, loaded_at=None)
+    unnumbered, nameless = packet(2, seq=None), packet(3, None, "", seq=3)
+    rivals, last = [packet(4, seq=4), packet(4, seq=4, bytes=61)], packet(6, seq=5)
+    batches = [
+        [],
+        [sizeless, sizeless],
+        [undated, undated],
+        [unnumbered, unnumbered, nameless, *rivals],
+        [unnumbered, nameless, packet(5, seq=4), last],
+    ]
+    for packets in batches:
+        feed.deliver(*packets)
+    job = PacketArchive(spark, destination)
+    archived = [undated, unnumbered, nameless, *rivals, unnumbered, last]
+    assert_rows(job.finish(feed.stream()), packet_frame(spark, archived).collect())
+    assert [row.asDict() for row in job.quarantined().collect()] == [sizeless]
+    commits = (tmp_path / "job/archive").glob("commit-*")
+    tables = [Folder(spark, commit).names() for commit in commits]
+    assert tables == [["packets", "quarantine"]] * len(batches)
+
+
 def test_a_feed_file_is_archived_however_old_its_date(spark, feed, destination):
     job = PacketArchive(spark, destination)
     for seq, days_old in enumerate([0, 8, 0], start=1):
