@@ -45,21 +45,28 @@ def entropy_by_width(
 
     Entropies do not add up, but histograms do. One fine histogram is partitioned by value and by
     a period that holds whole buckets of every width, so all widths merge without further shuffles.
+    Counting comes first, or every packet with a common value would go to the same task. So the
+    histogram is shuffled twice, and is kept small: pivoted, and with numbers for its buckets.
 
-    Each row is repeated for every width after that shuffle, so its bytes say little about the
+    Each row is repeated for every width after those shuffles, so its bytes say little about the
     memory that the merge takes. The number of merging tasks follows the number of packets instead.
     """
     cores = packets.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(packets.count() / _PACKETS_PER_MERGE))
-    start, keys = F.col("bucket_start"), ["width_seconds", "bucket_start"]
-    inbound = time_buckets(inbound_packets(packets, host), math.gcd(*widths))
+    start, slot, keys = F.col("bucket_start"), F.col("slot"), ["width_seconds", "bucket_start"]
+    finest, fields = math.gcd(*widths), list(REPORTED_FIELDS)
+    inbound = time_buckets(inbound_packets(packets, host), finest)
+    numbered = inbound.withColumn("slot", slot_of(start, finest))
     every_width = (
-        field_histograms(inbound, ["bucket_start"], REPORTED_FIELDS)
-        .withColumn("period", slot_of(start, math.lcm(*widths)))
-        .repartition(tasks, "period", *FIELD_AND_VALUE)
-        .select("period", buckets_of(start, widths), *FIELD_AND_VALUE, "n")
+        field_histograms(numbered, ["slot"], REPORTED_FIELDS, pivoted=True)
+        .select(floor_div(slot, math.lcm(*widths) // finest).alias("period"), "*")
+        .repartition(tasks, "period", "field_value")
+        .withColumn("bucket_start", slot_start(slot, finest))
+        .select("period", buckets_of(start, widths), "field_value", *fields)
     )
-    return reported_entropies(merge_histograms(every_width, ["period", *keys]), keys)
+    merged = merge_histograms(every_width, ["period", *keys], fields)
+    counts = merged.unpivot(keys, fields, "field_name", "n").where(F.col("n") > 0)
+    return reported_entropies(counts, keys)
 
 
 def sliding_entropy(

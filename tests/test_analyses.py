@@ -1,6 +1,8 @@
 """Analyses on a few hand-placed packets, at the boundaries of their rules."""
 
 import math
+from collections import defaultdict
+from datetime import datetime
 import random
 
 import pytest
@@ -81,6 +83,31 @@ def test_widths_need_not_divide_each_other(spark):
     assert_rows(report.select("width_seconds", "bucket_start", "packets"), expected)
 
 
+@pytest.mark.parametrize("widths", [(1, 10, 60, 600, 3600), (4, 6)])
+def test_widths_keep_fields_apart_that_share_null_or_odd_values(spark, widths):
+    texts, fields = [None, "", "80", "080", "80 "], ("src_ip", "src_port", "dst_port")
+    epoch = (datetime(1970, 1, 1) - at(0)).total_seconds()
+    times = [0, 0.5, 1, 9, 61, 3_599, 3_600, epoch - 3_601, epoch - 1, epoch - 0.5, epoch]
+    sent = [
+        (times[n % len(times)], texts[n % 5], texts[n % 3], texts[n * n % 5]) for n in range(60)
+    ]
+    packets = [
+        packet(second, seq=seq, **dict(zip(fields, values)))
+        for seq, (second, *values) in enumerate(sent)
+    ]
+    skipped = [packet(None), packet(0, bytes=None), packet(0, HOST)]
+    buckets = defaultdict(list)
+    for second, *values in sent + sent[:9]:
+        for width in widths:
+            buckets[width, at(second // width * width)].append(values)
+    expected = [
+        (*bucket, len(rows), *map(entropy_of, zip(*rows)))
+        for bucket, rows in buckets.items()
+    ]
+    for given, rows in ((packets + packets[:9] + skipped, expected), (skipped, []), ([], [])):
+        assert_rows(entropies.entropy_by_width(packet_frame(spark, given), HOST, widths), rows)
+
+
 @pytest.mark.parametrize("count", [0, 1, 4])
 def test_correlations_are_null_without_variance(spark, count):
     rows = frame(spark, [(n, -2.0 * n, 0.1) for n in range(count)], "a long, b double, c double")

@@ -34,6 +34,12 @@ def test_five_widths_cost_one_more_shuffle_than_one_width(packets):
     assert plan_of(entropies.entropy_by_width(packets, HOST)).count("Exchange") == 3
 
 
+def test_widths_shuffle_one_counted_row_per_second_and_value(packets):
+    plan = plan_of(entropies.entropy_by_width(packets, HOST))
+    assert not re.search("Exchange.*field_name", plan)
+    assert "partial_count" in plan.rpartition("Exchange")[2]
+
+
 def test_ten_times_the_packets_are_merged_into_widths_by_ten_times_the_tasks(spark):
     def merging_tasks(count):
         packets = spark.range(count).crossJoin(packet_frame(spark, [packet(0)]))
