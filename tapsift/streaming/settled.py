@@ -29,6 +29,7 @@ from tapsift.operators.joins import fits_broadcast
 from tapsift.operators.profiles import ALL_FEATURES, packet_features
 from tapsift.sources.commits import Commits, Draft
 from tapsift.streaming.job import StreamJob
+from tapsift.streaming.split import split
 from tapsift.workspace import materialize
 
 _YEAR_ONE = -62_135_596_800 * MICROS_PER_SECOND
@@ -109,17 +110,25 @@ class SettledBuckets(StreamJob):
         number = self._commits.next_number()
         clocks = _Clocks(**self._commits.note(number - 1))
         if number > 0 and not clocks.at_end:
+            final = self._open_counts(number - 1).groupBy(*self._keys).agg(*self._summary())
             with self._commits.commit(number) as draft:
-                self._settle(self._open_counts(number - 1), draft, replace(clocks, at_end=True))
+                self._publish(final, draft, self._bucket_of(clocks.capture))
+                draft.note = asdict(replace(clocks, at_end=True))
 
     def _settle(self, counts: DataFrame, draft: Draft, clocks: _Clocks) -> None:
-        """In one pass, reduce each final bucket to a row and keep the counts of the others."""
-        is_open = F.lit(not clocks.at_end) & (F.col("bucket_start") >= self._horizon(clocks))
+        """In one pass, reduce each final bucket to a row and keep the counts of the others.
+
+        The two are stored apart, so the open counts, which span the whole waiting time however
+        short a batch is, are read only by the next batch.
+        """
+        is_open = F.col("bucket_start") >= self._horizon(clocks)
         open_value = F.when(is_open, F.struct(*self._counted)).alias("open_value")
         groups = counts.groupBy(*self._keys, open_value)
         reduced = groups.agg(*self._summary(), F.sum("n").alias("n"))
-        final = draft.write("buckets", reduced).where(F.col("open_value").isNull())
-        self._publish(final.drop("open_value", "n"), draft, self._bucket_of(clocks.capture))
+        with split(reduced, is_open, draft) as (waiting, settled):
+            waiting.keep_as("buckets")
+            final = settled.rows.drop("open_value", "n")
+            self._publish(final, draft, self._bucket_of(clocks.capture))
         draft.note = asdict(clocks)
 
     def _open_counts(self, number: int) -> DataFrame:

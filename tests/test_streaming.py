@@ -257,6 +257,34 @@ def test_a_packet_whose_bucket_is_final_goes_to_the_side_output(spark, feed, des
         assert_rows(counted, [(at(0), 0.0), (at(840), math.log(9))])
 
 
+@pytest.mark.parametrize("kind", [LiveEntropyProfile, HostAlerts])
+def test_publishing_does_not_read_the_counts_of_open_buckets(spark, feed, destination, kind):
+    rows_read = []
+
+    class Recorder(kind):
+        def _publish(self, final, draft, latest_bucket):
+            rows_read.append(spark.read.parquet(*final.inputFiles()).count())
+            super()._publish(final, draft, latest_bucket)
+
+    job = Recorder(spark, destination, watch_list(spark, HOST) if kind is HostAlerts else HOST)
+    job.finish(feed.deliver(packet(0), packet(60), *crowd(900, 50)))
+    assert rows_read[0] == 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_live_profile_takes_empty_batches_and_odd_packets(spark, feed, destination):
+    sources, late = [None, None, "", "10.0.0.1"], packet(2, seq=9, delay=400)
+    feed.deliver()
+    feed.deliver(packet(None), packet(0, bytes=None))
+    feed.deliver(*(packet(0, source, seq=1) for source in sources))
+    feed.deliver(late, late, packet(0, seq=8, loaded_at=None))
+    feed.deliver(*(packet(900, source, seq=None) for source in sources[1:]), packet(901))
+    job = LiveEntropyProfile(spark, destination, HOST)
+    profile = job.finish(feed.stream()).select("bucket_start", "in_src_ip")
+    assert_rows(profile, [(at(0), entropy_of(sources)), (at(900), math.log(3))])
+    assert_rows(job.late_packets().select("seq"), [(8,), (9,), (9,)])
+
+
 def test_a_late_packet_reads_only_its_own_period_which_is_merged_in_time(spark, tmp_path):
     keys = ["bucket_start"]
     backlog = HistogramBacklog(spark, str(tmp_path), keys, max_parts=2)
