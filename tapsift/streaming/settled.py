@@ -58,6 +58,7 @@ class SettledBuckets(StreamJob):
 
     _keys: tuple[str, ...]
     _counted: tuple[str, ...]
+    _open_schema: str
 
     def __init__(
         self, spark: SparkSession, destination: str, width_seconds: int, wait_seconds: int
@@ -132,7 +133,9 @@ class SettledBuckets(StreamJob):
         draft.note = asdict(clocks)
 
     def _open_counts(self, number: int) -> DataFrame:
-        stored = self._commits.read("buckets", [number]).dropna(subset="open_value")
+        """The counts that a commit left open. Inferring their schema would take a job a batch."""
+        path = self._commits.path(number, "buckets")
+        stored = self.spark.read.schema(self._open_schema).parquet(path).dropna(subset="open_value")
         return stored.select(*self._keys, "open_value.*", "n")
 
     def _horizon(self, clocks: _Clocks) -> Column:
@@ -150,6 +153,10 @@ class LiveEntropyProfile(SettledBuckets):
 
     result_schema = "bucket_start timestamp_ntz, " + ", ".join(f"{f} double" for f in ALL_FEATURES)
     _keys, _counted = ("bucket_start",), FIELD_AND_VALUE
+    _open_schema = (
+        "bucket_start timestamp_ntz, "
+        "open_value struct<field_name: string, field_value: string>, n bigint"
+    )
 
     def __init__(
         self,
@@ -184,6 +191,9 @@ class HostAlerts(SettledBuckets):
 
     result_schema = "host_ip string, bucket_start timestamp_ntz, entropy double, expected double"
     _keys, _counted = HOST_BUCKET, ("src_ip",)
+    _open_schema = (
+        "host_ip string, bucket_start timestamp_ntz, open_value struct<src_ip: string>, n bigint"
+    )
 
     def __init__(
         self,

@@ -272,6 +272,19 @@ def test_publishing_does_not_read_the_counts_of_open_buckets(spark, feed, destin
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+@pytest.mark.parametrize("kind", [LiveEntropyProfile, HostAlerts])
+def test_open_counts_are_not_opened_for_their_schema(spark, tmp_path, feed, destination, kind):
+    job = kind(spark, destination, watch_list(spark, HOST) if kind is HostAlerts else HOST)
+    job.catch_up(feed.deliver(packet(0, None), packet(0, None), packet(0, "")))
+    table = next((tmp_path / "job/output").glob("commit-*/buckets"))
+    stored = spark.read.parquet(str(table)).select(*job._keys, "open_value.*", "n")
+    assert_rows(job._open_counts(0), stored.collect())
+    for file in table.glob("*.parquet"):
+        # Damage made up for the test: whatever opens the file now fails.
+        file.write_bytes(b"unreadable")
+    assert job._open_counts(0).schema == stored.schema
+
+
 def test_the_live_profile_takes_empty_batches_and_odd_packets(spark, feed, destination):
     sources, late = [None, None, "", "10.0.0.1"], packet(2, seq=9, delay=400)
     feed.deliver()
